@@ -1,13 +1,11 @@
 """Plain SQL statements, in DuckDB's dialect, of what the queries return. The tests hold the queries to them.
 
-``<query>.sql`` states one query and may use the shared definitions in ``terms.sql``. SQL cannot decode PNG or
-CSV files, so a few statements also need the views named in ``DECODED_VIEWS``.
+``<query>.sql`` states one query and may use the shared definitions in ``terms.sql``. SQL cannot decode photos,
+so a few statements also need a view ``readable_images`` with the ``file_name`` of each sound one.
 """
 
 from importlib.resources import files
 
-DECODED_VIEWS = ("readable_images", "sheet_records")
-
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
@@ -17,12 +15,17 @@ def stated_queries() -> list[str]:
 
 def statement(query: str) -> str:
     """A query's complete statement."""
-    return f"{_read('terms')}\nSELECT * FROM (\n{_read(query)})"
+    return with_terms(_read(query))
+
+
+def with_terms(select: str) -> str:
+    """Any SELECT, with the shared definitions in scope."""
+    return f"{_read('terms')}SELECT * FROM (\n{select})"
 
 
-def needs_decoded_files(query: str) -> bool:
+def needs_readable_images(query: str) -> bool:
     """Whether a statement uses more than the tables themselves."""
-    return any(view in _read(query) for view in DECODED_VIEWS)
+    return "readable_images" in _read(query)
 
 
 def _read(name: str) -> str:
