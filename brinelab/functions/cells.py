@@ -28,10 +28,19 @@ _ZONE_AFTER_TIME = r"(?<=:[0-9]{2})(?:Z|[+-][0-9]{2}:[0-9]{2})"
 PLAIN_COUNT = rf"^{_DECIMAL}\z"
 
 
-def _captured(name: str, pattern: str) -> str:
-    """SQL for the pattern's first group if it matches the whole trimmed cell, else the empty string."""
-    whole_cell = rf"^{WHITE_SPACE}*+{pattern}{WHITE_SPACE}*+\z"
-    return f"regexp_extract(CAST({quoted(name)} AS STRING), r'{whole_cell}', 1)"
+def _text(name: str) -> str:
+    return f"string({quoted(name)})"
+
+
+def _whole_cell(pattern: str) -> str:
+    """A SQL literal of the pattern, made to match all of a cell but the white space around it."""
+    return rf"r'^{WHITE_SPACE}*+{pattern}{WHITE_SPACE}*+\z'"
+
+
+def _any_number(cell: str) -> str:
+    """SQL for a cell's number, which may be infinite."""
+    bare = f"regexp_replace({cell}, r'{WHITE_SPACE}', '')"
+    return f"IF({cell} RLIKE {_whole_cell(f'[+-]?{_DECIMAL}(?:{_EXPONENT})?')}, double({bare}), NULL)"
 
 
 def unless_missing(name: str) -> Column:
@@ -42,18 +51,23 @@ def unless_missing(name: str) -> Column:
 
 def as_number(name: str) -> Column:
     """The cell as a finite decimal number with optional sign and exponent, else null."""
-    text = _captured(name, f"([+-]?{_DECIMAL}(?:{_EXPONENT})?)")
+    cell = _text(name)
+    ordinary = rf"{cell} RLIKE r'^-?[0-9]{{1,18}}+\.?+[0-9]{{0,18}}+\z'"
     # The remainder by infinity leaves finite numbers alone and turns an overflow into NaN.
-    return F.expr(f"nanvl(try_cast({text} AS DOUBLE) % double('Infinity'), NULL)")
+    return F.expr(f"IF({ordinary}, double({cell}), nanvl({_any_number(cell)} % double('Infinity'), NULL))")
 
 
 def as_count(name: str) -> Column:
     """The cell's number truncated toward zero; 0 if it is no number or does not fit 64 bits."""
-    whole_part = _captured(name, r"([+-]?[0-9]++)(?:\.[0-9]*+)?")
-    scientific = _captured(name, f"([+-]?{_DECIMAL}{_EXPONENT})")
-    return F.expr(
-        f"coalesce(try_cast({whole_part} AS BIGINT), try_cast(try_cast({scientific} AS DOUBLE) AS BIGINT), 0)"
-    )
+    cell = _text(name)
+    # Between two digits Spark's own cast is strict, and several times faster than any pattern.
+    ordinary = f"{cell} >= '0' AND {cell} < ':' AND instr('0123456789', right({cell}, 1)) > 0"
+    ordinary += f" AND NOT contains({cell}, '.')"
+    decimal = f"{cell} RLIKE {_whole_cell(f'[+-]?{_DECIMAL}')}"
+    whole_part = rf"regexp_replace({cell}, r'{WHITE_SPACE}|\.[0-9]*', '')"
+    exact = f"try_cast(CASE WHEN {ordinary} THEN {cell} WHEN {decimal} THEN {whole_part} END AS BIGINT)"
+    scientific = f"IF({cell} RLIKE '[eE]', try_cast({_any_number(cell)} AS BIGINT), NULL)"
+    return F.expr(f"coalesce({exact}, {scientific}, 0)")
 
 
 def as_time(name: str) -> Column:
@@ -62,5 +76,5 @@ def as_time(name: str) -> Column:
     Accepts ``yyyy-MM-dd`` and ``yyyy/MM/dd`` with an optional ``HH:mm:ss``. A zone after the time is
     ignored, because samples are filed under the ship's clock.
     """
-    text = _captured(name, f"({_DAY}(?:{_TIME})?)(?:{_ZONE_AFTER_TIME})?")
-    return F.expr(f"try_cast(replace({text}, '/', '-') AS TIMESTAMP_NTZ)")
+    layout = _whole_cell(f"({_DAY}(?:{_TIME})?)(?:{_ZONE_AFTER_TIME})?")
+    return F.expr(f"try_cast(replace(regexp_extract({_text(name)}, {layout}, 1), '/', '-') AS TIMESTAMP_NTZ)")

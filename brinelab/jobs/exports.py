@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.operators.matrix_files import matrix_lines
+from brinelab.scratch import checkpoint
 from brinelab.sources import records
 
 ROW_FORMATS = {"csv": records.write_csv, "json": records.write_json}
@@ -22,7 +23,7 @@ def export_matrices(counts: DataFrame, taxonomy: DataFrame, path: str, lines_per
     A matrix is one file. Only one of more than ``lines_per_part`` lines may be written by several tasks;
     its parts, joined in name order, are then the matrix.
     """
-    lines = matrix_lines(counts, taxonomy)
+    lines = checkpoint(matrix_lines(counts, taxonomy))
     run = F.col("asv_table_ref")
     folder_name = F.when(run.rlike(r"^[\w.-]{1,200}\z"), run).otherwise(F.concat(F.lit("~"), F.sha1(run)))
     (

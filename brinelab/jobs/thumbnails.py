@@ -9,14 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelab.operators import images as imaging
-from brinelab.scratch import checkpoint
+from brinelab.operators.distribution import broadcast_if_small
 from brinelab.sources.commits import COMMIT_NO, CommitTable
 
 log = logging.getLogger(__name__)
 
-# Up to this many unfinished names are broadcast, which spares the photos themselves a shuffle.
-_BROADCAST_NAMES = 1_000_000
-
 
 class ThumbnailStore:
     """PNG thumbnails by source name, with a record of every attempt that each run made.
@@ -48,10 +45,9 @@ class ThumbnailStore:
         """Attempt every photo whose name has no thumbnail yet, and return this run's attempts."""
         earlier_runs = self.table.next_number()
         if earlier_runs:
-            pending = checkpoint(images.select("file_name").join(self.thumbnails(), "file_name", "left_anti"))
-            if pending.count() <= _BROADCAST_NAMES:
-                pending = F.broadcast(pending)
-            images = images.join(pending, "file_name", "left_semi")
+            # Comparing the names alone first spares the photos a shuffle, unless very many are unfinished.
+            pending = images.select("file_name").join(self.thumbnails(), "file_name", "left_anti")
+            images = images.join(broadcast_if_small(pending), "file_name", "left_semi")
         self.table.commit(imaging.thumbnails(images, side), earlier_runs)
 
         this_run = self.attempts().where(F.col("run_no") == earlier_runs + 1).drop("run_no")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brinelab.operators.distribution import lookup
+from brinelab.operators.distribution import broadcast_if_small, lookup
 from brinelab.operators.ecology import distances_to_centre, profiles
-from brinelab.operators.ranking import number_rows
+from brinelab.operators.ranking import compact_numbers
 from brinelab.scratch import checkpoint
 
 # Centres are dense and sent to every task; features beyond this many share dimensions with others.
 _MAX_DIMENSIONS = 2**18
+_BLOCKS = 16
 _ENTRIES_PER_PARTITION = 4_000_000
 _MIN_PARTITIONS = 8
 
@@ -27,9 +28,10 @@ def community_types(abundance: DataFrame, clusters: int = 6, seed: int = 0) -> D
         assigned = vectors.withColumn("prediction", F.lit(0))
     else:
         assigned = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.002).fit(vectors).transform(vectors)
-    members = checkpoint(assigned.selectExpr("sample_id", "profile_key", "prediction + 1 AS cluster_no"))
-    distances = distances_to_centre(profile, _with_every_cluster(members, clusters), "cluster_no")
-    return distances.withColumn("distance", F.round("distance", 6))
+    members = broadcast_if_small(assigned.selectExpr("sample_id", "profile_key", "prediction + 1 AS cluster_no"))
+    members = _with_every_cluster(members, clusters).drop("profile_key")
+    distances = distances_to_centre(lookup(profile, members, "sample_id"), "cluster_no")
+    return distances.select("sample_id", "asv_count", "cluster_no", F.round("distance", 6).alias("distance"))
 
 
 def _sparse_vectors(profile: DataFrame) -> DataFrame:
@@ -37,9 +39,9 @@ def _sparse_vectors(profile: DataFrame) -> DataFrame:
 
     The starting centres are sampled by position, so the rows are laid out by their content alone.
     """
-    features = checkpoint(number_rows(profile.groupBy("asv_id").count(), ["asv_id"], "feature_no"))
-    width, entries = features.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    width = min(max(width, 1), _MAX_DIMENSIONS)
+    features = broadcast_if_small(compact_numbers(profile.groupBy("asv_id").count(), "asv_id", _BLOCKS, "feature_no"))
+    highest, entries = features.agg(F.zeroifnull(F.max("feature_no")), F.zeroifnull(F.sum("count"))).first()
+    width = min(highest + 1, _MAX_DIMENSIONS)
     partitions = max(_MIN_PARTITIONS, math.ceil(entries / _ENTRIES_PER_PARTITION))
     vector = f"struct(0Y AS type, {width} AS size, entries.dimension AS indices, entries.weight AS values)"
     laid_out = (
@@ -52,9 +54,9 @@ def _sparse_vectors(profile: DataFrame) -> DataFrame:
         .sortWithinPartitions("sample_id")
         .selectExpr("sample_id", "xxhash64(entries) AS profile_key", f"{vector} AS features")
     )
-    # The struct already has a sparse vector's layout, but only a trip through Arrow can give it that type.
-    schema = StructType(laid_out.schema.fields[:2]).add("features", VectorUDT())
-    return checkpoint(laid_out.mapInArrow(lambda batches: batches, schema))
+    # The struct has a sparse vector's layout. No cast can give it that type, but the JSON reader can.
+    typed = F.from_json(F.to_json(F.struct("features")), StructType().add("features", VectorUDT()))
+    return checkpoint(laid_out.withColumn("features", typed["features"]))
 
 
 def _with_every_cluster(members: DataFrame, clusters: int) -> DataFrame:

@@ -16,7 +16,7 @@ from brinelab.functions.numeric import weighted_sum
 from brinelab.functions.text import base_name
 from brinelab.functions.times import moment
 from brinelab.operators.cleaning import COLLECTED
-from brinelab.operators.distribution import lookup
+from brinelab.operators.distribution import broadcast_if_small, lookup
 from brinelab.operators.images import examine
 from brinelab.operators.moments import mean_and_scatter
 from brinelab.operators.statistics import commonest_species
@@ -44,7 +44,8 @@ def from_counts(
         return _no_predictions(labelled).withColumn("confidence", F.lit(0.0))
 
     training = lookup(abundance, labelled.where("split_name = 'train'"), "sample_id", "inner")
-    seen = checkpoint(training.groupBy("asv_id").agg(*[F.expr(f"count_if(label = {k}) AS seen_{k}") for k in labels]))
+    tallies = [F.expr(f"count_if(label = {k}) AS seen_{k}") for k in labels]
+    seen = broadcast_if_small(training.groupBy("asv_id").agg(*tallies))
     smoothed = [F.col(f"seen_{k}") + smoothing for k in labels]
     totals = seen.agg(*map(F.sum, smoothed)).first()
     evidence = seen.select("asv_id", *[F.log(smoothed[k] / totals[k]).alias(f"evidence_{k}") for k in labels])

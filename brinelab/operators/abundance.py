@@ -1,7 +1,8 @@
 """Composition and diversity of samples, from long counts (``sample_id``, ``asv_id``, ``n``).
 
-Repeated rows are summed before anything else, so a sample that is sequenced again and again never has
-more rows than there are features.
+Repeated rows are summed before anything else, in a shuffle keyed by sample and feature together. After
+that even a control sample that is sequenced in every run has at most one row per feature, which is what
+bounds the per-sample windows and arrays here and in the modules that build on this one.
 """
 
 import hashlib
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from brinelab.functions.numeric import detection_chance, shannon, simpson
 from brinelab.operators.distribution import lookup
 from brinelab.operators.ranking import top_per
+from brinelab.scratch import checkpoint
 
 TOP_FEATURES = 15
 RAREFACTION_READS = 1000
@@ -37,14 +39,10 @@ def run_abundances(counts: DataFrame) -> DataFrame:
     return in_runs.groupBy("asv_table_ref", "sample_id", "asv_id").agg(F.sum("n").alias("n"))
 
 
-def sample_totals(abundance: DataFrame) -> DataFrame:
-    """Each sample's ``sample_total`` of reads."""
-    return abundance.groupBy("sample_id").agg(F.sum("n").alias("sample_total"))
-
-
 def with_shares(abundance: DataFrame) -> DataFrame:
-    """Add each row's ``sample_total`` and its ``share`` of that total."""
-    return lookup(abundance, sample_totals(abundance), "sample_id").withColumn("share", F.expr("n / sample_total"))
+    """Add each row's ``sample_total`` of reads and its ``share`` of that total."""
+    total = F.sum("n").over(Window.partitionBy("sample_id"))
+    return abundance.withColumn("sample_total", total).withColumn("share", F.expr("n / sample_total"))
 
 
 def diversity(abundance: DataFrame, *extras: Column) -> DataFrame:
@@ -90,13 +88,16 @@ def taxon_abundance(abundance: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def feature_prevalence(abundance: DataFrame) -> DataFrame:
     """How many samples have each feature, its mean share over all samples, and where it is most abundant."""
-    all_samples = sample_totals(abundance).agg(F.count("sample_total")).scalar()
-    features = with_shares(abundance).groupBy("asv_id").agg(
-        F.count("*").alias("samples"),
-        F.sum("n").alias("total_count"),
-        F.sum("share").alias("summed_share"),
-        F.min(F.struct(-F.col("n"), "sample_id"))["sample_id"].alias("top_sample_id"),
+    features = checkpoint(
+        with_shares(abundance).groupBy("asv_id").agg(
+            F.count("*").alias("samples"),
+            F.sum("n").alias("total_count"),
+            F.sum("share").alias("summed_share"),
+            F.min(F.struct(-F.col("n"), "sample_id"))["sample_id"].alias("top_sample_id"),
+        )
     )
+    # Every sample's shares add up to 1, so their grand total counts the samples without another pass.
+    all_samples = features.agg(F.rint(F.sum("summed_share"))).scalar()
     return features.select(
         "asv_id",
         "samples",

@@ -5,6 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brinelab.scratch import checkpoint
+
+# The most rows of a narrow table that are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose cost is far greater than its input size suggests."""
@@ -17,6 +22,23 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def spread_by(scan: DataFrame, key: str) -> DataFrame:
+    """Partition a scan of only one or two splits by ``key``; all grouping by that key then needs no shuffle.
+
+    A larger scan is left alone, so that its hot keys are pre-aggregated where they are read.
+    """
+    return scan if scan.rdd.getNumPartitions() > 2 else scan.repartition(task_count(scan.sparkSession), key)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table, count it, and mark it for broadcast if it is small. Otherwise joins shuffle it.
+
+    Left to itself, Spark learns a derived table's size only after it has shuffled the large side too.
+    """
+    table = checkpoint(table)
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", where: Column | None = None
 ) -> DataFrame:
@@ -31,7 +53,12 @@ def lookup(
     conditions = [F.expr(f"{key} <=> {other}") for key, other in theirs.items()]
     if where is not None:
         conditions.append(where)
-    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    table = table.withColumnsRenamed(theirs)
+    if how != "inner":
+        return rows.join(table, conditions, how).drop(*theirs.values())
+    # A true inner join might broadcast the rows instead, on the strength of their compressed size on disk.
+    joined = rows.join(table.withColumn("_found", F.lit(True)), conditions, "left")
+    return computed_once(joined, {"_found": F.isnotnull("_found")}).where("_found").drop("_found", *theirs.values())
 
 
 def flag_listed(rows: DataFrame, key: Column, listed: DataFrame, flag: str) -> DataFrame:

@@ -80,4 +80,4 @@ def _taxonomy_row(matrix: DataFrame, taxonomy_row: TaxonomyRow) -> DataFrame:
     }
     # Finding the number first reads one column; the row itself is then a pushed-down point lookup.
     first_row = matrix.where(F.col("row_no") == matrix.agg(F.min("row_no")).scalar())
-    return first_row.limit(1).where(tests[taxonomy_row])
+    return first_row.where(tests[taxonomy_row])

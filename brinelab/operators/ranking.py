@@ -38,6 +38,15 @@ def number_rows(rows: DataFrame, order: Order, name: str, groups: Sequence[str]
     )
 
 
+def compact_numbers(rows: DataFrame, key: str, blocks: int, name: str) -> DataFrame:
+    """Give distinct keys distinct numbers from 0 with few gaps, without a global sort.
+
+    Keys are hashed into ``blocks`` groups, which take turns: a number modulo ``blocks`` is its key's group.
+    """
+    block = F.pmod(F.xxhash64(key), F.lit(blocks))
+    return rows.withColumn(name, (F.row_number().over(Window.partitionBy(block).orderBy(key)) - 1) * blocks + block)
+
+
 def total_before(rows: DataFrame, order: Order, weight: str, name: str, groups: Sequence[str]) -> DataFrame:
     """Add the sum of ``weight`` over the earlier rows of each row's group, in an order without ties."""
     slices = _sorted_slices(rows, [*groups, *order])

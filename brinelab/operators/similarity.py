@@ -30,7 +30,7 @@ def bray_curtis_within_runs(counts: DataFrame, block_samples: int = BLOCK_SAMPLE
             for run, left, right, diagonal in zip(*batch.columns):
                 yield _compare_tile(run, left.values, right.values, diagonal.as_py())
 
-    profiles = (
+    profiles = checkpoint(
         run_abundances(counts)
         .groupBy("asv_table_ref", "sample_id")
         .agg(F.collect_list(F.struct("asv_id", "n")).alias("features"))

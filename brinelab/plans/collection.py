@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from brinelab.operators import abundance, cleaning, images, matrix, unified, validation
+from brinelab.operators.distribution import spread_by
 from brinelab.sources.tables import read_table
 
 # Where history is cut in two: models train on what came before, and replayed jobs make their first stop here.
@@ -50,9 +51,13 @@ class Collection:
         """The valid samples with their matrix counts and their photo."""
         return unified.with_thumbnails(self.samples_with_counts(), self.readable_images())
 
+    def counts(self, grouped_by: str = "sample_id") -> DataFrame:
+        """The sparse counts, for a query that goes on to group them by the given column."""
+        return spread_by(self["asv_counts"], grouped_by)
+
     def abundances(self) -> DataFrame:
         """The sparse counts, summed per sample and feature."""
-        return abundance.abundances(self["asv_counts"])
+        return abundance.abundances(self.counts())
 
     def diversity(self) -> DataFrame:
         """Each sequenced sample's diversity, from the sparse counts."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brinelab.operators import abundance, cooccurrence, ecology, matrix, similarity, sketches, statistics
+from brinelab.operators.distribution import spread_by
 from brinelab.plans.collection import Collection
 from brinelab.scratch import scratch_path
 
@@ -18,8 +19,8 @@ def sample_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def diversity_vs_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid sample's depth beside its diversity in the wide count matrix."""
     data = Collection(spark, data_dir)
-    diversity = abundance.diversity(abundance.abundances(matrix.long_counts(data["asv_matrix"])))
-    return ecology.diversity_by_depth(data.valid_samples(), diversity)
+    counts = matrix.long_counts(spread_by(data["asv_matrix"], "sample_id"))
+    return ecology.diversity_by_depth(data.valid_samples(), abundance.diversity(abundance.abundances(counts)))
 
 
 def diversity_depth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def feature_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many features each species' samples have revealed, month by month."""
     data = Collection(spark, data_dir)
-    return ecology.accumulation_curves(data.first_samples(), data["asv_counts"])
+    return ecology.accumulation_curves(data.first_samples(), data.counts())
 
 
 def approx_feature_richness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +95,12 @@ def unusual_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bray_curtis_within_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bray-Curtis dissimilarity between the samples of each sequencing run."""
-    return similarity.bray_curtis_within_runs(Collection(spark, data_dir)["asv_counts"])
+    return similarity.bray_curtis_within_runs(Collection(spark, data_dir).counts())
 
 
 def similar_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of samples with nearly the same features: possible replicates or mixed-up tubes."""
-    return similarity.similar_samples(Collection(spark, data_dir)["asv_counts"])
+    return similarity.similar_samples(Collection(spark, data_dir).counts())
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

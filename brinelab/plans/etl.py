@@ -100,7 +100,7 @@ def export_filtered_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_count_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one wide TSV count matrix per sequencing run, and return the written lines."""
     data = Collection(spark, data_dir)
-    return exports.export_matrices(data["asv_counts"], data["asv_taxonomy"], scratch_path(spark, "matrices"))
+    return exports.export_matrices(data.counts("asv_table_ref"), data["asv_taxonomy"], scratch_path(spark, "matrices"))
 
 
 def _new_folder(spark: SparkSession) -> EtlFolder:

@@ -61,7 +61,7 @@ def data_dir(request, data_root, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Change session settings for one test."""
     before = {}
 
