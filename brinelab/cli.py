@@ -50,8 +50,8 @@ def ingest(spark: SparkSession, args: Arguments) -> int:
     register = inputs.open_samples(spark, args.samples, multiline=not args.single_line)
     images = inputs.open_images(spark, args.images) if args.images else None
     matrix = inputs.open_matrix(spark, args.matrix) if args.matrix and filesystem.exists(spark, args.matrix) else None
-    gate = quality.Gate(args.threshold, args.enforce)
-    return run_ingest(register, EtlFolder(spark, args.output), images, matrix, _checklist(spark, args), args.table, gate)
+    folder, gate = EtlFolder(spark, args.output), quality.Gate(args.threshold, args.enforce)
+    return run_ingest(register, folder, images, matrix, _checklist(spark, args), args.table, gate)
 
 
 def integrate(spark: SparkSession, args: Arguments) -> None:
@@ -176,7 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--table", help="publish the valid rows as this catalog table")
     command.add_argument("--threshold", type=float, default=quality.MIN_VALID_FRACTION, help="valid fraction wanted")
     command.add_argument("--enforce", action="store_true", help="exit with 2 below the threshold")
-    command.add_argument("--single-line", action="store_true", help="no cell holds a line break; lets Spark split files")
+    command.add_argument("--single-line", action="store_true", help="cells hold no line breaks, so files can be split")
 
     command = add(integrate, ["matrix", "images", "output"], ["samples"])
     command.add_argument("--taxonomy-row", choices=("auto", "label", "none"), default="auto", help="how to detect it")
@@ -227,7 +227,8 @@ def _add_filter_options(command: argparse.ArgumentParser) -> argparse.ArgumentPa
     group = command.add_argument_group("filters")
     group.add_argument("--species", nargs="+", default=())
     group.add_argument("--search", help="regular expression to find in the id or species, in any case")
-    for name, kind in (("depth", float), ("collected", datetime.fromisoformat), ("latitude", float), ("longitude", float)):
+    for name in ("depth", "collected", "latitude", "longitude"):
+        kind = datetime.fromisoformat if name == "collected" else float
         group.add_argument(f"--{name}", nargs=2, type=kind, default=(None, None), metavar=("FROM", "TO"))
     for flag in ("has-images", "has-asv", "has-coordinates"):
         group.add_argument(f"--{flag}", action="store_true")

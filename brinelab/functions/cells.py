@@ -5,6 +5,8 @@ the cell against a pattern. They take a column name and are written as SQL text,
 hundreds of columns quick to build.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,21 +30,6 @@ _ZONE_AFTER_TIME = r"(?<=:[0-9]{2})(?:Z|[+-][0-9]{2}:[0-9]{2})"
 PLAIN_COUNT = rf"^{_DECIMAL}\z"
 
 
-def _text(name: str) -> str:
-    return f"string({quoted(name)})"
-
-
-def _whole_cell(pattern: str) -> str:
-    """A SQL literal of the pattern, made to match all of a cell but the white space around it."""
-    return rf"r'^{WHITE_SPACE}*+{pattern}{WHITE_SPACE}*+\z'"
-
-
-def _any_number(cell: str) -> str:
-    """SQL for a cell's number, which may be infinite."""
-    bare = f"regexp_replace({cell}, r'{WHITE_SPACE}', '')"
-    return f"IF({cell} RLIKE {_whole_cell(f'[+-]?{_DECIMAL}(?:{_EXPONENT})?')}, double({bare}), NULL)"
-
-
 def unless_missing(name: str) -> Column:
     """The cell, or null if it is exactly a missing marker."""
     markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
@@ -59,15 +46,17 @@ def as_number(name: str) -> Column:
 
 def as_count(name: str) -> Column:
     """The cell's number truncated toward zero; 0 if it is no number or does not fit 64 bits."""
-    cell = _text(name)
-    # Between two digits Spark's own cast is strict, and several times faster than any pattern.
-    ordinary = f"{cell} >= '0' AND {cell} < ':' AND instr('0123456789', right({cell}, 1)) > 0"
-    ordinary += f" AND NOT contains({cell}, '.')"
-    decimal = f"{cell} RLIKE {_whole_cell(f'[+-]?{_DECIMAL}')}"
-    whole_part = rf"regexp_replace({cell}, r'{WHITE_SPACE}|\.[0-9]*', '')"
-    exact = f"try_cast(CASE WHEN {ordinary} THEN {cell} WHEN {decimal} THEN {whole_part} END AS BIGINT)"
-    scientific = f"IF({cell} RLIKE '[eE]', try_cast({_any_number(cell)} AS BIGINT), NULL)"
-    return F.expr(f"coalesce({exact}, {scientific}, 0)")
+    return F.expr(_count(_text(name)))
+
+
+def as_counts(names: Sequence[str]) -> Column:
+    """Many cells as an array of counts. One expression per column would be too much code for the JVM to compile."""
+    return F.expr(f"transform({_text_array(names)}, cell -> {_count('cell')})")
+
+
+def as_texts(names: Sequence[str]) -> Column:
+    """Many cells as an array of their texts."""
+    return F.expr(_text_array(names))
 
 
 def as_time(name: str) -> Column:
@@ -78,3 +67,34 @@ def as_time(name: str) -> Column:
     """
     layout = _whole_cell(f"({_DAY}(?:{_TIME})?)(?:{_ZONE_AFTER_TIME})?")
     return F.expr(f"try_cast(replace(regexp_extract({_text(name)}, {layout}, 1), '/', '-') AS TIMESTAMP_NTZ)")
+
+
+def _text(name: str) -> str:
+    return f"string({quoted(name)})"
+
+
+def _text_array(names: Sequence[str]) -> str:
+    return f"CAST(array({', '.join(map(_text, names))}) AS ARRAY<STRING>)"
+
+
+def _whole_cell(pattern: str) -> str:
+    """A SQL literal of the pattern, made to match all of a cell but the white space around it."""
+    return rf"r'^{WHITE_SPACE}*+{pattern}{WHITE_SPACE}*+\z'"
+
+
+def _any_number(cell: str) -> str:
+    """SQL for a cell's number, which may be infinite."""
+    bare = f"regexp_replace({cell}, r'{WHITE_SPACE}', '')"
+    return f"IF({cell} RLIKE {_whole_cell(f'[+-]?{_DECIMAL}(?:{_EXPONENT})?')}, double({bare}), NULL)"
+
+
+def _count(cell: str) -> str:
+    # Between two digits Spark's own cast is strict, and several times faster than any pattern.
+    digit_at_both_ends = " AND ".join(f"contains('0123456789', substr({cell}, {end}, 1))" for end in (1, -1))
+    whole_part = rf"""CASE
+        WHEN {cell} = '' THEN '0'
+        WHEN {digit_at_both_ends} AND NOT contains({cell}, '.') THEN {cell}
+        WHEN {cell} RLIKE {_whole_cell(f"[+-]?{_DECIMAL}")} THEN regexp_replace({cell}, r'{WHITE_SPACE}|\.[0-9]*', '')
+    END"""
+    scientific = f"IF({cell} RLIKE '[eE]', {_any_number(cell)}, NULL)"
+    return f"coalesce(try_cast({whole_part} AS BIGINT), try_cast({scientific} AS BIGINT), 0)"

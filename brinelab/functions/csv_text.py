@@ -7,6 +7,8 @@ use possessive quantifiers throughout, so they run in linear time on cells of an
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from brinelab.functions.text import occurrences
+
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _OUTSIDE_QUOTES = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -31,6 +33,11 @@ def cells(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
 
 
+def has_more_cells_than(record: Column, limit: Column) -> Column:
+    """Whether a record is too long. Counting its commas settles that for most without parsing them."""
+    return (occurrences(record, ",") >= limit) & (F.size(cells(record)) > limit)
+
+
 def unquoted(cell: Column) -> Column:
     """A cell's value. Text after the closing quote is kept as it stands."""
     parts = rf'(?s)^"({_IN_QUOTES})"(.*)'

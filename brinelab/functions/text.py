@@ -21,6 +21,11 @@ def name_key(name: Column | str) -> Column:
     return F.lower(trimmed(name))
 
 
+def occurrences(text: Column, separator: str) -> Column:
+    """How often a one-byte separator occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator)))
+
+
 def base_name(path: Column | str) -> Column:
     """The text after the last forward slash, or all of it."""
     return F.substring_index(path, "/", -1)

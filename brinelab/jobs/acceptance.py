@@ -24,7 +24,7 @@ REPORT_SCHEMA = (
 def write_acceptance_report(folder: EtlFolder) -> dict[str, object]:
     """Save and return a run's acceptance metrics. Absent outputs count as empty, and a miss is no error.
 
-    Unlike the load gate, the report rounds the valid fraction to three places before judging it.
+    Unlike the load gate, the report takes the valid fraction to three places, so 0.9496 passes.
     """
     valid, invalid = [
         folder.samples(output).count() if folder.has(output) else 0 for output in (layout.CLEANED, layout.QUARANTINED)

@@ -4,6 +4,8 @@ import logging
 import platform
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 import brinelab
@@ -16,6 +18,11 @@ from brinelab.sources import records
 
 log = logging.getLogger(__name__)
 
+PROVENANCE_SCHEMA = (
+    "job string, finished_at timestamp, versions map<string, string>, total_rows bigint, valid_rows bigint, "
+    "invalid_rows bigint, valid_fraction double, reason_counts map<string, bigint>"
+)
+
 
 def run_ingest(
     register: DataFrame,
@@ -70,8 +77,13 @@ def save_taxon_map(samples: DataFrame, checklist: DataFrame, folder: EtlFolder)
 
 
 def _log_matrix_overlap(valid: DataFrame, matrix: DataFrame | None) -> None:
+    """An early hint at how integration will go. Trouble with the matrix is for that job to fail on."""
     if matrix is None or "sample_id" not in matrix.columns:
         log.warning("There is no count matrix with a sample_id column to compare the samples with")
-    else:
+        return
+    try:
         shared = quality.id_overlap(valid, {"matrix": data_rows(matrix)}).first().shared_ids
+    except (Py4JJavaError, PySparkException) as error:
+        log.warning("The count matrix cannot be read: %s", error)
+    else:
         log.info("The count matrix has rows for %d of the valid sample ids", shared)

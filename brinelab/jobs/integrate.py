@@ -14,6 +14,8 @@ from brinelab.sources import records
 
 log = logging.getLogger(__name__)
 
+REPORT_SCHEMA = "rows bigint, images_available bigint"
+
 
 def run_integration(
     samples: DataFrame, matrix: DataFrame, images: DataFrame, folder: EtlFolder, taxonomy_row: TaxonomyRow = "auto"

@@ -27,7 +27,9 @@ def community_types(abundance: DataFrame, clusters: int = 6, seed: int = 0) -> D
     if vectors.isEmpty():
         assigned = vectors.withColumn("prediction", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.002).fit(vectors).transform(vectors)
+        # The default start favours far-out samples, and among sparse profiles those stay clusters of one.
+        k_means = KMeans(k=clusters, initMode="random", seed=seed, maxIter=50, tol=0.002)
+        assigned = k_means.fit(vectors).transform(vectors)
     members = broadcast_if_small(assigned.selectExpr("sample_id", "profile_key", "prediction + 1 AS cluster_no"))
     members = _with_every_cluster(members, clusters).drop("profile_key")
     distances = distances_to_centre(lookup(profile, members, "sample_id"), "cluster_no")

@@ -1,6 +1,5 @@
 """Models over the wide feature panel: an ordination of its rows, and depth estimated from its counts."""
 
-from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -13,7 +12,7 @@ from brinelab.functions.numeric import weighted_sum
 from brinelab.functions.text import quoted
 from brinelab.functions.times import moment
 from brinelab.operators.cleaning import COLLECTED
-from brinelab.operators.matrix import feature_columns
+from brinelab.operators.matrix import feature_columns, with_elements
 from brinelab.operators.moments import mean_and_scatter
 from brinelab.operators.ranking import first_per
 from brinelab.scratch import checkpoint
@@ -26,8 +25,8 @@ def ordination(counts: DataFrame, axes: int = 2) -> DataFrame:
     coefficient is positive.
     """
     features = feature_columns(counts)
-    profiles = _with_reads(checkpoint(counts), features).where("reads > 0")
-    profiles = profiles.withColumns({name: F.expr(_root_share(name)) for name in features})
+    profiles = checkpoint(_profiled(counts).drop("reads")).where("total > 0")
+    profiles = with_elements(profiles, features, F.col("profile"))
     centre, scatter = mean_and_scatter(profiles, features)
 
     variances, directions = np.zeros(axes), np.zeros((axes, len(features)))
@@ -50,15 +49,11 @@ def estimate_depths(samples: DataFrame, counts: DataFrame, cutoff: date, penalty
     ``samples`` holds one row per id. Those with a depth from before ``cutoff`` train the model; the others
     are returned as ``missing`` or ``test``. Predictions stay within the depths seen in training.
     """
-    features = feature_columns(counts)
-    inputs = [*map(_root_share, features), *[f"log1p(greatest({quoted(name)}, 0))" for name in features]]
-    panels = _with_reads(first_per(counts, ["sample_id"], ["row_no"]), features)
+    panels = _profiled(first_per(counts, ["sample_id"], ["row_no"]))
+    inputs = panels.select("sample_id", F.concat("profile", F.transform("reads", F.log1p)).alias("features"))
     split = F.when(F.isnull("depth_m"), "missing").when(F.col(COLLECTED) < moment(cutoff), "train").otherwise("test")
-    examples = checkpoint(
-        samples.select("sample_id", split.alias("split_name"), "depth_m", F.log1p("depth_m").alias("label")).join(
-            panels.selectExpr("sample_id", f"array({', '.join(inputs)}) AS features"), "sample_id"
-        )
-    ).withColumn("features", array_to_vector("features"))
+    targets = samples.select("sample_id", split.alias("split_name"), "depth_m", F.log1p("depth_m").alias("label"))
+    examples = checkpoint(targets.join(inputs, "sample_id")).withColumn("features", array_to_vector("features"))
     training, wanted = examples.where("split_name = 'train'"), examples.where("split_name != 'train'")
 
     shallowest, deepest = training.agg(F.min("label"), F.max("label")).first()
@@ -69,10 +64,11 @@ def estimate_depths(samples: DataFrame, counts: DataFrame, cutoff: date, penalty
     return wanted.select("sample_id", "split_name", "depth_m", F.round(F.expm1(estimate), 2).alias("predicted_depth_m"))
 
 
-def _with_reads(counts: DataFrame, features: Sequence[str]) -> DataFrame:
-    positive = [f"greatest({quoted(name)}, 0)" for name in features]
-    return counts.withColumn("reads", F.expr(" + ".join(["0D", *positive])))
-
-
-def _root_share(name: str) -> str:
-    return f"sqrt(greatest({quoted(name)}, 0) / greatest(reads, 1))"
+def _profiled(counts: DataFrame) -> DataFrame:
+    """Each row's positive ``reads`` as an array, their ``total``, and the square roots of their shares."""
+    cells = ", ".join(map(quoted, feature_columns(counts)))
+    return (
+        counts.selectExpr("row_no", "sample_id", f"transform(array({cells}), n -> greatest(n, 0D)) AS reads")
+        .selectExpr("*", "aggregate(reads, 0D, (so_far, n) -> so_far + n) AS total")
+        .selectExpr("*", "transform(reads, n -> IF(total > 0, sqrt(n / total), 0D)) AS profile")
+    )

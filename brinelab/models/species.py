@@ -124,15 +124,25 @@ def _shape_traits(data: bytes) -> dict:
     if darkest == brightest:
         return {}
     stone = grey > darkest + _STONE_LEVEL * (brightest - darkest)
-    y, x = [axis - axis.mean() for axis in np.nonzero(stone)]
-    # A pixel is a unit square, whose own variance is 1/12.
-    height, length = [math.sqrt(np.mean(axis * axis) + 1 / 12) for axis in (y, x)]
-    y, x, shades = y / height, x / length, grey[stone] / brightest
+    (height, y_powers), (length, x_powers) = _standardised(stone.sum(axis=1)), _standardised(stone.sum(axis=0))
+    moment = np.einsum("py,yx->px", y_powers, stone) @ x_powers.T / np.count_nonzero(stone)
+    pixels_per_shade = np.bincount(grey[stone])
+    shades = np.arange(brightest + 1) / brightest
+    shade = shades[np.searchsorted(pixels_per_shade.cumsum(), pixels_per_shade.sum() / 2)]
     return {
         "elongation": math.log(length / height),
-        "tilt": np.mean(x * y),
-        "squareness": np.mean(np.square(x * y)),
-        "pointedness": np.mean(np.square(x * x) + np.square(y * y)),
-        "shade": np.median(shades),
-        "mottling": np.std(shades),
+        "tilt": moment[1, 1],
+        "squareness": moment[2, 2],
+        "pointedness": moment[4, 0] + moment[0, 4],
+        "shade": shade,
+        "mottling": np.abs(shades - shade) @ pixels_per_shade / pixels_per_shade.sum(),
     }
+
+
+def _standardised(pixels: np.ndarray) -> tuple[float, np.ndarray]:
+    """From the stone's pixels per row or column: its spread, and powers 0 to 4 of each standardised position."""
+    positions, weights = np.arange(len(pixels)), pixels / pixels.sum()
+    offsets = positions - positions @ weights
+    # A pixel is a unit square, whose own variance is 1/12.
+    spread = math.sqrt(np.square(offsets) @ weights + 1 / 12)
+    return spread, np.vander(offsets / spread, 5, increasing=True).T

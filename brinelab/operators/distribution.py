@@ -27,7 +27,8 @@ def spread_by(scan: DataFrame, key: str) -> DataFrame:
 
     A larger scan is left alone, so that its hot keys are pre-aggregated where they are read.
     """
-    return scan if scan.rdd.getNumPartitions() > 2 else scan.repartition(task_count(scan.sparkSession), key)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > 2 else scan.repartition(cores, key)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -61,6 +62,24 @@ def lookup(
     return computed_once(joined, {"_found": F.isnotnull("_found")}).where("_found").drop("_found", *theirs.values())
 
 
+def salted_left_join(
+    rows: DataFrame, partners: DataFrame, key: str, partner_id: str, task_rows: int = 1_000_000
+) -> DataFrame:
+    """A left join for when either side may have a hot key. ``partner_id`` must tell the partners apart.
+
+    Spark splits only the left side of a skewed outer join. So the partners of a key with more than
+    ``task_rows`` of them are salted into parts, and its left rows are sent to every part.
+    """
+    sizes = partners.groupBy(key).agg(F.ceil(F.count("*") / task_rows).alias("_parts"))
+    # There is at most one such key per ``task_rows`` partners, which bounds the broadcast.
+    hot = F.broadcast(sizes.where("_parts > 1").dropna())
+    parts = F.coalesce("_parts", F.lit(1))
+    left = rows.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    right = partners.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(partner_id), parts)).drop("_parts")
+    joined = left.join(right, [key, "_salt"], "left")
+    return joined.where(F.isnull("_parts") | F.isnotnull(partner_id)).drop("_parts", "_salt")
+
+
 def flag_listed(rows: DataFrame, key: Column, listed: DataFrame, flag: str) -> DataFrame:
     """Set the boolean column ``flag``: whether ``key`` is in ``listed``, one column of distinct values."""
     marks = listed.toDF("_key").withColumn("_listed", F.lit(True))

@@ -1,13 +1,16 @@
-"""The wide count matrix: ``row_no``, ``sample_id`` and one column of text cells per feature."""
+"""The wide count matrix: ``row_no``, ``sample_id`` and one column of text cells per feature.
+
+The first row may hold each feature's taxon instead of counts. The functions here look at that one row
+straight away, and leave the rest of the matrix to a lazy plan.
+"""
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from brinelab.functions.cells import PLAIN_COUNT, as_count
-from brinelab.functions.text import quoted
+from brinelab.functions.cells import PLAIN_COUNT, as_count, as_counts, as_texts
 from brinelab.operators.distribution import computed_once
 
 # How to tell whether a matrix's first row holds taxon names: by its cells, by its label, or never.
@@ -15,10 +18,12 @@ TaxonomyRow = Literal["auto", "label", "none"]
 
 TAXONOMY_LABEL = "taxonomy"
 
+_KEYS = ("row_no", "sample_id")
+
 
 def feature_columns(matrix: DataFrame) -> list[str]:
     """The features, as the header names them."""
-    return [name for name in matrix.columns if name not in ("row_no", "sample_id")]
+    return [name for name in matrix.columns if name not in _KEYS]
 
 
 def holds_names(cells: Column) -> Column:
@@ -28,56 +33,48 @@ def holds_names(cells: Column) -> Column:
 
 def data_rows(matrix: DataFrame, taxonomy_row: TaxonomyRow = "auto") -> DataFrame:
     """The matrix without its taxonomy row, cells still as text."""
-    taxonomy_row_no = _taxonomy_row(matrix, taxonomy_row).select("row_no").scalar()
-    return matrix.where(~F.col("row_no").eqNullSafe(taxonomy_row_no))
+    return _without(matrix, _find_taxonomy(matrix, taxonomy_row))
 
 
 def wide_counts(matrix: DataFrame, taxonomy_row: TaxonomyRow = "auto") -> DataFrame:
     """The data rows with every cell as a count. Junk is 0 and negative counts stay."""
-    return data_rows(matrix, taxonomy_row).withColumns({name: as_count(name) for name in feature_columns(matrix)})
+    features = feature_columns(matrix)
+    return with_elements(data_rows(matrix, taxonomy_row), features, as_counts(features))
 
 
 def long_counts(matrix: DataFrame, taxonomy_row: TaxonomyRow = "auto") -> DataFrame:
-    """One row (``row_no``, ``sample_id``, ``asv_id``, ``n``) per positive count in a data row."""
-    return positive_cells(data_rows(matrix, taxonomy_row), ["row_no", "sample_id"], feature_columns(matrix))
-
-
-def positive_cells(wide: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The positive counts of any wide table, such as the unified one, as (keys, ``asv_id``, ``n``)."""
-    filled = _cells(wide, keys, features).where("cell != '0'")
-    return computed_once(filled, {"n": as_count("cell")}).where("n > 0").drop("cell")
+    """One row per positive count ``n`` in a data row, with its feature's ``taxon`` if the matrix names any."""
+    features, taxonomy = feature_columns(matrix), _find_taxonomy(matrix, taxonomy_row)
+    cells = positive_counts(_without(matrix, taxonomy), _KEYS, features)
+    taxon = _at_position(taxonomy.taxa if taxonomy else [])
+    return cells.select("row_no", "asv_id", "sample_id", "n", taxon.alias("taxon"))
 
 
-def feature_taxa(matrix: DataFrame, taxonomy_row: TaxonomyRow = "auto") -> DataFrame:
-    """The taxonomy row as (``asv_id``, ``taxon``); empty if the matrix has none."""
-    return _cells(_taxonomy_row(matrix, taxonomy_row), [], feature_columns(matrix)).toDF("asv_id", "taxon")
+def positive_counts(wide: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The positive counts of any wide table, such as the unified one: keys, ``position``, ``n`` and ``asv_id``."""
+    cells = wide.select(*keys, F.posexplode(as_texts(features)).alias("position", "cell")).where("cell != '0'")
+    counts = computed_once(cells, {"n": as_count("cell")}).where("n > 0").drop("cell")
+    return counts.withColumn("asv_id", _at_position(features))
 
 
-def long_counts_with_taxa(matrix: DataFrame, taxonomy_row: TaxonomyRow = "auto") -> DataFrame:
-    """The positive counts, each with its feature's taxon."""
-    # The taxa come from a single matrix row, which bounds the broadcast.
-    taxa = F.broadcast(feature_taxa(matrix, taxonomy_row))
-    counts = long_counts(matrix, taxonomy_row).join(taxa, "asv_id", "left")
-    return counts.select("row_no", "asv_id", "sample_id", "n", "taxon")
+def with_elements(rows: DataFrame, names: Sequence[str], values: Column) -> DataFrame:
+    """Set the named columns to the elements of an array, in order."""
+    elements = {name: F.expr(f"_values[{index}]") for index, name in enumerate(names)}
+    return rows.withColumn("_values", values).withColumns(elements).drop("_values")
 
 
-def _cell_array(features: Sequence[str]) -> Column:
-    cells = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in features)
-    return F.expr(f"CAST(array({cells}) AS ARRAY<STRING>)")
+def _find_taxonomy(matrix: DataFrame, taxonomy_row: TaxonomyRow) -> Row | None:
+    """The taxonomy row's ``row_no`` and ``taxa``, if there is one."""
+    cells = as_texts(feature_columns(matrix))
+    tests = {"auto": holds_names(cells), "label": F.col("sample_id") == TAXONOMY_LABEL, "none": F.lit(False)}
+    # Finding the number first reads one column; the row itself is then a pushed-down point lookup.
+    first_row = matrix.where(F.col("row_no") == matrix.agg(F.min("row_no")).scalar())
+    return first_row.where(tests[taxonomy_row]).select("row_no", cells.alias("taxa")).first()
 
 
-def _cells(wide: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    cells = wide.select(*keys, F.posexplode(_cell_array(features)).alias("position", "cell"))
-    names = F.lit(list(features)).cast("array<string>")
-    return cells.select(*keys, F.get(names, "position").alias("asv_id"), "cell")
+def _without(matrix: DataFrame, row: Row | None) -> DataFrame:
+    return matrix.where(F.col("row_no") != row.row_no) if row else matrix
 
 
-def _taxonomy_row(matrix: DataFrame, taxonomy_row: TaxonomyRow) -> DataFrame:
-    tests = {
-        "auto": holds_names(_cell_array(feature_columns(matrix))),
-        "label": F.col("sample_id") == TAXONOMY_LABEL,
-        "none": F.lit(False),
-    }
-    # Finding the number first reads one column; the row itself is then a pushed-down point lookup.
-    first_row = matrix.where(F.col("row_no") == matrix.agg(F.min("row_no")).scalar())
-    return first_row.where(tests[taxonomy_row])
+def _at_position(texts: Sequence[str | None]) -> Column:
+    return F.get(F.lit(list(texts)).cast("array<string>"), "position")

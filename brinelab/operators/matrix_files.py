@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinelab.functions.cells import as_count, as_number
+from brinelab.functions.text import occurrences
 from brinelab.operators.abundance import run_abundances, with_taxa
 from brinelab.operators.distribution import computed_once, lookup, spread_elements
 from brinelab.operators.matrix import TAXONOMY_LABEL, holds_names
@@ -93,14 +94,10 @@ def _inspected(files: DataFrame) -> DataFrame:
         files, {"header": F.split(F.get("lines", 0), "\t"), "second_line": F.split(F.get("lines", 1), "\t")}
     )
     width = F.array_size("header")
-
-    def too_long(line: Column) -> Column:
-        return F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t"))) >= width
-
     status = (
         F.when(F.isnull("header"), "empty")
         .when(F.get("header", 0) != "sample_id", "wrong_header")
-        .when(F.exists("lines", too_long), "line_too_long")
+        .when(F.exists("lines", lambda line: occurrences(line, "\t") >= width), "line_too_long")
         .otherwise("ok")
     )
     # A short line counts as padded with empty cells, which are no counts either.

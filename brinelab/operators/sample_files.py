@@ -46,7 +46,7 @@ def _inspected(files: DataFrame) -> DataFrame:
     required = F.lit(list(REQUIRED_COLUMNS))
     files = computed_once(files, {"positions": F.transform(required, _position)})
 
-    too_long = F.exists("records", lambda record: F.size(csv_text.cells(record)) > F.size("header"))
+    too_long = F.exists("records", lambda record: csv_text.has_more_cells_than(record, F.size("header")))
     first_absent = F.get(F.filter(required, lambda _, index: F.get("positions", index).isNull()), 0)
     status = (
         F.when(F.isnull("header"), "empty")

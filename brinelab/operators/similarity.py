@@ -1,4 +1,4 @@
-"""How alike two samples are: dissimilarity within sequencing runs, and near copies across all of them."""
+"""How alike samples are: within a sequencing run, from one run to the next, and as near copies anywhere."""
 
 import math
 from collections.abc import Iterator
@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.operators.abundance import detections, run_abundances
-from brinelab.operators.distribution import comparison_tiles, computed_once, in_blocks, lookup, task_count
+from brinelab.operators.distribution import (
+    broadcast_if_small,
+    comparison_tiles,
+    computed_once,
+    in_blocks,
+    lookup,
+    task_count,
+)
 from brinelab.scratch import checkpoint
 
 # Samples per side of a comparison tile.
@@ -47,6 +54,23 @@ def bray_curtis_within_runs(counts: DataFrame, block_samples: int = BLOCK_SAMPLE
     )
 
 
+def resequencing_drift(counts: DataFrame) -> DataFrame:
+    """For each sample in several runs, how each run's reading of it differs from the other runs' pooled reads.
+
+    ``drift`` is the share of the reads that would have to move to another feature to make both agree: 0 for
+    the same composition, 1 for nothing in common. A run in which a control sample drifts is suspect.
+    """
+    cells = run_abundances(counts)
+    readings = checkpoint(cells.groupBy("sample_id", "asv_table_ref").agg(F.sum("n").alias("reads")))
+    repeated = readings.groupBy("sample_id").agg(F.count("*").alias("runs"), F.sum("reads").alias("all_reads"))
+    readings = broadcast_if_small(lookup(readings, repeated.where("runs > 1"), "sample_id", "inner"))
+    cells = checkpoint(lookup(cells, readings, ["sample_id", "asv_table_ref"], "inner"))
+    pooled = cells.groupBy("sample_id", "asv_id").agg(F.sum("n").alias("all_n"))
+    drift = F.expr("greatest(1 - sum(least(n / reads, (all_n - n) / (all_reads - reads))), 0) AS drift")
+    compared = lookup(cells, pooled, ["sample_id", "asv_id"])
+    return compared.groupBy("sample_id", "asv_table_ref", "runs", "reads").agg(drift)
+
+
 def similar_samples(
     counts: DataFrame,
     min_jaccard: float = 0.8,

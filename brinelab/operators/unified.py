@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brinelab.functions.cells import as_count
 from brinelab.functions.text import base_name
 from brinelab.operators.cleaning import restore_types
-from brinelab.operators.distribution import flag_listed
+from brinelab.operators.distribution import flag_listed, salted_left_join
 
 THUMBNAIL_FOLDER = "thumbnails"
 
@@ -32,7 +32,7 @@ def with_counts(samples: DataFrame, counts: DataFrame) -> DataFrame:
     if clashes := sorted(ours & theirs - {"sample_id"}):
         raise ValueError(f"The samples and the count matrix both have the columns {clashes}")
     keys = ["row_no", "matrix_row_no"] if "row_no" in ours else ["matrix_row_no"]
-    paired = samples.join(counts, "sample_id", "left")
+    paired = salted_left_join(samples, counts, "sample_id", "matrix_row_no")
     return paired.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})", "matrix_row_no IS NOT NULL AS has_asv")
 
 

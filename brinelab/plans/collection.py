@@ -39,6 +39,10 @@ class Collection:
         """The count matrix's data rows, with cells as counts."""
         return matrix.wide_counts(self["asv_matrix"])
 
+    def panel_abundances(self) -> DataFrame:
+        """The count matrix's positive counts, summed per sample and feature."""
+        return abundance.abundances(matrix.long_counts(spread_by(self["asv_matrix"], "sample_id")))
+
     def samples_with_counts(self) -> DataFrame:
         """The unified rows without the photo columns, which spares decoding the photos."""
         return unified.with_counts(self.valid_samples(), self.panel())

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinelab.operators import abundance, cooccurrence, ecology, matrix, similarity, sketches, statistics
-from brinelab.operators.distribution import spread_by
+from brinelab.operators import abundance, cooccurrence, ecology, similarity, sketches, statistics
 from brinelab.plans.collection import Collection
 from brinelab.scratch import scratch_path
 
@@ -19,8 +18,7 @@ def sample_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def diversity_vs_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid sample's depth beside its diversity in the wide count matrix."""
     data = Collection(spark, data_dir)
-    counts = matrix.long_counts(spread_by(data["asv_matrix"], "sample_id"))
-    return ecology.diversity_by_depth(data.valid_samples(), abundance.diversity(abundance.abundances(counts)))
+    return ecology.diversity_by_depth(data.valid_samples(), abundance.diversity(data.panel_abundances()))
 
 
 def diversity_depth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +39,13 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return abundance.top_features(Collection(spark, data_dir).abundances())
 
 
+def panel_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most abundant features in the wide count matrix, for each id that has a valid sample."""
+    data = Collection(spark, data_dir)
+    registered = data.valid_samples().select("sample_id").distinct()
+    return abundance.top_features(data.panel_abundances().join(registered, "sample_id", "left_semi"))
+
+
 def top_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's diversity and extreme counts over its 15 most abundant features only."""
     return abundance.top_feature_profile(Collection(spark, data_dir).abundances())
@@ -98,6 +103,11 @@ def bray_curtis_within_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.bray_curtis_within_runs(Collection(spark, data_dir).counts())
 
 
+def resequencing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's reading of a control or repeated sample is from what the other runs found."""
+    return similarity.resequencing_drift(Collection(spark, data_dir).counts())
+
+
 def similar_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of samples with nearly the same features: possible replicates or mixed-up tubes."""
     return similarity.similar_samples(Collection(spark, data_dir).counts())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinelab.operators import gap_fill, grid
+from brinelab.operators import gap_fill, grid, grid_files
 from brinelab.plans.collection import Collection
 
 
@@ -16,6 +16,11 @@ def grid_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.stats(Collection(spark, data_dir)["env_grid"])
 
 
+def env_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum, mean and standard deviation of each variable, straight from the NetCDF files."""
+    return grid.stats(grid_files.grid_rows(Collection(spark, data_dir)["env_files"]))
+
+
 def approx_grid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and tail quantiles of each variable, for colour scales."""
     return grid.approximate_quantiles(Collection(spark, data_dir)["env_grid"])
@@ -53,6 +58,13 @@ def sample_env_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.select("row_no", "sample_id", "env_time", "env_temperature", "bottom_depth")
 
 
+def sample_position_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sample's position and depth are possible, or lie on land or below the sea floor."""
+    data = Collection(spark, data_dir)
+    checked = grid.check_positions(data.valid_samples(), data["env_grid"])
+    return checked.select("row_no", "sample_id", "depth_m", "deepest_bottom", "position_status")
+
+
 def diversity_env_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the samples' diversity relates to each variable at their place and month."""
     data = Collection(spark, data_dir)

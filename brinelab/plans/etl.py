@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelab.functions.times import moment
-from brinelab.jobs import acceptance, etl, exports, ingest, layout
-from brinelab.jobs.integrate import run_integration
+from brinelab.jobs import acceptance, etl, exports, ingest, integrate, layout
 from brinelab.jobs.layout import EtlFolder
 from brinelab.operators.explorer import SampleFilter
 from brinelab.plans.collection import CUTOFF, Collection
@@ -17,17 +16,28 @@ from brinelab.sources import records
 
 def ingest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and validate the register, and return the cleaned and the quarantined rows as written."""
-    data, folder = Collection(spark, data_dir), _new_folder(spark)
-    ingest.run_ingest(data["samples_raw"], folder, data["image_files"], data["asv_matrix"])
+    folder = _ingested(Collection(spark, data_dir))
     valid = folder.samples(layout.CLEANED).withColumn("is_valid", F.lit(True))
     return valid.unionByName(folder.samples(layout.QUARANTINED).withColumn("is_valid", F.lit(False)))
 
 
+def ingest_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the ingest job, and return the row and reason counts from the provenance record that it saves."""
+    folder = _ingested(Collection(spark, data_dir))
+    return records.read_report(spark, folder.path(layout.PROVENANCE), ingest.PROVENANCE_SCHEMA).drop(
+        "finished_at", "versions"
+    )
+
+
 def integrate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the unified table of valid samples, matrix counts and thumbnails, and return it as written."""
-    data, folder = Collection(spark, data_dir), _new_folder(spark)
-    run_integration(data.valid_samples().drop("received_at"), data["asv_matrix"], data["image_files"], folder)
-    return folder.unified()
+    return _integrated(Collection(spark, data_dir)).unified()
+
+
+def integration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the unified table, and return the report saved with it: its rows, and those with a photo."""
+    folder = _integrated(Collection(spark, data_dir))
+    return records.read_report(spark, folder.path(layout.INTEGRATION_REPORT), integrate.REPORT_SCHEMA)
 
 
 def full_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +117,17 @@ def _new_folder(spark: SparkSession) -> EtlFolder:
     return EtlFolder(spark, scratch_path(spark, "etl"))
 
 
+def _ingested(data: Collection) -> EtlFolder:
+    folder = _new_folder(data.spark)
+    ingest.run_ingest(data["samples_raw"], folder, data["image_files"], data["asv_matrix"])
+    return folder
+
+
+def _integrated(data: Collection) -> EtlFolder:
+    folder, samples = _new_folder(data.spark), data.valid_samples().drop("received_at")
+    integrate.run_integration(samples, data["asv_matrix"], data["image_files"], folder)
+    return folder
+
+
 def _exportable(data: Collection, wanted: SampleFilter) -> DataFrame:
     return wanted.apply(data.samples_with_counts()).drop("received_at", "has_asv")

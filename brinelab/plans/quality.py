@@ -14,7 +14,7 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide text matrix as long positive counts, each with the taxon from its taxonomy row."""
-    return matrix.long_counts_with_taxa(Collection(spark, data_dir)["asv_matrix"])
+    return matrix.long_counts(Collection(spark, data_dir)["asv_matrix"])
 
 
 def validation_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

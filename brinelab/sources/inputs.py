@@ -103,5 +103,5 @@ def _read_sheets(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
         path, schema, header=True, enforceSchema=not usable, columnNameOfCorruptRecord=_ODD_RECORD
     )
     rows = rows.toDF(*names, _ODD_RECORD)
-    too_long = F.size(csv_text.cells(_ODD_RECORD)) > len(header)
+    too_long = csv_text.has_more_cells_than(F.col(_ODD_RECORD), F.lit(len(header)))
     return rows.where(_fails_if(too_long, rows[0])).drop(_ODD_RECORD)

@@ -20,9 +20,11 @@ IDS = [f"TQ2{k % 5}-{k:03}" for k in range(260)] + [" TQ23-003", "tq23-003", "a\
 FEATURES = [f"F{k:02}" for k in range(36)] + ["f00", "F\t1", "", "\uff5e", "\U0001f41f"]
 SPECIES = ["Velquora brimata"] * 9 + ["Quelmodon tarvus"] * 5 + ["Zanthurix ollensis"] * 3 + ["Loopus ëx", "Oldus name"]
 ODD_SPECIES = ["VELQUORA BRIMATA\u3000", "Velquora  brimata", "Velqoura brimata", "LOOPUS ËX", "\u00a0", "Xy", "Quel"]
+TAXA = ["Alpha", "alpha", "Be\nta", "unassigned", None]
+DELIVERED_TAXA = ["Alpha", "alpha", " Beta", "", "-3", "1e2", "1e999"]
 PHOTOS = ["no_photo.png", "a b.png", "côté.png", "big.png", "dark.png", "cut.png", "flipped.png", "empty.png", "x.txt"]
-ODD_NUMBERS = ["90", "-90", "90.0001", "180", "-180", "-0.0", "-999.0", " -999", ".5", "5.", "+1E1", "1e999", "5f", "1,5",
-               "0x1p3", "Infinity", "\u00a07\u2003", "7\n", "٣", ".", "300", "1e-320"]
+ODD_NUMBERS = ["90", "-90", "90.0001", "180", "-180", "-0.0", "-999.0", " -999", ".5", "5.", "+1E1", "1e999",
+               "5f", "1,5", "0x1p3", "Infinity", "\u00a07\u2003", "7\n", "٣", ".", "300", "1e-320"]
 ODD_DATES = ["2023-02-30", "2024-02-29", "2023-09-03 00:30:00", "2023-10-01T00:00:00Z", "2024-05-31 00:00:01", "2023",
              "2024-05-31", "2023/12/31T23:59:59-11:00", "1677-12-31", "1678-01-01", "2261-12-31 23:59:59", "2262-01-01",
              "2023-01-01 24:00:00", "2023-01/01", "2023-1-1", "2023-01-01Z", "2023-01-01 10:00", "\u2003 2022-03-01\t"]
@@ -38,7 +40,7 @@ def write_tables(folder: Path, empty: bool = False) -> None:
         "asv_matrix": _panel(random),
         "asv_counts": _counts(random),
         "matrix_files": _matrices(random),
-        "asv_taxonomy": [(name, random.choice(["Alpha", "alpha", "Be\nta", "unassigned", None])) for name in FEATURES[3:]],
+        "asv_taxonomy": [(name, random.choice(TAXA)) for name in FEATURES[3:]],
         "name_backbone": _checklist(),
         "image_files": _photos(random),
         "env_grid": _grid(random),
@@ -54,7 +56,8 @@ def _sometimes(random: Random, chance: float, odd: list, usual: object) -> objec
 
 
 def _moment(random: Random) -> datetime:
-    return datetime(2023, 8, 1) + timedelta(days=random.randrange(0, 300, 3), microseconds=random.choice([0, 1, 999_999]))
+    days, microseconds = random.randrange(0, 300, 3), random.choice([0, 1, 999_999])
+    return datetime(2023, 8, 1) + timedelta(days=days, microseconds=microseconds)
 
 
 def _cells(random: Random) -> list[str | None]:
@@ -65,7 +68,7 @@ def _cells(random: Random) -> list[str | None]:
         _sometimes(random, 0.1, ODD_NUMBERS, f"{random.uniform(-0.45, 0.45):.3f}"),
         _sometimes(random, 0.15, ODD_NUMBERS, str(random.randrange(0, 260, 10))),
         _sometimes(random, 0.15, ODD_SPECIES, random.choice(SPECIES)),
-        random.choice(["", "images/", "/a/b/", "D:\\"]) + random.choice(["no_photo.png"] * 5 + PHOTOS + ["", "lost.png"]),
+        random.choice(["", "images/", "/a/b/", "D:\\"]) + random.choice(PHOTOS[:1] * 5 + PHOTOS + ["", "lost.png"]),
         f"run_{random.randrange(3)}.tsv",
         random.choice(ODD_NOTES[:-1] * 9 + ODD_NOTES[-1:]),
     ]
@@ -79,7 +82,8 @@ def _register(random: Random) -> list[tuple]:
 
 
 def _count_cells(random: Random, width: int, odd_chance: float = 0.05) -> list[str | None]:
-    return [_sometimes(random, odd_chance, ODD_COUNTS, str(random.choice([0, random.randrange(99)]))) for _ in range(width)]
+    plain = (str(random.choice([0, random.randrange(99)])) for _ in range(width))
+    return [_sometimes(random, odd_chance, ODD_COUNTS, cell) for cell in plain]
 
 
 def _panel(random: Random) -> list[tuple]:
@@ -120,7 +124,7 @@ def _matrices(random: Random) -> list[tuple]:
         header = random.choices(FEATURES[:12] + [""], k=random.choice([1, 6, 15]))
         lines = [["sample_id", *header]]
         if random.random() < 0.7:
-            lines.append(["phylum", *random.choices(["Alpha", "alpha", " Beta", "", "-3", "1e2", "1e999"], k=len(header))])
+            lines.append(["phylum", *random.choices(DELIVERED_TAXA, k=len(header))])
         for _ in range(5):
             cells = _count_cells(random, _sometimes(random, 0.1, [0, 1], len(header)))
             lines += [[random.choice([*IDS[38:44], "HOT", ""]), *[cell or "" for cell in cells]], []]
@@ -158,7 +162,8 @@ def _photos(random: Random) -> list[tuple]:
 
 
 def _grid(random: Random) -> list[tuple]:
-    points = [((y + 0.5) / 8, (x + 0.5) / 8) for y in range(-3, 3) for x in range(-9, 3)] + [(0.01, 0.02), (0.0, -0.125)]
+    points = [((y + 0.5) / 8, (x + 0.5) / 8) for y in range(-3, 3) for x in range(-9, 3)]
+    points += [(0.01, 0.02), (0.0, -0.125)]
     steps = [datetime(2022, 9, 1), datetime(2023, 9, 1), datetime(2023, 9, 3, 0, 30), datetime(2023, 12, 1), None]
     rows = [("unmeasured", steps[0], 0.0, 0.0, None), ("bottom_depth", steps[1], 0.0625, 0.0625, 1.0)]
     for index, (lat, lon) in enumerate(points):

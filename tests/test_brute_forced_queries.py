@@ -38,7 +38,8 @@ def test_newest_delivery_wins(spark, data_dir):
     )
     stored = {row[0]: row for row in stored}
     merged = dict(stored)
-    for name, _, sample_id, _, *values, _, valid, at in sorted(delivered_records(data_dir), key=lambda r: (r[-1], r[:2])):
+    oldest_first = sorted(delivered_records(data_dir), key=lambda record: (record[-1], record[:2]))
+    for name, _, sample_id, _, *values, _, valid, at in oldest_first:
         if valid and (sample_id not in stored or at >= stored[sample_id][8]):
             merged[sample_id] = (sample_id, *values, at, name, "updated" if sample_id in stored else "inserted")
     assert_same_rows(deliveries.upsert_sample_deliveries(spark, data_dir), merged.values())
@@ -57,6 +58,12 @@ def test_decoded_grids_have_the_catalogued_shapes(spark, data_dir):
     }
 
 
+def test_file_statistics_describe_the_decoded_values(spark, data_dir):
+    cells = deliveries.ingest_env_files(spark, data_dir).toPandas().groupby("var_name")["cell_value"]
+    expected = [(name, v.count(), v.isna().sum(), v.min(), v.max(), v.mean(), v.std(ddof=0)) for name, v in cells]
+    assert_same_rows(environment.env_file_stats(spark, data_dir), expected)
+
+
 def test_thumbnails_keep_proportions_and_brightness(spark, data_dir):
     made = {row.file_name: row for row in etl.make_thumbnails(spark, data_dir).collect()}
     files = stored_rows(data_dir, "image_files")
@@ -91,7 +98,8 @@ def test_otolith_measurements(spark, data_dir):
 
 def test_regions_are_the_chains_of_touching_squares(spark, data_dir):
     squares = defaultdict(list)
-    for row_no, sample_id, *position in select(data_dir, "SELECT row_no, sample_id, latitude, longitude FROM valid_samples"):
+    located = select(data_dir, "SELECT row_no, sample_id, latitude, longitude FROM valid_samples")
+    for row_no, sample_id, *position in located:
         squares[tuple(math.floor(32 * degrees) for degrees in position)].append((row_no, sample_id))
 
     expected = []
@@ -103,7 +111,8 @@ def test_regions_are_the_chains_of_touching_squares(spark, data_dir):
 
 
 def test_gaps_fill_from_their_edges(spark, data_dir):
-    assert_same_rows(environment.grid_gap_fill(spark, data_dir), brute_force.fill_gaps(stored_rows(data_dir, "env_grid")))
+    expected = brute_force.fill_gaps(stored_rows(data_dir, "env_grid"))
+    assert_same_rows(environment.grid_gap_fill(spark, data_dir), expected)
 
 
 def test_modules_are_the_chains_of_linked_features(spark, data_dir):
@@ -142,7 +151,8 @@ def test_suggested_names_are_the_nearest(spark, data_dir):
     checklist = sorted(stored_rows(data_dir, "name_backbone"))
     names = [row[1].strip(brute_force.SPACE).lower() for row in checklist]
     expected = []
-    for species, spelling in select(data_dir, "SELECT species, name FROM taxon_map WHERE taxon_key IS NULL AND name <> ''"):
+    unmatched = select(data_dir, "SELECT species, name FROM taxon_map WHERE taxon_key IS NULL AND name <> ''")
+    for species, spelling in unmatched:
         distances = brute_force.edit_distances(spelling, names)
         nearest = int(distances.argmin())
         suggestion = (*checklist[nearest][:3], int(distances[nearest])) if distances.min() <= 2 else (None,) * 4
@@ -182,7 +192,7 @@ def test_rarefied_counts_follow_their_expectation(spark, data_dir):
 
 
 def test_approximate_quantiles_are_close_in_rank(spark, data_dir):
-    values = select(data_dir, "SELECT var_name, list(cell_value) FROM grid_values WHERE cell_value NOTNULL GROUP BY ALL")
+    values = select(data_dir, "SELECT var_name, list(cell_value) FROM env_grid WHERE isfinite(cell_value) GROUP BY 1")
     values = {name: np.array(cells) for name, cells in values}
     quantiles = rows_of(environment.approx_grid_quantiles(spark, data_dir))
 
@@ -197,7 +207,8 @@ def test_approximate_richness_is_close(spark, data_dir):
     exact = select(
         data_dir,
         "SELECT period, sum(n), count(DISTINCT asv_id), count(DISTINCT sample_id) FROM (SELECT *,"
-        " unnest([strftime(loaded_at, '%Y-%m'), strftime(loaded_at, '%Y'), 'all']) AS period FROM detections) GROUP BY 1",
+        " unnest([strftime(loaded_at, '%Y-%m'), strftime(loaded_at, '%Y'), 'all']) AS period"
+        " FROM detections) GROUP BY period",
     )
     estimated = rows_of(diversity.approx_feature_richness(spark, data_dir))
     for estimate, truth in zip(sorted(estimated), sorted(exact), strict=True):

@@ -13,7 +13,7 @@ from tests.support import brute_force
 from tests.support.awkward import ODD_COUNTS, ODD_DATES, ODD_NUMBERS
 from tests.support.builders import frame
 
-NUMBER_LIKE = st.text("0123456789" * 3 + "+-..eEfdx:, \t\n\x00\x1f\x7f 　", max_size=7)
+NUMBER_LIKE = st.text("0123456789" * 3 + "+-..eEfdx:, \t\n\x00\x1f\x7f\u00a0\u3000", max_size=7)
 DATE_LIKE = st.from_regex(
     r" ?(16[67][789]|202[34]|226[12])[-/][01][0-3][-/][0-3][019]([ T][012][034]:[056]0:[056]0)?(Z|\+05:30)?\n?",
     fullmatch=True,
@@ -49,7 +49,8 @@ def test_times_agree_with_python(spark, cells):
 def test_worked_examples_in_either_ansi_mode(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     assert read(spark, as_number, [".5", "1e2", " -3 ", "5f", "1,5", "1e999"]) == [0.5, 100, -3, None, None, None]
-    assert read(spark, as_count, ["3.9", "-3.9", "x", "", None, "1e2", "-999", "1e30"]) == [3, -3, 0, 0, 0, 100, -999, 0]
+    assert read(spark, as_count, ["3.9", "-3.9", "1e2", "-999"]) == [3, -3, 100, -999]
+    assert read(spark, as_count, ["x", "", None, "1e30"]) == [0, 0, 0, 0]
     assert read(spark, as_time, ["2023/02/03T04:05:06+09:00", "2023-02-30"]) == [datetime(2023, 2, 3, 4, 5, 6), None]
 
 
@@ -59,4 +60,4 @@ def test_markers_match_exactly(spark):
 
 
 def test_trimming_removes_unicode_white_space_only(spark):
-    assert read(spark, trimmed, [" \ta  b　\n", "​a\x1f", "  "]) == ["a  b", "​a\x1f", ""]
+    assert read(spark, trimmed, ["\u00a0\ta  b\u3000\n", "\u200ba\x1f", " \u2003"]) == ["a  b", "\u200ba\x1f", ""]

@@ -1,7 +1,7 @@
 """NetCDF files built for the tests decode to exactly what was put in."""
 
 from datetime import datetime
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -15,7 +15,8 @@ AXES = ("time", "lat", "lon")
 LATS, LONS = np.array([2.5, 0.125, -1.0], "f4"), np.array([70.0, 70.5, 71.0, 71.5, 72.0])
 STEPS = [datetime(2023, 9, 3), datetime(2023, 9, 4, 12)]
 PACKED = np.arange(30, dtype="i2").reshape(2, 3, 5)
-PACKING = {"scale_factor": np.float32(0.1), "add_offset": 5.0, "_FillValue": np.int16(7), "missing_value": np.int16([8, 9])}
+SCALE = np.float32(0.1)
+PACKING = {"scale_factor": SCALE, "add_offset": 5.0, "_FillValue": np.int16(7), "missing_value": np.int16([8, 9])}
 PLANE = {"lat": (("lat",), LATS, {}), "lon": (("lon",), LONS, {})}
 
 
@@ -27,7 +28,7 @@ def packed_file(order=AXES, units="days since 2023-09-03", times=(0, 1.5), **lay
 
 def packed_rows(name):
     return [
-        (name, "oxygen", t, float(LATS[y]), LONS[x], STEPS[t], None if n in (7, 8, 9) else int(n) * float(np.float32(0.1)) + 5)
+        (name, "oxygen", t, float(LATS[y]), LONS[x], STEPS[t], None if n in (7, 8, 9) else int(n) * float(SCALE) + 5)
         for (t, y, x), n in np.ndenumerate(PACKED)
     ]
 
@@ -82,7 +83,8 @@ def test_a_file_cut_anywhere_before_the_end_of_its_data_is_unreadable(record_dim
 
 def test_no_damaged_byte_stops_the_job(spark):
     data = packed_file(record_dim="time", version=2)
-    damaged = [(f"{at}-{byte}", data[:at] + bytes([byte]) + data[at + 1 :]) for at in range(len(data)) for byte in (0, 2, 255)]
+    changes = product(range(len(data)), (0, 2, 255))
+    damaged = [(f"{at}-{byte}", data[:at] + bytes([byte]) + data[at + 1 :]) for at, byte in changes]
     table = frame(spark, damaged, "env_files")
     assert grid_files.catalog(table).select("file_name").distinct().count() == len(damaged)
     assert grid_files.grid_rows(table).toArrow().num_rows > 0

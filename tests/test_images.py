@@ -87,4 +87,5 @@ def test_store_retries_failures_but_never_remakes_a_thumbnail(spark, tmp_path, c
     assert_same_rows(store.history(), [("a.png", 1, 1, 1), ("../b.png", 2, 2, 1)])
 
     assert store.export(str(tmp_path / "loose")) == 2
-    assert {file.name: file.read_bytes() for file in (tmp_path / "loose").iterdir()} == {"a.png": SOUND, "..%2Fb.png": SOUND}
+    loose = {file.name: file.read_bytes() for file in (tmp_path / "loose").iterdir()}
+    assert loose == {"a.png": SOUND, "..%2Fb.png": SOUND}

@@ -20,11 +20,12 @@ from tests.support.compare import assert_same_rows, rows_of
 
 HEADER = "sample_id,collection_date,latitude,longitude,depth_m,species,image_ref,asv_table_ref"
 SHEET = (
-    "﻿ Sample_ID ,collection_date,latitude,longitude,depth_m,species,image_ref,asv_table_ref,deck notes\r\n"
+    "\ufeff Sample_ID ,collection_date,latitude,longitude,depth_m,species,image_ref,asv_table_ref,deck notes\r\n"
     'A,2023-01-01,-7.5,85.5,25.1,Aus bus,images/a 1%.png,run.tsv,"net torn, ""cod end""\nlost\\"\r\n'
     "B,2023-01-02,27,63,NA,Cus dus,images/cut.png\r\n"
     "C,2023-02-30,27,63,5,Aus bus,,run.tsv, padded \r\n"
 )
+MATRIX = "sample_id\tASV001\tASV.2\ntaxonomy\tAlpha\tBeta\nA\t3.9\n"
 
 
 def run(command, *flags, **paths):
@@ -51,7 +52,7 @@ def stored(path, *columns):
 @pytest.fixture
 def field(spark, tmp_path):
     """The inputs of an ETL run and its output folder."""
-    write_files(tmp_path, {"samples.csv": SHEET, "counts.tsv": "sample_id\tASV001\tASV.2\ntaxonomy\tAlpha\tBeta\nA\t3.9\n"})
+    write_files(tmp_path, {"samples.csv": SHEET, "counts.tsv": MATRIX})
     images = write_files(tmp_path / "images", {"a 1%.png": png_file(np.zeros((500, 20))), "cut.png": b"\x89PNG"})
     paths = {"samples": "samples.csv", "matrix": "counts.tsv", "output": "out"}
     return {"images": images, **{name: tmp_path / path for name, path in paths.items()}}
@@ -101,11 +102,18 @@ def test_gate_decides_the_status_after_the_outputs_are_written(field, caplog):
     assert run("ingest", "--enforce", "--threshold", "0.6", **field) == 0
 
 
+def test_a_broken_matrix_does_not_stop_the_ingest(field, caplog):
+    field["matrix"].write_text("sample_id\tASV001\nA\t1\t2\n")
+    assert run("ingest", **field) == 0
+    assert "count matrix cannot be read" in caplog.text
+
+
 def test_integration_takes_cleaned_samples_from_anywhere(field, tmp_path):
     assert run("ingest", samples=field["samples"], output=tmp_path / "first") == 0
     field |= {"samples": tmp_path / "first" / layout.CLEANED, "images": tmp_path / "no-photos-yet"}
     assert run("integrate", **field) == 0
-    unified = stored(field["output"] / layout.UNIFIED, "sample_id", "depth_m", "collection_date_parsed", "image_available")
+    columns = "sample_id", "depth_m", "collection_date_parsed", "image_available"
+    unified = stored(field["output"] / layout.UNIFIED, *columns)
     assert unified == [("A", 25.1, datetime(2023, 1, 1), False), ("B", None, datetime(2023, 1, 2), False)]
 
 
@@ -149,7 +157,7 @@ def test_report_on_an_empty_folder_and_its_rounding(spark, tmp_path):
 @pytest.mark.parametrize(("file_format", "read"), [("csv", records.read_csv), ("json", records.read_json)])
 def test_exports_lose_nothing(spark, tmp_path, file_format, read):
     random, path = Random(0), str(tmp_path / "export")
-    texts = ["".join(random.choices("\",\\\n\r \t#a'\0﻿\x85 🐟", k=random.randint(1, 6))) for _ in range(3000)]
+    texts = ["".join(random.choices("\",\\\n\r \t#a'\0\ufeff\x85\u2028🐟", k=random.randint(1, 6))) for _ in range(3000)]
     rows = [(text, random.choice([None, *texts[:9]]), random.random(), NOON.replace(microsecond=1)) for text in texts]
     table = frame(spark, rows, "first string, second string, number double, time timestamp_ntz")
     exports.export_rows(table, path, file_format)
@@ -167,7 +175,7 @@ def test_exported_csv_is_standard(spark, tmp_path):
 
 
 def test_exported_matrices_load_back(spark, tmp_path):
-    rows = [("B", "f2", 3, "one", NOON), ("A", "f1", 1, "one", NOON), ("A", "f1", 1, "one", NOON), ("A", "f3", 4, "../2", NOON)]
+    rows = [("B", "f2", 3, "one", NOON), *[("A", "f1", 1, "one", NOON)] * 2, ("A", "f3", 4, "../2", NOON)]
     tables = {
         "counts": saved(tmp_path / "counts.parquet", rows, "asv_counts"),
         "taxonomy": saved(tmp_path / "taxa.parquet", [("f1", "Alpha")], "asv_taxonomy"),
@@ -177,7 +185,8 @@ def test_exported_matrices_load_back(spark, tmp_path):
     assert matrix.read_text() == "sample_id\tf1\tf2\ntaxonomy\tAlpha\tunassigned\nA\t2\t0\nB\t0\t3\n"
 
     assert run("load-matrices", files=tmp_path / "matrices", output=tmp_path / "loaded") == 0
-    assert stored(tmp_path / "loaded/counts", "sample_id", "asv_id", "n") == [("A", "f1", 2), ("A", "f3", 4), ("B", "f2", 3)]
+    loaded = stored(tmp_path / "loaded/counts", "sample_id", "asv_id", "n")
+    assert loaded == [("A", "f1", 2), ("A", "f3", 4), ("B", "f2", 3)]
 
 
 def test_a_long_matrix_is_written_in_ordered_parts(spark, configure, tmp_path):
@@ -193,7 +202,8 @@ def test_folders_of_deliveries_load_and_list_their_rejects(spark, tmp_path):
     sheets = write_files(tmp_path / "sheets", {"good.csv": SHEET, "open.csv": HEADER + '\n"A', "latin1.csv": b"\xe9"})
     assert run("load-sheets", files=sheets, output=tmp_path / "a") == 0
     assert stored(tmp_path / "a/valid_records", "record_no", "sample_id") == [(1, "A"), (2, "B")]
-    assert stored(tmp_path / "a/invalid_records", "file_name", "invalid_reasons") == [("good.csv", "invalid_collection_date")]
+    quarantined = stored(tmp_path / "a/invalid_records", "file_name", "invalid_reasons")
+    assert quarantined == [("good.csv", "invalid_collection_date")]
     assert stored(tmp_path / "a/rejected_files", "file_name", "status") == [
         ("latin1.csv", "missing_column"),
         ("open.csv", "malformed"),

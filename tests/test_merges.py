@@ -50,12 +50,13 @@ def test_compacting_changes_nothing_and_names_the_obsolete_folders(spark, tmp_pa
 def test_sample_merges_follow_delivery_time_and_can_be_repeated(spark, tmp_path):
     early = text_files(spark, {"z.csv": sheet(("S1", 1), ("new", 1))}, NOON - timedelta(seconds=1))
     on_time = text_files(spark, {"a.csv": sheet(("S2", 2)), "b.csv": sheet(("S2", 3), ("S2", "NA"), ("S2", -1))})
+    expected = [("S1", 30.0, "Aus bus", None), ("S2", None, None, "b.csv"), ("new", 1.0, None, "z.csv")]
     for _ in range(2):
         current = CurrentSamples(spark, str(tmp_path))
         current.start(samples(spark, {}, {}))
         current.merge(early.union(on_time))
         merged = current.read().select("sample_id", "depth_m", "species", "source_file")
-        assert_same_rows(merged, [("S1", 30.0, "Aus bus", None), ("S2", None, None, "b.csv"), ("new", 1.0, None, "z.csv")])
+        assert_same_rows(merged, expected)
 
 
 def test_each_matrix_counts_once_and_a_rejected_one_may_come_again(spark, tmp_path):

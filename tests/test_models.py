@@ -135,7 +135,8 @@ def test_clusters_do_not_depend_on_partitioning(spark, configure, data_root):
 
 
 def test_rare_profiles_still_get_clusters_of_their_own(spark):
-    profiles = {f"S{k}": {"common": k} for k in range(1, 200)} | {f"R{k}": {"common": 10**9, str(k): 1} for k in range(5)}
+    profiles = {f"S{k}": {"common": k} for k in range(1, 200)}
+    profiles |= {f"R{k}": {"common": 10**9, str(k): 1} for k in range(5)}
     found = communities.community_types(abundances(counts(spark, profiles))).collect()
     assert sorted(Counter(row.cluster_no for row in found).values()) == [1, 1, 1, 1, 1, 199]
 
@@ -164,4 +165,4 @@ def test_depths_from_too_little_training(spark, training, estimate):
 
 def test_ordination_without_variance_is_all_zero(spark):
     cells = frame(spark, [(1, "A", 1, 2), (2, None, 7, 14), (3, "C", 0, -1)], PANEL)
-    assert_same_rows(panel.ordination(cells), [(1, "A", 0.0, 0.0, 0.0, 0.0), (2, None, 0.0, 0.0, 0.0, 0.0)], tolerance=0)
+    assert_same_rows(panel.ordination(cells), [(1, "A", *[0.0] * 4), (2, None, *[0.0] * 4)], tolerance=0)

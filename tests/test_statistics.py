@@ -50,7 +50,8 @@ def test_rarefying_repeats_and_handles_any_depth(spark):
 
 
 def test_describe_interpolates_quartiles(spark):
-    rows = frame(spark, [(float(k), None, 5.0 if k == 1 else None) for k in (3, 1, 4, 2)], "a double, b double, c double")
+    values = [(3.0, None, None), (1.0, None, 5.0), (4.0, None, None), (2.0, None, None)]
+    rows = frame(spark, values, "a double, b double, c double")
     expected = [
         ("a", 4, 2.5, math.sqrt(5 / 3), 1.0, 1.75, 2.5, 3.25, 4.0),
         ("b", 0, *[None] * 7),

@@ -52,7 +52,7 @@ def test_each_rule_at_its_boundary(spark):
         ({"latitude": "90.0001"}, "invalid_latitude"),
         ({"latitude": "", "longitude": "5f"}, "invalid_latitude;invalid_longitude"),
         ({"collection_date": "2023-02-30"}, "invalid_collection_date"),
-        ({"sample_id": "\t "}, "missing_sample_id"),
+        ({"sample_id": "\t\u00a0"}, "missing_sample_id"),
     ]
     validated = validate(samples(spark, *[change for change, _ in cases]))
     assert verdicts(validated) == [(reasons, not reasons) for _, reasons in cases]
