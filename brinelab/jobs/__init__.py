@@ -1 +1 @@
-"""Batch jobs: they take DataFrames, write their results below a given path, and can be run again."""
+"""Batch jobs: they take DataFrames and write their results below a given path."""

@@ -1,4 +1,4 @@
-"""Load delivered files into tables. A bad file is listed and skipped; it never stops the load."""
+"""Load delivered files into tables in a new folder. A bad file is listed and skipped; it never stops the load."""
 
 import logging
 
@@ -20,28 +20,28 @@ def load_sample_sheets(files: DataFrame, folder: str) -> DataFrame:
     """Write the valid and the quarantined records of CSV deliveries, and return both as they were written."""
     records = checkpoint(sample_files.sample_records(files))
     _list_rejected(sample_files.check(files).drop("records"), folder)
-    valid = _replace(records.where("is_valid"), f"{folder}/{VALID_RECORDS}")
-    return valid.unionByName(_replace(records.where("NOT is_valid"), f"{folder}/{INVALID_RECORDS}"))
+    valid = _written(records.where("is_valid"), f"{folder}/{VALID_RECORDS}")
+    return valid.unionByName(_written(records.where("NOT is_valid"), f"{folder}/{INVALID_RECORDS}"))
 
 
 def load_count_matrices(files: DataFrame, folder: str) -> DataFrame:
     """Write the positive counts of TSV matrices as one long table, and return it."""
     _list_rejected(matrix_files.check(files), folder)
-    return _replace(matrix_files.long_counts(files), f"{folder}/{COUNTS}")
+    return _written(matrix_files.long_counts(files), f"{folder}/{COUNTS}")
 
 
 def load_grids(files: DataFrame, folder: str) -> DataFrame:
     """Write the fields in NetCDF files as one long table, and return it."""
     _list_rejected(grid_files.catalog(files).select("file_name", "status"), folder)
-    return _replace(grid_files.grid_rows(files), f"{folder}/{GRID}")
+    return _written(grid_files.grid_rows(files), f"{folder}/{GRID}")
 
 
-def _replace(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path, mode="overwrite")
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _list_rejected(statuses: DataFrame, folder: str) -> None:
     path = f"{folder}/{REJECTED_FILES}"
-    if rejected := _replace(statuses.where("status != 'ok'").hint("rebalance"), path).count():
+    if rejected := _written(statuses.where("status != 'ok'").hint("rebalance"), path).count():
         log.warning("%d files were rejected; they are listed in %s", rejected, path)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from brinelab.operators import matrix_files, sample_files
 from brinelab.operators.abundance import abundances
-from brinelab.operators.cleaning import COLLECTED, MEASUREMENTS
+from brinelab.operators.cleaning import COLLECTED, MEASUREMENTS, require_columns
+from brinelab.operators.distribution import unseen_files
 from brinelab.operators.ranking import first_per
-from brinelab.scratch import checkpoint
 from brinelab.sources.commits import CommitTable, newest_per, summed_per
 
 _SAMPLE_VALUES = ("sample_id", COLLECTED, *MEASUREMENTS, "species", "image_ref", "asv_table_ref")
@@ -22,6 +22,7 @@ class CurrentSamples:
     def start(self, samples: DataFrame) -> None:
         """Fill a new table from the register's valid samples. A table that has been started is left alone."""
         if self.table.next_number() == 0:
+            require_columns(samples, ["received_at", "row_no"])
             newest = first_per(samples, ["sample_id"], [F.desc("received_at"), F.desc("row_no")])
             origin = "received_at AS updated_at", "string(NULL) AS source_file", "'kept' AS outcome"
             self.table.commit(newest.selectExpr(*_SAMPLE_VALUES, *origin))
@@ -58,7 +59,7 @@ class StoredAbundances:
 
     def merge(self, files: DataFrame) -> None:
         """Add the counts of those TSV matrices that have not been applied yet."""
-        unseen = checkpoint(files.join(self.applied_files(), "file_name", "left_anti"))
+        unseen = unseen_files(files, self.applied_files())
         additions = abundances(matrix_files.long_counts(unseen)).withColumn("delivered_n", F.col("n"))
         receipts = matrix_files.check(unseen).where("status = 'ok'").selectExpr("file_name AS applied_file")
         self.table.commit(additions.unionByName(receipts, allowMissingColumns=True))

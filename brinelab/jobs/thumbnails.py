@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelab.operators import images as imaging
-from brinelab.operators.distribution import broadcast_if_small
+from brinelab.operators.distribution import unseen_files
 from brinelab.sources.commits import COMMIT_NO, CommitTable
 
 log = logging.getLogger(__name__)
@@ -45,9 +45,7 @@ class ThumbnailStore:
         """Attempt every photo whose name has no thumbnail yet, and return this run's attempts."""
         earlier_runs = self.table.next_number()
         if earlier_runs:
-            # Comparing the names alone first spares the photos a shuffle, unless very many are unfinished.
-            pending = images.select("file_name").join(self.thumbnails(), "file_name", "left_anti")
-            images = images.join(broadcast_if_small(pending), "file_name", "left_semi")
+            images = unseen_files(images, self.thumbnails())
         self.table.commit(imaging.thumbnails(images, side), earlier_runs)
 
         this_run = self.attempts().where(F.col("run_no") == earlier_runs + 1).drop("run_no")

@@ -87,6 +87,12 @@ def flag_listed(rows: DataFrame, key: Column, listed: DataFrame, flag: str) -> D
     return marked.withColumn(flag, F.isnotnull("_listed")).drop("_key", "_listed")
 
 
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The files whose ``file_name`` is not in ``seen``. Unless very many are, their content is not shuffled."""
+    names = files.select("file_name").join(seen, "file_name", "left_anti")
+    return files.join(broadcast_if_small(names), "file_name", "left_semi")
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions too costly to repeat.
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.operators.abundance import detections, run_abundances
+from brinelab.operators.abundance import abundances, run_abundances
 from brinelab.operators.distribution import (
     broadcast_if_small,
     comparison_tiles,
@@ -84,9 +84,9 @@ def similar_samples(
     measured exactly, so every pair is true; one right at the threshold is missed with chance ``miss_rate``.
     """
     sets = checkpoint(
-        detections(counts)
+        abundances(counts)
         .groupBy("sample_id")
-        .agg(F.sort_array(F.collect_set("asv_id")).alias("features"))
+        .agg(F.sort_array(F.collect_list("asv_id")).alias("features"))
         .where(F.size("features") >= min_features)
         .withColumn("set_key", F.unhex(F.md5(F.to_json("features"))))
     )

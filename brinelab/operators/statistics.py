@@ -65,7 +65,7 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int, resolution: f
     ranges = values.groupBy("metric").agg(
         F.min("value").alias("low"), span.alias("span"), F.when(span > resolution, bins).otherwise(1).alias("bins")
     )
-    bin_no = F.expr("int(least(bins, floor(try_divide(bins * (value - low), span)) + 1))")
+    bin_no = F.expr("int(least(bins - 1, floor(try_divide(bins * (value - low), span))) + 1)")
     # One range per listed column bounds the broadcast.
     filled = lookup(values, F.broadcast(ranges), "metric").groupBy("metric", bin_no.alias("bin_no")).count()
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), "bins")))

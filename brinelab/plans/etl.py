@@ -24,9 +24,8 @@ def ingest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest job, and return the row and reason counts from the provenance record that it saves."""
     folder = _ingested(Collection(spark, data_dir))
-    return records.read_report(spark, folder.path(layout.PROVENANCE), ingest.PROVENANCE_SCHEMA).drop(
-        "finished_at", "versions"
-    )
+    provenance = records.read_report(spark, folder.path(layout.PROVENANCE), ingest.PROVENANCE_SCHEMA)
+    return provenance.drop("finished_at", "versions")
 
 
 def integrate_samples(spark: SparkSession, data_dir: str) -> DataFrame:

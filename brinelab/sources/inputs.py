@@ -52,9 +52,8 @@ def open_binary_files(spark: SparkSession, path: str, recursive: bool = False) -
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=recursive)
     below_folder = F.substr("path", F.lit(len(filesystem.absolute(spark, path)) + 2))
     name = F.coalesce(F.nullif(below_folder, F.lit("")), F.substring_index("path", "/", -1))
-    return files.select(name, "modificationTime", "content").toDF("file_name", "modified_at", "file_bytes").to(
-        StructType.fromDDL(SCHEMAS["image_files"])
-    )
+    modified_at = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(name.alias("file_name"), modified_at.alias("modified_at"), F.col("content").alias("file_bytes"))
 
 
 def open_images(spark: SparkSession, path: str) -> DataFrame:
