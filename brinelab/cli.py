@@ -21,6 +21,7 @@ from brinelab.operators.validation import valid_only
 from brinelab.plans import all_queries
 from brinelab.session import build_session
 from brinelab.sources import filesystem, inputs
+from brinelab.streaming.catalog import STREAM_JOBS, stream_job
 
 log = logging.getLogger(__name__)
 
@@ -148,7 +149,13 @@ def merge_counts(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Bring a streaming job's tables up to date with the files that have arrived since its last run."""
-    all_queries()[args.name](spark, args.data, args.output).show()
+    job = stream_job(args.name, spark, args.data, args.output)
+    if args.compact:
+        print(*job.compact(), sep="\n")
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up().show()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -205,8 +212,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge_samples, ["files", "output"], ["samples"])
     add(merge_counts, ["files", "output"], ["counts"])
 
+    command = add(stream, ["data", "output"])
+    command.add_argument("name", choices=STREAM_JOBS)
+    command.add_argument("--every", metavar="INTERVAL", help="keep running, with a micro-batch this often: '5 minutes'")
+    command.add_argument("--compact", action="store_true", help="first compact the tables and list obsolete folders")
+
     names = sorted(all_queries())
-    add(stream, ["data", "output"]).add_argument("name", choices=[name for name in names if name.startswith("stream_")])
     add(query, ["data"], ["output"]).add_argument("name", choices=names, metavar="name", help=", ".join(names))
     return parser
 

@@ -10,25 +10,28 @@ from brinelab.scratch import checkpoint
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
 
+# By default Spark cuts no file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose cost is far greater than its input size suggests."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a part of a scan. One that already has enough splits is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a part of an input that is too small to be split that far. A larger one is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _splits(rows) < cores else rows
 
 
-def spread_by(scan: DataFrame, key: str) -> DataFrame:
-    """Partition a scan of only one or two splits by ``key``; all grouping by that key then needs no shuffle.
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Partition an input of only one or two splits by ``key``; all grouping by that key then needs no shuffle.
 
-    A larger scan is left alone, so that its hot keys are pre-aggregated where they are read.
+    A larger input is left alone, so that its hot keys are pre-aggregated where they are read.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > 2 else scan.repartition(cores, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if _splits(rows) <= 2 else rows
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -153,3 +156,8 @@ def comparison_tiles(rows: DataFrame, group: str, block_size: int) -> DataFrame:
         .repartition(task_count(rows.sparkSession), group, "block_no", "partner")
         .select(group, "left", "right", (F.col("block_no") == F.col("partner")).alias("diagonal"))
     )
+
+
+def _splits(rows: DataFrame) -> float:
+    """The most splits that the input's files could be read in, from the plan's statistics; runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) / _SMALLEST_SPLIT_BYTES

@@ -44,7 +44,7 @@ def matrix_taxonomy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_count_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the matrices delivered up to the cut-off to the stored abundances, then all; each counts once."""
     data, stored = Collection(spark, data_dir), StoredAbundances(spark, scratch_path(spark, "abundances"))
-    stored.start(data["asv_counts"])
+    stored.start(data.counts())
     stored.merge(data["matrix_files"].where(F.col("delivered_at") < moment(CUTOFF)))
     stored.merge(data["matrix_files"])
     return stored.read()

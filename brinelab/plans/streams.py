@@ -1,7 +1,4 @@
-"""The streaming jobs, each run over all that its tables hold so far.
-
-Given the ``folder`` of an earlier run, a job resumes there and reads only the files that are new.
-"""
+"""The streaming jobs, each run over all that its tables hold so far."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,49 +7,45 @@ from brinelab.sources.tables import read_table, stream_table
 from brinelab.streaming import measurements, photos, samples
 
 
-def stream_validate_samples(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_validate_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate samples as they arrive, and return the cleaned and the quarantine table together."""
     register, images = stream_table(spark, data_dir, "samples_raw"), read_table(spark, data_dir, "image_files")
-    validated = samples.validate_arrivals(register, images, _or_new(spark, folder)).catch_up()
+    validated = samples.validate_arrivals(register, images, scratch_path(spark, "stream")).catch_up()
     values = "collection_date_parsed", "latitude", "longitude", "depth_m", "species"
     return validated.select("row_no", "sample_id", *values, "invalid_reasons", "is_valid")
 
 
-def stream_acceptance_gate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of valid rows per week of arrival, and whether it reaches the acceptance threshold."""
     register = stream_table(spark, data_dir, "samples_raw")
-    return samples.weekly_gate(register, _or_new(spark, folder)).catch_up()
+    return samples.weekly_gate(register, scratch_path(spark, "stream")).catch_up()
 
 
-def stream_latest_samples(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_latest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every sample id as corrections arrive, flagging ids seen more than once."""
     register = stream_table(spark, data_dir, "samples_raw")
-    return samples.latest_versions(register, _or_new(spark, folder)).catch_up()
+    return samples.latest_versions(register, scratch_path(spark, "stream")).catch_up()
 
 
-def stream_monthly_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples per month of collection and species, revised as late ones arrive."""
     register = stream_table(spark, data_dir, "samples_raw")
-    return samples.monthly_species_counts(register, _or_new(spark, folder)).catch_up()
+    return samples.monthly_species_counts(register, scratch_path(spark, "stream")).catch_up()
 
 
-def stream_sample_images(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_sample_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving samples matched with arriving photos, and those still waiting for theirs."""
     register, images = stream_table(spark, data_dir, "samples_raw"), stream_table(spark, data_dir, "image_files")
-    return photos.match_photos(register, images, _or_new(spark, folder)).catch_up()
+    return photos.match_photos(register, images, scratch_path(spark, "stream")).catch_up()
 
 
-def stream_sample_diversity(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_sample_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's diversity, kept current as counts from further sequencing runs arrive."""
     counts = stream_table(spark, data_dir, "asv_counts")
-    return measurements.track_diversity(counts, _or_new(spark, folder)).catch_up()
+    return measurements.track_diversity(counts, scratch_path(spark, "stream")).catch_up()
 
 
-def stream_grid_rolling_mean(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_grid_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-month rolling statistics of each variable, as grid steps arrive in any order."""
     grid = stream_table(spark, data_dir, "env_grid")
-    return measurements.track_rolling_stats(grid, _or_new(spark, folder)).catch_up()
-
-
-def _or_new(spark: SparkSession, folder: str | None) -> str:
-    return folder or scratch_path(spark, "stream")
+    return measurements.track_rolling_stats(grid, scratch_path(spark, "stream")).catch_up()

@@ -43,15 +43,12 @@ def scanlines(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 def decode(data: bytes) -> np.ndarray:
     """The pixels, shaped (height, width, channels)."""
     filters, filtered = scanlines(data)
+    if filters.max() >= _AVERAGE:
+        return _unfiltered_by_diagonals(filters, filtered)
     pixels = filtered.copy()
     pixels[filters == _SUB] = filtered[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
-    for y in np.flatnonzero(filters >= _UP):
-        above = pixels[y - 1] if y else np.zeros_like(pixels[0])
-        if filters[y] == _UP:
-            pixels[y] += above
-        else:
-            for channel, upper in zip(pixels[y].T, above.T.tolist()):
-                channel[:] = _predicted_row(channel.tolist(), upper, int(filters[y]))
+    for y in np.flatnonzero(filters[1:] == _UP):
+        pixels[y + 1] += pixels[y]
     return pixels
 
 
@@ -83,15 +80,17 @@ def _chunks(data: bytes) -> tuple[bytes, bytes]:
     return bodies[b"IHDR"][0], b"".join(bodies.get(b"IDAT", ()))
 
 
-def _predicted_row(residuals: list[int], above: list[int], row_filter: int) -> list[int]:
-    """Undo the Average or Paeth filter on one channel; each value depends on the one before it."""
-    row, left, corner = [], 0, 0
-    for residual, up in zip(residuals, above):
-        if row_filter == _AVERAGE:
-            guess = (left + up) // 2
-        else:
-            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-            guess = left if to_left <= min(to_up, to_corner) else up if to_up <= to_corner else corner
-        left, corner = (residual + guess) % 256, up
-        row.append(left)
-    return row
+def _unfiltered_by_diagonals(filters: np.ndarray, filtered: np.ndarray) -> np.ndarray:
+    """Undo any mix of filters. A pixel depends on those left of and above it, so a diagonal is done at once."""
+    height, width, _ = filtered.shape
+    framed = np.pad(filtered, ((1, 0), (1, 0), (0, 0))).astype(np.int16)
+    flat = framed.reshape(-1, framed.shape[2])
+    for diagonal in range(height + width - 1):
+        top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
+        # In the framed image, one row down and one column left is exactly ``width`` pixels further.
+        corner, up, left, pixel = [flat[diagonal + k :: width][top:bottom] for k in (0, 1, width + 1, width + 2)]
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+        pixel += np.choose(filters[top:bottom, None], (0, left, up, (left + up) >> 1, paeth))
+        pixel &= 255
+    return framed[1:, 1:].astype(np.uint8)

@@ -1,6 +1,6 @@
 """What every streaming job shares: how it is started, resumed and read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ class StreamJob:
 
     stream: DataFrame
     folder: str
+    tables: Sequence[CommitTable]
     write_batch: Callable[[DataFrame, int], None]
     read_result: Callable[[], DataFrame]
 
@@ -32,8 +33,12 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.read_result()
 
+    def compact(self) -> list[str]:
+        """While the job is stopped, compact its tables. Returns the folders that are no longer needed."""
+        return [folder for table in self.tables for folder in table.compact()]
+
 
 def keep_current(aggregate: DataFrame, folder: str, *keys: str) -> StreamJob:
     """A job that upserts the changed rows of a streaming aggregation into the table ``current``."""
     table = CommitTable(aggregate.sparkSession, f"{folder}/current", newest_per(*keys))
-    return StreamJob(aggregate, folder, table.commit, table.read)
+    return StreamJob(aggregate, folder, [table], table.commit, table.read)

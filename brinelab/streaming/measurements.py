@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.operators.abundance import detections, diversity
-from brinelab.operators.distribution import lookup
+from brinelab.operators.distribution import lookup, spread_by
 from brinelab.operators.grid import rolling_stats
 from brinelab.sources.commits import COMMIT_NO, CommitTable, newest_per
 from brinelab.streaming.job import StreamJob, keep_current
@@ -20,14 +20,14 @@ def track_diversity(counts: DataFrame, folder: str) -> StreamJob:
     current = CommitTable(counts.sparkSession, f"{folder}/current", newest_per("sample_id"))
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        reads.commit(_summed(batch), number)
+        reads.commit(_summed(spread_by(batch, "sample_id")), number)
         affected = reads.changes()
         if number:
             touched = affected.where(F.col(COMMIT_NO) == number).select("sample_id").distinct()
             affected = _summed(lookup(affected, touched, "sample_id", "left_semi"))
         current.commit(diversity(affected, F.max("loaded_at").alias("last_loaded_at")), number)
 
-    return StreamJob(detections(counts).drop("asv_table_ref"), folder, write_batch, current.read)
+    return StreamJob(detections(counts).drop("asv_table_ref"), folder, [reads, current], write_batch, current.read)
 
 
 def track_rolling_stats(grid: DataFrame, folder: str, months: int = 3) -> StreamJob:

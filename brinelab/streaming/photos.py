@@ -52,7 +52,7 @@ def match_photos(register: DataFrame, images: DataFrame, folder: str) -> StreamJ
     samples = valid_only(clean(register)).withColumn("image_name", base_name("image_ref")).dropna(subset="image_name")
     uploads = images.selectExpr("file_name AS image_name", "modified_at")
     arrivals = samples.select(*_SAMPLE).unionByName(uploads, allowMissingColumns=True)
-    return StreamJob(arrivals, folder, write_batch, read_result)
+    return StreamJob(arrivals, folder, [photos, matches], write_batch, read_result)
 
 
 def _first_uploads(uploads: DataFrame) -> DataFrame:

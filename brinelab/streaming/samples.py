@@ -23,7 +23,10 @@ def validate_arrivals(register: DataFrame, images: DataFrame, folder: str) -> St
         finally:
             validated.unpersist()
 
-    return StreamJob(clean(register), folder, write_batch, lambda: cleaned.read().unionByName(quarantine.read()))
+    def read_result() -> DataFrame:
+        return cleaned.read().unionByName(quarantine.read())
+
+    return StreamJob(clean(register), folder, [cleaned, quarantine], write_batch, read_result)
 
 
 def weekly_gate(register: DataFrame, folder: str, threshold: float = MIN_VALID_FRACTION) -> StreamJob:

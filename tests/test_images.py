@@ -17,11 +17,12 @@ SOUND = png_file(NOISE)
 
 
 @pytest.mark.parametrize("channels", [1, 2, 3, 4])
-@pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (4, 1, 2, 3, 0)])
+@pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (2, 1, 2, 0), (4, 1, 2, 3, 0)])
 def test_every_filter_decodes_and_encoding_loses_nothing(channels, filters):
-    pixels = NOISE[..., :channels]
-    np.testing.assert_array_equal(png.decode(png_file(pixels, filters)), pixels)
-    np.testing.assert_array_equal(png.decode(png.encode(pixels)), pixels)
+    for height, width in ((11, 9), (3, 9), (1, 9), (11, 1), (1, 1)):
+        pixels = NOISE[:height, :width, :channels]
+        np.testing.assert_array_equal(png.decode(png_file(pixels, filters)), pixels)
+        np.testing.assert_array_equal(png.decode(png.encode(pixels)), pixels)
 
 
 def test_any_cut_or_flipped_bit_is_noticed():

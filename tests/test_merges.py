@@ -2,14 +2,16 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from brinelab import cli
 from brinelab.jobs.merges import CurrentSamples, StoredAbundances
 from brinelab.sources.commits import CommitTable, newest_per, summed_per
 from tests.support.brute_force import REQUIRED
-from tests.support.builders import NOON, counts, frame, samples, text_files
+from tests.support.builders import NOON, arrow_table, counts, frame, register_rows, samples, text_files
 from tests.support.compare import assert_same_rows
 
 
@@ -59,6 +61,21 @@ def test_sample_merges_follow_delivery_time_and_can_be_repeated(spark, tmp_path)
         assert_same_rows(merged, expected)
 
 
+def test_merging_folders_from_the_command_line(spark, tmp_path):
+    starts = {"samples": (register_rows({}), "samples_raw"), "counts": ([("S1", "f", 1, "run", NOON)], "asv_counts")}
+    for kind, text in (("samples", sheet(("new", 5))), ("counts", "sample_id\tf\nS1\t10")):
+        start, inbox = tmp_path / f"{kind}.parquet", tmp_path / f"new-{kind}"
+        pq.write_table(arrow_table(*starts[kind]), start)
+        inbox.mkdir()
+        (inbox / "delivery").write_text(text)
+        command = [f"merge-{kind}", "--files", str(inbox), "--output", str(tmp_path / kind)]
+        assert [cli.main(command + more) for more in ([], [f"--{kind}", str(start)], [])] == [1, 0, 0]
+
+    current = CurrentSamples(spark, str(tmp_path / "samples")).read().select("sample_id", "depth_m")
+    assert_same_rows(current, [("S1", 30.0), ("new", 5.0)])
+    assert_same_rows(StoredAbundances(spark, str(tmp_path / "counts")).read(), [("S1", "f", 11, 10)])
+
+
 def test_each_matrix_counts_once_and_a_rejected_one_may_come_again(spark, tmp_path):
     offers = [
         {"a.tsv": "sample_id\tf\nS\t10", "b.tsv": "id\tf\nS\t100"},

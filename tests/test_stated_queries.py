@@ -1,14 +1,32 @@
 """Every query that SQL can state returns exactly the stated columns and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from brinelab.plans import all_queries, sql
 from tests.support.compare import assert_same_rows, rows_of, stated_result
 
+# Both replace the catalog table "samples", so they must not run at the same time.
+PUBLISHERS = {"full_etl_run", "publish_samples_table"}
+
+
+@pytest.fixture(scope="session")
+def outcomes(request, spark, data_dir):
+    """The selected queries' results. On small tables their time goes into planning, so several run at once."""
+    selected = {item.callspec.params["query"] for item in request.session.items if "outcomes" in item.fixturenames}
+    queries = all_queries()
+
+    def run(name):
+        return queries[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as side_by_side, ThreadPoolExecutor(1) as in_turn:
+        return {name: (in_turn if name in PUBLISHERS else side_by_side).submit(run, name) for name in sorted(selected)}
+
 
-@pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    actual, expected = all_queries()[name](spark, data_dir).toArrow(), stated_result(data_dir, name)
+@pytest.mark.parametrize("query", sql.stated_queries())
+def test_query_matches_its_statement(outcomes, data_dir, query):
+    actual, expected = outcomes[query].result(), stated_result(data_dir, query)
 
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]

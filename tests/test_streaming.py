@@ -1,4 +1,4 @@
-"""Streaming results do not depend on batching, arrival order or restarts."""
+"""Streaming results do not depend on batching, arrival order, restarts or compaction."""
 
 from dataclasses import replace
 
@@ -7,19 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from brinelab.plans import all_queries
+from brinelab import cli
+from brinelab.streaming.catalog import STREAM_JOBS, stream_job
 from brinelab.streaming.job import StreamJob
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, rows_of, stated_result
 
-STREAMED_TABLES = {
-    "stream_validate_samples": ["samples_raw"],
-    "stream_acceptance_gate": ["samples_raw"],
-    "stream_latest_samples": ["samples_raw"],
-    "stream_monthly_counts": ["samples_raw"],
-    "stream_sample_images": ["samples_raw", "image_files"],
-    "stream_sample_diversity": ["asv_counts"],
-    "stream_grid_rolling_mean": ["env_grid"],
+STATEMENTS = {
+    "validate": "stream_validate_samples",
+    "weekly-gate": "stream_acceptance_gate",
+    "latest-versions": "stream_latest_samples",
+    "monthly-counts": "stream_monthly_counts",
+    "photos": "stream_sample_images",
+    "diversity": "stream_sample_diversity",
+    "rolling-stats": "stream_grid_rolling_mean",
 }
 
 
@@ -33,29 +34,30 @@ def stopping_after_its_first_write(job: StreamJob) -> StreamJob:
     return replace(job, write_batch=write_and_stop)
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_arrivals_and_a_stop_give_the_stated_result(spark, configure, monkeypatch, tmp_path, name):
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_shuffled_arrivals_and_a_stop_give_the_stated_result(spark, configure, tmp_path, name):
     configure({"spark.sql.shuffle.partitions": "2"})
     awkward.write_tables(tmp_path)
-    inbox = tmp_path / "inbox"
-
-    def deliver(table, part, parts=3):
-        rows = pq.read_table(tmp_path / f"{table}.parquet")
-        (inbox / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-        chosen = np.random.default_rng(0).permutation(len(rows))[part::parts]
-        pq.write_table(rows.take(chosen), inbox / f"{table}.parquet" / f"part-{part}.parquet")
-
-    def deliver_and_run(part):
-        for table in STREAMED_TABLES[name]:
-            deliver(table, part)
-        return all_queries()[name](spark, str(inbox), str(tmp_path / "job"))
-
-    if "image_files" not in STREAMED_TABLES[name]:
-        deliver("image_files", 0, parts=1)
-    deliver_and_run(0)
-    start = StreamJob.start
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(StreamJob, "start", lambda job, **trigger: start(stopping_after_its_first_write(job), **trigger))
-        deliver_and_run(1)
-
-    assert_same_rows(deliver_and_run(2), rows_of(stated_result(str(tmp_path), name)))
+    _, streamed, static = STREAM_JOBS[name]
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "job")
+
+    def deliver(tables, part, parts=3):
+        for table in tables:
+            rows = pq.read_table(tmp_path / f"{table}.parquet")
+            (inbox / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+            chosen = np.random.default_rng(0).permutation(len(rows))[part::parts]
+            pq.write_table(rows.take(chosen), inbox / f"{table}.parquet" / f"part-{part}.parquet")
+
+    deliver(static, 0, parts=1)
+    deliver(streamed, 0)
+    assert cli.main(["stream", name, "--data", str(inbox), "--output", folder]) == 0
+
+    deliver(streamed, 1)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stopping_after_its_first_write(stream_job(name, spark, str(inbox), folder)).catch_up()
+
+    deliver(streamed, 2)
+    resumed = stream_job(name, spark, str(inbox), folder)
+    assert resumed.compact()
+    expected = stated_result(str(tmp_path), STATEMENTS[name])
+    assert_same_rows(resumed.catch_up().select(expected.column_names), rows_of(expected))
