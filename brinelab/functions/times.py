@@ -16,6 +16,11 @@ def month_label(name: str) -> Column:
     return F.substring(F.col(name).cast("date").cast("string"), 1, 7)
 
 
+def month_number(name: str) -> Column:
+    """The calendar month as a count of months, so that consecutive months have consecutive numbers."""
+    return F.year(name) * 12 + F.month(name)
+
+
 def period_start(name: str, period: str) -> Column:
     """The first day of the ``week`` (a Monday), ``month`` or ``quarter``."""
     return F.trunc(F.col(name).cast("date"), period)

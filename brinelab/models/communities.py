@@ -14,7 +14,7 @@ from brinelab.operators.ranking import compact_numbers
 from brinelab.scratch import checkpoint
 
 # Centres are dense and sent to every task; features beyond this many share dimensions with others.
-_MAX_DIMENSIONS = 2**18
+_MAX_DIMENSIONS = 2**16
 _BLOCKS = 16
 _ENTRIES_PER_PARTITION = 4_000_000
 _MIN_PARTITIONS = 8

@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinelab.operators.distribution import lookup
 from brinelab.operators.grid import CELL, FIELD, cell_of, known, masked, timed
 
+_TILE = [*FIELD, "tile_y", "tile_x"]
 _FILL_SCHEMA = (
     "var_name string, step_time timestamp_ntz, cell_y bigint, cell_x bigint, cell_value double, filled_round int"
 )
@@ -39,7 +40,11 @@ def fill_gaps(grid: DataFrame, sweeps: int = 5, tile_side: int = 128) -> DataFra
     def fill_tile(tile: pa.Table) -> pa.Table:
         return _fill_tile(tile, sweeps, tile_side)
 
-    fills = cells.groupBy(*FIELD, "tile_y", "tile_x").applyInArrow(fill_tile, _FILL_SCHEMA)
+    # Only a tile with both gaps and values has anything to fill.
+    in_tile = Window.partitionBy(*_TILE)
+    fillable = (F.max("missing").over(in_tile) > 0) & (F.max("known").over(in_tile) > 0)
+    cells = cells.withColumn("fillable", fillable).where("fillable")
+    fills = cells.groupBy(*_TILE).applyInArrow(fill_tile, _FILL_SCHEMA)
     filled = lookup(gaps.drop("cell_value"), fills, [*FIELD, *CELL])
     return values.withColumn("filled_round", F.lit(0)).unionByName(filled).drop(*CELL)
 

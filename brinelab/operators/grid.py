@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brinelab.functions.numeric import cell_index, finite, pearson
+from brinelab.functions.numeric import cell_index, finite
 from brinelab.functions.times import period_start
-from brinelab.operators.cleaning import COLLECTED
 from brinelab.operators.distribution import lookup
 
 CELLS_PER_DEGREE = 8
@@ -126,82 +125,6 @@ def coarsen(grid: DataFrame) -> DataFrame:
     return blocks.agg(*_cell_counts(), mean.alias("mean_value"), *_extremes())
 
 
-def with_environment(samples: DataFrame, grid: DataFrame) -> DataFrame:
-    """Add the latest temperature known in each sample's cell when it was collected, and the bottom depth.
-
-    Each temperature is valid until the next one in its cell, so a sample meets exactly one of them and a
-    busy station needs neither sorting nor regrouping.
-    """
-    cells = known(grid).withColumns(cell_of("lat", "lon"))
-    temperatures = (
-        timed(cells)
-        .where("var_name = 'temperature'")
-        .groupBy(*CELL, F.col("step_time").alias("env_time"))
-        .agg(F.avg("cell_value").alias("env_temperature"))
-        .withColumn("_replaced_at", F.lead("env_time").over(Window.partitionBy(*CELL).orderBy("env_time")))
-    )
-    bottom = (
-        cells.where("var_name = 'bottom_depth' AND step_time IS NULL")
-        .groupBy(*CELL)
-        .agg(F.avg("cell_value").alias("bottom_depth"))
-    )
-    in_force = F.expr(f"env_time <= {COLLECTED} AND (_replaced_at IS NULL OR {COLLECTED} < _replaced_at)")
-    placed = samples.withColumns(cell_of("latitude", "longitude"))
-    return lookup(lookup(placed, temperatures, CELL, where=in_force), bottom, CELL).drop(*CELL, "_replaced_at")
-
-
-def check_positions(samples: DataFrame, grid: DataFrame, margin: float = 0.1) -> DataFrame:
-    """Add the ``deepest_bottom`` in each sample's cell, and a ``position_status`` drawn from it.
-
-    This catches typing errors that range checks pass. The status is ``outside_grid``, ``on_land``,
-    ``below_sea_floor`` (by more than the ``margin``, as a fraction of the depth) or ``plausible``.
-    """
-    sea_floor = (
-        masked(grid.where("var_name = 'bottom_depth'"))
-        .withColumns(cell_of("lat", "lon"))
-        .groupBy(*CELL)
-        .agg(F.max("cell_value").alias("deepest_bottom"), F.count("*").alias("_points"))
-    )
-    status = (
-        F.when(F.isnull("_points"), "outside_grid")
-        .when(F.isnull("deepest_bottom"), "on_land")
-        .when(F.col("depth_m") > F.col("deepest_bottom") * (1 + margin), "below_sea_floor")
-        .otherwise("plausible")
-    )
-    placed = lookup(samples.withColumns(cell_of("latitude", "longitude")), sea_floor, CELL)
-    return placed.withColumn("position_status", status).drop(*CELL, "_points")
-
-
-def diversity_correlations(samples: DataFrame, diversity: DataFrame, grid: DataFrame) -> DataFrame:
-    """How Shannon diversity and richness vary with each variable in the samples' cells and months.
-
-    ``samples`` holds one row per id. Values without a time apply to every month.
-    """
-    monthly = (
-        known(grid)
-        .withColumns({**cell_of("lat", "lon"), "month": period_start("step_time", "month")})
-        .groupBy("var_name", *CELL, "month")
-        .agg(F.sum("cell_value").alias("total"), F.count("*").alias("points"))
-    )
-    placed = (
-        samples.join(diversity, "sample_id")
-        .withColumns(cell_of("latitude", "longitude"))
-        .withColumn("month", F.explode(F.array(period_start(COLLECTED, "month"), F.lit(None))))
-    )
-    exposures = (
-        lookup(placed, monthly, [*CELL, "month"], "inner")
-        .groupBy("var_name", "sample_id", "shannon_diversity", "asv_count")
-        .agg((F.sum("total") / F.sum("points")).alias("value"))
-    )
-    correlations = exposures.groupBy("var_name").agg(
-        F.count("*").alias("samples"),
-        F.avg("value").alias("env_mean"),
-        pearson("value", "shannon_diversity").alias("shannon_r"),
-        pearson("value", "asv_count").alias("richness_r"),
-    )
-    return grid.select("var_name").distinct().join(correlations, "var_name", "left").fillna({"samples": 0})
-
-
 def _cell_counts() -> tuple[Column, Column]:
     return F.count("cell_value").alias("value_cells"), F.count_if(F.isnull("cell_value")).alias("missing_cells")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinelab.operators import gap_fill, grid, grid_files
+from brinelab.operators import gap_fill, grid, grid_files, surroundings
 from brinelab.plans.collection import Collection
 
 
@@ -54,18 +54,18 @@ def grid_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_env_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest known water temperature and the bottom depth at each sample's position."""
     data = Collection(spark, data_dir)
-    samples = grid.with_environment(data.valid_samples(), data["env_grid"])
+    samples = surroundings.with_environment(data.valid_samples(), data["env_grid"])
     return samples.select("row_no", "sample_id", "env_time", "env_temperature", "bottom_depth")
 
 
 def sample_position_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sample's position and depth are possible, or lie on land or below the sea floor."""
     data = Collection(spark, data_dir)
-    checked = grid.check_positions(data.valid_samples(), data["env_grid"])
+    checked = surroundings.check_positions(data.valid_samples(), data["env_grid"])
     return checked.select("row_no", "sample_id", "depth_m", "deepest_bottom", "position_status")
 
 
 def diversity_env_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the samples' diversity relates to each variable at their place and month."""
     data = Collection(spark, data_dir)
-    return grid.diversity_correlations(data.first_samples(), data.diversity(), data["env_grid"])
+    return surroundings.diversity_correlations(data.first_samples(), data.diversity(), data["env_grid"])
