@@ -128,7 +128,7 @@ def load_matrices(spark: SparkSession, args: Arguments) -> None:
 
 def load_grids(spark: SparkSession, args: Arguments) -> None:
     """Load NetCDF files into one long table."""
-    deliveries.load_grids(inputs.open_binary_files(spark, args.files), args.output)
+    deliveries.load_grids(inputs.open_grid_files(spark, args.files), args.output)
 
 
 def merge_samples(spark: SparkSession, args: Arguments) -> None:

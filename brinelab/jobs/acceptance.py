@@ -12,7 +12,7 @@ from brinelab.jobs import layout
 from brinelab.jobs.layout import EtlFolder
 from brinelab.operators import quality
 from brinelab.operators.cleaning import restore_types
-from brinelab.operators.distribution import flag_listed
+from brinelab.operators.joins import flag_listed
 from brinelab.sources import records
 
 REPORT_SCHEMA = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brinelab.operators import matrix_files, sample_files
 from brinelab.operators.abundance import abundances
 from brinelab.operators.cleaning import COLLECTED, MEASUREMENTS, require_columns
-from brinelab.operators.distribution import unseen_files
+from brinelab.operators.joins import unseen_files
 from brinelab.operators.ranking import first_per
 from brinelab.sources.commits import CommitTable, newest_per, summed_per
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelab.operators import images as imaging
-from brinelab.operators.distribution import unseen_files
+from brinelab.operators.joins import unseen_files
 from brinelab.sources.commits import COMMIT_NO, CommitTable
 
 log = logging.getLogger(__name__)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from brinelab.operators.distribution import broadcast_if_small, lookup
 from brinelab.operators.ecology import distances_to_centre, profiles
+from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.ranking import compact_numbers
 from brinelab.scratch import checkpoint
 

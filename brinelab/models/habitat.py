@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.operators.distribution import lookup
 from brinelab.operators.grid import CELL, CELLS_PER_DEGREE, cell_of, masked
+from brinelab.operators.joins import lookup
 from brinelab.operators.statistics import commonest_species
 from brinelab.scratch import checkpoint
 

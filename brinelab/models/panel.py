@@ -12,8 +12,9 @@ from brinelab.functions.numeric import weighted_sum
 from brinelab.functions.text import quoted
 from brinelab.functions.times import moment
 from brinelab.operators.cleaning import COLLECTED
-from brinelab.operators.matrix import feature_columns, with_elements
+from brinelab.operators.matrix import feature_columns
 from brinelab.operators.moments import mean_and_scatter
+from brinelab.operators.projection import with_elements
 from brinelab.operators.ranking import first_per
 from brinelab.scratch import checkpoint
 

@@ -16,8 +16,8 @@ from brinelab.functions.numeric import weighted_sum
 from brinelab.functions.text import base_name
 from brinelab.functions.times import moment
 from brinelab.operators.cleaning import COLLECTED
-from brinelab.operators.distribution import broadcast_if_small, lookup
 from brinelab.operators.images import examine
+from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.moments import mean_and_scatter
 from brinelab.operators.statistics import commonest_species
 from brinelab.scratch import checkpoint

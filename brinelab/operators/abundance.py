@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinelab.functions.numeric import detection_chance, shannon, simpson
-from brinelab.operators.distribution import lookup
+from brinelab.operators.joins import lookup
 from brinelab.operators.ranking import top_per
 from brinelab.scratch import checkpoint
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brinelab.functions.cells import as_number, as_time, unless_missing
 from brinelab.functions.text import quoted
-from brinelab.operators.distribution import computed_once
+from brinelab.operators.projection import computed_once
 
 # The columns that every sample sheet must have.
 REQUIRED_COLUMNS = (

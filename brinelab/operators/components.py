@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.operators.distribution import lookup
+from brinelab.operators.joins import lookup
 from brinelab.scratch import checkpoint
 
 # The most edges that one task is asked to label in memory.

@@ -1,14 +1,9 @@
-"""Building blocks that keep work evenly spread when one key holds a large part of the rows."""
+"""Dealing work out over the tasks: inputs too small to split, and files or groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinelab.scratch import checkpoint
-
-# The most rows of a narrow table that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+from brinelab.operators.joins import lookup
 
 # By default Spark cuts no file into splits smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -34,79 +29,6 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if _splits(rows) <= 2 else rows
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a table, count it, and mark it for broadcast if it is small. Otherwise joins shuffle it.
-
-    Left to itself, Spark learns a derived table's size only after it has shuffled the large side too.
-    """
-    table = checkpoint(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", where: Column | None = None
-) -> DataFrame:
-    """Join ``rows`` to a table of facts about their keys, in a way that lets Spark split a hot key.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a table
-    that was just aggregated by the key does not. Comparing null-safely gives it a shuffle of its own.
-    It also means that a null key in ``table`` matches the null keys in ``rows``.
-    """
-    keys = [keys] if isinstance(keys, str) else keys
-    theirs = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.expr(f"{key} <=> {other}") for key, other in theirs.items()]
-    if where is not None:
-        conditions.append(where)
-    table = table.withColumnsRenamed(theirs)
-    if how != "inner":
-        return rows.join(table, conditions, how).drop(*theirs.values())
-    # A true inner join might broadcast the rows instead, on the strength of their compressed size on disk.
-    joined = rows.join(table.withColumn("_found", F.lit(True)), conditions, "left")
-    return computed_once(joined, {"_found": F.isnotnull("_found")}).where("_found").drop("_found", *theirs.values())
-
-
-def salted_left_join(
-    rows: DataFrame, partners: DataFrame, key: str, partner_id: str, task_rows: int = 1_000_000
-) -> DataFrame:
-    """A left join for when either side may have a hot key. ``partner_id`` must tell the partners apart.
-
-    Spark splits only the left side of a skewed outer join. So the partners of a key with more than
-    ``task_rows`` of them are salted into parts, and its left rows are sent to every part.
-    """
-    sizes = partners.groupBy(key).agg(F.ceil(F.count("*") / task_rows).alias("_parts"))
-    # There is at most one such key per ``task_rows`` partners, which bounds the broadcast.
-    hot = F.broadcast(sizes.where("_parts > 1").dropna())
-    parts = F.coalesce("_parts", F.lit(1))
-    left = rows.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    right = partners.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(partner_id), parts)).drop("_parts")
-    joined = left.join(right, [key, "_salt"], "left")
-    return joined.where(F.isnull("_parts") | F.isnotnull(partner_id)).drop("_parts", "_salt")
-
-
-def flag_listed(rows: DataFrame, key: Column, listed: DataFrame, flag: str) -> DataFrame:
-    """Set the boolean column ``flag``: whether ``key`` is in ``listed``, one column of distinct values."""
-    marks = listed.toDF("_key").withColumn("_listed", F.lit(True))
-    marked = lookup(rows.withColumn("_key", key), marks, "_key")
-    return marked.withColumn(flag, F.isnotnull("_listed")).drop("_key", "_listed")
-
-
-def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
-    """The files whose ``file_name`` is not in ``seen``. Unless very many are, their content is not shuffled."""
-    names = files.select("file_name").join(seen, "file_name", "left_anti")
-    return files.join(broadcast_if_small(names), "file_name", "left_semi")
-
-
-def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for expressions too costly to repeat.
-
-    Spark copies a projected expression into every later filter that mentions it. Passing the values
-    through a one-row generator prevents that, while filters on other columns still reach the scan.
-    """
-    aliases = {name: f"_once_{name}" for name in columns}
-    generated = rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*aliases.values()))
-    return generated.withColumns({name: F.expr(alias) for name, alias in aliases.items()}).drop(*aliases.values())
-
-
 def spread_elements(files: DataFrame, elements: str, block_size: int = 256) -> DataFrame:
     """One row per ``element`` of each file's array, with its ``element_no`` from 1.
 

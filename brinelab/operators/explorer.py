@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from brinelab.functions.text import quoted
 from brinelab.functions.times import moment
 from brinelab.operators.cleaning import COLLECTED, MEASUREMENTS
-from brinelab.operators.distribution import flag_listed, lookup
+from brinelab.operators.joins import flag_listed, lookup
 from brinelab.operators.ranking import number_rows
 from brinelab.operators.unified import has_coordinates, with_thumbnails
 from brinelab.operators.validation import first_samples

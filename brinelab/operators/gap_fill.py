@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brinelab.operators.distribution import lookup
 from brinelab.operators.grid import CELL, FIELD, cell_of, known, masked, timed
+from brinelab.operators.joins import lookup
 
 _TILE = [*FIELD, "tile_y", "tile_x"]
 _FILL_SCHEMA = (

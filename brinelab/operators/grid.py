@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brinelab.functions.numeric import cell_index, finite
 from brinelab.functions.times import period_start
-from brinelab.operators.distribution import lookup
+from brinelab.operators.joins import lookup
 
 CELLS_PER_DEGREE = 8
 

@@ -1,96 +1,114 @@
-"""NetCDF files (``file_name``, ``file_bytes``) as a catalog of variables and as long grid rows."""
+"""NetCDF files as a catalog of variables and as long grid rows.
 
+A file is a row with its ``file_name`` and ``file_bytes``. One that is too large for a single task has null
+bytes, a ``file_uri`` and the number of ``parts`` to read it in; see ``sources.inputs.open_grid_files``.
+"""
+
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from brinelab.operators.distribution import spread
-from brinelab.sources.netcdf import UnreadableGrid, Variable, read_variables
+from brinelab.operators.distribution import spread, task_count
+from brinelab.sources.netcdf import UnreadableGrid, Variable, read_values, read_variables
 
-_CATALOG_SCHEMA = "file_name string, var_name string, status string, dims string, shape string, units string"
-_SLAB_SCHEMA = (
-    "file_name string, var_name string, time_idx int, time_origin timestamp_ntz, elapsed_seconds double, "
-    "first_row int, lats array<double>, lons array<double>, stored array<double>, "
+_CATALOG_FIELDS = "var_name string, status string, dims string, shape string, units string"
+_SLAB_FIELDS = (
+    "var_name string, first_element bigint, stored array<double>, "
+    "lats array<double>, lat_stride bigint, lons array<double>, lon_stride bigint, "
+    "time_steps bigint, time_stride bigint, time_origin timestamp_ntz, elapsed_seconds array<double>, "
     "fill_values array<double>, scale_factor double, add_offset double"
 )
+_GRID_DIMS = (["lat", "lon"], ["lat", "lon", "time"])
 
 _UNIT_SECONDS = {"day": 86_400, "hour": 3_600, "minute": 60, "second": 1}
 _TIME_UNITS = re.compile(
     r"\s*(day|hour|minute|second)s?\s+since\s+(\d+)-(\d+)-(\d+)(?:[ T]+(\d+):(\d+)(?::(\d+))?)?", re.IGNORECASE
 )
 
-# Values per slab, and per Arrow batch of slabs.
-_SLAB_VALUES = 100_000
-_BATCH_VALUES = 1_000_000
+_SLAB_VALUES = 250_000
+_ROWS_PER_BATCH = 32
 
 
 def catalog(files: DataFrame) -> DataFrame:
     """One row per data variable, or one with the status ``no_variables`` or ``unreadable`` for the file."""
-    schema = to_arrow_schema(StructType.fromDDL(_CATALOG_SCHEMA))
-
-    def list_variables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [{"file_name": name, **entry} for name, data in _files(batch) for entry in _entries(data)]
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return spread(files.select("file_name", "file_bytes")).mapInArrow(list_variables, _CATALOG_SCHEMA)
+    return _for_each_file(spread(files), lambda file, _: _entries(file), _CATALOG_FIELDS)
 
 
 def grid_rows(files: DataFrame, slab_values: int = _SLAB_VALUES) -> DataFrame:
     """One row per element of every variable over ``lat``, ``lon`` and optionally ``time``.
 
-    Python only cuts the files into slabs of stored values. The slabs are dealt out over the tasks, so a
-    huge file is shared among them, and Spark expands, masks and unpacks them. Bad files give no rows.
+    Python only cuts the files into slabs of stored values. The slabs are dealt out over the tasks, and Spark
+    expands, places, masks and unpacks them. Bad files give no rows.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_SLAB_SCHEMA))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, values = [], 0
-        for batch in batches:
-            for name, data in _files(batch):
-                for slab in _slabs(data, slab_values):
-                    rows.append({"file_name": name, **slab})
-                    values += len(slab["stored"])
-                    if values >= _BATCH_VALUES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, values = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    elapsed = F.make_dt_interval(secs=F.col("elapsed_seconds").try_cast("decimal(17, 6)"))
+    def cut(file: pa.NativeFile, row: dict) -> Iterator[dict]:
+        return _slabs(file, slab_values, row.get("part_no", 0), row.get("parts", 1))
+
+    held = spread(files.where("file_bytes IS NOT NULL").select("file_name", "file_bytes"))
+    slabs = _for_each_file(held, cut, _SLAB_FIELDS).repartition("file_name", "var_name", "first_element")
+    if "file_uri" in files.columns:
+        parts = files.where("file_uri IS NOT NULL").selectExpr(
+            "file_name", "file_uri", "parts", "explode(sequence(0, parts - 1)) AS part_no"
+        )
+        slabs = slabs.union(_for_each_file(parts.repartition(task_count(files.sparkSession)), cut, _SLAB_FIELDS))
+
+    step_time = "time_origin + make_dt_interval(0, 0, 0, try_cast(seconds AS DECIMAL(17, 6)))"
     is_missing = "isnan(value) OR array_contains(fill_values, value)"
     return (
-        spread(files.select("file_name", "file_bytes"))
-        .mapInArrow(cut, _SLAB_SCHEMA)
-        .withColumn("step_time", F.col("time_origin") + elapsed)
-        .repartition("file_name", "var_name", "time_idx", "first_row")
-        .select("*", F.posexplode("stored").alias("position", "value"))
+        slabs.selectExpr("*", f"transform(elapsed_seconds, seconds -> {step_time}) AS step_times")
+        .selectExpr("*", "posexplode(stored) AS (position, value)")
+        .selectExpr("*", "first_element + position AS element")
+        .selectExpr("*", "int(element DIV time_stride % time_steps) AS time_idx")
         .selectExpr(
             "file_name",
             "var_name",
             "time_idx",
-            "lats[position DIV size(lons)] AS lat",
-            "lons[position % size(lons)] AS lon",
-            "step_time",
+            "lats[element DIV lat_stride % size(lats)] AS lat",
+            "lons[element DIV lon_stride % size(lons)] AS lon",
+            "step_times[time_idx] AS step_time",
             f"IF({is_missing}, NULL, value * scale_factor + add_offset) AS cell_value",
         )
     )
 
 
-def _files(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    for name, data in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-        yield name, data.as_py() or b""
+def _for_each_file(files: DataFrame, read: Callable[[pa.NativeFile, dict], Iterable[dict]], fields: str) -> DataFrame:
+    """The rows that ``read`` gives for each open file and its input row, each with the ``file_name``."""
+    schema = StructType.fromDDL(f"file_name string, {fields}")
+    arrow_schema = to_arrow_schema(schema)
 
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with _opened(row) as file:
+                    yield from ({"file_name": row["file_name"], **found} for found in read(file, row))
 
-def _entries(data: bytes) -> list[dict]:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = read_all(batches)
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return files.mapInArrow(in_batches, schema)
+
+
+def _opened(row: dict) -> pa.NativeFile:
+    if row.get("file_uri"):
+        system, path = fs.FileSystem.from_uri(row["file_uri"])
+        return system.open_input_file(path)
+    return pa.BufferReader(row["file_bytes"] or b"")
+
+
+def _entries(file: pa.NativeFile) -> list[dict]:
     try:
-        variables = read_variables(data)
+        variables = read_variables(file)
     except UnreadableGrid:
         return [{"var_name": "", "status": "unreadable"}]
     entries = [
@@ -98,7 +116,7 @@ def _entries(data: bytes) -> list[dict]:
             "var_name": name,
             "status": "ok",
             "dims": ",".join(variable.dims),
-            "shape": "x".join(map(str, variable.values.shape)),
+            "shape": "x".join(map(str, variable.shape)),
             "units": _units(variable),
         }
         for name, variable in variables.items()
@@ -107,54 +125,44 @@ def _entries(data: bytes) -> list[dict]:
     return entries or [{"var_name": "", "status": "no_variables"}]
 
 
-def _slabs(data: bytes, slab_values: int) -> Iterator[dict]:
-    """Bands of whole latitude rows, one time step at a time."""
+def _slabs(file: pa.NativeFile, slab_values: int, part_no: int, parts: int) -> Iterator[dict]:
+    """This part's share of the file's slabs: consecutive stored values, with all it takes to place them."""
     try:
-        variables = read_variables(data)
+        variables = {name: v for name, v in read_variables(file).items() if v.dtype.kind != "S"}
     except UnreadableGrid:
         return
-    lats, lons = _coordinate(variables, "lat"), _coordinate(variables, "lon")
-    if lats is None or lons is None:
+    axes = {name: read_values(file, v, 0, v.size) for name, v in variables.items() if v.dims == (name,)}
+    if "lat" not in axes or "lon" not in axes:
         return
-    band = max(1, slab_values // max(1, len(lons)))
-    clock = _clock(variables)
-    for name, variable in variables.items():
-        axes = ["time", "lat", "lon"] if "time" in variable.dims else ["lat", "lon"]
-        if sorted(variable.dims) != sorted(axes) or variable.values.dtype.kind == "S":
-            continue
-        packing = {
+    clock = _clock(axes["time"], _units(variables["time"])) if "time" in axes else {}
+    fields = {name: v for name, v in variables.items() if sorted(v.dims) in _GRID_DIMS}
+    starts = ((name, v, first) for name, v in fields.items() for first in range(0, v.size, slab_values))
+    for name, variable, first in islice(starts, part_no, None, parts):
+        yield {
+            "var_name": name,
+            "first_element": first,
+            "stored": read_values(file, variable, first, min(first + slab_values, variable.size)),
+            "lats": axes["lat"],
+            "lons": axes["lon"],
+            "time_steps": dict(zip(variable.dims, variable.shape)).get("time"),
+            **{f"{dim}_stride": math.prod(variable.shape[axis + 1 :]) for axis, dim in enumerate(variable.dims)},
+            **clock,
             "fill_values": _numbers(variable, "_FillValue") + _numbers(variable, "missing_value"),
             "scale_factor": (_numbers(variable, "scale_factor") or [1.0])[0],
             "add_offset": (_numbers(variable, "add_offset") or [0.0])[0],
         }
-        values = variable.values.transpose([variable.dims.index(axis) for axis in axes])
-        for time_idx, plane in enumerate(values) if "time" in axes else [(None, values)]:
-            step = {"var_name": name, "time_idx": time_idx, "lons": lons, **clock.get(time_idx, {}), **packing}
-            for first in range(0, len(lats), band):
-                stored = plane[first : first + band].astype(float).ravel()
-                yield {**step, "first_row": first, "lats": lats[first : first + band], "stored": stored}
-
-
-def _coordinate(variables: dict[str, Variable], name: str) -> np.ndarray | None:
-    variable = variables.get(name)
-    if variable is None or variable.dims != (name,) or variable.values.dtype.kind == "S":
-        return None
-    return variable.values.astype(float)
-
-
-def _clock(variables: dict[str, Variable]) -> dict[int, dict]:
-    """Origin and elapsed seconds of each time step; empty if the time coordinate cannot be understood."""
-    times = _coordinate(variables, "time")
-    units = None if times is None else _TIME_UNITS.match(_units(variables["time"]) or "")
-    if units is None:
+
+
+def _clock(times: np.ndarray, units: str | None) -> dict:
+    """The origin of a time coordinate and each step's seconds since; empty if the units cannot be understood."""
+    match = _TIME_UNITS.match(units or "")
+    if not match:
         return {}
-    unit, *parts = units.groups("0")
+    unit, *origin = match.groups("0")
     try:
-        origin = datetime(*map(int, parts))
+        return {"time_origin": datetime(*map(int, origin)), "elapsed_seconds": times * _UNIT_SECONDS[unit.lower()]}
     except (OverflowError, ValueError):
         return {}
-    elapsed = times * _UNIT_SECONDS[unit.lower()]
-    return {step: {"time_origin": origin, "elapsed_seconds": seconds} for step, seconds in enumerate(elapsed)}
 
 
 def _units(variable: Variable) -> str | None:

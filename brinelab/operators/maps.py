@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brinelab.functions.numeric import cell_index
 from brinelab.operators.abundance import detections
 from brinelab.operators.components import connected_components_by_part
-from brinelab.operators.distribution import lookup
+from brinelab.operators.joins import lookup
 from brinelab.operators.unified import has_coordinates
 from brinelab.scratch import checkpoint
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from brinelab.functions.cells import PLAIN_COUNT, as_count, as_counts, as_texts
-from brinelab.operators.distribution import computed_once
+from brinelab.operators.projection import computed_once, with_elements
 
 # How to tell whether a matrix's first row holds taxon names: by its cells, by its label, or never.
 TaxonomyRow = Literal["auto", "label", "none"]
@@ -57,12 +57,6 @@ def positive_counts(wide: DataFrame, keys: Sequence[str], features: Sequence[str
     return counts.withColumn("asv_id", _at_position(features))
 
 
-def with_elements(rows: DataFrame, names: Sequence[str], values: Column) -> DataFrame:
-    """Set the named columns to the elements of an array, in order."""
-    elements = {name: F.expr(f"_values[{index}]") for index, name in enumerate(names)}
-    return rows.withColumn("_values", values).withColumns(elements).drop("_values")
-
-
 def _find_taxonomy(matrix: DataFrame, taxonomy_row: TaxonomyRow) -> Row | None:
     """The taxonomy row's ``row_no`` and ``taxa``, if there is one."""
     cells = as_texts(feature_columns(matrix))

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from brinelab.functions.cells import as_count, as_number
 from brinelab.functions.text import occurrences
 from brinelab.operators.abundance import run_abundances, with_taxa
-from brinelab.operators.distribution import computed_once, lookup, spread_elements
+from brinelab.operators.distribution import spread_elements
+from brinelab.operators.joins import lookup
 from brinelab.operators.matrix import TAXONOMY_LABEL, holds_names
+from brinelab.operators.projection import computed_once
 from brinelab.operators.ranking import number_rows
 from brinelab.scratch import checkpoint
 

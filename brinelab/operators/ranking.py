@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brinelab.operators.distribution import lookup
+from brinelab.operators.joins import lookup
 from brinelab.scratch import checkpoint
 
 Order = Sequence[Column | str]

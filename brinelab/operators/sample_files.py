@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from brinelab.functions import csv_text
 from brinelab.functions.text import trimmed
 from brinelab.operators.cleaning import REQUIRED_COLUMNS, clean
-from brinelab.operators.distribution import computed_once, spread_elements
+from brinelab.operators.distribution import spread_elements
+from brinelab.operators.projection import computed_once
 from brinelab.operators.validation import validate
 
 

@@ -11,14 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.operators.abundance import abundances, run_abundances
-from brinelab.operators.distribution import (
-    broadcast_if_small,
-    comparison_tiles,
-    computed_once,
-    in_blocks,
-    lookup,
-    task_count,
-)
+from brinelab.operators.distribution import comparison_tiles, in_blocks, task_count
+from brinelab.operators.joins import broadcast_if_small, lookup
+from brinelab.operators.projection import computed_once
 from brinelab.scratch import checkpoint
 
 # Samples per side of a comparison tile.

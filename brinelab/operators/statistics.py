@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, TimestampNTZType
 from brinelab.functions.text import quoted
 from brinelab.functions.times import epoch_seconds, month_label
 from brinelab.operators.cleaning import COLLECTED
-from brinelab.operators.distribution import lookup
+from brinelab.operators.joins import lookup
 from brinelab.operators.ranking import total_before
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}

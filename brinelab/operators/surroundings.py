@@ -7,8 +7,8 @@ from brinelab.functions.numeric import pearson
 from brinelab.functions.text import quoted
 from brinelab.functions.times import month_number
 from brinelab.operators.cleaning import COLLECTED
-from brinelab.operators.distribution import lookup
 from brinelab.operators.grid import CELL, cell_of, known, masked
+from brinelab.operators.joins import lookup
 
 
 def with_environment(samples: DataFrame, grid: DataFrame) -> DataFrame:

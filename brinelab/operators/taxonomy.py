@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.functions.text import name_key
-from brinelab.operators.distribution import lookup
+from brinelab.operators.joins import lookup
 from brinelab.operators.ranking import first_per
 from brinelab.operators.statistics import species_tally
 from brinelab.scratch import checkpoint

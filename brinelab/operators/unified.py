@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brinelab.functions.cells import as_count
 from brinelab.functions.text import base_name
 from brinelab.operators.cleaning import restore_types
-from brinelab.operators.distribution import flag_listed, salted_left_join
+from brinelab.operators.joins import flag_listed, salted_left_join
 
 THUMBNAIL_FOLDER = "thumbnails"
 

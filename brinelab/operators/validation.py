@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brinelab.functions.text import WHITE_SPACE, base_name
 from brinelab.operators.cleaning import COLLECTED, MEASUREMENTS
-from brinelab.operators.distribution import flag_listed
+from brinelab.operators.joins import flag_listed
 from brinelab.operators.ranking import first_per
 
 

@@ -1,11 +1,14 @@
-"""Open a job's inputs, whether they come as Parquet tables or as files straight from the field."""
+"""Open a job's inputs, whether they come as Parquet tables or as files straight from the field.
+
+A path is taken for a table if its name ends in ``.parquet``, or if it is a folder with such files in it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from brinelab.functions import csv_text
-from brinelab.functions.text import quoted
+from brinelab.functions.text import base_name, quoted
 from brinelab.operators.cleaning import normalise_header
 from brinelab.sources import filesystem
 from brinelab.sources.records import CSV_QUOTING
@@ -49,11 +52,24 @@ def open_binary_files(spark: SparkSession, path: str, recursive: bool = False) -
     """
     if _is_table(spark, path):
         return open_table(spark, path)
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=recursive)
-    below_folder = F.substr("path", F.lit(len(filesystem.absolute(spark, path)) + 2))
-    name = F.coalesce(F.nullif(below_folder, F.lit("")), F.substring_index("path", "/", -1))
-    modified_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(name.alias("file_name"), modified_at.alias("modified_at"), F.col("content").alias("file_bytes"))
+    return _listing(spark, path, recursive).selectExpr(
+        "file_name", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at", "content AS file_bytes"
+    )
+
+
+def open_grid_files(spark: SparkSession, path: str, part_bytes: int = 64 * 2**20) -> DataFrame:
+    """A table of NetCDF files, or a folder. Files over ``part_bytes`` come as a ``file_uri`` and their ``parts``.
+
+    Several tasks then read ranges of such a file, through PyArrow's file systems rather than Hadoop's.
+    """
+    if _is_table(spark, path):
+        return open_table(spark, path)
+    files = _listing(spark, path, recursive=False)
+    small = files.where(F.col("length") <= part_bytes).selectExpr("file_name", "content AS file_bytes")
+    uri = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:")
+    parts = F.ceil(F.col("length") / part_bytes)
+    large = files.where(F.col("length") > part_bytes).select("file_name", uri.alias("file_uri"), parts.alias("parts"))
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def open_images(spark: SparkSession, path: str) -> DataFrame:
@@ -82,6 +98,14 @@ def _is_table(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or filesystem.any_match(spark, f"{path}/*.parquet")
 
 
+def _listing(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
+    """Spark's listing of a folder, or of a single file, with each ``file_name`` relative to the folder."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=recursive)
+    below_folder = F.substr("path", F.lit(len(filesystem.absolute(spark, path)) + 2))
+    name = F.coalesce(F.nullif(below_folder, F.lit("")), base_name("path"))
+    return files.withColumn("file_name", name)
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     return rows if "row_no" in rows.columns else rows.selectExpr("monotonically_increasing_id() + 1 AS row_no", "*")
 

@@ -1,9 +1,10 @@
-"""Array views of the variables in a classic NetCDF file (CDF-1 or CDF-2)."""
+"""Where the variables of a classic NetCDF file (CDF-1 or CDF-2) lie, so that any part can be read on its own."""
 
 import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 # Format signature to the width of a data offset.
 _OFFSET_BYTES = {b"CDF\x01": 4, b"CDF\x02": 8}
@@ -11,6 +12,7 @@ _OFFSET_BYTES = {b"CDF\x01": 4, b"CDF\x02": 8}
 _TYPES = {1: "i1", 2: "S1", 3: ">i2", 4: ">i4", 5: ">f4", 6: ">f8"}
 _DIMENSION_LIST, _VARIABLE_LIST, _ATTRIBUTE_LIST = 10, 11, 12
 _RECORDS_UNKNOWN = 0xFFFFFFFF
+_READ_AHEAD = 2**16
 
 
 class UnreadableGrid(ValueError):
@@ -18,71 +20,60 @@ class UnreadableGrid(ValueError):
 
 
 class Variable(NamedTuple):
-    """One named array. ``values`` are as stored: neither masked nor unpacked."""
+    """One named array. It is stored from byte ``start`` on, in runs of ``run`` elements every ``step`` bytes."""
 
     dims: tuple[str, ...]
+    shape: tuple[int, ...]
     attributes: dict[str, str | np.ndarray]
-    values: np.ndarray
     is_coordinate: bool
+    dtype: np.dtype
+    start: int
+    run: int
+    step: int
 
+    @property
+    def size(self) -> int:
+        """The number of elements."""
+        return math.prod(self.shape)
 
-def read_variables(data: bytes) -> dict[str, Variable]:
-    """Every variable of the file by name. The arrays share the file's memory."""
-    if data[:4] not in _OFFSET_BYTES:
-        raise UnreadableGrid("not a classic NetCDF file")
-    try:
-        return _locate_variables(data)
-    except (LookupError, OverflowError, TypeError, ValueError) as error:
-        raise UnreadableGrid("truncated or damaged file") from error
-
-
-def _locate_variables(data: bytes) -> dict[str, Variable]:
-    header = _Header(data)
-    offset_bytes = _OFFSET_BYTES[header.take(4)]
-    records = header.number()
-    dimensions = [(header.name(), header.number()) for _ in header.entries(_DIMENSION_LIST)]
-    header.attributes()
-
-    declared, record_parts = [], []
-    for _ in header.entries(_VARIABLE_LIST):
-        name = header.name()
-        axes = [dimensions[header.number()] for _ in range(header.number())]
-        attributes, dtype, _declared_size = header.attributes(), header.element_type(), header.number()
-        start = header.number(offset_bytes)
-        declared.append((name, axes, attributes, dtype, start))
-        if axes and axes[0][1] == 0:
-            record_parts.append((start, dtype.itemsize * math.prod(length for _, length in axes[1:])))
+    def offset(self, element: int) -> int:
+        """The byte at which an element, counted in stored order, begins."""
+        return self.start + element // self.run * self.step + element % self.run * self.dtype.itemsize
 
-    # A record holds one step of every record variable, each padded to four bytes unless it is alone.
-    record_bytes = sum(size if len(record_parts) == 1 else _padded(size) for _, size in record_parts)
-    if records == _RECORDS_UNKNOWN and record_bytes:
-        records = max(0, len(data) - min(record_parts)[0]) // record_bytes
 
-    variables = {}
-    for name, axes, attributes, dtype, start in declared:
-        shape = [length for _, length in axes]
-        strides = [dtype.itemsize * math.prod(shape[axis + 1 :]) for axis in range(len(shape))]
-        if shape and shape[0] == 0:
-            shape[0], strides[0] = records, record_bytes
-        values = np.ndarray(shape, dtype, data, start, strides) if all(shape) else np.empty(shape, dtype)
-        variables[name] = Variable(tuple(dim for dim, _ in axes), attributes, values, name in dict(dimensions))
+def read_variables(file: pa.NativeFile) -> dict[str, Variable]:
+    """Every variable of the file by name. Reads only the header."""
+    try:
+        variables = _declared_variables(_Header(file))
+    except (LookupError, ValueError) as error:
+        raise UnreadableGrid("not a sound classic NetCDF header") from error
+    if any(v.size and v.offset(v.size - 1) + v.dtype.itemsize > file.size() for v in variables.values()):
+        raise UnreadableGrid("the file ends before its data does")
     return variables
 
 
-def _padded(size: int) -> int:
-    return size + -size % 4
+def read_values(file: pa.NativeFile, variable: Variable, first: int, last: int) -> np.ndarray:
+    """Elements ``first`` up to ``last`` of a numeric variable, as doubles, neither masked nor unpacked."""
+    pieces = []
+    while first < last:
+        count = min(last - first, variable.run - first % variable.run)
+        pieces.append(file.read_at(count * variable.dtype.itemsize, variable.offset(first)))
+        first += count
+    return np.frombuffer(b"".join(pieces), variable.dtype).astype(float)
 
 
 class _Header:
     """Reads the header's big-endian, four-byte-aligned fields in order."""
 
-    def __init__(self, data: bytes):
-        self.data, self.position = data, 0
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.data, self.position = file, b"", 0
 
     def take(self, size: int) -> bytes:
         start, self.position = self.position, self.position + _padded(size)
         if self.position > len(self.data):
-            raise ValueError("the header is cut short")
+            if self.position > self.file.size():
+                raise ValueError("the header is cut short")
+            self.data = self.file.read_at(min(2 * self.position + _READ_AHEAD, self.file.size()), 0)
         return self.data[start : start + size]
 
     def number(self, size: int = 4) -> int:
@@ -108,3 +99,32 @@ class _Header:
             is_text = dtype.kind == "S"
             found[name] = raw.rstrip(b"\0").decode(errors="replace") if is_text else np.frombuffer(raw, dtype)
         return found
+
+
+def _declared_variables(header: _Header) -> dict[str, Variable]:
+    offset_bytes = _OFFSET_BYTES[header.take(4)]
+    records = header.number()
+    dimensions = [(header.name(), header.number()) for _ in header.entries(_DIMENSION_LIST)]
+    header.attributes()
+
+    variables = {}
+    for _ in header.entries(_VARIABLE_LIST):
+        name = header.name()
+        axes = [dimensions[header.number()] for _ in range(header.number())]
+        dims, shape = zip(*axes) if axes else ((), ())
+        attributes, dtype, _declared_size = header.attributes(), header.element_type(), header.number()
+        start = header.number(offset_bytes)
+        variables[name] = Variable(dims, shape, attributes, name in dict(dimensions), dtype, start, math.prod(shape), 0)
+
+    # The record dimension is declared with length 0. A record holds one step of every variable that has it,
+    # each padded to four bytes unless it is alone.
+    stepped = {name: v._replace(run=math.prod(v.shape[1:])) for name, v in variables.items() if v.shape[:1] == (0,)}
+    sizes = [v.run * v.dtype.itemsize for v in stepped.values()]
+    step = sum(sizes if len(sizes) == 1 else map(_padded, sizes))
+    if records == _RECORDS_UNKNOWN and step:
+        records = max(0, header.file.size() - min(v.start for v in stepped.values())) // step
+    return variables | {name: v._replace(shape=(records, *v.shape[1:]), step=step) for name, v in stepped.items()}
+
+
+def _padded(size: int) -> int:
+    return size + -size % 4

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.operators.abundance import detections, diversity
-from brinelab.operators.distribution import lookup, spread_by
+from brinelab.operators.distribution import spread_by
 from brinelab.operators.grid import rolling_stats
+from brinelab.operators.joins import lookup
 from brinelab.sources.commits import COMMIT_NO, CommitTable, newest_per
 from brinelab.streaming.job import StreamJob, keep_current
 

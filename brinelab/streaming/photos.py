@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from brinelab.functions.text import base_name
 from brinelab.functions.times import seconds_between
 from brinelab.operators.cleaning import clean
-from brinelab.operators.distribution import lookup
+from brinelab.operators.joins import lookup
 from brinelab.operators.ranking import first_per
 from brinelab.operators.validation import valid_only
 from brinelab.sources.commits import COMMIT_NO, CommitTable

@@ -8,7 +8,8 @@ import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -105,6 +106,68 @@ def first_channel(data: bytes) -> np.ndarray:
     return np.array(plane)[1:, 1:]
 
 
+def _netcdf_variables(data: bytes) -> dict[str, dict]:
+    """Reads the file from front to back, without using the offsets in its header."""
+    file = io.BytesIO(data)
+
+    def read(code: str, count: int = 1, aligned: bool = True) -> tuple:
+        size = struct.calcsize(f">{count}{code}")
+        values = struct.unpack(f">{count}{code}", file.read(size))
+        file.read(-size % 4 if aligned else 0)
+        return values
+
+    def text() -> str:
+        return b"".join(read("c", *read("I"))).decode()
+
+    def type_code() -> str:
+        return " bchifd"[read("I")[0]]
+
+    def attributes() -> dict:
+        found = {text(): read(type_code(), *read("I")) for _ in range(read("I", 2)[1])}
+        return found | ({"units": b"".join(found["units"]).decode()} if "units" in found else {})
+
+    offset_code, (records,) = {b"CDF\1": "I", b"CDF\2": "Q"}[file.read(4)], read("I")
+    lengths = {text(): read("I")[0] for _ in range(read("I", 2)[1])}
+    attributes()
+    variables = {}
+    for _ in range(read("I", 2)[1]):
+        name, dims = text(), [list(lengths)[index] for index in read("I", *read("I"))]
+        variables[name] = {**attributes(), "code": type_code(), "dims": dims, "is_data": name not in lengths}
+        variables[name] |= {"shape": [lengths[dim] or records for dim in dims], "values": ()}
+        read("I")
+        read(offset_code)
+    stepped = [v for v in variables.values() if v["dims"] and not lengths[v["dims"][0]]]
+    for variable in [v for v in variables.values() if v not in stepped]:
+        variable["values"] = read(variable["code"], math.prod(variable["shape"]))
+    for variable in stepped * records:
+        variable["values"] += read(variable["code"], math.prod(variable["shape"][1:]), len(stepped) > 1)
+    return variables
+
+
+def read_grid_file(data: bytes) -> tuple[list[tuple], list[tuple]]:
+    """A NetCDF file's catalog rows and grid rows."""
+    try:
+        variables = _netcdf_variables(data)
+    except (KeyError, struct.error):
+        return [("", "unreadable", None, None, None)], []
+    catalog, cells = [], []
+    for name, v in variables.items():
+        if v["is_data"]:
+            catalog.append((name, "ok", ",".join(v["dims"]), "x".join(map(str, v["shape"])), v.get("units")))
+        if set(v["dims"]) - {"time"} != {"lat", "lon"}:
+            continue
+        for indices, stored in zip(product(*map(range, v["shape"])), v["values"]):
+            index = dict(zip(v["dims"], indices))
+            at = {dim: float(variables[dim]["values"][k]) for dim, k in index.items()}
+            if "time" in at:
+                unit, origin = variables["time"]["units"].split(" since ")
+                at["time"] = datetime.fromisoformat(origin) + timedelta(**{unit: at["time"]})
+            missing = math.isnan(stored) or stored in v.get("_FillValue", ()) + v.get("missing_value", ())
+            value = None if missing else stored * v.get("scale_factor", [1.0])[0] + v.get("add_offset", [0.0])[0]
+            cells.append((name, index.get("time"), at["lat"], at["lon"], at.get("time"), value))
+    return catalog or [("", "no_variables", None, None, None)], cells
+
+
 def components(nodes: Iterable[Hashable], neighbours: Callable[[Hashable], Iterable]) -> list[set]:
     unseen, found = set(nodes), []
     while unseen:

@@ -45,17 +45,12 @@ def test_newest_delivery_wins(spark, data_dir):
     assert_same_rows(deliveries.upsert_sample_deliveries(spark, data_dir), merged.values())
 
 
-def test_decoded_grids_have_the_catalogued_shapes(spark, data_dir):
-    catalog = rows_of(deliveries.env_file_catalog(spark, data_dir))
-    cells = rows_of(deliveries.ingest_env_files(spark, data_dir))
-
-    assert {row[0] for row in catalog} == {name for name, _ in stored_rows(data_dir, "env_files")}
-    assert len({cell[:5] for cell in cells}) == len(cells)
-    assert Counter(cell[:2] for cell in cells) == {
-        (file, variable): math.prod(map(int, shape.split("x")))
-        for file, variable, status, dims, shape, _ in catalog
-        if status == "ok" and set(dims.split(",")) - {"time"} == {"lat", "lon"}
-    }
+def test_grid_files_are_catalogued_and_decoded(spark, data_dir):
+    files = [(name, *brute_force.read_grid_file(data)) for name, data in stored_rows(data_dir, "env_files")]
+    catalog = [(name, *entry) for name, entries, _ in files for entry in entries]
+    cells = [(name, *cell) for name, _, file_cells in files for cell in file_cells]
+    assert_same_rows(deliveries.env_file_catalog(spark, data_dir), catalog)
+    assert_same_rows(deliveries.ingest_env_files(spark, data_dir), cells, tolerance=0)
 
 
 def test_file_statistics_describe_the_decoded_values(spark, data_dir):

@@ -4,10 +4,11 @@ from datetime import datetime
 from itertools import permutations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brinelab.operators import grid_files
-from brinelab.sources import netcdf
+from brinelab.sources import inputs, netcdf
 from tests.support.builders import frame, netcdf_file
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -33,7 +34,7 @@ def packed_rows(name):
     ]
 
 
-@pytest.mark.parametrize("slab_values", [1, 1000])
+@pytest.mark.parametrize("slab_values", [7, 1000])
 def test_layouts_and_time_units_do_not_matter(spark, slab_values):
     files = {"-".join(order): packed_file(order) for order in permutations(AXES)}
     files["records"] = packed_file(record_dim="time", version=2)
@@ -43,6 +44,19 @@ def test_layouts_and_time_units_do_not_matter(spark, slab_values):
     assert_same_rows(decoded, [row for name in files for row in packed_rows(name)], tolerance=0)
 
 
+def test_large_files_are_read_in_parts_and_never_whole(spark, configure, tmp_path):
+    small, large = netcdf_file(PLANE), packed_file(record_dim="time")
+    (tmp_path / "small.nc").write_bytes(small)
+    (tmp_path / "large 100%.nc").write_bytes(large)
+    configure({"spark.sql.sources.binaryFile.maxLength": str(len(small))})
+    files = inputs.open_grid_files(spark, str(tmp_path), part_bytes=len(small))
+
+    assert files.where("parts > 2").select("file_name").count() == 1
+    statuses = grid_files.catalog(files).select("file_name", "status")
+    assert_same_rows(statuses, [("small.nc", "no_variables"), ("large 100%.nc", "ok")])
+    assert_same_rows(grid_files.grid_rows(files, slab_values=4), packed_rows("large 100%.nc"), tolerance=0)
+
+
 def test_catalog_and_rows_of_unusual_files(spark):
     slope = np.where(np.eye(3, 5), np.nan, 1).astype("f4")
     others = {"crs": ((), np.array(4, "i4"), {}), "profile": (("lat",), LATS, {"units": "m"})}
@@ -78,7 +92,7 @@ def test_a_file_cut_anywhere_before_the_end_of_its_data_is_unreadable(record_dim
     data = packed_file(record_dim=record_dim).rstrip(b"\0")
     for length in range(len(data)):
         with pytest.raises(netcdf.UnreadableGrid):
-            netcdf.read_variables(data[:length])
+            netcdf.read_variables(pa.BufferReader(data[:length]))
 
 
 def test_no_damaged_byte_stops_the_job(spark):

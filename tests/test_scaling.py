@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brinelab import scratch
-from brinelab.operators import components, cooccurrence, distribution, gap_fill, ranking, similarity, taxonomy
+from brinelab.operators import components, cooccurrence, distribution, gap_fill, joins, ranking, similarity, taxonomy
 from brinelab.operators.explorer import SampleFilter
 from brinelab.plans import diversity, quality, statistics
 from tests.support import brute_force
@@ -34,7 +34,7 @@ def test_lookup_splits_a_hot_key_even_against_its_own_aggregate(spark, configure
         }
     )
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, id % 500) AS key", "xxhash64(id)")
-    joined = distribution.lookup(rows, rows.groupBy("key").count(), "key", how)
+    joined = joins.lookup(rows, rows.groupBy("key").count(), "key", how)
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined, capsys)
 
@@ -43,15 +43,15 @@ def test_lookup_splits_a_hot_key_even_against_its_own_aggregate(spark, configure
 def test_salting_changes_nothing_about_a_left_join(spark, task_rows):
     rows = frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), ("alone", 4), (None, 5)], "key string, row bigint")
     partners = frame(spark, list(zip(["hot"] * 40 + [None] * 9 + ["cold"], range(50))), "key string, partner bigint")
-    salted = distribution.salted_left_join(rows, partners, "key", "partner", task_rows)
+    salted = joins.salted_left_join(rows, partners, "key", "partner", task_rows)
     assert_same_rows(salted, rows_of(rows.join(partners, "key", "left")))
 
 
 def test_only_a_small_table_is_broadcast(spark, configure, capsys, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(distribution, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
     for size, broadcast in ((10, True), (11, False)):
-        joined = distribution.lookup(spark.range(5), distribution.broadcast_if_small(spark.range(size)), "id")
+        joined = joins.lookup(spark.range(5), joins.broadcast_if_small(spark.range(size)), "id")
         assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == broadcast
 
 
