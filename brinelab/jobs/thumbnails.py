@@ -10,23 +10,27 @@ from pyspark.sql import functions as F
 
 from brinelab.operators import images as imaging
 from brinelab.operators.joins import unseen_files
-from brinelab.sources.commits import COMMIT_NO, CommitTable
+from brinelab.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+_SCHEMA = f"file_name string, status string, {imaging.THUMBNAIL_FIELDS}, error string, run_no int"
+
 
 class ThumbnailStore:
     """PNG thumbnails by source name, with a record of every attempt that each run made.
 
-    Thumbnails are rows of a Parquet table, because billions of tiny files would overwhelm any file system.
+    The store is a Parquet table with one partition per run, because billions of tiny files would overwhelm
+    any file system. Runs only ever add to it, one at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = CommitTable(spark, path)
+        self.spark = spark
+        self.path = path
 
     def attempts(self) -> DataFrame:
         """One row per run and attempted file, with its ``run_no`` from 1."""
-        return self.table.changes().withColumn("run_no", (F.col(COMMIT_NO) + 1).cast("int")).drop(COMMIT_NO)
+        return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
     def thumbnails(self) -> DataFrame:
         """The stored thumbnails."""
@@ -43,14 +47,17 @@ class ThumbnailStore:
 
     def update(self, images: DataFrame, side: int = imaging.THUMBNAIL_SIDE) -> DataFrame:
         """Attempt every photo whose name has no thumbnail yet, and return this run's attempts."""
-        earlier_runs = self.table.next_number()
-        if earlier_runs:
+        earlier = [int(run.rpartition("=")[2]) for run in filesystem.matching(self.spark, f"{self.path}/run_no=*")]
+        if earlier:
             images = unseen_files(images, self.thumbnails())
-        self.table.commit(imaging.thumbnails(images, side), earlier_runs)
+        run_no = max(earlier, default=0) + 1
+        # Each task publishes its thumbnails as soon as it is done, so a run that is stopped keeps them.
+        writer = imaging.thumbnails(images, side).write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+        writer.parquet(f"{self.path}/run_no={run_no}")
 
-        this_run = self.attempts().where(F.col("run_no") == earlier_runs + 1).drop("run_no")
+        this_run = self.attempts().where(F.col("run_no") == run_no).drop("run_no")
         if failed := this_run.where("status = 'failed'").count():
-            log.warning("%d files are not readable photos; their errors are recorded in %s", failed, self.table.path)
+            log.warning("%d files are not readable photos; their errors are recorded in %s", failed, self.path)
         return this_run
 
     def export(self, folder: str) -> int:

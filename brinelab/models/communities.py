@@ -15,7 +15,8 @@ from brinelab.scratch import checkpoint
 
 # Centres are dense and sent to every task; features beyond this many share dimensions with others.
 _MAX_DIMENSIONS = 2**16
-_BLOCKS = 16
+_NUMBERING_BLOCKS = 16
+# The layout of the training rows follows from their number alone, never from the cluster's size.
 _ENTRIES_PER_PARTITION = 4_000_000
 _MIN_PARTITIONS = 8
 
@@ -41,7 +42,8 @@ def _sparse_vectors(profile: DataFrame) -> DataFrame:
 
     The starting centres are sampled by position, so the rows are laid out by their content alone.
     """
-    features = broadcast_if_small(compact_numbers(profile.groupBy("asv_id").count(), "asv_id", _BLOCKS, "feature_no"))
+    features = profile.groupBy("asv_id").count()
+    features = broadcast_if_small(compact_numbers(features, "asv_id", _NUMBERING_BLOCKS, "feature_no"))
     highest, entries = features.agg(F.zeroifnull(F.max("feature_no")), F.zeroifnull(F.sum("count"))).first()
     width = min(highest + 1, _MAX_DIMENSIONS)
     partitions = max(_MIN_PARTITIONS, math.ceil(entries / _ENTRIES_PER_PARTITION))

@@ -30,17 +30,17 @@ def ordination(counts: DataFrame, axes: int = 2) -> DataFrame:
     profiles = with_elements(profiles, features, F.col("profile"))
     centre, scatter = mean_and_scatter(profiles, features)
 
-    variances, directions = np.zeros(axes), np.zeros((axes, len(features)))
+    shares, directions = np.zeros(axes), np.zeros((axes, len(features)))
     if scatter.any():
         values, vectors = np.linalg.eigh(scatter)
         for axis, (value, vector) in enumerate(zip(values[::-1][:axes], vectors.T[::-1])):
-            variances[axis] = max(value, 0) / np.trace(scatter)
+            shares[axis] = max(value, 0) / np.trace(scatter)
             directions[axis] = vector * np.sign(vector[np.abs(vector).round(12).argmax()])
     return profiles.select(
         "row_no",
         "sample_id",
         *[weighted_sum(features, way, -way @ centre).alias(f"pc{no}") for no, way in enumerate(directions, 1)],
-        *[F.lit(float(share)).alias(f"pc{no}_share") for no, share in enumerate(variances, 1)],
+        *[F.lit(float(share)).alias(f"pc{no}_share") for no, share in enumerate(shares, 1)],
     )
 
 

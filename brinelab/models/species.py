@@ -2,7 +2,7 @@
 
 Both models learn the commonest species from the samples collected before a cut-off date. They predict for
 the later samples of those species (``test``) and for samples without a species (``unlabelled``). Both have
-a closed-form fit, so training is a single aggregation. ``samples`` holds one row per id.
+a closed-form fit, so training needs no iterations. ``samples`` holds one row per id.
 """
 
 import math
@@ -16,16 +16,12 @@ from brinelab.functions.numeric import weighted_sum
 from brinelab.functions.text import base_name
 from brinelab.functions.times import moment
 from brinelab.operators.cleaning import COLLECTED
-from brinelab.operators.images import examine
 from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.moments import mean_and_scatter
+from brinelab.operators.otoliths import SHAPE_TRAITS, shape_traits
 from brinelab.operators.statistics import commonest_species
 from brinelab.scratch import checkpoint
-from brinelab.sources import png
 
-_SHAPE_TRAITS = ("elongation", "tilt", "squareness", "pointedness", "shade", "mottling")
-# The stone is whatever lies above this fraction of the way from a photo's darkest to its brightest pixel.
-_STONE_LEVEL = 0.35
 # Added to the variance of every trait, so that the fit works with very few photos.
 _TRAIT_JITTER = 1e-6
 
@@ -36,21 +32,24 @@ def from_counts(
     """Multinomial naive Bayes over which features a sample has, with the ``confidence`` of each prediction.
 
     The model is a table with one row per feature, so the number of features is not limited by memory.
+    It takes features for independent, which makes its confidence somewhat too high.
     """
-    sequenced = samples.join(abundance.select("sample_id").distinct(), "sample_id")
-    class_sizes, labelled = _split(checkpoint(sequenced.select("sample_id", "species", COLLECTED)), cutoff, classes)
+    found = checkpoint(abundance.select("sample_id", "asv_id"))
+    sequenced = samples.join(found.select("sample_id").distinct(), "sample_id")
+    sequenced = broadcast_if_small(sequenced.select("sample_id", "species", COLLECTED))
+    class_sizes, labelled = _split(sequenced, cutoff, classes)
     labels = range(len(class_sizes))
     if not labels:
         return _no_predictions(labelled).withColumn("confidence", F.lit(0.0))
 
-    training = lookup(abundance, labelled.where("split_name = 'train'"), "sample_id", "inner")
+    training = lookup(found, labelled.where("split_name = 'train'"), "sample_id", "inner")
     tallies = [F.expr(f"count_if(label = {k}) AS seen_{k}") for k in labels]
     seen = broadcast_if_small(training.groupBy("asv_id").agg(*tallies))
     smoothed = [F.col(f"seen_{k}") + smoothing for k in labels]
     totals = seen.agg(*map(F.sum, smoothed)).first()
     evidence = seen.select("asv_id", *[F.log(smoothed[k] / totals[k]).alias(f"evidence_{k}") for k in labels])
 
-    wanted = lookup(abundance, labelled.where("split_name != 'train'"), "sample_id", "inner")
+    wanted = lookup(found, labelled.where("split_name != 'train'"), "sample_id", "inner")
     scores = [F.zeroifnull(F.sum(f"evidence_{k}")) + math.log(size) for k, size in enumerate(class_sizes.values())]
     scored = lookup(wanted, evidence, "asv_id").groupBy("sample_id", "split_name", "species")
     odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.array_max("scores")))
@@ -64,15 +63,14 @@ def from_otoliths(samples: DataFrame, images: DataFrame, cutoff: date, classes:
 
     A photo that shows no stone is given the commonest species.
     """
-    shapes = examine(images, _shape_traits, ", ".join(f"{name} double" for name in _SHAPE_TRAITS))
     named = samples.select("sample_id", "species", COLLECTED, base_name("image_ref").alias("file_name"))
-    photographed = lookup(named.dropna(subset="file_name"), shapes.where("error IS NULL"), "file_name", "inner")
+    photographed = lookup(named.dropna(subset="file_name"), shape_traits(images), "file_name", "inner")
     class_sizes, labelled = _split(checkpoint(photographed), cutoff, classes)
     if not class_sizes:
         return _no_predictions(labelled)
 
     # A photo that many samples share counts once per species.
-    stones = labelled.where("split_name = 'train'").select("file_name", "label", *_SHAPE_TRAITS).dropna().distinct()
+    stones = labelled.where("split_name = 'train'").select("file_name", "label", *SHAPE_TRAITS).dropna().distinct()
     scores = _discriminants(stones, len(class_sizes))
     return (
         labelled.where("split_name != 'train'")
@@ -104,8 +102,8 @@ def _best(names: list[str]) -> Column:
 
 def _discriminants(stones: DataFrame, classes: int) -> list[Column]:
     """One linear score per class, from the class means and the scatter pooled within the classes."""
-    groups = stones.groupBy("label").agg(F.count("*"), F.array(*map(F.avg, _SHAPE_TRAITS))).collect()
-    centre, scatter = mean_and_scatter(stones, _SHAPE_TRAITS)
+    groups = stones.groupBy("label").agg(F.count("*"), F.array(*map(F.avg, SHAPE_TRAITS))).collect()
+    centre, scatter = mean_and_scatter(stones, SHAPE_TRAITS)
     for _, size, mean in groups:
         scatter -= size * np.outer(mean - centre, mean - centre)
     covariance = scatter / max(1, sum(size for _, size, _ in groups)) + _TRAIT_JITTER * np.eye(len(centre))
@@ -113,36 +111,5 @@ def _discriminants(stones: DataFrame, classes: int) -> list[Column]:
     scores = [F.lit(None).cast("double")] * classes
     for label, size, mean in groups:
         weights = np.linalg.solve(covariance, mean - centre)
-        scores[label] = weighted_sum(_SHAPE_TRAITS, weights, math.log(size) - weights @ (mean + centre) / 2)
+        scores[label] = weighted_sum(SHAPE_TRAITS, weights, math.log(size) - weights @ (mean + centre) / 2)
     return scores
-
-
-def _shape_traits(data: bytes) -> dict:
-    """Traits that depend on neither the stone's size and place nor the exposure; none for a flat photo."""
-    grey = png.decode(data)[..., 0]
-    darkest, brightest = int(grey.min()), int(grey.max())
-    if darkest == brightest:
-        return {}
-    stone = grey > darkest + _STONE_LEVEL * (brightest - darkest)
-    (height, y_powers), (length, x_powers) = _standardised(stone.sum(axis=1)), _standardised(stone.sum(axis=0))
-    moment = np.einsum("py,yx->px", y_powers, stone) @ x_powers.T / np.count_nonzero(stone)
-    pixels_per_shade = np.bincount(grey[stone])
-    shades = np.arange(brightest + 1) / brightest
-    shade = shades[np.searchsorted(pixels_per_shade.cumsum(), pixels_per_shade.sum() / 2)]
-    return {
-        "elongation": math.log(length / height),
-        "tilt": moment[1, 1],
-        "squareness": moment[2, 2],
-        "pointedness": moment[4, 0] + moment[0, 4],
-        "shade": shade,
-        "mottling": np.abs(shades - shade) @ pixels_per_shade / pixels_per_shade.sum(),
-    }
-
-
-def _standardised(pixels: np.ndarray) -> tuple[float, np.ndarray]:
-    """From the stone's pixels per row or column: its spread, and powers 0 to 4 of each standardised position."""
-    positions, weights = np.arange(len(pixels)), pixels / pixels.sum()
-    offsets = positions - positions @ weights
-    # A pixel is a unit square, whose own variance is 1/12.
-    spread = math.sqrt(np.square(offsets) @ weights + 1 / 12)
-    return spread, np.vander(offsets / spread, 5, increasing=True).T

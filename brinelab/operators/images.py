@@ -16,9 +16,6 @@ from brinelab.sources import png
 THUMBNAIL_SIDE = 400
 THUMBNAIL_FIELDS = "width int, height int, thumb_width int, thumb_height int, thumb_mean double, thumb_bytes binary"
 
-# A pixel belongs to the otolith if its first channel is at least this bright.
-STONE_BRIGHTNESS = 128
-
 
 def examine(images: DataFrame, describe: Callable[[bytes], dict], fields: str) -> DataFrame:
     """One row per photo with the ``fields`` that ``describe`` returns, or the ``error`` that stopped it."""
@@ -50,16 +47,6 @@ def thumbnails(images: DataFrame, side: int = THUMBNAIL_SIDE) -> DataFrame:
     return shrunk.selectExpr("file_name", "IF(error IS NULL, 'ok', 'failed') AS status", "* EXCEPT (file_name)")
 
 
-def otolith_measurements(images: DataFrame) -> DataFrame:
-    """Area, extent, perimeter and two shape ratios of the stone in each readable photo."""
-    sizes = examine(images, _stone_sizes, "area_px bigint, length_px int, height_px int, perimeter_px bigint")
-    return sizes.where("error IS NULL").selectExpr(
-        "* EXCEPT (error)",
-        "try_divide(length_px, height_px) AS aspect_ratio",
-        "try_divide(4 * pi() * area_px, pow(perimeter_px, 2)) AS circularity",
-    )
-
-
 def fitted_size(width: int, height: int, side: int) -> tuple[int, int]:
     """The size within a square whose proportions are nearest the original's. Nothing is enlarged."""
     scale = Fraction(side, max(width, height))
@@ -97,16 +84,3 @@ def _shrink_rows(pixels: np.ndarray, rows: int) -> np.ndarray:
         overlap = np.clip(np.minimum(source + 1, starts + band) - np.maximum(source, starts), 0, None)
         shrunk += pixels.take(source, axis=0, mode="clip") * (overlap / band).astype(np.float32)[:, None, None]
     return shrunk
-
-
-def _stone_sizes(data: bytes) -> dict:
-    stone = png.decode(data)[..., 0] >= STONE_BRIGHTNESS
-    columns, rows = np.flatnonzero(stone.any(axis=0)), np.flatnonzero(stone.any(axis=1))
-    area = np.count_nonzero(stone)
-    shared_sides = np.count_nonzero(stone[1:] & stone[:-1]) + np.count_nonzero(stone[:, 1:] & stone[:, :-1])
-    return {
-        "area_px": area,
-        "length_px": int(columns[-1] - columns[0] + 1) if columns.size else 0,
-        "height_px": int(rows[-1] - rows[0] + 1) if rows.size else 0,
-        "perimeter_px": 4 * area - 2 * shared_sides,
-    }

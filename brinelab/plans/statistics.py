@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinelab.operators import images, moments, statistics, taxonomy
+from brinelab.operators import moments, otoliths, statistics, taxonomy
 from brinelab.plans.collection import Collection
 
 
@@ -51,4 +51,4 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def otolith_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and outline of the otolith in every readable photo."""
-    return images.otolith_measurements(Collection(spark, data_dir)["image_files"])
+    return otoliths.measurements(Collection(spark, data_dir)["image_files"])

@@ -1,9 +1,12 @@
 """PNG files, thumbnails and their store. The damaged files are made up for the tests."""
 
+import time
 import zlib
 
 import numpy as np
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from brinelab.jobs.thumbnails import ThumbnailStore
 from brinelab.operators import images
@@ -90,3 +93,23 @@ def test_store_retries_failures_but_never_remakes_a_thumbnail(spark, tmp_path, c
     assert store.export(str(tmp_path / "loose")) == 2
     loose = {file.name: file.read_bytes() for file in (tmp_path / "loose").iterdir()}
     assert loose == {"a.png": SOUND, "..%2Fb.png": SOUND}
+
+
+def test_a_stopped_run_keeps_what_its_finished_tasks_made(spark, tmp_path, monkeypatch):
+    def stop_once_something_is_stored(batches):
+        for batch in batches:
+            if "last.png" in batch["file_name"].to_pylist():
+                deadline = time.monotonic() + 60
+                while not list(tmp_path.glob("run_no=1/part-*")) and time.monotonic() < deadline:
+                    time.sleep(0.1)
+                raise RuntimeError("stopped by the test")
+            yield batch
+
+    photos = image_files(spark, {"first.png": SOUND}).union(image_files(spark, {"last.png": SOUND}))
+    store = ThumbnailStore(spark, str(tmp_path))
+    monkeypatch.setattr(images, "spread", lambda rows: rows)
+    with pytest.raises((PySparkException, Py4JJavaError), match="stopped by the test"):
+        store.update(photos.mapInArrow(stop_once_something_is_stored, photos.schema))
+
+    store.update(photos)
+    assert_same_rows(store.history(), [("first.png", 1, 1, 1), ("last.png", 1, 2, 1)])
