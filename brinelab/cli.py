@@ -15,8 +15,9 @@ from brinelab.jobs.integrate import run_integration
 from brinelab.jobs.layout import EtlFolder
 from brinelab.jobs.merges import CurrentSamples, StoredAbundances
 from brinelab.jobs.thumbnails import ThumbnailStore
-from brinelab.operators import explorer, quality, unified
+from brinelab.operators import abundance, explorer, quality, unified
 from brinelab.operators.cleaning import MissingColumn, clean, restore_types
+from brinelab.operators.matrix import positive_counts
 from brinelab.operators.validation import valid_only
 from brinelab.plans import all_queries
 from brinelab.session import build_session
@@ -106,6 +107,14 @@ def page(spark: SparkSession, args: Arguments) -> None:
     explorer.page(_unified(spark, args), _filter(args), *choices).orderBy("row_position").show(args.page_size)
 
 
+def sample(spark: SparkSession, args: Arguments) -> None:
+    """Show one sample's metadata, its most abundant features and their diversity."""
+    row = explorer.find_sample(_unified(spark, args), args.sample_id)
+    counts = positive_counts(row, ["sample_id"], unified.panel_columns(row))
+    for table in (explorer.properties(row), abundance.top_features(counts), abundance.top_feature_profile(counts)):
+        table.drop("sample_id").show(truncate=False)
+
+
 def export(spark: SparkSession, args: Arguments) -> None:
     """Write the filtered unified table as CSV or JSON."""
     exports.export_rows(_filter(args).apply(_unified(spark, args)), args.output, args.format)
@@ -203,6 +212,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--page-size", type=int, default=explorer.PAGE_SIZE)
     command.add_argument("--columns", nargs="+", default=())
 
+    add(sample, ["unified"]).add_argument("sample_id")
+
     command = _add_filter_options(add(export, ["unified", "output"]))
     command.add_argument("--format", choices=sorted(exports.ROW_FORMATS), default="csv")
 

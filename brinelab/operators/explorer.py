@@ -144,6 +144,7 @@ def page(
     order = [lead, F.asc_nulls_last("sample_id"), *tie_breakers]
     matching, last = wanted.apply(samples), page_no * page_size
     if last <= _TOP_K_ROWS:
+        # The window runs in one task, but only over the rows that the limit has left.
         position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         numbered = matching.orderBy(*order).limit(last).withColumn("row_position", position)
     else:
@@ -184,10 +185,10 @@ def details(samples: DataFrame, matrix_rows: DataFrame, thumbnails: DataFrame) -
 
 
 def properties(samples: DataFrame) -> DataFrame:
-    """Each id's metadata as one row per property, holding either a text or a number."""
+    """Each row's metadata as one row per property, holding either a text or a number."""
     entries = [f"'{name}', {name}, NULL" for name in ("sample_id", "species", "collection_date")]
     entries += [f"'{name}', NULL, {name}" for name in MEASUREMENTS]
-    return first_samples(samples).selectExpr(
+    return samples.selectExpr(
         "sample_id", f"stack({len(entries)}, {', '.join(entries)}) AS (property, text_value, number_value)"
     )
 

@@ -12,6 +12,7 @@ from brinelab.functions.numeric import share_of_rows
 from brinelab.functions.text import base_name
 from brinelab.operators.explorer import value_bounds
 from brinelab.operators.unified import prepare
+from brinelab.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -42,15 +43,12 @@ class Gate:
 
 def gate_decisions(row_counts: DataFrame, gates: Mapping[str, Gate]) -> DataFrame:
     """What each named gate makes of a load's single row of counts."""
-    counts = row_counts.first()
-    figures = [F.lit(counts[name]).cast(kind).alias(name) for name, kind in row_counts.dtypes]
-    decisions = []
-    for name, gate in gates.items():
-        passed, exit_code = gate.decide(counts.valid_fraction)
-        setting = F.lit(name).alias("gate_name"), F.lit(float(gate.threshold)).alias("threshold")
-        verdict = F.lit(passed).alias("passed"), F.lit(exit_code).alias("exit_code")
-        decisions.append(F.struct(*setting, *figures, *verdict))
-    return row_counts.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*decisions)))
+    counts = checkpoint(row_counts)
+    valid_fraction = counts.first().valid_fraction
+    decisions = [(name, float(gate.threshold), *gate.decide(valid_fraction)) for name, gate in gates.items()]
+    rows = F.inline(F.array(*[F.struct(*map(F.lit, decision)) for decision in decisions]))
+    decided = counts.select("*", rows.alias("gate_name", "threshold", "passed", "exit_code"))
+    return decided.select("gate_name", "threshold", *counts.columns, "passed", "exit_code")
 
 
 def run_checks(rows: DataFrame, checks: Mapping[str, tuple[Column, float]]) -> DataFrame:

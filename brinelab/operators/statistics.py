@@ -41,6 +41,7 @@ def commonest_species(samples: DataFrame, limit: int) -> dict[str, int]:
 def top_species(samples: DataFrame, limit: int = 10) -> DataFrame:
     """The most sampled species, ranked, each with its share among those species only."""
     order = F.desc("samples"), F.asc("species")
+    # The window runs in one task, but only over the rows that the limit has left.
     ranked = Window.orderBy(*order)
     shown = F.sum("samples").over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     top = species_tally(samples).orderBy(*order).limit(limit)

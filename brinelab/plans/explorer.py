@@ -66,7 +66,7 @@ def sample_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample id's metadata as property and value rows."""
-    return explorer.properties(Collection(spark, data_dir).valid_samples())
+    return explorer.properties(Collection(spark, data_dir).first_samples())
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,8 @@ def test_etl_runs_again_and_its_outputs_serve_the_other_commands(spark, field, t
     assert run("summary", "--has-images", unified=unified) == 0
     assert run("page", "--search", "cus", "--columns", "species", unified=unified) == 0
     assert "Cus dus" in capsys.readouterr().out
+    assert run("sample", "A", unified=unified) == 0
+    assert "|ASV001|3  |100.0" in capsys.readouterr().out
     assert run("export", "--format", "json", "--depth", "0", "30", unified=unified, output=tmp_path / "export") == 0
     (exported,) = [json.loads(line) for part in (tmp_path / "export").glob("*.json") for line in part.open()]
     assert exported["collection_date_parsed"].startswith("2023-01-01T00:00:00")
