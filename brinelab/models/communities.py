@@ -16,60 +16,64 @@ from brinelab.scratch import checkpoint
 # Centres are dense and sent to every task; features beyond this many share dimensions with others.
 _MAX_DIMENSIONS = 2**16
 _NUMBERING_BLOCKS = 16
-# The layout of the training rows follows from their number alone, never from the cluster's size.
-_ENTRIES_PER_PARTITION = 4_000_000
+_PROFILES_PER_PARTITION = 100_000
 _MIN_PARTITIONS = 8
 
 
 def community_types(abundance: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
-    """Each sample's ``asv_count``, its ``cluster_no`` from 1, and its ``distance`` to that cluster's mean."""
+    """Each sample's ``asv_count``, its ``cluster_no`` from 1, and its ``distance`` to that cluster's mean.
+
+    Samples with equal profiles are clustered as one weighted point.
+    """
     profile = checkpoint(profiles(abundance))
-    vectors = _sparse_vectors(profile)
-    if vectors.isEmpty():
-        assigned = vectors.withColumn("prediction", F.lit(0))
-    else:
-        # The default start favours far-out samples, and among sparse profiles those stay clusters of one.
-        k_means = KMeans(k=clusters, initMode="random", seed=seed, maxIter=50, tol=0.002)
-        assigned = k_means.fit(vectors).transform(vectors)
-    members = broadcast_if_small(assigned.selectExpr("sample_id", "profile_key", "prediction + 1 AS cluster_no"))
-    members = _with_every_cluster(members, clusters).drop("profile_key")
-    distances = distances_to_centre(lookup(profile, members, "sample_id"), "cluster_no")
+    packed, width = _packed(profile)
+    points = checkpoint(packed.groupBy("profile_key").agg(F.first("entries").alias("entries"), F.count("*").alias("n")))
+    numbers = _with_every_cluster(checkpoint(_k_means(points, width, clusters, seed)), clusters)
+    members = lookup(packed, numbers, "profile_key").select("sample_id", "cluster_no")
+    distances = distances_to_centre(lookup(profile, broadcast_if_small(members), "sample_id"), "cluster_no")
     return distances.select("sample_id", "asv_count", "cluster_no", F.round("distance", 6).alias("distance"))
 
 
-def _sparse_vectors(profile: DataFrame) -> DataFrame:
-    """One vector of ``features`` per sample, and a ``profile_key`` that equal profiles share.
-
-    The starting centres are sampled by position, so the rows are laid out by their content alone.
-    """
-    features = profile.groupBy("asv_id").count()
+def _packed(profile: DataFrame) -> tuple[DataFrame, int]:
+    """Each sample's sorted ``entries`` with a ``profile_key`` that equal ones share, and the number of dimensions."""
+    features = profile.select("asv_id").distinct()
     features = broadcast_if_small(compact_numbers(features, "asv_id", _NUMBERING_BLOCKS, "feature_no"))
-    highest, entries = features.agg(F.zeroifnull(F.max("feature_no")), F.zeroifnull(F.sum("count"))).first()
-    width = min(highest + 1, _MAX_DIMENSIONS)
-    partitions = max(_MIN_PARTITIONS, math.ceil(entries / _ENTRIES_PER_PARTITION))
-    vector = f"struct(0Y AS type, {width} AS size, entries.dimension AS indices, entries.weight AS values)"
-    laid_out = (
+    width = min(features.agg(F.zeroifnull(F.max("feature_no"))).first()[0] + 1, _MAX_DIMENSIONS)
+    packed = (
         lookup(profile, features.selectExpr("asv_id", f"int(feature_no % {width}) AS dimension"), "asv_id")
-        .repartition(partitions, "sample_id")
+        .repartition("sample_id")
         .groupBy("sample_id", "dimension")
         .agg(F.max("weight").alias("weight"))
         .groupBy("sample_id")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries"))
-        .sortWithinPartitions("sample_id")
-        .selectExpr("sample_id", "xxhash64(entries) AS profile_key", f"{vector} AS features")
     )
+    return checkpoint(packed).withColumn("profile_key", F.xxhash64("entries")), width
+
+
+def _k_means(points: DataFrame, width: int, clusters: int, seed: int) -> DataFrame:
+    """The ``cluster_no`` of each ``profile_key``. Too few points to train on are left in one cluster."""
+    size = points.count()
+    if size <= clusters:
+        return points.selectExpr("profile_key", "1 AS cluster_no")
     # The struct has a sparse vector's layout. No cast can give it that type, but the JSON reader can.
-    typed = F.from_json(F.to_json(F.struct("features")), StructType().add("features", VectorUDT()))
-    return checkpoint(laid_out.withColumn("features", typed["features"]))
+    vector = F.expr(f"struct(0Y AS type, {width} AS size, entries.dimension AS indices, entries.weight AS values)")
+    typed = F.from_json(F.to_json(F.struct(vector.alias("features"))), StructType().add("features", VectorUDT()))
+    # The starting centres are sampled by position, so the rows are laid out by their content alone.
+    partitions = max(_MIN_PARTITIONS, math.ceil(size / _PROFILES_PER_PARTITION))
+    laid_out = points.repartition(partitions, "profile_key").sortWithinPartitions("profile_key")
+    vectors = checkpoint(laid_out.select("profile_key", "n", typed["features"].alias("features")))
+    # The default start favours far-out samples, and among sparse profiles those stay clusters of one.
+    model = KMeans(k=clusters, initMode="random", weightCol="n", seed=seed, maxIter=50, tol=0.002).fit(vectors)
+    return model.transform(vectors).selectExpr("profile_key", "prediction + 1 AS cluster_no")
 
 
-def _with_every_cluster(members: DataFrame, clusters: int) -> DataFrame:
+def _with_every_cluster(numbers: DataFrame, clusters: int) -> DataFrame:
     """Give each cluster that k-means left empty one profile from a cluster that has several."""
     while True:
-        extremes = members.groupBy("cluster_no").agg(F.min("profile_key"), F.max("profile_key")).collect()
+        extremes = numbers.groupBy("cluster_no").agg(F.min("profile_key"), F.max("profile_key")).collect()
         empty = set(range(1, clusters + 1)) - {number for number, _, _ in extremes}
         spare = [highest for _, lowest, highest in extremes if lowest != highest]
         if not empty or not spare:
-            return members
+            return numbers
         moved = F.when(F.col("profile_key") == max(spare), min(empty)).otherwise(F.col("cluster_no"))
-        members = members.withColumn("cluster_no", moved)
+        numbers = numbers.withColumn("cluster_no", moved)

@@ -127,6 +127,16 @@ def test_habitat_follows_temperature_and_land_scores_nothing(spark):
     assert max(sea[:7]) < 0.3 and min(sea[12:]) > 0.6 and land == 0
 
 
+@pytest.mark.parametrize(
+    ("names", "shares"), [("", {}), ("a", {"a": 1.0}), ("abbb", {"a": 0.25, "b": 0.75})], ids=["none", "one", "two"]
+)
+def test_habitat_without_any_contrast_gives_the_plain_shares(spark, names, shares):
+    grid = frame(spark, [("t", None, 0.0, x / 8, 5.0) for x in range(2)], "env_grid")
+    rows = samples(spark, *[{"latitude": "0", "longitude": "0", "species": name} for name in names], {})
+    scores = habitat.habitat_map(rows, grid).select("species", "expected_share", "suitability")
+    assert_same_rows(scores, [(name, share, 0.5) for name, share in shares.items()] * 2, tolerance=1e-3)
+
+
 def test_clusters_do_not_depend_on_partitioning(spark, configure, data_root):
     table = Collection(spark, str(data_root / "sf0.001")).abundances()
     first = rows_of(communities.community_types(table))
@@ -141,6 +151,15 @@ def test_rare_profiles_still_get_clusters_of_their_own(spark):
     assert sorted(Counter(row.cluster_no for row in found).values()) == [1, 1, 1, 1, 1, 199]
 
 
+@pytest.mark.parametrize("others", [0, 2, 40])
+def test_a_large_group_of_copies_is_one_point_among_the_others(spark, others):
+    profiles = {f"copy{k}": {"a": k, "b": 2 * k} for k in range(1, 100)}
+    profiles |= {f"other{k}": {f"type{k % 5}": 9, f"own{k}": 1} for k in range(others)}
+    found = communities.community_types(abundances(counts(spark, profiles))).collect()
+    assert len({row.cluster_no for row in found if row.sample_id.startswith("copy")}) == 1
+    assert {row.cluster_no for row in found} == set(range(1, min(others + 1, 6) + 1))
+
+
 def test_held_out_labels_are_never_learnt(spark):
     rows = samples(spark, {"species": "A"}, {"species": "B"}, *[{"species": "A", **LATER}] * 5, {"species": None})
     profiles = {"S1": {"a": 1}, **{f"S{k}": {"b": 1} for k in range(2, 8)}, "S8": {"unseen": 1}}
@@ -163,6 +182,12 @@ def test_depths_from_too_little_training(spark, training, estimate):
     assert_same_rows(panel.estimate_depths(rows, cells, CUTOFF), expected)
 
 
+def test_depths_from_counts_that_never_differ_are_the_typical_depth(spark):
+    rows = samples(spark, {"depth_m": "0"}, {"depth_m": "99"}, {"depth_m": None})
+    cells = frame(spark, [(k, f"S{k}", 0, 0) for k in (1, 2, 3)], PANEL)
+    assert_same_rows(panel.estimate_depths(rows, cells, CUTOFF), [("S3", "missing", None, 9.0)])
+
+
 def test_ordination_without_variance_is_all_zero(spark):
     cells = frame(spark, [(1, "A", 1, 2), (2, None, 7, 14), (3, "C", 0, -1)], PANEL)
     assert_same_rows(panel.ordination(cells), [(1, "A", *[0.0] * 4), (2, None, *[0.0] * 4)], tolerance=0)
