@@ -59,11 +59,15 @@ def positive_counts(wide: DataFrame, keys: Sequence[str], features: Sequence[str
 
 def _find_taxonomy(matrix: DataFrame, taxonomy_row: TaxonomyRow) -> Row | None:
     """The taxonomy row's ``row_no`` and ``taxa``, if there is one."""
-    cells = as_texts(feature_columns(matrix))
-    tests = {"auto": holds_names(cells), "label": F.col("sample_id") == TAXONOMY_LABEL, "none": F.lit(False)}
+    tests = {"auto": holds_names(F.col("taxa")), "label": F.col("sample_id") == TAXONOMY_LABEL, "none": F.lit(False)}
     # Finding the number first reads one column; the row itself is then a pushed-down point lookup.
-    first_row = matrix.where(F.col("row_no") == matrix.agg(F.min("row_no")).scalar())
-    return first_row.where(tests[taxonomy_row]).select("row_no", cells.alias("taxa")).first()
+    first = (
+        matrix.where(F.col("row_no") == matrix.agg(F.min("row_no")).first()[0])
+        .select(*_KEYS, as_texts(feature_columns(matrix)).alias("taxa"))
+        .withColumn("is_taxonomy", tests[taxonomy_row])
+        .first()
+    )
+    return first if first and first.is_taxonomy else None
 
 
 def _without(matrix: DataFrame, row: Row | None) -> DataFrame:

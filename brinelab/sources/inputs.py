@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from brinelab.functions import csv_text
-from brinelab.functions.text import base_name, quoted
+from brinelab.functions.text import base_name
 from brinelab.operators.cleaning import normalise_header
 from brinelab.sources import filesystem
 from brinelab.sources.records import CSV_QUOTING
@@ -34,15 +34,15 @@ def open_samples(spark: SparkSession, path: str, multiline: bool = True) -> Data
 
 
 def open_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """A wide count matrix, as a table or a single TSV file of any size, with a ``row_no``."""
+    """A wide count matrix, as a table or a single TSV file of any length, with a ``row_no``."""
     if _is_table(spark, path):
         return _numbered(open_table(spark, path))
-    lines = spark.read.text(path).where("value != ''")
-    first = lines.first()
+    first = spark.read.text(path).where("value != ''").first()
     header = first.value.split("\t") if first else []
-    cells = _numbered(lines.where(F.col("value") != "\t".join(header)).select(F.split("value", "\t").alias("cells")))
-    cells = cells.where(_fails_if(F.size("cells") > len(header), F.get("cells", 0)))
-    return cells.selectExpr("row_no", *[f"nullif(get(cells, {i}), '') AS {quoted(n)}" for i, n in enumerate(header)])
+    # A spare column catches the first cell that a line has too many.
+    options = {"sep": "\t", "quote": "", "header": True, "maxColumns": 2 * len(header) + 1000}
+    lines = spark.read.options(**options).csv(path, _all_text([*header, _ODD_RECORD]))
+    return _numbered(lines.where(_fails_if(F.isnotnull(_ODD_RECORD), lines[0])).drop(_ODD_RECORD))
 
 
 def open_binary_files(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
@@ -106,6 +106,10 @@ def _listing(spark: SparkSession, path: str, recursive: bool) -> DataFrame:
     return files.withColumn("file_name", name)
 
 
+def _all_text(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _numbered(rows: DataFrame) -> DataFrame:
     return rows if "row_no" in rows.columns else rows.selectExpr("monotonically_increasing_id() + 1 AS row_no", "*")
 
@@ -121,7 +125,7 @@ def _read_sheets(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     names = normalise_header(header)
     # Spark can confirm that every file has this header only if it is usable as a schema as it stands.
     usable = len({cell.lower() for cell in header} - {""}) == len(header)
-    schema = StructType([StructField(name, StringType()) for name in (*(header if usable else names), _ODD_RECORD)])
+    schema = _all_text([*(header if usable else names), _ODD_RECORD])
     rows = spark.read.options(**options).csv(
         path, schema, header=True, enforceSchema=not usable, columnNameOfCorruptRecord=_ODD_RECORD
     )

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from brinelab import cli
 from brinelab.jobs import acceptance, exports, layout
 from brinelab.jobs.layout import EtlFolder
+from brinelab.operators.matrix import long_counts
 from brinelab.sources import inputs, records
 from tests.support.builders import NOON, arrow_table, counts, frame, netcdf_file, png_file
 from tests.support.compare import assert_same_rows, rows_of
@@ -146,6 +147,14 @@ def test_sheets_that_would_be_misread_are_refused(spark, tmp_path, multiline):
         inputs.open_samples(spark, str(mixed), multiline).collect()
 
 
+def test_a_matrix_file_read_in_many_splits_loses_only_its_taxonomy_row(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    lines = ["sample_id\tASV1", "taxonomy\tAlpha", *[f'"S{k}\t{k}' for k in range(1, 300)]]
+    write_files(tmp_path, {"counts.tsv": "\r\n".join(lines)})
+    loaded = long_counts(inputs.open_matrix(spark, str(tmp_path / "counts.tsv"))).drop("row_no")
+    assert_same_rows(loaded, [("ASV1", f'"S{k}', k, "Alpha") for k in range(1, 300)])
+
+
 def test_report_on_an_empty_folder_and_its_rounding(spark, tmp_path):
     folder = EtlFolder(spark, str(tmp_path))
     acceptance.write_acceptance_report(folder)
