@@ -56,10 +56,10 @@ def _follow(leaders: DataFrame, components: DataFrame) -> DataFrame:
 
 def _label_parts(edges: DataFrame) -> DataFrame:
     node_type = edges.schema["src"].dataType.simpleString()
-    return edges.groupBy("part").applyInPandas(_label, f"node {node_type}, component {node_type}")
+    return edges.groupBy("part").applyInPandas(label_in_memory, f"node {node_type}, component {node_type}")
 
 
-def _label(edges: pd.DataFrame) -> pd.DataFrame:
+def label_in_memory(edges: pd.DataFrame) -> pd.DataFrame:
     """Union-find over one part: hook the higher root of every open edge under the lower, then flatten."""
     codes, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]), sort=True)
     ends = codes.reshape(2, -1)

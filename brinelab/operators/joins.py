@@ -59,13 +59,13 @@ def salted_left_join(
     return joined.where(F.isnull("_parts") | F.isnotnull(partner_id)).drop("_parts", "_salt")
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a table, count it, and mark it for broadcast if it is small. Otherwise joins shuffle it.
 
     Left to itself, Spark learns a derived table's size only after it has shuffled the large side too.
     """
     table = checkpoint(table)
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
