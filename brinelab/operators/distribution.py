@@ -80,6 +80,10 @@ def comparison_tiles(rows: DataFrame, group: str, block_size: int) -> DataFrame:
     )
 
 
-def _splits(rows: DataFrame) -> float:
-    """The most splits that the input's files could be read in, from the plan's statistics; runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) / _SMALLEST_SPLIT_BYTES
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of the input's files, from the plan's statistics; runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _splits(rows: DataFrame) -> int:
+    return estimated_bytes(rows) // _SMALLEST_SPLIT_BYTES
