@@ -108,8 +108,9 @@ def _evidence_function(ordinary: bytes, toxic: bytes) -> Callable[[np.ndarray],
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
+    """The faster strategies miss matches at random, which would drown the evidence in noise."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, hash_log=18, window_log=18
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=4, hash_log=18, chain_log=18, window_log=18
     )
     content = zstandard.ZstdCompressionDict(dictionary + _TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
