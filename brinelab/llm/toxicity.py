@@ -31,26 +31,31 @@ _ROUNDING_BYTES = 2
 # Zstandard stores a window as it is unless it shrinks by some margin; this tail always provides that margin.
 _TAIL = bytes(32)
 # The log-likelihood ratio from which a word counts as typical of toxic text, and how much likelier it must be there.
-_MIN_EVIDENCE = 9.0
+_MIN_EVIDENCE = 7.0
 _MIN_ODDS_RATIO = 20.0
 _FOLDS = 4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, and the weights that turn saved bytes and document length into a probability."""
+    """Two dictionaries and their calibration.
+
+    ``stray_rate`` is the saving per word that ordinary text shows by chance. ``calibration`` is the intercept and
+    slope that turn a saving beyond it into log odds, so the threshold in bytes rises with the length of a text.
+    """
 
     ordinary: bytes
     toxic: bytes
-    calibration: tuple[float, float, float]
+    stray_rate: float
+    calibration: tuple[float, float]
 
     def score(self, column: str = "text") -> Column:
         """The probability that a text is toxic. Null and empty texts score as any text without evidence does."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            measure = _evidence_function(self.ordinary, self.toxic)
-            evidence = [measure(_word_hashes(text.as_py())) for text in texts]
-            return pa.array(sigmoid(np.reshape(evidence, (-1, 3)) @ self.calibration))
+            measure = _saving_function(self.ordinary, self.toxic)
+            measured = np.reshape([measure(_word_hashes(text.as_py())) for text in texts], (-1, 2))
+            return pa.array(sigmoid(_evidence(*measured.T, self.stray_rate) @ self.calibration))
 
         return F.arrow_udf(scores, "double")(text_bytes(column))
 
@@ -63,16 +68,18 @@ def fit(documents: DataFrame, labels: DataFrame, limit: SampleLimit = SampleLimi
     hashed = per_document(lambda text: _word_hashes(text).tobytes(), "binary")(text_bytes())
     features, classes = labelled_sample(documents, labels, hashed, limit)
     if len(set(classes)) < 2:
-        return ToxicityModel(b"", b"", (-np.inf, 0.0, 0.0))
+        return ToxicityModel(b"", b"", 1.0, (-np.inf, 0.0))
     examples = list(_without_near_copies([np.frombuffer(cell.as_buffer(), np.uint64) for cell in features], classes))
 
-    evidence = np.zeros((len(examples), 3))
+    measured, toxic = np.zeros((len(examples), 2)), np.array([label for _, label in examples])
     for fold in range(min(_FOLDS, len(examples))):
         others = [example for place, example in enumerate(examples) if place % _FOLDS != fold]
-        measure = _evidence_function(*_train_dictionaries(others))
-        evidence[fold::_FOLDS] = [measure(text) for text, _ in examples[fold::_FOLDS]]
-    calibration = _logistic_regression(evidence, np.array([toxic for _, toxic in examples]))
-    return ToxicityModel(*_train_dictionaries(examples), calibration)
+        measure = _saving_function(*_train_dictionaries(others))
+        measured[fold::_FOLDS] = [measure(text) for text, _ in examples[fold::_FOLDS]]
+    stray_saving, ordinary_words = measured[toxic == 0].sum(axis=0) + 1
+    stray_rate = stray_saving / ordinary_words
+    calibration = _logistic_regression(_evidence(*measured.T, stray_rate), toxic)
+    return ToxicityModel(*_train_dictionaries(examples), stray_rate, calibration)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -94,19 +101,25 @@ def _windows(text: np.ndarray) -> Iterator[bytes]:
     return (symbols[start : start + _WINDOW_BYTES] for start in range(0, len(symbols), _WINDOW_BYTES))
 
 
-def _evidence_function(ordinary: bytes, toxic: bytes) -> Callable[[np.ndarray], tuple[float, float, float]]:
-    """Maps a text to the terms of the calibration. The last lets the threshold rise with the chances of a stray hit."""
+def _saving_function(ordinary: bytes, toxic: bytes) -> Callable[[np.ndarray], tuple[float, int]]:
+    """Maps a text to what the toxic dictionary saves over all its windows, in symbols, and its number of words."""
     as_ordinary, as_toxic = _compressor(ordinary), _compressor(toxic + ordinary)
 
-    def measure(text: np.ndarray) -> tuple[float, float, float]:
+    def measure(text: np.ndarray) -> tuple[float, int]:
         padded = (window + _TAIL for window in _windows(text))
-        savings = [len(as_ordinary(window)) - len(as_toxic(window)) for window in padded]
-        saved = np.log1p(sum(saving for saving in savings if saving > _ROUNDING_BYTES) / _SYMBOL_BYTES)
-        return 1.0, saved, saved * np.log1p(len(savings))
+        savings = (len(as_ordinary(window)) - len(as_toxic(window)) for window in padded)
+        return sum(saving for saving in savings if saving > _ROUNDING_BYTES) / _SYMBOL_BYTES, len(text)
 
     return measure
 
 
+def _evidence(saved: np.ndarray, n_words: np.ndarray, stray_rate: float) -> np.ndarray:
+    """A constant, and how surprising the saving is if stray hits are a Poisson process. More saved is never less."""
+    expected = stray_rate * (n_words + 1)
+    found = np.maximum(saved, expected)
+    return np.column_stack([np.ones(len(saved)), np.log1p(found * np.log(found / expected) - found + expected)])
+
+
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     """The faster strategies miss matches at random, which would drown the evidence in noise."""
     settings = zstandard.ZstdCompressionParameters(
