@@ -67,12 +67,12 @@ _CREATIVE_COMMONS = {
 
 TEMPLATES = (
     Template("MIT", _MIT),
-    Template("MIT", "Released under the MIT License.", "MIT"),
+    Template("MIT", "Released under the MIT License.", "MIT License"),
     Template("ISC", _ISC),
     Template("BSD-2-Clause", _BSD),
     Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
     Template("Apache-2.0", _APACHE, "Apache"),
-    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache License 2"),
     Template("MPL-2.0", _MOZILLA, "Mozilla"),
     Template("Unlicense", _UNLICENSE),
     Template("CC0-1.0", "Dedicated to the public domain under CC0 1.0.", "CC0"),
