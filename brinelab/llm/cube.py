@@ -21,6 +21,9 @@ from brinelab.scratch import stored
 BLOCK_SIZE = 256
 
 _SETTLED = 1e-9
+# A last block is flown again, up to this often, while its landing misses the first amount by over this share.
+_LANDING_ATTEMPTS = 8
+_LANDING_TOLERANCE = 0.005
 
 
 def balanced_sample(units: DataFrame, seed: int = 0, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -29,7 +32,8 @@ def balanced_sample(units: DataFrame, seed: int = 0, block_size: int = BLOCK_SIZ
     Each row has a ``stratum``, an integer ``unit`` that is unique within it, a ``probability`` and an array of
     ``amounts``. Within a stratum, each amount of the sample adds up to its expectation, but for the few units that
     the landing rounds. The last of them is rounded to the nearer side, so the first amount is off by at most half
-    a unit's. The sample depends on the rows and the seed alone, not on their order or partitioning.
+    a unit's. If a large unit is left for the landing, the best of a few attempts stands: in that one block, balance
+    goes before exact probabilities. The sample depends on the rows and the seed alone, not on their partitioning.
     """
     units = stored(units.select("stratum", "unit", "probability", "amounts"), "cube-units")
     drawn = [units.where("probability >= 1")]
@@ -96,7 +100,16 @@ def _fly_block(seed: int, round_no: int, block: pd.DataFrame) -> pd.DataFrame:
     order = np.lexsort([block["unit"], -amounts[:, 0]])
     block, amounts = block.iloc[order], amounts[order]
     random = np.random.default_rng([seed % 2**64, round_no, int(block["unit"].iloc[0]) % 2**64])
-    probabilities = flight(block["probability"].to_numpy(), amounts, random)
-    if block["blocks"].iloc[0] == 1:
-        probabilities = landing(probabilities, amounts, random)
+    step = _last_flight if block["blocks"].iloc[0] == 1 else flight
+    probabilities = step(block["probability"].to_numpy(), amounts, random)
     return block.assign(probability=probabilities).drop(columns=["blocks", "block"])
+
+
+def _last_flight(probabilities: np.ndarray, amounts: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    by_miss, wanted = {}, probabilities @ amounts[:, 0]
+    for _ in range(_LANDING_ATTEMPTS):
+        sample = landing(flight(probabilities, amounts, random), amounts, random)
+        by_miss.setdefault(abs(sample @ amounts[:, 0] - wanted), sample)
+        if min(by_miss) <= _LANDING_TOLERANCE * wanted:
+            break
+    return by_miss[min(by_miss)]
