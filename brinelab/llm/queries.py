@@ -21,6 +21,24 @@ from brinelab.operators.distribution import spread
 from brinelab.scratch import scratch_path
 from brinelab.sources.tables import read_table
 
+# What ``url_verdicts`` returns, in DuckDB's dialect.
+URL_VERDICTS_SQL = """
+WITH addresses AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+),
+rules(decision, suffix, prefix) AS (
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'),
+           ('allow', 'org', '/fr/')
+)
+SELECT page_id, host, path, suffix || prefix AS rule, coalesce(decision, 'allow') AS verdict
+FROM addresses LEFT JOIN rules ON ends_with('.' || host, '.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(suffix || prefix) DESC) = 1
+"""
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word runs of benchmark items, of which items, and where."""
