@@ -1,7 +1,7 @@
 """Work on photos (``file_name``, ``file_bytes``). Each file is decoded in the task that reads it."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -37,8 +37,7 @@ def examine(images: DataFrame, describe: Callable[[bytes], dict], fields: str) -
 
 def readable(images: DataFrame) -> DataFrame:
     """The ``file_name`` of each complete, undamaged photo."""
-    checked = examine(images, lambda data: {"height": len(png.scanlines(data)[0])}, "height int")
-    return checked.where("error IS NULL").select("file_name")
+    return examine(images, _verified_size, "width int, height int").where("error IS NULL").select("file_name")
 
 
 def thumbnails(images: DataFrame, side: int = THUMBNAIL_SIDE) -> DataFrame:
@@ -56,13 +55,21 @@ def fitted_size(width: int, height: int, side: int) -> tuple[int, int]:
     return min(sizes, key=lambda size: abs(Fraction(*size) - Fraction(width, height)))
 
 
+def _verified_size(data: bytes) -> dict:
+    image = png.Image(data)
+    image.verify()
+    return {"width": image.width, "height": image.height}
+
+
 def _thumbnail(data: bytes, side: int) -> dict:
-    pixels = png.decode(data)
-    height, width, _ = pixels.shape
+    image = png.Image(data)
+    width, height = image.width, image.height
     thumb_width, thumb_height = fitted_size(width, height, side)
-    if (thumb_width, thumb_height) != (width, height):
-        columns = np.ascontiguousarray(_shrink_rows(pixels, thumb_height).swapaxes(0, 1))
-        pixels = np.rint(_shrink_rows(columns, thumb_width).swapaxes(0, 1)).astype(np.uint8)
+    if (thumb_width, thumb_height) == (width, height):
+        pixels = np.concatenate(list(image.bands()))
+    else:
+        columns = np.ascontiguousarray(_shrink_rows(image.bands(), height, thumb_height).swapaxes(0, 1))
+        pixels = np.rint(_shrink_rows([columns], width, thumb_width).swapaxes(0, 1)).astype(np.uint8)
         data = png.encode(pixels)
     return {
         "width": width,
@@ -74,13 +81,17 @@ def _thumbnail(data: bytes, side: int) -> dict:
     }
 
 
-def _shrink_rows(pixels: np.ndarray, rows: int) -> np.ndarray:
-    """Average equal bands of rows, sharing out the rows on their edges, which keeps the mean brightness."""
-    band = len(pixels) / rows
-    starts = np.arange(rows) * band
-    shrunk = np.zeros((rows, *pixels.shape[1:]), np.float32)
-    for step in range(math.ceil(band) + 1):
-        source = starts.astype(int) + step
-        overlap = np.clip(np.minimum(source + 1, starts + band) - np.maximum(source, starts), 0, None)
-        shrunk += pixels.take(source, axis=0, mode="clip") * (overlap / band).astype(np.float32)[:, None, None]
+def _shrink_rows(bands: Iterable[np.ndarray], height: int, rows: int) -> np.ndarray:
+    """Average equal stretches of rows, sharing out the rows on their edges, which keeps the mean brightness."""
+    stretch, edges, shrunk = height / rows, np.linspace(0, height, rows + 1), None
+    for pixels in bands:
+        if shrunk is None:
+            shrunk = np.zeros((rows, *pixels.shape[1:]), np.float32)
+        reached = slice(max(0, edges.searchsorted(0, "right") - 1), edges.searchsorted(len(pixels)))
+        starts, ends = (side[reached].clip(0, len(pixels)) for side in (edges[:-1], edges[1:]))
+        for step in range(min(math.ceil(stretch), len(pixels)) + 1):
+            source = starts.astype(int) + step
+            shares = np.clip(np.minimum(source + 1, ends) - np.maximum(source, starts), 0, None) / stretch
+            shrunk[reached] += pixels.take(source, axis=0, mode="clip") * shares.astype(np.float32)[:, None, None]
+        edges -= len(pixels)
     return shrunk

@@ -36,10 +36,14 @@ def shape_traits(images: DataFrame) -> DataFrame:
 
 
 def _stone_sizes(data: bytes) -> dict:
-    stone = png.decode(data)[..., 0] >= STONE_BRIGHTNESS
-    columns, rows = np.flatnonzero(stone.any(axis=0)), np.flatnonzero(stone.any(axis=1))
-    area = np.count_nonzero(stone)
-    shared_sides = np.count_nonzero(stone[1:] & stone[:-1]) + np.count_nonzero(stone[:, 1:] & stone[:, :-1])
+    per_row, per_column, shared_sides, above = [], 0, 0, False
+    for band in png.Image(data).bands():
+        stone = band[..., 0] >= STONE_BRIGHTNESS
+        per_row.append(np.count_nonzero(stone, axis=1))
+        per_column += np.count_nonzero(stone, axis=0)
+        neighbours = stone[0] & above, stone[1:] & stone[:-1], stone[:, 1:] & stone[:, :-1]
+        shared_sides, above = shared_sides + sum(map(np.count_nonzero, neighbours)), stone[-1]
+    columns, rows, area = np.flatnonzero(per_column), np.flatnonzero(np.concatenate(per_row)), int(per_column.sum())
     return {
         "area_px": area,
         "length_px": int(columns[-1] - columns[0] + 1) if columns.size else 0,
@@ -49,14 +53,24 @@ def _stone_sizes(data: bytes) -> dict:
 
 
 def _traits(data: bytes) -> dict:
-    grey = png.decode(data)[..., 0]
-    darkest, brightest = int(grey.min()), int(grey.max())
+    """Three passes over the photo: for its shades, for the stone's place and spread, and for the stone's moments."""
+    image = png.Image(data)
+    histogram = sum(np.bincount(band[..., 0].ravel(), minlength=256) for band in image.bands())
+    darkest, brightest = np.flatnonzero(histogram)[[0, -1]].tolist()
     if darkest == brightest:
         return {}
-    stone = grey > darkest + _STONE_LEVEL * (brightest - darkest)
-    (height, y_powers), (length, x_powers) = _standardised(stone.sum(axis=1)), _standardised(stone.sum(axis=0))
-    moments = np.einsum("py,yx->px", y_powers, stone) @ x_powers.T / np.count_nonzero(stone)
-    pixels_per_shade = np.bincount(grey[stone])
+    level = darkest + _STONE_LEVEL * (brightest - darkest)
+    pixels_per_shade = histogram[: brightest + 1] * (np.arange(brightest + 1) > level)
+
+    per_row, per_column = [], 0
+    for band in image.bands():
+        stone = band[..., 0] > level
+        per_row.append(stone.sum(axis=1))
+        per_column += stone.sum(axis=0)
+    (height, y_powers), (length, x_powers) = _standardised(np.concatenate(per_row)), _standardised(per_column)
+    by_band = np.split(y_powers, np.cumsum(list(map(len, per_row)))[:-1], axis=1)
+    sums = sum(np.einsum("py,yx->px", powers, band[..., 0] > level) for powers, band in zip(by_band, image.bands()))
+    moments = sums @ x_powers.T / pixels_per_shade.sum()
     shades = np.arange(brightest + 1) / brightest
     shade = shades[np.searchsorted(pixels_per_shade.cumsum(), pixels_per_shade.sum() / 2)]
     return {

@@ -2,6 +2,8 @@
 
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -10,46 +12,71 @@ _HEADER = ">IIBBBBB"
 # Colour type to channel count: grey, RGB, grey with alpha, RGBA.
 _CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
-# A few kilobytes can inflate to more than a worker's memory; such a file is refused unread.
-_MAX_PIXEL_BYTES = 2**29
+# A few kilobytes can inflate to more than a worker's memory, so rows are decoded about this many bytes at a time.
+BAND_BYTES = 2**24
 
 
 class UnreadableImage(ValueError):
     """The file is not a complete, undamaged PNG of the supported kind."""
 
 
-def scanlines(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Verify a file and return each row's filter type and its still filtered pixels."""
-    header, compressed = _chunks(data)
-    width, height, depth, colour, *methods = struct.unpack(_HEADER, header)
-    if depth != 8 or colour not in _CHANNELS or any(methods):
-        raise UnreadableImage("unsupported kind of PNG")
-    size = height * (1 + width * _CHANNELS[colour])
-    if not width or not height or size > _MAX_PIXEL_BYTES:
-        raise UnreadableImage(f"unsupported size {width} x {height}")
-    inflater = zlib.decompressobj()
-    try:
-        raw = inflater.decompress(compressed, size + 1)
-    except zlib.error as error:
-        raise UnreadableImage("damaged pixel data") from error
-    if len(raw) != size or not inflater.eof:
-        raise UnreadableImage("pixel data does not match the image size")
-    rows = np.frombuffer(raw, np.uint8).reshape(height, -1)
-    if rows[:, 0].max() > _PAETH:
-        raise UnreadableImage("unknown row filter")
-    return rows[:, 0], rows[:, 1:].reshape(height, width, -1)
+class Image:
+    """A PNG file of any size. Its chunks are checked at once, and its pixel data as it is read."""
+
+    def __init__(self, data: bytes):
+        header, self.compressed = _chunks(data)
+        self.width, self.height, depth, colour, *methods = struct.unpack(_HEADER, header)
+        if depth != 8 or colour not in _CHANNELS or any(methods):
+            raise UnreadableImage("unsupported kind of PNG")
+        if not self.width or not self.height:
+            raise UnreadableImage("no pixels")
+        self.row_bytes = 1 + self.width * _CHANNELS[colour]
+        self.band_rows = max(1, BAND_BYTES // self.row_bytes)
+
+    def verify(self) -> None:
+        """Raise unless all pixels can be decoded. This is much cheaper than decoding them."""
+        for _ in self._filtered_bands():
+            pass
+
+    def bands(self) -> Iterable[np.ndarray]:
+        """Consecutive bands of pixels, each shaped (rows, width, channels). A small image is decoded only once."""
+        return self._only_band if self.height <= self.band_rows else self._decoded_bands()
+
+    @cached_property
+    def _only_band(self) -> list[np.ndarray]:
+        return list(self._decoded_bands())
+
+    def _decoded_bands(self) -> Iterator[np.ndarray]:
+        """A band's first row may refer to the row above, so that is put before it as an unfiltered row."""
+        above = 0
+        for band in self._filtered_bands():
+            rows = np.pad(band, ((1, 0), (0, 0)))
+            rows[0, 1:] = above
+            pixels = _unfiltered(rows[:, 0], rows[:, 1:].reshape(len(rows), self.width, -1))[1:]
+            above = pixels[-1].flatten()
+            yield pixels
+
+    def _filtered_bands(self) -> Iterator[np.ndarray]:
+        """Bands of rows as stored: the filter type, then the filtered bytes."""
+        inflater, pending = zlib.decompressobj(), self.compressed
+        for top in range(0, self.height, self.band_rows):
+            is_last = top + self.band_rows >= self.height
+            size = min(self.band_rows, self.height - top) * self.row_bytes
+            try:
+                raw, pending = inflater.decompress(pending, size + is_last), inflater.unconsumed_tail
+            except zlib.error as error:
+                raise UnreadableImage("damaged pixel data") from error
+            if len(raw) != size or inflater.eof != is_last:
+                raise UnreadableImage("pixel data does not match the image size")
+            rows = np.frombuffer(raw, np.uint8).reshape(-1, self.row_bytes)
+            if rows[:, 0].max() > _PAETH:
+                raise UnreadableImage("unknown row filter")
+            yield rows
 
 
 def decode(data: bytes) -> np.ndarray:
-    """The pixels, shaped (height, width, channels)."""
-    filters, filtered = scanlines(data)
-    if filters.max() >= _AVERAGE:
-        return _unfiltered_by_diagonals(filters, filtered)
-    pixels = filtered.copy()
-    pixels[filters == _SUB] = filtered[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
-    for y in np.flatnonzero(filters[1:] == _UP):
-        pixels[y + 1] += pixels[y]
-    return pixels
+    """All pixels at once, shaped (height, width, channels)."""
+    return np.concatenate(list(Image(data).bands()))
 
 
 def encode(pixels: np.ndarray) -> bytes:
@@ -80,6 +107,16 @@ def _chunks(data: bytes) -> tuple[bytes, bytes]:
     return bodies[b"IHDR"][0], b"".join(bodies.get(b"IDAT", ()))
 
 
+def _unfiltered(filters: np.ndarray, filtered: np.ndarray) -> np.ndarray:
+    if filters.max() >= _AVERAGE:
+        return _unfiltered_by_diagonals(filters, filtered)
+    pixels = filtered.copy()
+    pixels[filters == _SUB] = filtered[filters == _SUB].cumsum(axis=1, dtype=np.uint8)
+    for y in np.flatnonzero(filters[1:] == _UP):
+        pixels[y + 1] += pixels[y]
+    return pixels
+
+
 def _unfiltered_by_diagonals(filters: np.ndarray, filtered: np.ndarray) -> np.ndarray:
     """Undo any mix of filters. A pixel depends on those left of and above it, so a diagonal is done at once."""
     height, width, _ = filtered.shape

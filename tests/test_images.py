@@ -1,6 +1,7 @@
 """PNG files, thumbnails and their store. The damaged files are made up for the tests."""
 
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from brinelab.jobs.thumbnails import ThumbnailStore
-from brinelab.operators import images
+from brinelab.operators import images, otoliths
 from brinelab.sources import png
 from tests.support import brute_force
 from tests.support.builders import image_files, png_file, png_from_stream
@@ -33,7 +34,7 @@ def test_any_cut_or_flipped_bit_is_noticed():
         flipped = SOUND[:position] + bytes([SOUND[position] ^ 4]) + SOUND[position + 1 :]
         for damaged in (SOUND[:position], flipped):
             with pytest.raises(png.UnreadableImage):
-                png.scanlines(damaged)
+                png.Image(damaged).verify()
 
 
 @pytest.mark.parametrize(
@@ -51,7 +52,35 @@ def test_any_cut_or_flipped_bit_is_noticed():
 )
 def test_right_checksums_do_not_excuse_bad_pixels(data):
     with pytest.raises(png.UnreadableImage):
-        png.scanlines(data)
+        png.Image(data).verify()
+    with pytest.raises(png.UnreadableImage):
+        png.decode(data)
+
+
+@pytest.mark.parametrize("band_bytes", [1, 500])
+def test_results_do_not_depend_on_the_bands(monkeypatch, band_bytes):
+    pixels = np.random.default_rng(1).integers(256, size=(47, 23, 3), dtype=np.uint8)
+    data = png_file(pixels, (4, 2, 3, 1, 0, 2))
+    whole = images._thumbnail(data, 10), otoliths._stone_sizes(data), otoliths._traits(data)
+    monkeypatch.setattr(png, "BAND_BYTES", band_bytes)
+    np.testing.assert_array_equal(png.decode(data), pixels)
+    assert (images._thumbnail(data, 10), otoliths._stone_sizes(data), pytest.approx(otoliths._traits(data))) == whole
+
+
+def test_a_photo_of_over_half_a_gigabyte_of_pixels_is_done_in_little_memory(spark):
+    side, deflater = 23_200, zlib.compressobj(1)
+    ground, stone = bytes(1 + side), bytes(1 + side // 2) + b"\xc8" * (side // 2)
+    stream = b"".join(deflater.compress(ground if y < side // 2 else stone) for y in range(side)) + deflater.flush()
+    data = png_from_stream(side, side, 0, stream)
+
+    tracemalloc.start()
+    thumbnail = images._thumbnail(data, 400)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < side * side / 4
+    np.testing.assert_array_equal(png.decode(thumbnail["thumb_bytes"])[..., 0], np.pad(np.full((200, 200), 200), (200, 0)))
+    measured = otoliths.measurements(image_files(spark, {"huge.png": data})).first()
+    assert measured[1:5] == (side * side // 4, side // 2, side // 2, 2 * side)
 
 
 @pytest.mark.parametrize(
