@@ -3,18 +3,15 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from brinelab.models.vectors import sparse_vector
 from brinelab.operators.ecology import distances_to_centre, profiles
 from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.ranking import compact_numbers
 from brinelab.scratch import checkpoint
 
-# Centres are dense and sent to every task; features beyond this many share dimensions with others.
-_MAX_DIMENSIONS = 2**16
 _NUMBERING_BLOCKS = 16
 _PROFILES_PER_PARTITION = 100_000
 _MIN_PARTITIONS = 8
@@ -23,7 +20,8 @@ _MIN_PARTITIONS = 8
 def community_types(abundance: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Each sample's ``asv_count``, its ``cluster_no`` from 1, and its ``distance`` to that cluster's mean.
 
-    Samples with equal profiles are clustered as one weighted point.
+    Samples with equal profiles are clustered as one weighted point. Every feature has a dimension of its own, so
+    the centres, which go to every task, take 8 bytes per cluster and feature.
     """
     profile = checkpoint(profiles(abundance))
     packed, width = _packed(profile)
@@ -38,12 +36,9 @@ def _packed(profile: DataFrame) -> tuple[DataFrame, int]:
     """Each sample's sorted ``entries`` with a ``profile_key`` that equal ones share, and the number of dimensions."""
     features = profile.select("asv_id").distinct()
     features = broadcast_if_small(compact_numbers(features, "asv_id", _NUMBERING_BLOCKS, "feature_no"))
-    width = min(features.agg(F.zeroifnull(F.max("feature_no"))).first()[0] + 1, _MAX_DIMENSIONS)
+    width = features.agg(F.zeroifnull(F.max("feature_no"))).first()[0] + 1
     packed = (
-        lookup(profile, features.selectExpr("asv_id", f"int(feature_no % {width}) AS dimension"), "asv_id")
-        .repartition("sample_id")
-        .groupBy("sample_id", "dimension")
-        .agg(F.max("weight").alias("weight"))
+        lookup(profile, features.selectExpr("asv_id", "int(feature_no) AS dimension"), "asv_id")
         .groupBy("sample_id")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries"))
     )
@@ -55,13 +50,10 @@ def _k_means(points: DataFrame, width: int, clusters: int, seed: int) -> DataFra
     size = points.count()
     if size <= clusters:
         return points.selectExpr("profile_key", "1 AS cluster_no")
-    # The struct has a sparse vector's layout. No cast can give it that type, but the JSON reader can.
-    vector = F.expr(f"struct(0Y AS type, {width} AS size, entries.dimension AS indices, entries.weight AS values)")
-    typed = F.from_json(F.to_json(F.struct(vector.alias("features"))), StructType().add("features", VectorUDT()))
     # The starting centres are sampled by position, so the rows are laid out by their content alone.
     partitions = max(_MIN_PARTITIONS, math.ceil(size / _PROFILES_PER_PARTITION))
     laid_out = points.repartition(partitions, "profile_key").sortWithinPartitions("profile_key")
-    vectors = checkpoint(laid_out.select("profile_key", "n", typed["features"].alias("features")))
+    vectors = checkpoint(laid_out.select("profile_key", "n", sparse_vector(width, "entries").alias("features")))
     # The default start favours far-out samples, and among sparse profiles those stay clusters of one.
     model = KMeans(k=clusters, initMode="random", weightCol="n", seed=seed, maxIter=50, tol=0.002).fit(vectors)
     return model.transform(vectors).selectExpr("profile_key", "prediction + 1 AS cluster_no")

@@ -6,17 +6,17 @@ al., 2009). The model is a multinomial logistic regression with a bell-shaped re
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brinelab.models.vectors import sparse_vector
 from brinelab.operators.grid import CELL, CELLS_PER_DEGREE, cell_of, masked
-from brinelab.operators.joins import lookup
+from brinelab.operators.joins import broadcast_if_small, lookup
+from brinelab.operators.ranking import number_rows
 from brinelab.operators.statistics import commonest_species
 from brinelab.scratch import checkpoint
 
-_MAX_VARIABLES = 200
-
 
 def habitat_map(samples: DataFrame, grid: DataFrame, species: int = 10, penalty: float = 0.01) -> DataFrame:
     """Score every grid cell for each of the species most often sampled inside the grid.
@@ -36,7 +36,7 @@ def habitat_map(samples: DataFrame, grid: DataFrame, species: int = 10, penalty:
     # All rarer species together form one more class, after the common ones.
     label = F.pmod(F.array_position(names, F.col("species")) - 1, F.lit(len(common) + 1)).cast("int")
     visits = located.groupBy(*CELL, label.alias("label")).agg(F.count("*").alias("samples"))
-    cells = climate.withColumn("features", array_to_vector("features"))
+    cells = climate
     if common and max(common.values()) < sampled:
         regression = LogisticRegression(family="multinomial", weightCol="samples", regParam=penalty, tol=1e-4)
         cells = regression.fit(visits.join(cells, CELL)).transform(cells)
@@ -67,19 +67,17 @@ def _cell_climate(grid: DataFrame) -> DataFrame:
         .agg(F.avg("cell_value").alias("mean"), F.stddev_pop("cell_value").alias("variability"))
     )
     traits = ("mean", "variability")
-    norms = levels.groupBy("var_name").agg(*[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in traits])
-    variables = norms.orderBy("var_name").take(_MAX_VARIABLES + 1)
-    if len(variables) > _MAX_VARIABLES:
-        raise ValueError(f"Choose at most {_MAX_VARIABLES} grid variables for the habitat model")
-
-    features = []
-    for variable in variables:
-        for name in traits:
-            centre, spread = variable[name]
-            if spread:
-                value = F.max(F.when(F.col("var_name") == variable.var_name, F.col(name)))
-                standardised = F.zeroifnull((value - centre) / spread)
-                features += [standardised, standardised * standardised]
-    return levels.groupBy(*CELL).agg(
-        (F.count("mean") > 0).alias("is_sea"), F.array(*(features or [F.lit(0.0)])).alias("features")
+    norms = levels.groupBy("var_name").agg(
+        *[F.expr(f"struct(avg({name}) AS centre, stddev_pop({name}) AS spread) AS usual_{name}") for name in traits]
+    )
+    norms = broadcast_if_small(number_rows(norms, ["var_name"], "variable_no"))
+    standardised = [F.expr(f"zeroifnull(try_divide({n} - usual_{n}.centre, usual_{n}.spread))") for n in traits]
+    terms = [*standardised, *[value * value for value in standardised]]
+    entry = F.expr(f"struct(int((variable_no - 1) * {len(terms)} + term_no) AS dimension, weight)")
+    return (
+        lookup(levels, norms, "var_name")
+        .select("*", F.posexplode(F.array(*terms)).alias("term_no", "weight"))
+        .groupBy(*CELL)
+        .agg((F.count("mean") > 0).alias("is_sea"), F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(*CELL, "is_sea", sparse_vector(len(terms) * norms.count(), "entries").alias("features"))
     )

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from brinelab.models import communities, habitat, panel, species
 from brinelab.operators.abundance import abundances
+from brinelab.operators.ranking import compact_numbers
 from brinelab.plans import learning
 from brinelab.plans.collection import Collection
+from tests.support import brute_force
 from tests.support.builders import counts, frame, image_files, png_file, samples
-from tests.support.compare import assert_same_rows, rows_of, select
+from tests.support.compare import assert_same_rows, rows_of, select, stored_rows
 
 CUTOFF = date(2024, 1, 1)
+EARLY = "collection_date_parsed < '2024-01-01'"
 LATER = {"collection_date": "2024-01-01"}
 PANEL = "row_no bigint, sample_id string, a bigint, b bigint"
 
@@ -30,6 +33,14 @@ def hellinger(rows):
     return np.sqrt(reads.fillna(0).div(reads.sum(axis=1), axis=0).astype(float))
 
 
+def rows_to_predict(rows):
+    """From (id, species, collected early): the ten classes, and the id, split and species of each row to predict."""
+    sizes = Counter(name for _, name, early in rows if early and name is not None)
+    classes = sorted(sizes, key=lambda name: (-sizes[name], name))[:10]
+    expected = [(sample_id, "unlabelled", None) for sample_id, name, _ in rows if name is None and classes]
+    return classes, expected + [(key, "test", name) for key, name, early in rows if name in classes and not early]
+
+
 def test_clusters_are_a_settled_partition_with_true_distances(spark, data_dir):
     profiles = hellinger(select(data_dir, "SELECT sample_id, asv_id, n FROM abundances"))
     found = learning.community_clusters(spark, data_dir).toPandas().set_index("sample_id").sort_index()
@@ -57,24 +68,45 @@ def test_ordination_matches_a_singular_value_decomposition(spark, data_dir):
 
 
 def test_species_predictions_cover_exactly_the_held_out_and_unlabelled_samples(spark, data_dir):
-    rows = select(
-        data_dir,
-        "SELECT sample_id, species, collection_date_parsed < '2024-01-01'"
-        " FROM first_samples SEMI JOIN abundances USING (sample_id)",
-    )
-    sizes = Counter(name for _, name, early in rows if early and name is not None)
-    classes = sorted(sizes, key=lambda name: (-sizes[name], name))[:10]
-    expected = [(sample_id, "unlabelled", None) for sample_id, name, _ in rows if name is None]
-    expected += [(sample_id, "test", name) for sample_id, name, early in rows if name in classes and not early]
+    rows = select(data_dir, f"SELECT sample_id, species, {EARLY} FROM first_samples SEMI JOIN abundances USING (sample_id)")
+    classes, expected = rows_to_predict(rows)
 
     found = rows_of(learning.species_from_counts(spark, data_dir))
     assert_same_rows([row[:3] for row in found], expected)
     assert all(predicted in classes and 0 < confidence <= 1 for *_, predicted, confidence in found)
 
 
-@pytest.mark.parametrize("query", [learning.species_from_otoliths, learning.impute_depth, learning.species_habitat_map])
-def test_every_row_gets_an_estimate(spark, data_dir, query):
-    assert all(row[3] is not None and row[3] == row[3] for row in rows_of(query(spark, data_dir)))
+def test_otolith_predictions_cover_exactly_the_held_out_and_unlabelled_samples(spark, data_dir):
+    readable = {name for name, _, data in stored_rows(data_dir, "image_files") if brute_force.is_readable(data)}
+    rows = select(data_dir, f"SELECT sample_id, species, {EARLY}, image_name FROM first_samples WHERE image_ref NOTNULL")
+    classes, expected = rows_to_predict([row[:3] for row in rows if row[3] in readable])
+
+    found = rows_of(learning.species_from_otoliths(spark, data_dir))
+    assert_same_rows([row[:3] for row in found], expected)
+    assert all(predicted in classes for *_, predicted in found)
+
+
+def test_depths_are_estimated_for_exactly_the_held_out_and_unmeasured_samples(spark, data_dir):
+    expected = select(
+        data_dir,
+        "SELECT sample_id, IF(depth_m IS NULL, 'missing', 'test'), depth_m"
+        f" FROM first_samples SEMI JOIN panel_rows USING (sample_id) WHERE depth_m IS NULL OR NOT {EARLY}",
+    )
+    found = rows_of(learning.impute_depth(spark, data_dir))
+    assert_same_rows([row[:3] for row in found], expected)
+    assert all(0 <= estimate < np.inf for *_, estimate in found)
+
+
+def test_the_habitat_map_scores_every_cell_for_the_ten_species_most_sampled_at_sea(spark, data_dir):
+    is_sea = dict(select(data_dir, "SELECT (cell_y, cell_x), count(cell_value) > 0 FROM grid_values GROUP BY ALL"))
+    located = select(data_dir, "SELECT species, (floor(8 * latitude), floor(8 * longitude)) FROM first_samples")
+    visits = Counter((name, cell) for name, cell in located if name is not None and is_sea.get(cell))
+    classes, _ = rows_to_predict([(None, name, True) for name, _ in visits.elements()])
+    expected = [(name, (y + 0.5) / 8, (x + 0.5) / 8, visits[name, (y, x)]) for name in classes for y, x in is_sea]
+
+    found = rows_of(learning.species_habitat_map(spark, data_dir))
+    assert_same_rows([(*row[:3], row[5]) for row in found], expected)
+    assert all(0 <= score <= is_sea[8 * lat - 0.5, 8 * lon - 0.5] for _, lat, lon, _, score, _ in found)
 
 
 @pytest.mark.parametrize("query", [learning.species_from_counts, learning.species_from_otoliths])
@@ -151,6 +183,23 @@ def test_rare_profiles_still_get_clusters_of_their_own(spark):
     assert sorted(Counter(row.cluster_no for row in found).values()) == [1, 1, 1, 1, 1, 199]
 
 
+def test_profiles_stay_apart_among_very_many_features(spark):
+    wide = {f"f{k}": 1 for k in range(70_000)}
+    numbers = compact_numbers(frame(spark, [(name,) for name in wide], "asv_id string"), "asv_id", 16, "number")
+    # These two would share a dimension if there were only 2^16.
+    twins = [name for (name,) in rows_of(numbers.where("number IN (0, 65536)").select("asv_id"))]
+    profiles = {"wide": wide} | {name: {name: 1} for name in [*twins, "f1", "f2", "f3"]}
+    found = communities.community_types(abundances(counts(spark, profiles)))
+    assert_same_rows(found.select("cluster_no", "distance"), [(number, 0.0) for number in range(1, 7)], 1e-5)
+
+
+def test_habitat_among_hundreds_of_variables(spark):
+    grid = [(f"v{k:03}", None, 0.0, x / 8, float(x if k == 299 else 1)) for k in range(300) for x in range(4)]
+    rows = [{"latitude": "0", "longitude": str(x / 8), "species": "east" if x > 1 else "west"} for x in range(4)]
+    scores = habitat.habitat_map(samples(spark, *rows), frame(spark, grid, "env_grid")).where("species = 'east'")
+    assert [row.suitability > 0.5 for row in scores.orderBy("lon").collect()] == [False, False, True, True]
+
+
 @pytest.mark.parametrize("others", [0, 2, 40])
 def test_a_large_group_of_copies_is_one_point_among_the_others(spark, others):
     profiles = {f"copy{k}": {"a": k, "b": 2 * k} for k in range(1, 100)}
