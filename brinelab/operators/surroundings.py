@@ -41,23 +41,22 @@ def with_environment(samples: DataFrame, grid: DataFrame) -> DataFrame:
 def check_positions(samples: DataFrame, grid: DataFrame, margin: float = 0.1) -> DataFrame:
     """Add the ``deepest_bottom`` in each sample's cell, and a ``position_status`` drawn from it.
 
-    This catches typing errors that range checks pass. The status is ``outside_grid``, ``on_land``,
-    ``below_sea_floor`` (by more than the ``margin``, as a fraction of the depth) or ``plausible``.
+    This catches typing errors that range checks pass. The status is ``outside_grid``; ``on_land``, where no
+    variable ever has a value; ``unknown_bottom``, at sea without a bottom depth; ``below_sea_floor``, by more than
+    the ``margin`` as a fraction of the depth; or ``plausible``.
     """
-    sea_floor = (
-        masked(grid.where("var_name = 'bottom_depth'"))
-        .withColumns(cell_of("lat", "lon"))
-        .groupBy(*CELL)
-        .agg(F.max("cell_value").alias("deepest_bottom"), F.count("*").alias("_points"))
-    )
+    deepest = F.expr("max(cell_value) FILTER (WHERE var_name = 'bottom_depth') AS deepest_bottom")
+    cells = masked(grid).withColumns(cell_of("lat", "lon")).groupBy(*CELL)
+    sea_floor = cells.agg(deepest, F.count("cell_value").alias("_values"))
     status = (
-        F.when(F.isnull("_points"), "outside_grid")
-        .when(F.isnull("deepest_bottom"), "on_land")
+        F.when(F.isnull("_values"), "outside_grid")
+        .when(F.col("_values") == 0, "on_land")
+        .when(F.isnull("deepest_bottom"), "unknown_bottom")
         .when(F.col("depth_m") > F.col("deepest_bottom") * (1 + margin), "below_sea_floor")
         .otherwise("plausible")
     )
     placed = lookup(samples.withColumns(cell_of("latitude", "longitude")), sea_floor, CELL)
-    return placed.withColumn("position_status", status).drop(*CELL, "_points")
+    return placed.withColumn("position_status", status).drop(*CELL, "_values")
 
 
 def diversity_correlations(samples: DataFrame, diversity: DataFrame, grid: DataFrame) -> DataFrame:
