@@ -1,8 +1,10 @@
 """Distributions and summary statistics of sample tables."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType
 
@@ -10,9 +12,14 @@ from brinelab.functions.text import quoted
 from brinelab.functions.times import epoch_seconds, month_label
 from brinelab.operators.cleaning import COLLECTED
 from brinelab.operators.joins import lookup
-from brinelab.operators.ranking import total_before
+from brinelab.operators.quantiles import Search, ranked_values
+from brinelab.scratch import checkpoint
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+_DESCRIPTION = pa.schema(
+    {"column_name": pa.string(), "value_count": pa.int64()}
+    | dict.fromkeys(["mean_value", "std_value", "min_value", *_QUARTILES, "max_value"], pa.float64())
+)
 _ROW_NUMBERS = ("row_no", "matrix_row_no")
 
 
@@ -61,12 +68,12 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int, resolution: f
 
     A column whose values lie within ``resolution`` of each other gets a single bin.
     """
-    values = _long_values(rows, columns).withColumnRenamed("column_name", "metric")
+    values = _long_values(rows, columns).select(F.get(F.lit(list(columns)), "position").alias("metric"), "value")
     span = F.max("value") - F.min("value")
     ranges = values.groupBy("metric").agg(
         F.min("value").alias("low"), span.alias("span"), F.when(span > resolution, bins).otherwise(1).alias("bins")
     )
-    bin_no = F.expr("int(least(bins - 1, floor(try_divide(bins * (value - low), span))) + 1)")
+    bin_no = F.expr("int(greatest(0, least(bins - 1, floor(try_divide(bins * (value - low), span)))) + 1)")
     # One range per listed column bounds the broadcast.
     filled = lookup(values, F.broadcast(ranges), "metric").groupBy("metric", bin_no.alias("bin_no")).count()
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(1), "bins")))
@@ -83,30 +90,32 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     """Count, mean, sample deviation, extremes and exact interpolated quartiles per column.
 
     Covers all numeric and time columns by default. Times are given in seconds since 1970 and get no
-    deviation. Quartiles are read off a range-partitioned tally of the distinct values, so no column is
-    ever held by one task, as it is in Spark's own exact ``percentile``.
+    deviation. Quartiles are found by counting, so no column is ever held by one task, as it is in Spark's own
+    exact ``percentile``, nor shuffled.
     """
     times = [field.name for field in rows.schema if isinstance(field.dataType, TimestampNTZType)]
     columns = list(columns or numeric_columns(rows) + times)
     numbers = rows.withColumns({name: epoch_seconds(F.col(quoted(name))) for name in times})
-    tally = _long_values(numbers, columns).groupBy("column_name", "value").agg(F.count("*").alias("weight"))
-    ordered = total_before(tally, ["value"], "weight", "values_below", ["column_name"])
-    centres = ordered.groupBy("column_name").agg(
-        F.sum("weight").alias("value_count"), F.expr("sum(weight * value) / sum(weight)").alias("mean_value")
-    )
-    deviation = F.expr("sqrt(try_divide(sum(weight * pow(value - mean_value, 2)), value_count - 1))")
-    statistics = (
-        lookup(ordered, centres, "column_name")
-        .groupBy("column_name", "value_count", "mean_value")
-        .agg(
-            F.when(~F.col("column_name").isin(times), deviation).alias("std_value"),
-            F.min("value").alias("min_value"),
-            *[_quantile(fraction).alias(name) for name, fraction in _QUARTILES.items()],
-            F.max("value").alias("max_value"),
-        )
-    )
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(columns)).alias("column_name"))
-    return names.join(statistics, "column_name", "left").fillna({"value_count": 0})
+    values = _long_values(numbers, columns)
+    figures = F.count, F.avg, F.stddev_samp, F.min, F.max
+    summaries = {row[0]: row[1:] for row in values.groupBy("position").agg(*[f("value") for f in figures]).collect()}
+    searches = {
+        Search(position, whole((count - 1) * fraction), low, high)
+        for position, (count, _, _, low, high) in summaries.items()
+        for fraction in _QUARTILES.values()
+        for whole in (math.floor, math.ceil)
+    }
+    ranked = ranked_values(values, searches)
+
+    described = [{"column_name": name, "value_count": 0} for name in columns]
+    for position, (count, mean, deviation, low, high) in summaries.items():
+        deviation = None if columns[position] in times else deviation
+        described[position].update(value_count=count, mean_value=mean, std_value=deviation, min_value=low, max_value=high)
+        for name, fraction in _QUARTILES.items():
+            place = (count - 1) * fraction
+            lower, upper = ranked[position, math.floor(place)], ranked[position, math.ceil(place)]
+            described[position][name] = lower + (upper - lower) * (place % 1)
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(described, _DESCRIPTION))
 
 
 def dashboard_cube(samples: DataFrame, diversity: DataFrame, band_metres: float = 100) -> DataFrame:
@@ -133,16 +142,7 @@ def dashboard_cube(samples: DataFrame, diversity: DataFrame, band_metres: float
 
 
 def _long_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null values of some columns as (``column_name``, ``value``)."""
+    """The non-null values of some columns as (``position``, ``value``), computed once so that all passes agree."""
     values = ", ".join(f"double({quoted(name)})" for name in columns)
-    cells = rows.selectExpr(f"posexplode(array({values})) AS (position, value)").dropna()
-    return cells.select(F.get(F.lit(list(columns)), "position").alias("column_name"), "value")
-
-
-def _quantile(fraction: float) -> Column:
-    """Aggregate over a sorted tally: the value at ``fraction`` of the way, interpolated linearly."""
-    position = (F.col("value_count") - 1) * fraction
-    lower, upper = [
-        F.max(F.when(F.col("values_below") <= index, F.col("value"))) for index in (F.floor(position), F.ceil(position))
-    ]
-    return lower + (upper - lower) * (position - F.floor(position))
+    arrays = checkpoint(rows.selectExpr(f"array({values}) AS numbers"))
+    return arrays.selectExpr("posexplode(numbers) AS (position, value)").dropna()

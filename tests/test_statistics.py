@@ -98,3 +98,8 @@ def test_only_a_foreign_profile_is_unusual(spark):
     scored = ecology.unusual_samples(rows, abundances(spark, profiles)).collect()
     assert [row.sample_id for row in scored if row.unusual] == ["S1"]
     assert {row.z_score for row in scored if row.species == "uniform"} == {None}
+
+
+def test_a_histogram_loses_no_value_that_differs_when_computed_again(spark):
+    values = spark.range(2000).selectExpr("double(java_method('java.lang.Math', 'random')) AS x")
+    assert sum(row.samples for row in statistics.histograms(values, ["x"], bins=500).collect()) == 2000
