@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from brinelab.operators import grid_files, matrix_files, sample_files
 from brinelab.scratch import checkpoint
+from brinelab.sources.records import write_table
 
 log = logging.getLogger(__name__)
 
@@ -20,28 +21,23 @@ def load_sample_sheets(files: DataFrame, folder: str) -> DataFrame:
     """Write the valid and the quarantined records of CSV deliveries, and return both as they were written."""
     records = checkpoint(sample_files.sample_records(files))
     _list_rejected(sample_files.check(files).drop("records"), folder)
-    valid = _written(records.where("is_valid"), f"{folder}/{VALID_RECORDS}")
-    return valid.unionByName(_written(records.where("NOT is_valid"), f"{folder}/{INVALID_RECORDS}"))
+    valid = write_table(records.where("is_valid"), f"{folder}/{VALID_RECORDS}")
+    return valid.unionByName(write_table(records.where("NOT is_valid"), f"{folder}/{INVALID_RECORDS}"))
 
 
 def load_count_matrices(files: DataFrame, folder: str) -> DataFrame:
     """Write the positive counts of TSV matrices as one long table, and return it."""
     _list_rejected(matrix_files.check(files), folder)
-    return _written(matrix_files.long_counts(files), f"{folder}/{COUNTS}")
+    return write_table(matrix_files.long_counts(files), f"{folder}/{COUNTS}")
 
 
 def load_grids(files: DataFrame, folder: str) -> DataFrame:
-    """Write the fields in NetCDF files as one long table, and return it."""
-    _list_rejected(grid_files.catalog(files).select("file_name", "status"), folder)
-    return _written(grid_files.grid_rows(files), f"{folder}/{GRID}")
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write the fields in NetCDF files as one long table, and return it. All that is left out is listed."""
+    _list_rejected(grid_files.problems(files), folder)
+    return write_table(grid_files.field_rows(files), f"{folder}/{GRID}")
 
 
 def _list_rejected(statuses: DataFrame, folder: str) -> None:
     path = f"{folder}/{REJECTED_FILES}"
-    if rejected := _written(statuses.where("status != 'ok'").hint("rebalance"), path).count():
-        log.warning("%d files were rejected; they are listed in %s", rejected, path)
+    if rejected := write_table(statuses.where("status != 'ok'").hint("rebalance"), path).count():
+        log.warning("%d files or variables were rejected; they are listed in %s", rejected, path)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinelab.functions.numeric import cell_index, finite
-from brinelab.functions.times import period_start
-from brinelab.operators.joins import lookup
+from brinelab.functions.times import moment, period_start
+from brinelab.operators.joins import broadcast_if_small, lookup
 
 CELLS_PER_DEGREE = 8
 
@@ -65,6 +65,21 @@ def stats(grid: DataFrame) -> DataFrame:
     )
 
 
+def level_stats(grid: DataFrame, axis: str) -> DataFrame:
+    """Statistics of the variables that have a further ``axis``, such as depth, in their ``coordinates``.
+
+    There is a row per time step and ``level``, and one with both null for the variable as a whole.
+    """
+    levelled = masked(grid).withColumn("level", F.try_element_at("coordinates", F.lit(axis))).dropna(subset="level")
+    groups = levelled.groupingSets([[*FIELD, "level"], ["var_name"]], *FIELD, "level")
+    return groups.agg(
+        F.count("cell_value").alias("value_cells"),
+        *_extremes(),
+        F.avg("cell_value").alias("mean_value"),
+        F.stddev_pop("cell_value").alias("std_value"),
+    )
+
+
 def approximate_quantiles(
     grid: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 10_000
 ) -> DataFrame:
@@ -96,7 +111,10 @@ def rolling_stats(grid: DataFrame, months: int = 3) -> DataFrame:
 
 def first_slice(grid: DataFrame) -> DataFrame:
     """The map of each variable at its earliest step, or the whole map of a variable without time."""
-    earliest = grid.groupBy("var_name").agg(F.min("step_time").alias("step_time"))
+    earliest = broadcast_if_small(grid.groupBy("var_name").agg(F.min("step_time").alias("step_time")))
+    # A plain bound on the time reaches the scan, which can then skip the files of all later steps.
+    if last := earliest.agg(F.max("step_time")).toArrow()[0][0].as_py():
+        grid = grid.where(F.isnull("step_time") | (F.col("step_time") <= moment(last)))
     first = lookup(grid, earliest, FIELD, "left_semi")
     return masked(first).select("var_name", "lat", "lon", "step_time", "cell_value")
 

@@ -25,9 +25,10 @@ _SLAB_FIELDS = (
     "var_name string, first_element bigint, stored array<double>, "
     "lats array<double>, lat_stride bigint, lons array<double>, lon_stride bigint, "
     "time_steps bigint, time_stride bigint, time_origin timestamp_ntz, elapsed_seconds array<double>, "
+    "further_axes map<string, struct<stride: bigint, points: array<double>>>, "
     "fill_values array<double>, scale_factor double, add_offset double"
 )
-_GRID_DIMS = (["lat", "lon"], ["lat", "lon", "time"])
+_GRID_DIMS = ("lat", "lon", "time")
 
 _UNIT_SECONDS = {"day": 86_400, "hour": 3_600, "minute": 60, "second": 1}
 _TIME_UNITS = re.compile(
@@ -43,9 +44,29 @@ def catalog(files: DataFrame) -> DataFrame:
     return _for_each_file(spread(files), lambda file, _: _entries(file), _CATALOG_FIELDS)
 
 
+def problems(files: DataFrame) -> DataFrame:
+    """All that :func:`field_rows` leaves out, each with its ``status`` and ``reason``.
+
+    A file is ``unreadable`` or has ``no_variables``. A variable is ``skipped``, or has an ``undecodable_time``, in
+    which case its rows keep their ``time_idx`` but have no ``step_time``.
+    """
+    return _for_each_file(spread(files), lambda file, _: _problems(file), "var_name string, status string, reason string")
+
+
 def grid_rows(files: DataFrame, slab_values: int = _SLAB_VALUES) -> DataFrame:
-    """One row per element of every variable over ``lat``, ``lon`` and optionally ``time``.
+    """One row per element of every variable over just ``lat``, ``lon`` and optionally ``time``."""
+    return surface_only(field_rows(files, slab_values))
+
+
+def surface_only(fields: DataFrame) -> DataFrame:
+    """The rows of variables without further axes, of which a place has one value per time."""
+    return fields.where("coordinates IS NULL").drop("coordinates")
+
+
+def field_rows(files: DataFrame, slab_values: int = _SLAB_VALUES) -> DataFrame:
+    """One row per element of every variable over ``lat``, ``lon``, optionally ``time``, and any further axes.
 
+    ``coordinates`` maps each further axis, such as depth, to its coordinate, or its position if it has none.
     Python only cuts the files into slabs of stored values. The slabs are dealt out over the tasks, and Spark
     expands, places, masks and unpacks them. Bad files give no rows.
     """
@@ -63,6 +84,7 @@ def grid_rows(files: DataFrame, slab_values: int = _SLAB_VALUES) -> DataFrame:
 
     step_time = "time_origin + make_dt_interval(0, 0, 0, try_cast(seconds AS DECIMAL(17, 6)))"
     is_missing = "isnan(value) OR array_contains(fill_values, value)"
+    coordinate = "axis.points[element DIV axis.stride % size(axis.points)]"
     return (
         slabs.selectExpr("*", f"transform(elapsed_seconds, seconds -> {step_time}) AS step_times")
         .selectExpr("*", "posexplode(stored) AS (position, value)")
@@ -76,6 +98,7 @@ def grid_rows(files: DataFrame, slab_values: int = _SLAB_VALUES) -> DataFrame:
             "lons[element DIV lon_stride % size(lons)] AS lon",
             "step_times[time_idx] AS step_time",
             f"IF({is_missing}, NULL, value * scale_factor + add_offset) AS cell_value",
+            f"transform_values(further_axes, (name, axis) -> {coordinate}) AS coordinates",
         )
     )
 
@@ -125,27 +148,67 @@ def _entries(file: pa.NativeFile) -> list[dict]:
     return entries or [{"var_name": "", "status": "no_variables"}]
 
 
+def _problems(file: pa.NativeFile) -> Iterator[dict]:
+    try:
+        variables = read_variables(file)
+    except UnreadableGrid as error:
+        yield {"var_name": "", "status": "unreadable", "reason": str(error)}
+        return
+    axes = _axes(file, variables)
+    fields = {name: variable for name, variable in variables.items() if not variable.is_coordinate}
+    if not fields:
+        yield {"var_name": "", "status": "no_variables", "reason": "the file holds nothing but coordinates"}
+    units = _units(variables["time"]) if "time" in axes else None
+    for name, variable in fields.items():
+        if reason := _reason_to_skip(variable, axes):
+            yield {"var_name": name, "status": "skipped", "reason": reason}
+        elif "time" in variable.dims and not _clock(axes.get("time"), units):
+            reason = f"unknown time units {units!r}" if units else "there is no time coordinate with units"
+            yield {"var_name": name, "status": "undecodable_time", "reason": reason}
+
+
+def _axes(file: pa.NativeFile, variables: dict[str, Variable]) -> dict[str, np.ndarray]:
+    numeric = {name: v for name, v in variables.items() if v.dims == (name,) and v.dtype.kind != "S"}
+    return {name: read_values(file, variable, 0, variable.size) for name, variable in numeric.items()}
+
+
+def _reason_to_skip(variable: Variable, axes: dict[str, np.ndarray]) -> str | None:
+    if variable.dtype.kind == "S":
+        return "it holds text"
+    if not {"lat", "lon"} <= axes.keys() & variable.dims:
+        return "it does not lie over the coordinates lat and lon"
+    if len(set(variable.dims)) < len(variable.dims):
+        return "it has one axis twice"
+    return None
+
+
 def _slabs(file: pa.NativeFile, slab_values: int, part_no: int, parts: int) -> Iterator[dict]:
     """This part's share of the file's slabs: consecutive stored values, with all it takes to place them."""
     try:
-        variables = {name: v for name, v in read_variables(file).items() if v.dtype.kind != "S"}
+        variables = read_variables(file)
     except UnreadableGrid:
         return
-    axes = {name: read_values(file, v, 0, v.size) for name, v in variables.items() if v.dims == (name,)}
-    if "lat" not in axes or "lon" not in axes:
-        return
+    axes = _axes(file, variables)
     clock = _clock(axes["time"], _units(variables["time"])) if "time" in axes else {}
-    fields = {name: v for name, v in variables.items() if sorted(v.dims) in _GRID_DIMS}
+    fields = {name: v for name, v in variables.items() if not _reason_to_skip(v, axes)}
     starts = ((name, v, first) for name, v in fields.items() for first in range(0, v.size, slab_values))
     for name, variable, first in islice(starts, part_no, None, parts):
+        lengths = dict(zip(variable.dims, variable.shape))
+        strides = {dim: math.prod(variable.shape[axis + 1 :]) for axis, dim in enumerate(variable.dims)}
+        further_axes = [
+            (dim, (strides[dim], axes[dim] if dim in axes else np.arange(lengths[dim], dtype=float)))
+            for dim in variable.dims
+            if dim not in _GRID_DIMS
+        ]
         yield {
             "var_name": name,
             "first_element": first,
             "stored": read_values(file, variable, first, min(first + slab_values, variable.size)),
             "lats": axes["lat"],
             "lons": axes["lon"],
-            "time_steps": dict(zip(variable.dims, variable.shape)).get("time"),
-            **{f"{dim}_stride": math.prod(variable.shape[axis + 1 :]) for axis, dim in enumerate(variable.dims)},
+            "time_steps": lengths.get("time"),
+            **{f"{dim}_stride": strides.get(dim) for dim in _GRID_DIMS},
+            "further_axes": further_axes or None,
             **clock,
             "fill_values": _numbers(variable, "_FillValue") + _numbers(variable, "missing_value"),
             "scale_factor": (_numbers(variable, "scale_factor") or [1.0])[0],

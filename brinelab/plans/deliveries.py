@@ -44,7 +44,7 @@ def matrix_taxonomy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_count_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the matrices delivered up to the cut-off to the stored abundances, then all; each counts once."""
     data, stored = Collection(spark, data_dir), StoredAbundances(spark, scratch_path(spark, "abundances"))
-    stored.start(data.counts())
+    stored.start(data["asv_counts"])
     stored.merge(data["matrix_files"].where(F.col("delivered_at") < moment(CUTOFF)))
     stored.merge(data["matrix_files"])
     return stored.read()
@@ -56,5 +56,6 @@ def env_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_env_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the NetCDF files into a long table of variable, time, position and value."""
-    return deliveries.load_grids(Collection(spark, data_dir)["env_files"], scratch_path(spark, "grids"))
+    """Decode the NetCDF files into a long table, and return its variables over just time and position."""
+    fields = deliveries.load_grids(Collection(spark, data_dir)["env_files"], scratch_path(spark, "grids"))
+    return grid_files.surface_only(fields)

@@ -17,8 +17,8 @@ def grid_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def env_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minimum, maximum, mean and standard deviation of each variable, straight from the NetCDF files."""
-    return grid.stats(grid_files.grid_rows(Collection(spark, data_dir)["env_files"]))
+    """Minimum, maximum, mean and standard deviation of each variable in the NetCDF files, over all its axes."""
+    return grid.stats(grid_files.field_rows(Collection(spark, data_dir)["env_files"]))
 
 
 def approx_grid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV, JSON and catalog sinks whose output reads back without loss."""
+"""Parquet, CSV, JSON and catalog sinks whose output reads back without loss."""
 
 import json
 from collections.abc import Mapping
@@ -21,6 +21,12 @@ CSV_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CSV = {**CSV_QUOTING, **_ISO_TIMES, "header": True, "encoding": "UTF-8", "lineSep": "\n"}
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table, and return it as written."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of headed UTF-8 CSV files, with padding intact and nulls as empty cells."""
     writer = rows.write.mode(mode).options(**_CSV)
@@ -51,6 +57,15 @@ def read_json_with_field_counts(spark: SparkSession, path: str, schema: StructTy
     return objects.select("record.*", "json_fields")
 
 
+def read_json_object(spark: SparkSession, path: str) -> DataFrame:
+    """A file that is one JSON object, as a row per member: its ``key``, and its ``value`` still as JSON.
+
+    Such a file cannot be split, so one task parses it; the members are then dealt out over the tasks.
+    """
+    members = F.from_json("value", "map<string, string>", {"mode": "FAILFAST"})
+    return spark.read.text(path, wholetext=True).select(F.explode(members)).repartition("key")
+
+
 def write_report(spark: SparkSession, path: str, report: Mapping[str, object]) -> None:
     """Save a handful of figures as one JSON file."""
     filesystem.write_text(spark, path, json.dumps(report, indent=2) + "\n")

@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from brinelab.operators import grid_files
+from brinelab.operators import grid, grid_files
+from brinelab.plans import environment
 from brinelab.sources import inputs, netcdf
 from tests.support.builders import frame, netcdf_file
 from tests.support.compare import assert_same_rows, rows_of
@@ -102,3 +103,42 @@ def test_no_damaged_byte_stops_the_job(spark):
     table = frame(spark, damaged, "env_files")
     assert grid_files.catalog(table).select("file_name").distinct().count() == len(damaged)
     assert grid_files.grid_rows(table).toArrow().num_rows > 0
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (2, 0, 3, 1)])
+def test_further_axes_become_coordinates_and_count_in_the_statistics(spark, tmp_path, order):
+    dims, values = ("member", "depth", "lat", "lon"), np.arange(60.0).reshape(2, 2, 3, 5)
+    salinity = tuple(dims[axis] for axis in order), values.transpose(order), {}
+    data = netcdf_file({**PLANE, "depth": (("depth",), np.array([0.0, 50.0]), {}), "salinity": salinity})
+    files = frame(spark, [("deep.nc", data)], "env_files")
+    rows = grid_files.field_rows(files, slab_values=7)
+    expected = [(float(m), 50.0 * d, float(LATS[y]), LONS[x], value) for (m, d, y, x), value in np.ndenumerate(values)]
+    assert_same_rows(rows.select("coordinates.member", "coordinates.depth", "lat", "lon", "cell_value"), expected)
+    assert grid_files.grid_rows(files).isEmpty()
+
+    levels = grid.level_stats(rows, "depth").select("level", "value_cells", "min_value", "max_value", "mean_value")
+    assert_same_rows(levels, [(0.0, 30, 0.0, 44.0, 22.0), (50.0, 30, 15.0, 59.0, 37.0), (None, 60, 0.0, 59.0, 29.5)])
+    files.write.parquet(str(tmp_path / "env_files.parquet"))
+    assert_same_rows(environment.env_file_stats(spark, str(tmp_path)), [("salinity", 60, 0, 0.0, 59.0, 29.5, values.std())])
+
+
+def test_nothing_is_left_out_without_a_reason(spark):
+    others = {"profile": (("lat",), LATS, {}), "flags": (("lat", "lon"), np.full((3, 5), b"x"), {})}
+    files = {
+        "sound": packed_file(),
+        "monthly": packed_file(units="months since 2023-01-01"),
+        "no_clock": netcdf_file({**PLANE, **others, "oxygen": (AXES, PACKED, {})}),
+        "bare": netcdf_file(PLANE),
+        "cut": packed_file()[:-4],
+    }
+    assert_same_rows(
+        grid_files.problems(frame(spark, list(files.items()), "env_files")),
+        [
+            ("monthly", "oxygen", "undecodable_time", "unknown time units 'months since 2023-01-01'"),
+            ("no_clock", "oxygen", "undecodable_time", "there is no time coordinate with units"),
+            ("no_clock", "profile", "skipped", "it does not lie over the coordinates lat and lon"),
+            ("no_clock", "flags", "skipped", "it holds text"),
+            ("bare", "", "no_variables", "the file holds nothing but coordinates"),
+            ("cut", "", "unreadable", "the file ends before its data does"),
+        ],
+    )
