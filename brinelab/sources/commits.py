@@ -3,14 +3,18 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.ranking import first_per
 from brinelab.sources import filesystem
 
 COMMIT_NO = "commit_no"
 
+# The hash buckets of a keyed table. Stored tables depend on this number.
+BUCKETS = 32
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -55,7 +59,7 @@ class CommitTable:
         folders = self._live_folders(before)
         if not folders:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}")
-        return self.spark.read.parquet(*folders)
+        return self._read(folders)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
@@ -72,10 +76,16 @@ class CommitTable:
         folders = filesystem.matching(self.spark, f"{self.path}/{{commit,snapshot}}-*")
         return sorted(set(folders) - set(self._live_folders()))
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*folders, mergeSchema=True)
+
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        writer = rows.withColumn(COMMIT_NO, F.lit(number).cast("bigint")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}-{number:010d}-{uuid.uuid4().hex}")
+        folder = f"{self.path}/{kind}-{number:010d}-{uuid.uuid4().hex}"
+        writer = self._writer(rows.withColumn(COMMIT_NO, F.lit(number).cast("bigint")), folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+    def _writer(self, rows: DataFrame, folder: str) -> DataFrameWriter:
+        return rows.write
 
     def _complete(self, kind: str, before: int | None = None) -> dict[int, str]:
         markers = filesystem.matching(self.spark, f"{self.path}/{kind}-*/_SUCCESS")
@@ -87,3 +97,31 @@ class CommitTable:
         covered = max(snapshots, default=-1)
         later = [folder for number, folder in self._complete("commit", before).items() if number > covered]
         return [snapshots[covered], *later] if snapshots else later
+
+
+class KeyedTable(CommitTable):
+    """A commit table whose rows are filed by a hash bucket of one key, so that a few keys are cheap to look up."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, combine: Combine):
+        super().__init__(spark, path, combine)
+        self.key = key
+
+    def changes_for(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """The changes whose key occurs in ``rows``. Files of other buckets are neither listed nor read."""
+        keys = broadcast_if_small(rows.select(self.key).distinct())
+        buckets = ",".join(str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect())
+        return lookup(self._read(self._live_folders(before), f"{{{buckets}}}"), keys, self.key, "left_semi")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), BUCKETS)
+
+    def _read(self, folders: list[str], buckets: str = "*") -> DataFrame:
+        columns = super()._read([f"{folder}/columns" for folder in folders])
+        parts = [part for folder in folders for part in filesystem.matching(self.spark, f"{folder}/bucket={buckets}")]
+        return self.spark.read.schema(columns.schema).parquet(*parts) if parts else columns
+
+    def _writer(self, rows: DataFrame, folder: str) -> DataFrameWriter:
+        """An empty file keeps the columns, since a commit without rows has no bucket."""
+        rows.limit(0).write.parquet(f"{folder}/columns")
+        filed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return filed.write.partitionBy("bucket").mode("append")

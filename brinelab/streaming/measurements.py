@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.operators.abundance import detections, diversity
-from brinelab.operators.distribution import spread_by
 from brinelab.operators.grid import rolling_stats
-from brinelab.operators.joins import lookup
-from brinelab.sources.commits import COMMIT_NO, CommitTable, newest_per
+from brinelab.sources.commits import CommitTable, KeyedTable, newest_per
 from brinelab.streaming.job import StreamJob, keep_current
 
 
@@ -15,17 +13,14 @@ def track_diversity(counts: DataFrame, folder: str) -> StreamJob:
     """Keep each sample's diversity current as further counts arrive.
 
     Diversity cannot be updated from its last value alone. Each micro-batch therefore adds its summed reads
-    to the table ``abundances``, and the samples it touched are recomputed from there.
+    to the table ``abundances``, and the samples it touched are recomputed from their buckets of it.
     """
-    reads = CommitTable(counts.sparkSession, f"{folder}/abundances", _summed)
+    reads = KeyedTable(counts.sparkSession, f"{folder}/abundances", "sample_id", _summed)
     current = CommitTable(counts.sparkSession, f"{folder}/current", newest_per("sample_id"))
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        reads.commit(_summed(spread_by(batch, "sample_id")), number)
-        affected = reads.changes()
-        if number:
-            touched = affected.where(F.col(COMMIT_NO) == number).select("sample_id").distinct()
-            affected = _summed(lookup(affected, touched, "sample_id", "left_semi"))
+        reads.commit(_summed(batch), number)
+        affected = _summed(reads.changes_for(batch))
         current.commit(diversity(affected, F.max("loaded_at").alias("last_loaded_at")), number)
 
     return StreamJob(detections(counts).drop("asv_table_ref"), folder, [reads, current], write_batch, current.read)

@@ -2,7 +2,8 @@
 
 A photo may come years after its sample, and one placeholder may serve a third of all samples. A
 stream-stream join would keep every row in its state for ever, and all of the placeholder's in a single
-partition. So each side is remembered in a table, and every micro-batch is joined to those as a batch.
+partition. So each side is remembered in a table, filed by photo name, and a micro-batch is joined to those
+buckets of them in which its names fall.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,8 @@ from brinelab.operators.cleaning import clean
 from brinelab.operators.joins import lookup
 from brinelab.operators.ranking import first_per
 from brinelab.operators.validation import valid_only
-from brinelab.sources.commits import COMMIT_NO, CommitTable
+from brinelab.scratch import checkpoint
+from brinelab.sources.commits import KeyedTable
 from brinelab.streaming.job import StreamJob
 
 _SAMPLE = ("row_no", "sample_id", "image_name", "received_at")
@@ -23,17 +25,16 @@ _SAMPLE = ("row_no", "sample_id", "image_name", "received_at")
 def match_photos(register: DataFrame, images: DataFrame, folder: str) -> StreamJob:
     """For each valid sample that names a photo: whether it has come, since when, and how long that took."""
     spark = register.sparkSession
-    photos = CommitTable(spark, f"{folder}/photos", _first_uploads)
-    matches = CommitTable(
-        spark, f"{folder}/matches", lambda rows: first_per(rows, ["row_no"], [F.asc_nulls_last("modified_at")])
-    )
+    photos = KeyedTable(spark, f"{folder}/photos", "image_name", _first_uploads)
+    matches = KeyedTable(spark, f"{folder}/matches", "image_name", _earliest_matches)
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        photos.commit(_first_uploads(batch.where("row_no IS NULL")), number)
-        rows = lookup(batch.where("row_no IS NOT NULL").select(*_SAMPLE), photos.read(), "image_name")
+        batch = checkpoint(batch)
+        new_photos, arrived = _first_uploads(batch.where("row_no IS NULL")), batch.dropna(subset="row_no")
+        photos.commit(new_photos, number)
+        rows = lookup(arrived.select(*_SAMPLE), _first_uploads(photos.changes_for(arrived)), "image_name")
         if number:
-            waiting = matches.changes(before=number).where("modified_at IS NULL").select(*_SAMPLE)
-            new_photos = photos.changes().where(F.col(COMMIT_NO) == number).drop(COMMIT_NO)
+            waiting = matches.changes_for(new_photos, before=number).where("modified_at IS NULL").select(*_SAMPLE)
             rows = rows.unionByName(lookup(waiting, new_photos, "image_name", "inner"))
         matches.commit(rows, number)
 
@@ -57,3 +58,7 @@ def match_photos(register: DataFrame, images: DataFrame, folder: str) -> StreamJ
 
 def _first_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.groupBy("image_name").agg(F.min("modified_at").alias("modified_at"))
+
+
+def _earliest_matches(rows: DataFrame) -> DataFrame:
+    return first_per(rows, ["row_no"], [F.asc_nulls_last("modified_at")])
