@@ -59,10 +59,10 @@ class StoredAbundances:
 
     def merge(self, files: DataFrame) -> None:
         """Add the counts of those TSV matrices that have not been applied yet."""
-        unseen = unseen_files(files, self.applied_files())
-        additions = abundances(matrix_files.long_counts(unseen)).withColumn("delivered_n", F.col("n"))
-        receipts = matrix_files.check(unseen).where("status = 'ok'").selectExpr("file_name AS applied_file")
-        self.table.commit(additions.unionByName(receipts, allowMissingColumns=True))
+        for unseen in unseen_files(files, self.applied_files()):
+            additions = abundances(matrix_files.long_counts(unseen)).withColumn("delivered_n", F.col("n"))
+            receipts = matrix_files.check(unseen).where("status = 'ok'").selectExpr("file_name AS applied_file")
+            self.table.commit(additions.unionByName(receipts, allowMissingColumns=True))
 
     def applied_files(self) -> DataFrame:
         """The ``file_name`` of every matrix that has been counted."""

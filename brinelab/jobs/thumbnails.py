@@ -45,15 +45,18 @@ class ThumbnailStore:
             F.count_if(made).cast("int").alias("stored"),
         )
 
+    def last_run(self) -> int:
+        """The number of the latest run; 0 for a new store."""
+        runs = filesystem.matching(self.spark, f"{self.path}/run_no=*")
+        return max((int(run.rpartition("=")[2]) for run in runs), default=0)
+
     def update(self, images: DataFrame, side: int = imaging.THUMBNAIL_SIDE) -> DataFrame:
         """Attempt every photo whose name has no thumbnail yet, and return this run's attempts."""
-        earlier = [int(run.rpartition("=")[2]) for run in filesystem.matching(self.spark, f"{self.path}/run_no=*")]
-        if earlier:
-            images = unseen_files(images, self.thumbnails())
-        run_no = max(earlier, default=0) + 1
-        # Each task publishes its thumbnails as soon as it is done, so a run that is stopped keeps them.
-        writer = imaging.thumbnails(images, side).write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-        writer.parquet(f"{self.path}/run_no={run_no}")
+        run_no = self.last_run() + 1
+        for portion in unseen_files(images, self.thumbnails()) if run_no > 1 else [images]:
+            writer = imaging.thumbnails(portion, side).write.mode("append")
+            # Each task publishes its thumbnails as soon as it is done, so a run that is stopped keeps them.
+            writer.option("mapreduce.fileoutputcommitter.algorithm.version", 2).parquet(f"{self.path}/run_no={run_no}")
 
         this_run = self.attempts().where(F.col("run_no") == run_no).drop("run_no")
         if failed := this_run.where("status = 'failed'").count():

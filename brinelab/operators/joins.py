@@ -1,6 +1,7 @@
 """Joins that stay evenly spread when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,20 +42,18 @@ def flag_listed(rows: DataFrame, key: Column, listed: DataFrame, flag: str) -> D
     return marked.withColumn(flag, F.isnotnull("_listed")).drop("_key", "_listed")
 
 
-def salted_left_join(
-    rows: DataFrame, partners: DataFrame, key: str, partner_id: str, task_rows: int = 1_000_000
-) -> DataFrame:
-    """A left join for when either side may have a hot key. ``partner_id`` must tell the partners apart.
+def salted_left_join(rows: DataFrame, partners: DataFrame, key: str, partner_id: str, fan_out: int = 16) -> DataFrame:
+    """A left join for when either side, or both, may have a hot key. ``partner_id`` must tell the partners apart.
 
-    Spark splits only the left side of a skewed outer join. So the partners of a key with more than
-    ``task_rows`` of them are salted into parts, and its left rows are sent to every part.
+    Spark splits only the left side of a skewed outer join, and by the bytes that go in, not the rows that come
+    out. So a key's partners are salted into parts of about ``fan_out``, and its left rows are sent to every part.
+    What a task reads is then in proportion to left rows times partners, which is what it writes.
     """
-    sizes = partners.groupBy(key).agg(F.ceil(F.count("*") / task_rows).alias("_parts"))
-    # There is at most one such key per ``task_rows`` partners, which bounds the broadcast.
-    hot = F.broadcast(sizes.where("_parts > 1").dropna())
+    sizes = partners.groupBy(key).agg(F.ceil(F.count("*") / fan_out).alias("_parts"))
+    hot = broadcast_if_small(sizes.where("_parts > 1").dropna())
     parts = F.coalesce("_parts", F.lit(1))
-    left = rows.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    right = partners.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(partner_id), parts)).drop("_parts")
+    left = lookup(rows, hot, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    right = lookup(partners, hot, key).withColumn("_salt", F.pmod(F.xxhash64(partner_id), parts)).drop("_parts")
     joined = left.join(right, [key, "_salt"], "left")
     return joined.where(F.isnull("_parts") | F.isnotnull(partner_id)).drop("_parts", "_salt")
 
@@ -68,7 +67,27 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
-    """The files whose ``file_name`` is not in ``seen``. Unless very many are, their content is not shuffled."""
-    names = files.select("file_name").join(seen, "file_name", "left_anti")
-    return files.join(broadcast_if_small(names), "file_name", "left_semi")
+def files_named(files: DataFrame, names: DataFrame) -> Iterator[DataFrame]:
+    """The files whose ``file_name`` is in ``names``, in one or more portions. Their content is never shuffled."""
+    return _portions(files, names, keep_listed=True)
+
+
+def unseen_files(files: DataFrame, seen: DataFrame) -> Iterator[DataFrame]:
+    """Likewise the files whose ``file_name`` is not in ``seen``."""
+    return _portions(files, seen, keep_listed=False)
+
+
+def _portions(files: DataFrame, listed: DataFrame, keep_listed: bool) -> Iterator[DataFrame]:
+    """Match the names alone, then broadcast those to keep or those to skip, whichever are fewer.
+
+    If both are too many, each portion is one hash bucket of the names, and is to be used before the next.
+    """
+    names = flag_listed(files.select("file_name"), F.col("file_name"), listed.select("file_name").distinct(), "listed")
+    names, keep = checkpoint(names), F.col("listed") == keep_listed
+    kept, skipped = names.agg(F.count_if(keep), F.count_if(~keep)).first()
+    fewer, how = (keep, "left_semi") if kept <= skipped else (~keep, "left_anti")
+    buckets = max(1, math.ceil(min(kept, skipped) / BROADCAST_ROWS))
+    for bucket in range(buckets):
+        in_bucket = F.pmod(F.xxhash64("file_name"), buckets) == bucket
+        chosen = F.broadcast(names.where(fewer & in_bucket).select("file_name"))
+        yield files.where(in_bucket).join(chosen, "file_name", how)

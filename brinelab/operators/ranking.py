@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brinelab.operators.joins import lookup
+from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+# There is one shift per slice and group. With more than this, the groups are small and joined in the usual way.
+_BROADCAST_SHIFTS = 100_000
+
 
 def top_per(rows: DataFrame, groups: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """Each group's first ``limit`` rows, numbered from 1 in ``rank``.
@@ -32,7 +35,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, groups: Sequence[str]
     shift = _sum_before("_rows", groups, "_slice") - F.col("_first") + 1
     shifts = extents.select("_slice", *groups, shift.alias("_shift"))
     return (
-        lookup(slices, shifts, ["_slice", *groups])
+        lookup(slices, broadcast_if_small(shifts, _BROADCAST_SHIFTS), ["_slice", *groups])
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop("_slice", "_serial", "_shift")
     )
@@ -54,12 +57,22 @@ def total_before(rows: DataFrame, order: Order, weight: str, name: str, groups:
     shifts = totals.select("_slice", *groups, _sum_before("_total", groups, "_slice").alias("_shift"))
     within_slice = slices.withColumn(name, _sum_before(weight, ["_slice", *groups], "_serial"))
     return (
-        lookup(within_slice, shifts, ["_slice", *groups])
+        lookup(within_slice, broadcast_if_small(shifts, _BROADCAST_SHIFTS), ["_slice", *groups])
         .withColumn(name, F.col(name) + F.col("_shift"))
         .drop("_slice", "_serial", "_shift")
     )
 
 
+def lowest_so_far(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
+    """Add the minimum of ``value`` over each row and all before it, in an order without ties."""
+    slices = _sorted_slices(rows, order)
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.groupBy("_slice").agg(F.min(F.min(value)).over(earlier).alias("_carried"))
+    lowest = F.least("_carried", F.min(value).over(Window.partitionBy("_slice").orderBy("_serial")))
+    ranked = lookup(slices, broadcast_if_small(carried), "_slice").withColumn(name, lowest)
+    return ranked.drop("_slice", "_serial", "_carried")
+
+
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort into evenly sized ranges, so that only one total per range has to be added up in sequence.
 
