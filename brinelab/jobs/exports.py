@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.matrix_files import matrix_lines
 from brinelab.scratch import checkpoint
-from brinelab.sources import records
+from brinelab.sources import records, run_folders
 
 ROW_FORMATS = {"csv": records.write_csv, "json": records.write_json}
 
@@ -21,17 +22,10 @@ def export_matrices(counts: DataFrame, taxonomy: DataFrame, path: str, lines_per
     """Write each sequencing run as a TSV matrix in the folder ``run=<name>``, and return the written lines.
 
     A matrix is one file. Only one of more than ``lines_per_part`` lines may be written by several tasks;
-    its parts, joined in name order, are then the matrix.
+    its parts, joined in name order, are then the matrix, and the loaders read them as such.
     """
-    lines = checkpoint(matrix_lines(counts, taxonomy))
-    run = F.col("asv_table_ref")
-    folder_name = F.when(run.rlike(r"^[\w.-]{1,200}\z"), run).otherwise(F.concat(F.lit("~"), F.sha1(run)))
-    (
-        lines.select(folder_name.alias("run"), "line_no", "line_text")
-        .repartitionByRange("run", F.ceil(F.col("line_no") / lines_per_part))
-        .sortWithinPartitions("run", "line_no")
-        .drop("line_no")
-        .write.partitionBy("run")
-        .text(path)
-    )
-    return lines
+    lines = checkpoint(matrix_lines(counts, taxonomy)).withColumn("run", run_folders.folder_name("asv_table_ref"))
+    run_folders.write_lines(lines, path, lines_per_part)
+    names = broadcast_if_small(lines.where("line_no = 1").select("run", "asv_table_ref"))
+    written = lookup(run_folders.read_lines(counts.sparkSession, path), names, "run")
+    return written.select("asv_table_ref", "line_no", "line_text")

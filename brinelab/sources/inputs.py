@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from brinelab.functions import csv_text
 from brinelab.functions.text import base_name
 from brinelab.operators.cleaning import normalise_header
-from brinelab.sources import filesystem
+from brinelab.sources import filesystem, run_folders
 from brinelab.sources.records import CSV_QUOTING
 from brinelab.sources.tables import SCHEMAS
 
@@ -34,14 +34,18 @@ def open_samples(spark: SparkSession, path: str, multiline: bool = True) -> Data
 
 
 def open_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """A wide count matrix, as a table or a single TSV file of any length, with a ``row_no``."""
+    """A wide count matrix with a ``row_no``: a table, one TSV file of any length, or an exported run's folder."""
     if _is_table(spark, path):
         return _numbered(open_table(spark, path))
-    first = spark.read.text(path).where("value != ''").first()
+    opening, *further_parts = filesystem.matching(spark, f"{path}/part-*") or [path]
+    first = spark.read.text(opening).where("value != ''").first()
     header = first.value.split("\t") if first else []
     # A spare column catches the first cell that a line has too many.
-    options = {"sep": "\t", "quote": "", "header": True, "maxColumns": 2 * len(header) + 1000}
-    lines = spark.read.options(**options).csv(path, _all_text([*header, _ODD_RECORD]))
+    schema = _all_text([*header, _ODD_RECORD])
+    options = {"sep": "\t", "quote": "", "maxColumns": 2 * len(header) + 1000}
+    lines = spark.read.options(**options).csv(opening, schema, header=True)
+    if further_parts:
+        lines = lines.union(spark.read.options(**options).csv(further_parts, schema))
     return _numbered(lines.where(_fails_if(F.isnotnull(_ODD_RECORD), lines[0])).drop(_ODD_RECORD))
 
 
@@ -88,6 +92,12 @@ def open_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def open_matrix_files(spark: SparkSession, path: str) -> DataFrame:
+    """The same for count matrices, among which may be exported runs that were written in several parts."""
+    files = open_text_files(spark, path)
+    return files if _is_table(spark, path) else run_folders.with_headers(files, filesystem.absolute(spark, path))
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no input at {path}")
