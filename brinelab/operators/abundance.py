@@ -6,7 +6,7 @@ bounds the per-sample windows and arrays here and in the modules that build on t
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +14,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinelab.functions.numeric import detection_chance, shannon, simpson
+from brinelab.functions.text import quoted
 from brinelab.operators.joins import lookup
+from brinelab.operators.projection import computed_once
 from brinelab.operators.ranking import top_per
 from brinelab.scratch import checkpoint
 
 TOP_FEATURES = 15
 RAREFACTION_READS = 1000
 UNASSIGNED = "unassigned"
+BLANK_PREFIX = "BLANK-"
+DIVERSITY = ("shannon_diversity", "simpson_diversity", "asv_count", "total_count")
+
+# Diversity indices closer together than this are the same value, computed from different counts.
+INDEX_RESOLUTION = 1e-12
 
 
 def detections(counts: DataFrame) -> DataFrame:
@@ -39,6 +46,24 @@ def run_abundances(counts: DataFrame) -> DataFrame:
     return in_runs.groupBy("asv_table_ref", "sample_id", "asv_id").agg(F.sum("n").alias("n"))
 
 
+def without_blank_background(counts: DataFrame, blank_prefix: str = BLANK_PREFIX) -> DataFrame:
+    """Abundances less laboratory contamination: ``n_raw``, ``n_removed`` and ``n_clean`` per sample and feature.
+
+    A blank is a control without a specimen, known by its id's prefix. In each run, every other sample loses up to
+    as many reads of a feature as the run's worst blank has. Counts without a run lose nothing.
+    """
+    in_run = ["asv_table_ref", "asv_id"]
+    reads = detections(counts).groupBy(*in_run, "sample_id").agg(F.sum("n").alias("n"))
+    is_blank = F.col("sample_id").startswith(blank_prefix)
+    background = reads.where(is_blank).dropna().groupBy(in_run).agg(F.max("n").alias("background"))
+    return (
+        lookup(reads.where(~is_blank), background, in_run)
+        .groupBy("sample_id", "asv_id")
+        .agg(F.sum("n").alias("n_raw"), F.sum(F.least("n", F.zeroifnull("background"))).alias("n_removed"))
+        .withColumn("n_clean", F.expr("n_raw - n_removed"))
+    )
+
+
 def with_shares(abundance: DataFrame) -> DataFrame:
     """Add each row's ``sample_total`` of reads and its ``share`` of that total."""
     total = F.sum("n").over(Window.partitionBy("sample_id"))
@@ -56,6 +81,21 @@ def diversity(abundance: DataFrame, *extras: Column) -> DataFrame:
     )
 
 
+def with_row_diversity(wide: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the ``DIVERSITY`` of each row's own positive counts, without a shuffle; null for a row that has none."""
+    cells = F.expr(f"CAST(array({', '.join(map(quoted, features))}) AS array<bigint>)")
+    positive = F.sort_array(F.filter(cells, lambda n: n > 0))
+    rows = computed_once(wide, {"_reads": F.when(F.array_max(cells) > 0, positive)})
+    rows = computed_once(rows, {"_total": F.expr("aggregate(_reads, 0D, (sum, n) -> sum + n)")})
+    figures = (
+        "aggregate(_reads, 0D, (sum, n) -> sum + n / _total * ln(_total / n))",
+        "1 - aggregate(_reads, 0D, (sum, n) -> sum + pow(n / _total, 2))",
+        "bigint(array_size(_reads))",
+        "aggregate(_reads, 0L, (sum, n) -> try_add(sum, n))",
+    )
+    return rows.withColumns(dict(zip(DIVERSITY, map(F.expr, figures)))).drop("_reads", "_total")
+
+
 def top_features(abundance: DataFrame, limit: int = TOP_FEATURES) -> DataFrame:
     """Each sample's most abundant features, as percentages of the reads in those features only."""
     top = top_per(abundance, ["sample_id"], [F.desc("n"), "asv_id"], limit, "feature_rank")

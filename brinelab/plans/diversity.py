@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinelab.operators import abundance, cooccurrence, ecology, similarity, sketches, statistics
+from brinelab.operators import abundance, cooccurrence, differential, ecology, similarity, sketches, statistics
 from brinelab.plans.collection import Collection
-from brinelab.scratch import scratch_path
-
-# Diversity indices closer together than this are the same value, computed from different counts.
-_INDEX_RESOLUTION = 1e-12
+from brinelab.scratch import stored
 
 
 def sample_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +28,7 @@ def diversity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of Shannon and Simpson diversity, in 20 bins each."""
     indices = Collection(spark, data_dir).diversity().select("shannon_diversity", "simpson_diversity")
     metrics = ["shannon", "simpson"]
-    return statistics.histograms(indices.toDF(*metrics), metrics, bins=20, resolution=_INDEX_RESOLUTION)
+    return statistics.histograms(indices.toDF(*metrics), metrics, bins=20, resolution=abundance.INDEX_RESOLUTION)
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +62,13 @@ def feature_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many features each species' samples have revealed, month by month."""
     data = Collection(spark, data_dir)
-    return ecology.accumulation_curves(data.first_samples(), data.counts())
+    return ecology.accumulation_curves(data.first_samples(), data["asv_counts"])
 
 
 def approx_feature_richness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each month's features and samples, and estimate months, years and the total from those."""
     summaries = sketches.monthly_summaries(Collection(spark, data_dir)["asv_counts"])
-    path = scratch_path(spark, "monthly-summaries")
-    summaries.write.parquet(path)
-    return sketches.period_estimates(spark.read.schema(summaries.schema).parquet(path))
+    return sketches.period_estimates(stored(summaries, "monthly-summaries"))
 
 
 def rarefied_richness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +95,17 @@ def unusual_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bray_curtis_within_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bray-Curtis dissimilarity between the samples of each sequencing run."""
-    return similarity.bray_curtis_within_runs(Collection(spark, data_dir).counts())
+    return similarity.bray_curtis_within_runs(Collection(spark, data_dir)["asv_counts"])
 
 
 def resequencing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's reading of a control or repeated sample is from what the other runs found."""
-    return similarity.resequencing_drift(Collection(spark, data_dir).counts())
+    return similarity.resequencing_drift(Collection(spark, data_dir)["asv_counts"])
 
 
 def similar_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of samples with nearly the same features: possible replicates or mixed-up tubes."""
-    return similarity.similar_samples(Collection(spark, data_dir).counts())
+    return similarity.similar_samples(Collection(spark, data_dir)["asv_counts"])
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +116,14 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_modules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of features that occur together."""
     return cooccurrence.feature_modules(Collection(spark, data_dir).abundances())
+
+
+def subtract_run_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the counts less what each sequencing run's blank controls picked up, and return them."""
+    return stored(abundance.without_blank_background(Collection(spark, data_dir)["asv_counts"]), "corrected-counts")
+
+
+def differential_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each feature is more abundant in deep or in shallow samples, with its false discovery rate."""
+    data = Collection(spark, data_dir)
+    return differential.deep_against_shallow(data.first_samples(), data.abundances())
