@@ -1,5 +1,6 @@
 """Reports and audits over the written outputs of an ETL run."""
 
+import logging
 from fractions import Fraction
 from functools import reduce
 
@@ -10,10 +11,12 @@ from brinelab.functions.numeric import share_of_rows
 from brinelab.functions.text import base_name
 from brinelab.jobs import layout
 from brinelab.jobs.layout import EtlFolder
-from brinelab.operators import quality
+from brinelab.operators import quality, taxonomy
 from brinelab.operators.cleaning import restore_types
 from brinelab.operators.joins import flag_listed
-from brinelab.sources import records
+from brinelab.sources import filesystem, records
+
+log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = (
     "total_samples bigint, invalid_samples bigint, valid_fraction double, criterion_valid_fraction boolean, "
@@ -63,10 +66,19 @@ def audit(folder: EtlFolder, register: DataFrame, grid: DataFrame) -> DataFrame:
         (pictured, "thumbnails_present", share_or_one("stored"), 1),
         (grid, "grid_variables", F.count_distinct("var_name"), 1),
     ]
-    if folder.has(layout.TAXON_MAP):
+    if folder.has_current_taxon_map():
         matched = folder.taxon_map().where("status = 'matched'").select("species")
         names = flag_listed(cleaned.select("species").dropna().distinct(), F.col("species"), matched, "matched")
         checks.append((names, "species_match", share_or_one("matched"), quality.MIN_NAME_MATCHES))
 
     results = [quality.run_checks(rows, {name: (measure, least)}) for rows, name, measure, least in checks]
     return reduce(lambda first, second: first.union(second), results)
+
+
+def audit_saved_names(samples: DataFrame, path: str) -> DataFrame | None:
+    """Hold the samples' species against a taxon map saved as one JSON object. Without that file, returns None."""
+    spark = samples.sparkSession
+    if not filesystem.exists(spark, path):
+        log.warning("There is no taxon map at %s, so the names are not checked", path)
+        return None
+    return taxonomy.map_coverage(samples, records.read_json_object(spark, path), quality.MIN_NAME_MATCHES)

@@ -2,19 +2,21 @@
 
 import logging
 import platform
+import uuid
+from collections import Counter
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import brinelab
-from brinelab.jobs import layout
+from brinelab.jobs import layout, published
 from brinelab.jobs.layout import EtlFolder
 from brinelab.operators import quality, taxonomy, validation
 from brinelab.operators.cleaning import clean
 from brinelab.operators.matrix import data_rows
-from brinelab.sources import records
+from brinelab.sources import inputs, records
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +41,11 @@ def run_ingest(
     with a ``table_name`` they are published. The gate comes last, so a rejected load can be inspected.
     """
     validated = validation.validate(clean(register), images).persist()
+    run = {"job": "ingest_samples", "run_id": uuid.uuid4().hex}
     try:
-        diagnostics = validation.row_counts(validated).first().asDict()
-        reasons = {row.reason: row.row_count for row in validation.reason_counts(validated).collect()}
+        diagnostics = _diagnostics(validated)
+        # From here on, the outputs of an earlier run no longer count. Only a finished run has ``finished_at``.
+        records.write_report(folder.spark, folder.path(layout.PROVENANCE), run)
         valid, invalid = [validated.where(side).drop("is_valid") for side in ("is_valid", "NOT is_valid")]
         records.write_csv(valid, folder.path(layout.CLEANED), "overwrite")
         records.write_csv(invalid, folder.path(layout.QUARANTINED), "overwrite")
@@ -51,12 +55,12 @@ def run_ingest(
         if checklist is not None:
             save_taxon_map(valid, checklist, folder)
         if table_name:
-            records.publish_table(valid, table_name, folder.path(layout.SAMPLES_TABLE))
+            published.publish(valid, folder, table_name)
     finally:
         validated.unpersist()
 
     provenance = {
-        "job": "ingest_samples",
+        **run,
         "finished_at": datetime.now(UTC).isoformat(),
         "versions": {
             "brinelab": brinelab.__version__,
@@ -64,7 +68,6 @@ def run_ingest(
             "python": platform.python_version(),
         },
         **diagnostics,
-        "reason_counts": dict(sorted(reasons.items())),
     }
     records.write_report(folder.spark, folder.path(layout.PROVENANCE), provenance)
     _, exit_status = gate.decide(diagnostics["valid_fraction"])
@@ -74,6 +77,31 @@ def run_ingest(
 def save_taxon_map(samples: DataFrame, checklist: DataFrame, folder: EtlFolder) -> None:
     """Look up every species name of the samples and replace the saved taxon map."""
     records.write_json(taxonomy.reconcile(samples, checklist), folder.path(layout.TAXON_MAP), "overwrite")
+    records.write_report(folder.spark, folder.path(layout.TAXON_MAP_ORIGIN), folder.run_stamp())
+
+
+def optional_matrix(spark: SparkSession, path: str) -> DataFrame | None:
+    """The count matrix, or None with a warning if it cannot be opened. Ingest can do without it."""
+    try:
+        return inputs.open_matrix(spark, path)
+    except (FileNotFoundError, Py4JJavaError, PySparkException) as error:
+        log.warning("The count matrix cannot be read: %s", error)
+        return None
+
+
+def _diagnostics(validated: DataFrame) -> dict:
+    """Row and reason counts from one pass over two columns. It brings back a row per combination of rules."""
+    verdicts, reasons = Counter(), Counter()
+    for is_valid, broken, rows in validated.groupBy("is_valid", "invalid_reasons").count().collect():
+        verdicts[is_valid] += rows
+        reasons.update({reason: rows for reason in broken.split(";") if reason})
+    return {
+        "total_rows": verdicts.total(),
+        "valid_rows": verdicts[True],
+        "invalid_rows": verdicts[False],
+        "valid_fraction": verdicts[True] / max(verdicts.total(), 1),
+        "reason_counts": dict(sorted(reasons.items())),
+    }
 
 
 def _log_matrix_overlap(valid: DataFrame, matrix: DataFrame | None) -> None:

@@ -27,7 +27,7 @@ def run_integration(
 
     folder.thumbnail_store.update(images)
     rows = unified.with_thumbnails(counted, folder.thumbnail_store.thumbnails())
-    rows.write.parquet(folder.path(layout.UNIFIED), mode="overwrite")
+    folder.save_unified(rows)
 
     figures = F.count("*").alias("rows"), F.count_if("image_available").alias("images_available")
     report = folder.unified().agg(*figures).first().asDict()

@@ -1,18 +1,23 @@
 """Where the ETL jobs keep their outputs."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
+from brinelab.functions.times import month_label
 from brinelab.jobs.thumbnails import ThumbnailStore
-from brinelab.operators.cleaning import restore_types
+from brinelab.operators.cleaning import COLLECTED, restore_types
 from brinelab.operators.taxonomy import TAXON_MAP_SCHEMA
-from brinelab.operators.unified import THUMBNAIL_FOLDER
+from brinelab.operators.unified import STORED_MONTH, THUMBNAIL_FOLDER
 from brinelab.sources import filesystem, records
 
 CLEANED = "cleaned_samples"
 QUARANTINED = "invalid_samples"
 PROVENANCE = "provenance.json"
 TAXON_MAP = "taxon_map"
+TAXON_MAP_ORIGIN = f"{TAXON_MAP}/_origin.json"
 SAMPLES_TABLE = "samples_table"
+TABLE_NAMES = "tables.json"
 UNIFIED = "unified.parquet"
 INTEGRATION_REPORT = "integration_report.json"
 ACCEPTANCE_REPORT = "acceptance_report.json"
@@ -40,10 +45,38 @@ class EtlFolder:
             raise FileNotFoundError(f"There are no samples at {self.path(output)}; run the ingest job first")
         return restore_types(records.read_csv(self.spark, self.path(output)))
 
+    def report(self, output: str) -> dict:
+        """One of the small JSON outputs; empty if it has not been written."""
+        return json.loads(filesystem.read_text(self.spark, self.path(output))) if self.has(output) else {}
+
     def unified(self) -> DataFrame:
         """The unified table."""
+        return self.unified_by_month().drop(STORED_MONTH)
+
+    def unified_by_month(self) -> DataFrame:
+        """The unified table with its partition column, by which a date filter skips the other months."""
         return self.spark.read.parquet(self.path(UNIFIED))
 
+    def save_unified(self, rows: DataFrame) -> None:
+        """Replace the unified table. A busy month is shared among several tasks and files."""
+        path = self.path(UNIFIED)
+        if COLLECTED not in rows.columns:
+            rows.write.parquet(path, mode="overwrite")
+            return
+        by_month = rows.withColumn(STORED_MONTH, month_label(COLLECTED)).hint("rebalance", STORED_MONTH)
+        by_month.write.partitionBy(STORED_MONTH).parquet(path, mode="overwrite")
+        # Without any row there is no partition to keep the columns.
+        if not filesystem.any_match(self.spark, f"{path}/{STORED_MONTH}=*"):
+            rows.limit(0).write.parquet(path, mode="append")
+
     def taxon_map(self) -> DataFrame:
         """The saved result of looking up each species name."""
         return records.read_json(self.spark, self.path(TAXON_MAP), TAXON_MAP_SCHEMA)
+
+    def run_stamp(self) -> dict:
+        """What marks an optional output as belonging to the latest ingest run."""
+        return {"run_id": self.report(PROVENANCE).get("run_id")}
+
+    def has_current_taxon_map(self) -> bool:
+        """Whether the latest ingest run made a taxon map. One left by an earlier run describes other samples."""
+        return self.report(TAXON_MAP_ORIGIN) == self.run_stamp()

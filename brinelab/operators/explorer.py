@@ -14,7 +14,7 @@ from brinelab.functions.times import moment
 from brinelab.operators.cleaning import COLLECTED, MEASUREMENTS
 from brinelab.operators.joins import flag_listed, lookup
 from brinelab.operators.ranking import number_rows
-from brinelab.operators.unified import has_coordinates, with_thumbnails
+from brinelab.operators.unified import STORED_MONTH, has_coordinates, with_thumbnails
 from brinelab.operators.validation import first_samples
 
 PAGE_SIZE = 50
@@ -68,8 +68,11 @@ class SampleFilter:
         return reduce(operator.and_, tests, F.lit(True))
 
     def apply(self, samples: DataFrame) -> DataFrame:
-        """The rows that pass."""
-        return samples.where(self.condition())
+        """The rows that pass. Of a table stored by month, only the months in the date range are read."""
+        for compare, bound in zip((operator.ge, operator.le), self.collected):
+            if bound and STORED_MONTH in samples.columns:
+                samples = samples.where(compare(F.col(STORED_MONTH).cast("string"), bound.isoformat()[:7]))
+        return samples.where(self.condition()).drop(STORED_MONTH)
 
 
 def search(samples: DataFrame, pattern: str) -> DataFrame:
@@ -153,7 +156,7 @@ def page(
     return (
         numbered.where(F.col("row_position").between(last - page_size + 1, last))
         .withColumn("_totals", totals)
-        .select("row_position", *map(quoted, columns or samples.columns), "_totals.*")
+        .select("row_position", *map(quoted, columns or matching.columns), "_totals.*")
     )
 
 

@@ -22,6 +22,27 @@ def reconcile(samples: DataFrame, checklist: DataFrame) -> DataFrame:
     )
 
 
+def map_coverage(samples: DataFrame, entries: DataFrame, min_share: float) -> DataFrame:
+    """What a saved taxon map (``key``, JSON ``value``) says about each distinct species, compared exactly.
+
+    The ``status`` is ``absent`` without an entry, ``error`` for a failed lookup, ``blank`` where there was nothing
+    to look up, else ``matched``. ``mapped_share`` is the share of the species that have any entry.
+    """
+    fields = F.json_object_keys("value")
+    status = (
+        F.when(F.coalesce(F.array_size(fields), F.lit(0)) == 0, "absent")
+        .when(F.array_contains(fields, "error"), "error")
+        .when(F.array_contains(fields, "match"), "blank")
+        .otherwise("matched")
+    )
+    taxon = F.when(F.col("status") == "matched", F.from_json("value", "taxon_key bigint, accepted_name string"))
+    by_name = entries.groupBy(F.col("key").alias("species")).agg(F.max("value").alias("value"))
+    names = species_tally(samples).join(by_name, "species", "left").withColumn("status", status)
+    names = checkpoint(names.withColumn("taxon", taxon).select("species", "status", "taxon.*"))
+    share = names.agg(F.avg((F.col("status") != "absent").cast("int"))).scalar()
+    return names.withColumn("mapped_share", share).withColumn("passed", F.col("mapped_share") >= min_share)
+
+
 def suggest_names(samples: DataFrame, checklist: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unmatched species, the nearest checklist name within ``max_distance`` edits, if any.
 

@@ -1,23 +1,36 @@
 """The unified table: valid samples beside their matrix counts and their photo."""
 
-import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brinelab.functions.cells import as_count
-from brinelab.functions.text import base_name
+from brinelab.functions.text import base_name, quoted
 from brinelab.operators.cleaning import restore_types
 from brinelab.operators.joins import flag_listed, salted_left_join
+from brinelab.operators.matrix import feature_columns
 
 THUMBNAIL_FOLDER = "thumbnails"
 
-_FEATURE_NAME = re.compile(r"asv_?[0-9]+", re.IGNORECASE)
+# The month of collection, by which the stored table is partitioned.
+STORED_MONTH = "stored_month"
+
+# The column metadata that marks a feature. Parquet keeps it with the table.
+_FEATURE = {"feature": True}
 
 
 def panel_columns(unified: DataFrame) -> list[str]:
-    """The feature columns of a unified table, known by names such as ``ASV001``."""
-    return [name for name in unified.columns if _FEATURE_NAME.fullmatch(name)]
+    """The feature columns of a unified table. In one that another tool wrote, those whose names start with ASV."""
+    marked = [field.name for field in unified.schema if _FEATURE.items() <= field.metadata.items()]
+    return marked or [name for name in unified.columns if name.lower().startswith("asv") and name != "asv_table_ref"]
+
+
+def as_features(rows: DataFrame, features: Collection[str]) -> DataFrame:
+    """Mark the named columns as features."""
+    columns = {name: F.col(quoted(name)) for name in rows.columns}
+    columns |= {name: columns[name].alias(name, metadata=_FEATURE) for name in features}
+    return rows.select(*columns.values())
 
 
 def has_coordinates() -> Column:
@@ -27,7 +40,7 @@ def has_coordinates() -> Column:
 
 def with_counts(samples: DataFrame, counts: DataFrame) -> DataFrame:
     """Pair each sample with every wide count row of its id, or once with nulls, and set ``has_asv``."""
-    counts = counts.withColumnRenamed("row_no", "matrix_row_no")
+    counts = as_features(counts, feature_columns(counts)).withColumnRenamed("row_no", "matrix_row_no")
     ours, theirs = [{name.lower() for name in side.columns} for side in (samples, counts)]
     if clashes := sorted(ours & theirs - {"sample_id"}):
         raise ValueError(f"The samples and the count matrix both have the columns {clashes}")
@@ -47,10 +60,11 @@ def with_thumbnails(samples: DataFrame, thumbnails: DataFrame) -> DataFrame:
 def prepare(stored: DataFrame) -> DataFrame:
     """Make any stored unified table ready for analysis: type its text columns and supply absent flags."""
     features, kinds = panel_columns(stored), dict(stored.dtypes)
-    counts = {name: F.when(F.isnotnull(name), as_count(name)) for name in features if kinds[name] == "string"}
+    texts = [name for name in features if kinds[name] == "string"]
+    counts = {name: F.when(F.isnotnull(quoted(name)), as_count(name)) for name in texts}
     flags = {"has_coordinates": has_coordinates()}
     if "image_available" not in kinds:
         flags["image_available"] = F.lit(False)
     if "has_asv" not in kinds:
-        flags["has_asv"] = F.coalesce(F.lit(None), *features).isNotNull()
-    return restore_types(stored).withColumns(counts).withColumns(flags)
+        flags["has_asv"] = F.coalesce(F.lit(None), *map(quoted, features)).isNotNull()
+    return as_features(restore_types(stored).withColumns(counts), features).withColumns(flags)
