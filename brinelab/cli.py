@@ -8,12 +8,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinelab.jobs import acceptance, deliveries, exports
+from brinelab.jobs import acceptance, deliveries, exports, published
+from brinelab.jobs.analysis import run_analysis
 from brinelab.jobs.etl import SAMPLES_TABLE_NAME, JobFailed, run_etl, written_counts
-from brinelab.jobs.ingest import run_ingest
+from brinelab.jobs.ingest import optional_matrix, run_ingest
 from brinelab.jobs.integrate import run_integration
 from brinelab.jobs.layout import EtlFolder
 from brinelab.jobs.merges import CurrentSamples, StoredAbundances
+from brinelab.jobs.refresh import RefreshedUnified
 from brinelab.jobs.thumbnails import ThumbnailStore
 from brinelab.operators import abundance, explorer, quality, unified
 from brinelab.operators.cleaning import MissingColumn, clean, restore_types
@@ -21,7 +23,7 @@ from brinelab.operators.matrix import positive_counts
 from brinelab.operators.validation import valid_only
 from brinelab.plans import all_queries
 from brinelab.session import build_session
-from brinelab.sources import filesystem, inputs
+from brinelab.sources import inputs
 from brinelab.streaming.catalog import STREAM_JOBS, stream_job
 
 log = logging.getLogger(__name__)
@@ -36,14 +38,16 @@ _PATH_OPTIONS = {
     "counts": "table of long feature counts",
     "data": "folder of the tables, each as <name>.parquet",
     "files": "folder or table of delivered files",
+    "folder": "output folder of an ingest or ETL run",
     "grid": "table of environmental grid rows",
     "images": "flat folder or table of photos",
     "loose-files": "absolute folder to copy the thumbnails to as PNG files",
     "matrix": "wide count matrix, as a TSV file or a table",
     "output": "folder for the results",
     "samples": "samples, as CSV or a table",
+    "taxon-map": "JSON file of one object from species names to lookup results",
     "taxonomy": "table of each feature's taxon",
-    "unified": "unified table",
+    "unified": "unified table, or the output folder of refresh",
 }
 
 
@@ -51,7 +55,7 @@ def ingest(spark: SparkSession, args: Arguments) -> int:
     """Clean and validate samples, quarantine bad rows and record provenance."""
     register = inputs.open_samples(spark, args.samples, multiline=not args.single_line)
     images = inputs.open_images(spark, args.images) if args.images else None
-    matrix = inputs.open_matrix(spark, args.matrix) if args.matrix and filesystem.exists(spark, args.matrix) else None
+    matrix = optional_matrix(spark, args.matrix) if args.matrix else None
     folder, gate = EtlFolder(spark, args.output), quality.Gate(args.threshold, args.enforce)
     return run_ingest(register, folder, images, matrix, _checklist(spark, args), args.table, gate)
 
@@ -72,6 +76,15 @@ def etl(spark: SparkSession, args: Arguments) -> None:
     written_counts(folder, args.table).show(vertical=True)
 
 
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Apply one delivery of samples, counts or photos to the unified table kept in the output folder."""
+    RefreshedUnified(spark, args.output).apply(
+        inputs.open_samples(spark, args.samples) if args.samples else None,
+        inputs.open_matrix(spark, args.matrix) if args.matrix else None,
+        inputs.open_binary_files(spark, args.images) if args.images else None,
+    )
+
+
 def thumbnails(spark: SparkSession, args: Arguments) -> None:
     """Add the thumbnails that the store in the output folder lacks."""
     store = ThumbnailStore(spark, args.output)
@@ -94,6 +107,25 @@ def audit(spark: SparkSession, args: Arguments) -> int:
     return 0 if all(check.passed for check in checks) else quality.EXIT_REJECTED
 
 
+def audit_names(spark: SparkSession, args: Arguments) -> int:
+    """Check that a taxon map saved as one JSON object covers the samples' species; exits with 2 if it does not."""
+    names = acceptance.audit_saved_names(valid_only(clean(inputs.open_samples(spark, args.samples))), args.taxon_map)
+    if names is None or not (verdict := names.first()):
+        return 0
+    print(f"{'passed' if verdict.passed else 'FAILED'}  {verdict.mapped_share:.4g} of the species have an entry")
+    return 0 if verdict.passed else quality.EXIT_REJECTED
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a SQL query on the tables that an earlier job published in its output folder."""
+    _deliver(published.run_query(EtlFolder(spark, args.folder), args.statement), args.output)
+
+
+def analyse(spark: SparkSession, args: Arguments) -> None:
+    """Save the diversity, distributions, correlations and statistics of the filtered unified table."""
+    run_analysis(_unified(spark, args), _filter(args), args.output)
+
+
 def summary(spark: SparkSession, args: Arguments) -> None:
     """Show the headline figures and quality checks of the filtered unified table."""
     rows = _filter(args).apply(_unified(spark, args))
@@ -132,7 +164,7 @@ def load_sheets(spark: SparkSession, args: Arguments) -> None:
 
 def load_matrices(spark: SparkSession, args: Arguments) -> None:
     """Load TSV count matrices into one long table."""
-    deliveries.load_count_matrices(inputs.open_text_files(spark, args.files), args.output)
+    deliveries.load_count_matrices(inputs.open_matrix_files(spark, args.files), args.output)
 
 
 def load_grids(spark: SparkSession, args: Arguments) -> None:
@@ -153,7 +185,7 @@ def merge_counts(spark: SparkSession, args: Arguments) -> None:
     stored = StoredAbundances(spark, args.output)
     if args.counts:
         stored.start(inputs.open_table(spark, args.counts))
-    stored.merge(inputs.open_text_files(spark, args.files))
+    stored.merge(inputs.open_matrix_files(spark, args.files))
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -169,11 +201,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or write it as Parquet."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(all_queries()[args.name](spark, args.data), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -200,10 +228,14 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(etl, ["samples", "matrix", "images", "output"], ["checklist"])
     command.add_argument("--table", default=SAMPLES_TABLE_NAME, help="catalog table for the valid rows")
 
+    add(refresh, ["output"], ["samples", "matrix", "images"])
     add(thumbnails, ["images", "output"], ["loose-files"])
     add(report, ["output"])
     add(audit, ["samples", "grid", "output"])
+    add(audit_names, ["samples", "taxon-map"])
+    add(sql, ["folder"], ["output"]).add_argument("statement", help="for example: SELECT count(*) FROM samples")
     _add_filter_options(add(summary, ["unified"]))
+    _add_filter_options(add(analyse, ["unified", "output"]))
 
     command = _add_filter_options(add(page, ["unified"]))
     command.add_argument("--sort-by", default="sample_id")
@@ -262,8 +294,18 @@ def _filter(args: Arguments) -> explorer.SampleFilter:
 
 
 def _unified(spark: SparkSession, args: Arguments) -> DataFrame:
+    refreshed = RefreshedUnified(spark, args.unified)
+    if refreshed.rows.next_number():
+        return unified.prepare(refreshed.read().drop("changed_in"))
     return unified.prepare(inputs.open_table(spark, args.unified))
 
 
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        result.show()
+
+
 def _checklist(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return inputs.open_table(spark, args.checklist) if args.checklist else None

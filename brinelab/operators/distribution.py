@@ -17,16 +17,7 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of an input that is too small to be split that far. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _splits(rows) < cores else rows
-
-
-def spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Partition an input of only one or two splits by ``key``; all grouping by that key then needs no shuffle.
-
-    A larger input is left alone, so that its hot keys are pre-aggregated where they are read.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if _splits(rows) <= 2 else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def spread_elements(files: DataFrame, elements: str, block_size: int = 256) -> DataFrame:
@@ -83,7 +74,3 @@ def comparison_tiles(rows: DataFrame, group: str, block_size: int) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size of the input's files, from the plan's statistics; runs no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _splits(rows: DataFrame) -> int:
-    return estimated_bytes(rows) // _SMALLEST_SPLIT_BYTES

@@ -2,11 +2,14 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brinelab.functions.text import base_name
 from brinelab.operators import abundance, cleaning, images, matrix, unified, validation
-from brinelab.operators.distribution import spread_by
+from brinelab.operators.joins import files_named
+from brinelab.scratch import checkpoint
 from brinelab.sources.tables import read_table
 
 # Where history is cut in two: models train on what came before, and replayed jobs make their first stop here.
@@ -41,7 +44,7 @@ class Collection:
 
     def panel_abundances(self) -> DataFrame:
         """The count matrix's positive counts, summed per sample and feature."""
-        return abundance.abundances(matrix.long_counts(spread_by(self["asv_matrix"], "sample_id")))
+        return abundance.abundances(matrix.long_counts(self["asv_matrix"]))
 
     def samples_with_counts(self) -> DataFrame:
         """The unified rows without the photo columns, which spares decoding the photos."""
@@ -51,17 +54,18 @@ class Collection:
         """The names of the photos that a thumbnail can be made of."""
         return images.readable(self["image_files"])
 
+    def readable_images_of(self, samples: DataFrame) -> DataFrame:
+        """The same among the photos that some samples name. No other photo is decoded."""
+        portions = files_named(self["image_files"], samples.select(base_name("image_ref").alias("file_name")))
+        return reduce(DataFrame.union, [checkpoint(images.readable(portion)) for portion in portions])
+
     def unified_rows(self) -> DataFrame:
         """The valid samples with their matrix counts and their photo."""
         return unified.with_thumbnails(self.samples_with_counts(), self.readable_images())
 
-    def counts(self, grouped_by: str = "sample_id") -> DataFrame:
-        """The sparse counts, for a query that goes on to group them by the given column."""
-        return spread_by(self["asv_counts"], grouped_by)
-
     def abundances(self) -> DataFrame:
         """The sparse counts, summed per sample and feature."""
-        return abundance.abundances(self.counts())
+        return abundance.abundances(self["asv_counts"])
 
     def diversity(self) -> DataFrame:
         """Each sequenced sample's diversity, from the sparse counts."""

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelab.functions.times import moment
-from brinelab.jobs import acceptance, etl, exports, ingest, integrate, layout
+from brinelab.jobs import acceptance, analysis, etl, exports, ingest, integrate, layout, published
 from brinelab.jobs.layout import EtlFolder
+from brinelab.jobs.refresh import RefreshedUnified
 from brinelab.operators.explorer import SampleFilter
 from brinelab.plans.collection import CUTOFF, Collection
 from brinelab.scratch import scratch_path
 from brinelab.sources import records
 
+_RUN_SUMMARY = """
+    SELECT asv_table_ref, count(*) AS samples, count(DISTINCT sample_id) AS sample_ids,
+           count(DISTINCT species) AS species_count, min(collection_date_parsed) AS first_collected,
+           max(collection_date_parsed) AS last_collected, avg(depth_m) AS depth_mean
+    FROM samples GROUP BY asv_table_ref
+"""
+
 
 def ingest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and validate the register, and return the cleaned and the quarantined rows as written."""
@@ -68,12 +76,40 @@ def reconcile_species_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_samples_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the table ``samples`` as of the cut-off, replace it with all valid rows, and read it by name."""
-    samples, path = Collection(spark, data_dir).valid_samples(), _new_folder(spark).path(layout.SAMPLES_TABLE)
+    samples, folder = Collection(spark, data_dir).valid_samples(), _new_folder(spark)
     for version in (samples.where(F.col("received_at") < moment(CUTOFF)), samples):
-        records.publish_table(version, etl.SAMPLES_TABLE_NAME, path)
+        published.publish(version, folder, etl.SAMPLES_TABLE_NAME)
     return spark.table(etl.SAMPLES_TABLE_NAME)
 
 
+def query_published_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the valid samples, then summarise each sequencing run in a new session that is given only the folder."""
+    folder = _new_folder(spark)
+    published.publish(Collection(spark, data_dir).valid_samples(), folder, etl.SAMPLES_TABLE_NAME, in_catalog=False)
+    path = scratch_path(spark, "run-summary")
+    published.run_query(folder, _RUN_SUMMARY).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def refresh_unified_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the samples and photos up to the cut-off, then the matrix, then the rest, and return the unified table."""
+    data, table = Collection(spark, data_dir), RefreshedUnified(spark, scratch_path(spark, "refreshed"))
+    register, images = data["samples_raw"], data["image_files"]
+    received, modified = (F.col(name) < moment(CUTOFF) for name in ("received_at", "modified_at"))
+    table.apply(register.where(received), images=images.where(modified))
+    table.apply(matrix=data["asv_matrix"])
+    table.apply(register.where(~received), images=images.where(~modified))
+    return table.read()
+
+
+def analyse_filtered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the unified rows, analyse those from 10 to 200 m in January 2023 to October 2024, and return the summary."""
+    folder = _new_folder(spark)
+    folder.save_unified(Collection(spark, data_dir).samples_with_counts())
+    wanted = SampleFilter(depth=(10, 200), collected=(date(2023, 1, 1), date(2024, 10, 31)))
+    return analysis.run_analysis(folder.unified_by_month(), wanted, scratch_path(spark, "analysis"))
+
+
 def acceptance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL, then save its acceptance metrics and return them."""
     data, folder = Collection(spark, data_dir), _new_folder(spark)
@@ -109,7 +145,7 @@ def export_filtered_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_count_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one wide TSV count matrix per sequencing run, and return the written lines."""
     data = Collection(spark, data_dir)
-    return exports.export_matrices(data.counts("asv_table_ref"), data["asv_taxonomy"], scratch_path(spark, "matrices"))
+    return exports.export_matrices(data["asv_counts"], data["asv_taxonomy"], scratch_path(spark, "matrices"))
 
 
 def _new_folder(spark: SparkSession) -> EtlFolder:

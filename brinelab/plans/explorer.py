@@ -34,7 +34,7 @@ def search_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples with a photo whose id or species matches a pattern, in any case."""
     data = Collection(spark, data_dir)
     found = explorer.search(data.valid_samples(), "^tq2[34]-|quel.*us")
-    pictured = SampleFilter(has_images=True).apply(unified.with_thumbnails(found, data.readable_images()))
+    pictured = SampleFilter(has_images=True).apply(unified.with_thumbnails(found, data.readable_images_of(found)))
     return pictured.select("row_no", "sample_id", "species", "image_ref", "id_matches", "species_matches")
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import math
 from datetime import datetime
 from random import Random
 
@@ -14,7 +15,9 @@ from pyspark.errors import AnalysisException, PySparkException
 from brinelab import cli
 from brinelab.jobs import acceptance, exports, layout
 from brinelab.jobs.layout import EtlFolder
+from brinelab.operators.abundance import DIVERSITY
 from brinelab.operators.matrix import long_counts
+from brinelab.operators.unified import panel_columns, prepare
 from brinelab.sources import inputs, records
 from tests.support.builders import NOON, arrow_table, counts, frame, netcdf_file, png_file
 from tests.support.compare import assert_same_rows, rows_of
@@ -105,10 +108,74 @@ def test_gate_decides_the_status_after_the_outputs_are_written(field, caplog):
     assert run("ingest", "--enforce", "--threshold", "0.6", **field) == 0
 
 
-def test_a_broken_matrix_does_not_stop_the_ingest(field, caplog):
-    field["matrix"].write_text("sample_id\tASV001\nA\t1\t2\n")
+@pytest.mark.parametrize("text", ["sample_id\tASV001\nA\t1\t2\n", "sample_id\tASV001\tASV001\nA\t1\t2\n"])
+def test_a_broken_matrix_does_not_stop_the_ingest(field, caplog, text):
+    field["matrix"].write_text(text)
     assert run("ingest", **field) == 0
-    assert "count matrix cannot be read" in caplog.text
+    assert "count matrix cannot be read" in caplog.text and (field["output"] / layout.CLEANED).exists()
+
+
+def test_outputs_of_an_earlier_run_do_not_count_for_a_later_one(spark, field, tmp_path, monkeypatch, capsys):
+    checklist = saved(tmp_path / "names.parquet", [(1, "aus bus", "Aus bus", "species", None)], "name_backbone")
+    grid = saved(tmp_path / "grid.parquet", [("t", None, 0.0, 0.0, 1.0)], "env_grid")
+    assert run("ingest", **field, checklist=checklist) == run("etl", **field) == 0
+    run("audit", samples=field["samples"], grid=grid, output=field["output"])
+    printed = capsys.readouterr().out
+    assert "image_coverage" in printed and "species_match" not in printed
+
+    monkeypatch.setattr(records, "write_csv", lambda *_: 1 / 0)
+    assert run("etl", **field) == 1
+    assert "finished_at" not in json.loads((field["output"] / layout.PROVENANCE).read_text())
+
+
+def test_features_of_any_name_are_analysed_and_other_months_are_not_read(spark, field, tmp_path, caplog):
+    field["samples"].write_text(SHEET.replace("2023-01-02", "2023-02-02"))
+    field["matrix"].write_text("sample_id\tASV.2\tASV_3a\totu 7\nA\t50\t25\t25\n")
+    assert run("etl", **field) == 0
+    table = field["output"] / layout.UNIFIED
+    assert prepare(spark.read.parquet(str(table)).drop("has_asv")).where("has_asv").count() == 1
+
+    (february,) = (table / "stored_month=2023-02").glob("part-*")
+    february.write_bytes(b"damaged by the test")
+    assert run("analyse", "--collected", "2023-01-01", "2023-01-31", unified=table, output=tmp_path / "some") == 0
+    diversity = stored(tmp_path / "some/diversity", "sample_id", "depth_m", *DIVERSITY)
+    assert_same_rows(diversity, [("A", 25.1, 1.5 * math.log(2), 0.625, 3, 100)])
+    assert stored(tmp_path / "some/species_counts", "species", "samples") == [("Aus bus", 1)]
+    assert stored(tmp_path / "some/histograms", "samples") == [(1,)] * 3
+    assert ("otu 7", 25.0) in stored(tmp_path / "some/statistics", "column_name", "q50")
+
+    assert run("analyse", "--collected", "2001-01-01", "2001-01-31", unified=table, output=tmp_path / "none") == 0
+    assert "keep no rows" in caplog.text
+
+
+def test_features_of_a_foreign_table_are_known_by_their_prefix(spark):
+    table = spark.sql("SELECT 1D AS latitude, 2D AS longitude, 'run' AS asv_table_ref, '97' AS `ASV.2`, NULL AS asv_3a")
+    assert panel_columns(table) == ["ASV.2", "asv_3a"]
+    assert rows_of(prepare(table).select("`ASV.2`", "has_asv")) == [(97, True)]
+
+
+def test_published_samples_are_found_by_name_in_the_folder_and_cannot_be_changed(spark, field, tmp_path):
+    assert run("ingest", "--table", "catch", samples=field["samples"], output=field["output"]) == 0
+    spark.sql("DROP TABLE catch")
+    with pytest.raises(AnalysisException):
+        run("sql", "INSERT INTO catch SELECT * FROM catch", folder=field["output"])
+    assert run("sql", "SELECT sample_id, depth_m FROM catch", folder=field["output"], output=tmp_path / "answer") == 0
+    assert stored(tmp_path / "answer", "sample_id", "depth_m") == [("A", 25.1), ("B", None)]
+    assert run("sql", "SELECT 1", folder=tmp_path) == 1
+
+
+def test_a_taxon_map_saved_as_one_object(spark, field, tmp_path, caplog):
+    entries = {'A. "b"': {"taxon_key": 7, "accepted_name": "Aë"}, " ": {"match": None}, "Aus bus": {"error": "timeout"}}
+    path = tmp_path / "map.json"
+    path.write_text(json.dumps(entries | {"null": None}, indent=2))
+    names = frame(spark, [(name,) for name in [*entries, 'a. "b"', "null", "null", None]], "species string")
+    expected = [('A. "b"', "matched", 7, "Aë"), (" ", "blank", None, None), ("Aus bus", "error", None, None)]
+    expected += [(name, "absent", None, None) for name in ('a. "b"', "null")]
+    assert_same_rows(acceptance.audit_saved_names(names, str(path)), [(*row, 0.6, False) for row in expected])
+
+    assert run("audit-names", samples=field["samples"], taxon_map=path) == 2
+    assert run("audit-names", samples=field["samples"], taxon_map=tmp_path / "absent.json") == 0
+    assert "names are not checked" in caplog.text
 
 
 def test_integration_takes_cleaned_samples_from_anywhere(field, tmp_path):
@@ -200,13 +267,22 @@ def test_exported_matrices_load_back(spark, tmp_path):
     assert loaded == [("A", "f1", 2), ("A", "f3", 4), ("B", "f2", 3)]
 
 
-def test_a_long_matrix_is_written_in_ordered_parts(spark, configure, tmp_path):
+def test_a_long_matrix_is_written_in_parts_that_both_loaders_read_whole(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    table = counts(spark, {f"S{k:03}": {"f": k} for k in range(1, 200)}, run="big")
-    exports.export_matrices(table, frame(spark, [], "asv_taxonomy"), str(tmp_path / "out"), lines_per_part=20)
-    parts = sorted((tmp_path / "out" / "run=big").glob("part-*"))
+    cells = [(f"S{k:04}", f"f{k % 3}", k) for k in range(1, 6001)]
+    table = counts(spark, {sample: {feature: n} for sample, feature, n in cells}, run="big")
+    written = exports.export_matrices(table, frame(spark, [], "asv_taxonomy"), str(tmp_path / "out"))
+    parts = sorted((tmp_path / "out/run=big").glob("part-*"))
     lines = "".join(part.read_text() for part in parts).splitlines()
-    assert len(parts) > 1 and lines[2:] == [f"S{k:03}\t{k}" for k in range(1, 200)]
+    assert len(parts) > 1 and [line[:5] for line in lines[2:]] == [sample for sample, _, _ in cells]
+    assert_same_rows(written, [("big", line_no, line) for line_no, line in enumerate(lines, 1)])
+
+    for name, files in (("all", tmp_path / "out"), ("one", tmp_path / "out/run=big")):
+        assert run("load-matrices", files=files, output=tmp_path / name) == 0
+        assert stored(tmp_path / name / "counts", "sample_id", "asv_id", "n") == cells
+        assert stored(tmp_path / name / "rejected_files", "file_name") == []
+    opened = long_counts(inputs.open_matrix(spark, str(tmp_path / "out/run=big")))
+    assert_same_rows(opened.select("sample_id", "asv_id", "n"), cells)
 
 
 def test_folders_of_deliveries_load_and_list_their_rejects(spark, tmp_path):

@@ -10,11 +10,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from brinelab import scratch
-from brinelab.operators import components, cooccurrence, distribution, gap_fill, joins, ranking, similarity, taxonomy
+from brinelab.operators import (
+    components,
+    cooccurrence,
+    distribution,
+    gap_fill,
+    images,
+    joins,
+    ranking,
+    similarity,
+    taxonomy,
+)
 from brinelab.operators.explorer import SampleFilter
-from brinelab.plans import diversity, quality, statistics
+from brinelab.operators.quantiles import Search, ranked_values
+from brinelab.plans import diversity, environment, explorer, quality, statistics
+from brinelab.sources.commits import BUCKETS, KeyedTable, newest_per
 from tests.support import brute_force
-from tests.support.builders import counts, frame, samples
+from tests.support.builders import counts, frame, image_files, png_file, register, samples
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -23,6 +35,10 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def shuffles(rows, capsys):
+    return plan_of(rows, capsys).count(") Exchange")
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_splits_a_hot_key_even_against_its_own_aggregate(spark, configure, capsys, how):
     configure(
@@ -39,19 +55,87 @@ def test_lookup_splits_a_hot_key_even_against_its_own_aggregate(spark, configure
     assert "skew=true" in plan_of(joined, capsys)
 
 
-@pytest.mark.parametrize("task_rows", [1, 7, 1000])
-def test_salting_changes_nothing_about_a_left_join(spark, task_rows):
+@pytest.mark.parametrize("fan_out", [1, 7, 1000])
+def test_salting_changes_nothing_about_a_left_join(spark, fan_out):
     rows = frame(spark, [("hot", 1), ("hot", 2), ("cold", 3), ("alone", 4), (None, 5)], "key string, row bigint")
     partners = frame(spark, list(zip(["hot"] * 40 + [None] * 9 + ["cold"], range(50))), "key string, partner bigint")
-    salted = joins.salted_left_join(rows, partners, "key", "partner", task_rows)
+    salted = joins.salted_left_join(rows, partners, "key", "partner", fan_out)
     assert_same_rows(salted, rows_of(rows.join(partners, "key", "left")))
 
 
-def test_only_a_small_table_is_broadcast(spark, configure, capsys, monkeypatch):
+def test_an_id_that_is_hot_on_both_sides_is_joined_by_several_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, partners = (spark.range(9000).selectExpr("greatest(id, 4999) AS key", f"id AS {n}") for n in ("row", "partner"))
+    joined = joins.salted_left_join(rows, partners, "key", "partner")
+    tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("row") * F.col("partner"))))
+    _, sizes, products = zip(*tasks)
+    assert sum(sizes) == 5000 * 5000 + 4000 and max(sizes) < sum(sizes) / 2
+    assert sum(products) == sum(range(5000)) ** 2 + sum(k * k for k in range(5000, 9000))
+
+
+@pytest.mark.parametrize(("seen", "portions"), [(3, 1), (50, 5), (97, 1)])
+def test_file_contents_are_not_shuffled_however_many_are_new(spark, configure, capsys, monkeypatch, seen, portions):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    files = spark.range(100).selectExpr("string(id) AS file_name", "id AS file_bytes")
+    unseen = list(joins.unseen_files(files, files.where(F.col("file_bytes") < seen)))
+    assert len(unseen) == portions and not any(shuffles(portion, capsys) for portion in unseen)
+    assert sorted(row[1] for portion in unseen for row in rows_of(portion)) == list(range(seen, 100))
+
+
+def test_a_search_decodes_only_the_photos_of_its_matches(spark, tmp_path, monkeypatch):
+    rows = register(spark, {"sample_id": "TQ23-1", "image_ref": "x/wanted.png"}, {"image_ref": "other.png"})
+    rows.write.parquet(str(tmp_path / "samples_raw.parquet"))
+    photos = image_files(spark, dict.fromkeys(["wanted.png", "other.png", "unused.png"], png_file(np.zeros((2, 2)))))
+    photos.write.parquet(str(tmp_path / "image_files.parquet"))
+    decoded, readable = [], images.readable
+
+    def watched(files):
+        decoded.extend(rows_of(files.select("file_name")))
+        return readable(files)
+
+    monkeypatch.setattr(images, "readable", watched)
+    assert rows_of(explorer.search_samples(spark, str(tmp_path)).select("sample_id")) == [("TQ23-1",)]
+    assert decoded == [("wanted.png",)]
+
+
+def test_a_few_keys_read_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", newest_per("id"))
+    for rows in (spark.range(1000), spark.range(0), spark.range(500, 1500)):
+        table.commit(rows)
+    found = table.changes_for(spark.range(700, 701))
+    assert_same_rows(found, [(700, 0), (700, 2)])
+    assert len(found.inputFiles()) == 2 and len(table.changes().inputFiles()) >= 2 * BUCKETS
+    assert table.changes_for(spark.range(0)).isEmpty() and table.read().count() == 1500
+
+
+@pytest.mark.parametrize("query", [environment.grid_first_slice, explorer.explorer_page_index])
+def test_a_large_table_is_not_shuffled_to_meet_a_tiny_one(spark, configure, data_root, capsys, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert not shuffles(query(spark, str(data_root / "sf0.001")), capsys)
+
+
+def test_the_first_slice_asks_the_scan_for_early_steps_only(spark, data_root, capsys):
+    assert "LessThanOrEqual(step_time" in plan_of(environment.grid_first_slice(spark, str(data_root / "sf0.001")), capsys)
+
+
+def test_ranked_values_are_exact_however_they_are_spread(spark):
+    random = np.random.default_rng(6)
+    columns = [
+        random.normal(size=20_000),
+        np.append(1e9 + np.arange(5000) * 2.0**-23, [-1e300, np.inf]),
+        random.choice([0.0, 0.0, 1e-30, 7.0], 5000),
+    ]
+    rows = [(position, value) for position, column in enumerate(columns) for value in column.tolist()]
+    searches = [Search(k, rank, c.min(), c.max()) for k, c in enumerate(columns) for rank in (0, 1, 2700, len(c) - 1)]
+    found = ranked_values(frame(spark, rows, "position bigint, value double"), searches)
+    assert found == {(k, rank): np.sort(columns[k])[rank] for k, rank, *_ in searches}
+
+
+def test_only_a_small_table_is_broadcast(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for size, broadcast in ((10, True), (11, False)):
-        joined = joins.lookup(spark.range(5), joins.broadcast_if_small(spark.range(size)), "id")
+        joined = joins.lookup(spark.range(5), joins.broadcast_if_small(spark.range(size), max_rows=10), "id")
         assert ("BroadcastHashJoin" in plan_of(joined, capsys)) == broadcast
 
 
@@ -182,3 +266,8 @@ def test_plans_stay_in_the_jvm_and_skip_bulky_columns(spark, data_root, capsys,
 
 def test_each_cell_is_parsed_once_however_it_is_filtered(spark, data_root, capsys):
     assert plan_of(statistics.monthly_counts(spark, str(data_root / "sf0.001")), capsys).count("regexp_extract") == 1
+
+
+def test_counts_are_summed_before_their_first_shuffle_at_any_size(spark, data_root, capsys):
+    plan = plan_of(diversity.sample_diversity(spark, str(data_root / "sf0.001")), capsys)
+    assert plan.index("partial_sum") < plan.index(") Exchange")
