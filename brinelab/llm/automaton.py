@@ -26,10 +26,12 @@ class SuffixAutomaton:
         for item in items:
             self._mark_windows(*item)
 
-        # The shortest window among a state's suffixes; a match below that length needs no further look.
-        self.shortest_window = [math.inf] * len(self.link)
+        # Among a state's suffixes, the shortest window, below which a match needs no further look, and the nearest
+        # state that holds any.
+        self.shortest_window, self.nearest_holder = [math.inf] * len(self.link), [0] * len(self.link)
         for state in sorted(range(1, len(self.link)), key=self.longest.__getitem__):
             self.shortest_window[state] = min([self.shortest_window[self.link[state]], *self.windows.get(state, ())])
+            self.nearest_holder[state] = state if state in self.windows else self.nearest_holder[self.link[state]]
 
     def scan(self, words: Iterable[bytes]) -> tuple[int, list[tuple[int, int]], set]:
         """The number of words, the spans covered by windows, and the names of the items that those come from."""
@@ -53,7 +55,8 @@ class SuffixAutomaton:
 
     def _windows_ending(self, state: int, length: int) -> Iterator[tuple[int, int]]:
         while self.shortest_window[state] <= length:
-            yield from ((state, size) for size in self.windows.get(state, ()) if size <= length)
+            state = self.nearest_holder[state]
+            yield from ((state, size) for size in self.windows[state] if size <= length)
             state = self.link[state]
 
     def _mark_windows(self, name: Hashable, words: Sequence[bytes], size: int) -> None:

@@ -54,7 +54,12 @@ def test_the_automaton_finds_exactly_the_windows(items, text):
     items = [(name, words, min(size, len(words))) for name, (words, size) in enumerate(items)]
     n_words, spans, names = SuffixAutomaton(items).scan(text)
     hit, expected_names = search(text, windows_of(items))
-    assert (n_words, [place for span in spans for place in range(*span)], names) == (len(text), sorted(hit), expected_names)
+    assert [place for span in spans for place in range(*span)] == sorted(hit)
+    assert (n_words, names) == (len(text), expected_names)
+
+
+def test_a_long_item_of_one_repeated_word_is_scanned_in_linear_time():
+    assert SuffixAutomaton([(1, "a" * 100_000, 10)]).scan("a" * 100_000) == (100_000, [(0, 100_000)], {1})
 
 
 def test_the_query_matches_brute_force(spark, corpus_dir):
