@@ -2,8 +2,8 @@
 
 In the *flight*, the inclusion probabilities take a fair random walk inside the null space of the balancing
 constraints, so that neither the totals nor any unit's chance changes. Every step settles a unit at 0 or 1, until no
-more units are open than there are constraints. Blocks fly side by side and pool their open units for the next
-round. A stratum's last block *lands*: it gives up the constraints one by one, the last first.
+more units are open than there are constraints. Blocks fly side by side and pool their open units at the next
+level. A stratum's last block *lands*: it gives up the constraints one by one, the last first.
 """
 
 from functools import reduce
@@ -38,7 +38,7 @@ def balanced_sample(units: DataFrame, seed: int = 0, block_size: int = BLOCK_SIZ
     units = stored(units.select("stratum", "unit", "probability", "amounts"), "cube-units")
     drawn = [units.where("probability >= 1")]
     while not (open_units := units.where("probability > 0 AND probability < 1")).isEmpty():
-        units = stored(_round(open_units, seed, len(drawn), block_size).where("probability > 0"), "cube-units")
+        units = stored(_level(open_units, seed, len(drawn), block_size).where("probability > 0"), "cube-units")
         drawn.append(units.where("probability >= 1"))
     return reduce(DataFrame.union, drawn).select("stratum", "unit")
 
@@ -67,14 +67,14 @@ def landing(probabilities: np.ndarray, amounts: np.ndarray, random: np.random.Ge
     return np.rint(probabilities)
 
 
-def _round(units: DataFrame, seed: int, round_no: int, block_size: int) -> DataFrame:
+def _level(units: DataFrame, seed: int, level: int, block_size: int) -> DataFrame:
     def fly(block: pd.DataFrame) -> pd.DataFrame:
-        return _fly_block(seed, round_no, block)
+        return _fly_block(seed, level, block)
 
     sizes = units.groupBy("stratum").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     return (
         lookup(units, broadcast_if_small(sizes), "stratum")
-        .withColumn("block", F.pmod(F.xxhash64("unit", F.lit(seed), F.lit(round_no)), "blocks"))
+        .withColumn("block", F.pmod(F.xxhash64("unit", F.lit(seed), F.lit(level)), "blocks"))
         .repartition(task_count(units.sparkSession), "stratum", "block")
         .groupBy("stratum", "block")
         .applyInPandas(fly, units.schema)
@@ -94,12 +94,12 @@ def _null_direction(probabilities: np.ndarray, amounts: np.ndarray) -> np.ndarra
     return None
 
 
-def _fly_block(seed: int, round_no: int, block: pd.DataFrame) -> pd.DataFrame:
+def _fly_block(seed: int, level: int, block: pd.DataFrame) -> pd.DataFrame:
     """The largest units move first, so that small ones tend to be left for the landing."""
     amounts = np.stack(block["amounts"])
     order = np.lexsort([block["unit"], -amounts[:, 0]])
     block, amounts = block.iloc[order], amounts[order]
-    random = np.random.default_rng([seed % 2**64, round_no, int(block["unit"].iloc[0]) % 2**64])
+    random = np.random.default_rng([seed % 2**64, level, int(block["unit"].iloc[0]) % 2**64])
     step = _last_flight if block["blocks"].iloc[0] == 1 else flight
     probabilities = step(block["probability"].to_numpy(), amounts, random)
     return block.assign(probability=probabilities).drop(columns=["blocks", "block"])

@@ -76,7 +76,7 @@ def _findings(documents: DataFrame, items: DataFrame, limits: MatchLimits) -> Da
 
 
 def _automata(items: DataFrame, limits: MatchLimits) -> Iterator[SuffixAutomaton]:
-    """At least one automaton. An item too long for one is cut into pieces that overlap by all but a word of a window."""
+    """At least one automaton. An item too long for one is cut into pieces that overlap enough to lose no window."""
     pieces, size = [], 0
     for item_id, text in items.select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator():
         item = list(words.words(words.fold(bytes(text))))

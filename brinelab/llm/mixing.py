@@ -58,7 +58,7 @@ def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add each source's ``target``, given its ``source_size`` and ``weight``.
 
     The budget is shared by weight. What a source cannot supply is shared again among the others, until none is
-    asked for too much. Each round raises one number, the words per unit of weight, and brings one row back.
+    asked for too much. Each step raises one number, the words per unit of weight, and brings one row back.
     """
     most = F.col("source_size") * recipe.max_repeats
     level, full_before = 0.0, -1

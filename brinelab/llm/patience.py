@@ -25,8 +25,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
         if not (ours and theirs):
             continue
         in_text, in_template = _unique_words(text, ours), _unique_words(template, theirs)
-        anchors = longest_increasing([(place, in_template[word]) for word, place in in_text.items() if word in in_template])
-        if anchors:
+        shared = [(place, in_template[word]) for word, place in in_text.items() if word in in_template]
+        if anchors := longest_increasing(shared):
             pairs += anchors
             posts = [(ours.start - 1, theirs.start - 1), *anchors, (ours.stop, theirs.stop)]
             gaps += [(range(a[0] + 1, b[0]), range(a[1] + 1, b[1])) for a, b in pairwise(posts)]

@@ -81,7 +81,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of fifty or more words that occur earlier in the corpus."""
-    return repeats.remove_repeated_passages(_documents(spark, data_dir))
+    cleaned = repeats.remove_repeated_passages(_documents(spark, data_dir))
+    return cleaned.withColumn("has_repeats", F.col("n_repeated") > 0).withColumnRenamed("clean_text", "text")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

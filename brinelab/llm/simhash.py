@@ -46,8 +46,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, radius:
     that its links reach. Rows with a null id take part; a component of nothing else has a null name.
     """
     prints = stored(documents.select("doc_id", fingerprint(shingle_words).alias("fingerprint")), "fingerprints")
-    leaders = _leaders(prints, F.col("doc_id"), radius).withColumnRenamed("leader", "component_id")
-    return lookup(prints, leaders, "fingerprint")
+    components = checkpoint(_components(prints, "doc_id", radius))
+    names = components.groupBy("component").agg(F.min("first").alias("component_id"))
+    return lookup(prints, lookup(components, names, "component").select("fingerprint", "component_id"), "fingerprint")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -58,7 +59,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
     identity = {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *[key.alias(name) for name, key in identity.items()])
     prints = documents.select(rank.alias("rank"), fingerprint(shingle_words).alias("fingerprint"))
-    groups = _components(stored(prints, "fingerprints"), F.col("rank"), radius).groupBy("component")
+    groups = _components(stored(prints, "fingerprints"), "rank", radius).groupBy("component")
     leaders = groups.agg(F.min("first").alias("leader")).select("leader.id_hash", "leader.text_hash")
     rows = first_per(packed(documents, **identity), list(identity), ["row.doc_id"])
     return unpacked(rows.join(leaders, list(identity), "left_semi"))
@@ -71,6 +72,7 @@ def covering_masks(radius: int, settled: int = 0) -> list[int]:
     is not orthogonal to v. Any ``radius`` vectors leave some v orthogonal to them all. Unit vectors are dealt first,
     so that each mask shows a further bit while more than ``radius`` are free.
     """
+    # The multiplier scatters the other vectors, which keeps the masks balanced when there are more than bits.
     vectors = sorted(range(1, 2 ** (radius + 1)), key=lambda vector: (vector.bit_count() > 1, vector * 40503 % 65536))
     free = [bit for bit in range(64) if not settled >> bit & 1]
     dealt = {bit: vectors[place % len(vectors)] for place, bit in enumerate(free)}
@@ -82,7 +84,7 @@ def links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE)
     """Edges (``src``, ``dst``) that connect distinct fingerprints exactly as all pairs within ``radius`` would.
 
     The members of a crowded bucket agree on its mask, so covering the remaining bits again divides the bucket
-    without parting any close pair for good. Each round about halves the free bits.
+    without parting any close pair for good. Each level about halves the free bits.
     """
     if not 0 <= radius < bucket_size.bit_length():
         raise ValueError("Need radius >= 0 and 2 ** radius <= bucket_size")
@@ -92,7 +94,7 @@ def links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE)
         entries = entries.selectExpr("fingerprint", "CAST(mask AS bigint) AS mask", "fingerprint & mask AS bits")
         crowded = broadcast_if_small(entries.groupBy(_BUCKET).count().where(F.col("count") > bucket_size))
         comparable.append(entries.join(crowded, _BUCKET, "left_anti"))
-        # The masks of a round are bounded by the radius, whatever the data.
+        # The masks of a level are bounded by the radius, whatever the data.
         masks = crowded.select("mask").distinct().toArrow()["mask"].to_pylist()
         if not masks:
             break
@@ -104,20 +106,13 @@ def links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCKET_SIZE)
     return buckets.mapInArrow(partial(_spanning_edges, radius), "src bigint, dst bigint").distinct()
 
 
-def _components(prints: DataFrame, rank: Column, radius: int) -> DataFrame:
+def _components(prints: DataFrame, rank: str, radius: int) -> DataFrame:
     """Each distinct fingerprint with its ``component`` and the ``first`` rank among its documents."""
     distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     labels = connected_components(links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     return distinct.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def _leaders(prints: DataFrame, rank: Column, radius: int) -> DataFrame:
-    """Each distinct fingerprint with the first rank in its whole component, as ``leader``."""
-    components = checkpoint(_components(prints, rank, radius))
-    leaders = components.groupBy("component").agg(F.min("first").alias("leader"))
-    return lookup(components, leaders, "component").select("fingerprint", "leader")
-
-
 def _fingerprint(shingle_words: int, text: bytes) -> int:
     stream = words.words(text.lower())
     opening = list(islice(stream, shingle_words))

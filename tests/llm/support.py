@@ -1,12 +1,16 @@
 """Small corpora, made up for the tests."""
 
 import re
+import zlib
 from collections.abc import Iterable
 from random import Random
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from brinelab.llm.corpus import tokenizer_file
 from tests.support.builders import frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
@@ -28,6 +32,15 @@ def lower(text: str | None) -> str:
     return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
 
 
+def encoded(texts: Iterable[str | None], file: str | None = None) -> list[list[int]]:
+    tokenizer = Tokenizer.from_file(file or tokenizer_file())
+    return [one.ids for one in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+
+
+def checksum(ids: list[int]) -> int:
+    return zlib.crc32(np.array([*ids, 0], "<u4").tobytes())
+
+
 def prose(random: Random, n_words: int) -> str:
     """Invented sentences and lines in which runs of five words practically never repeat."""
     words = ["".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(n_words)]

@@ -24,7 +24,8 @@ CLASSIFIERS = [(quality_classifier, quality_classifier.with_quality), (toxicity,
 def test_the_linear_time_score_is_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     parameters, indices, values = random.normal(size=(30, 5)), np.array([3, 7, 8, 21]), random.normal(size=4)
-    pairs = sum(parameters[i, 1:] @ parameters[j, 1:] * x * y for (i, x), (j, y) in combinations(zip(indices, values), 2))
+    factors = parameters[:, 1:]
+    pairs = sum(factors[i] @ factors[j] * x * y for (i, x), (j, y) in combinations(zip(indices, values), 2))
     score = FactorisationMachine(0.5, parameters).log_odds((indices, values))
     assert score == pytest.approx(0.5 + parameters[indices, 0] @ values + pairs)
 
@@ -36,7 +37,8 @@ def test_the_machine_learns_what_no_linear_model_can():
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "rare", "least"), [(queries.quality_scores, "quality", 0, 0.95), (queries.toxicity_scores, "toxic", 1, 0.85)]
+    ("query", "label", "rare", "least"),
+    [(queries.quality_scores, "quality", 0, 0.95), (queries.toxicity_scores, "toxic", 1, 0.9)],
 )
 def test_held_out_precision_and_recall(spark, data_root, query, label, rare, least):
     scores = query(spark, str(data_root / "sf0.1")).toPandas()
@@ -80,7 +82,8 @@ def test_the_sample_is_bounded_and_holds_each_text_once(spark):
     texts, classes = labelled_sample(documents, labels, F.col("text"), SampleLimit())
     assert len(texts) == 51 and [text for text, label in zip(texts.to_pylist(), classes) if label] == ["copy"]
     assert len(labelled_sample(documents, labels, F.col("text"), SampleLimit(documents=9))[0]) == 9
-    assert 90 < len("".join(labelled_sample(documents, labels, F.col("text"), SampleLimit(text_bytes=100))[0].to_pylist())) <= 100
+    texts, _ = labelled_sample(documents, labels, F.col("text"), SampleLimit(text_bytes=100))
+    assert 90 < len("".join(texts.to_pylist())) <= 100
 
 
 @pytest.mark.parametrize(("classifier", "scored"), CLASSIFIERS)

@@ -72,7 +72,8 @@ def test_the_query_matches_brute_force(spark, corpus_dir):
 @pytest.mark.parametrize("automaton_words", [25, 1000])
 def test_odd_rows_and_items_with_one_automaton_or_several(spark, odd, automaton_words):
     rows = odd_rows()
-    items = [(10, rows[7][1][:400]), (9, "ONE!"), (9, rows[11][1][-200:]), (None, "İİ àb"), (None, "ÀB"), (3, None), (4, "?")]
+    items = [(10, rows[7][1][:400]), (9, "ONE!"), (9, rows[11][1][-200:])]
+    items += [(None, "İİ àb"), (None, "ÀB"), (3, None), (4, "?")]
     found = find_contamination(odd, frame(spark, items, ITEMS), MatchLimits(automaton_words=automaton_words))
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected_findings(rows, items))
     assert found.columns.count("n_words") == 1 and "row" in found.columns

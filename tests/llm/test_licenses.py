@@ -72,12 +72,13 @@ def test_the_query_finds_the_notices_in_the_corpus(spark, corpus_dir):
         "CC BY-NC 4.0": "CC-BY-NC-4.0",
         "All rights reserved": "LicenseRef-All-Rights-Reserved",
     }
-    documents = stored_rows(corpus_dir, "documents")
-    stated = {(row[0], name) for row in documents for notice, name in notices.items() if notice.lower() in row[1].lower()}
+    texts = {doc_id: text.lower() for doc_id, text, *_ in stored_rows(corpus_dir, "documents")}
+    stated = {(key, name) for key in texts for notice, name in notices.items() if notice.lower() in texts[key]}
     found = queries.license_findings(spark, corpus_dir).selectExpr("doc_id", "explode(matches.license)")
     assert set(rows_of(found)) == stated and len(stated) > 10
 
 
 def test_odd_and_empty_tables(odd, empty):
-    assert rows_of(scan_licenses(odd).select("license", "coverage", "matches", "row")) == [(None, 0.0, [], "theirs")] * len(odd_rows())
+    found = scan_licenses(odd).select("license", "coverage", "matches", "row")
+    assert rows_of(found) == [(None, 0.0, [], "theirs")] * len(odd_rows())
     assert scan_licenses(empty).isEmpty()

@@ -45,14 +45,15 @@ def test_equal_and_empty_units_land():
         assert cube.landing(cube.flight(np.full(10, 0.32), amounts, random), amounts, random).sum() == 3
 
 
-def test_a_large_stratum_is_balanced_over_several_rounds_whatever_the_partitioning(spark):
+def test_a_large_stratum_is_balanced_over_several_levels_whatever_the_partitioning(spark):
     sizes = np.random.default_rng(1).integers(1, 1000, 3000)
     units = pd.DataFrame({"stratum": np.arange(3000) // 2900, "unit": range(3000), "probability": 0.37, "size": sizes})
     table = spark.createDataFrame(units).selectExpr("*", "array(double(size), 1D) AS amounts")
     drawn = rows_of(cube.balanced_sample(table, block_size=32))
     assert_same_rows(cube.balanced_sample(table.repartition(3, "size"), block_size=32), drawn)
 
-    expected, found = (rows.groupby("stratum")["size"].agg(["sum", "count"]) for rows in (units, units.iloc[[u for _, u in drawn]]))
+    sample = units.iloc[[unit for _, unit in drawn]]
+    expected, found = (rows.groupby("stratum")["size"].agg(["sum", "count"]) for rows in (units, sample))
     assert ((found - 0.37 * expected).abs() <= [500, 2]).all(axis=None)
 
 

@@ -52,7 +52,8 @@ def test_estimates_ignore_a_fifth_of_outliers_in_each_group(spark):
     truths = {1: ([0, 0], [[400, 320], [320, 400]]), 2: ([500, -90], [[900, -300], [-300, 200]])}
     rows = []
     for group, (centre, covariance) in truths.items():
-        points = [*random.multivariate_normal(centre, covariance, 4000), *random.normal(centre, 3, (1000, 2)) + [60, -80]]
+        outliers = random.normal(centre, 3, (1000, 2)) + [60, -80]
+        points = [*random.multivariate_normal(centre, covariance, 4000), *outliers]
         rows += [(group, point.tolist()) for point in points]
     estimates = mcd.robust_estimates(spark.createDataFrame(pd.DataFrame(rows, columns=["group", "x"])), 2)
     assert estimates.count() == 2

@@ -29,7 +29,7 @@ def brute_force(documents, length):
 
 
 def as_words(result):
-    return [(*row[:-1], split(row[-1])) for row in rows_of(result.drop("removed_spans"))]
+    return [(*row[:-1], split(row[-1])) for row in rows_of(result.drop("removed_spans", "has_repeats"))]
 
 
 @pytest.mark.parametrize(("length", "block_size"), [(1, 50), (7, 3), (12, 1000), (12, 2)])

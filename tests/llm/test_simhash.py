@@ -21,7 +21,7 @@ def fingerprint(text):
 
 
 def groups_of(prints, radius):
-    return brute_force.components(prints, lambda one: [other for other in prints if (one ^ other).bit_count() <= radius])
+    return brute_force.components(prints, lambda a: [b for b in prints if (a ^ b).bit_count() <= radius])
 
 
 def expected_groups(documents):
@@ -53,11 +53,13 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, radius, bucket
 
 
 def test_the_query_matches_brute_force(spark, corpus_dir):
-    assert_same_rows(queries.near_duplicate_groups(spark, corpus_dir), expected_groups(stored_rows(corpus_dir, "documents")))
+    expected = expected_groups(stored_rows(corpus_dir, "documents"))
+    assert_same_rows(queries.near_duplicate_groups(spark, corpus_dir), expected)
 
 
 def test_odd_and_empty_tables(odd, empty):
-    found = [(doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first in rows_of(simhash.near_duplicate_groups(odd))]
+    groups = rows_of(simhash.near_duplicate_groups(odd))
+    found = [(doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first in groups]
     assert_same_rows(found, expected_groups(odd_rows()))
     assert simhash.near_duplicate_groups(empty).isEmpty()
 

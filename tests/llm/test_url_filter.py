@@ -62,7 +62,8 @@ def test_the_index_loses_no_rule(spark):
     def address(wild=()):
         pieces = ["a", "b", "ab", "B", "c+", "(", "\\", "$", "\n", *wild]
         labels = ["".join(random.choices(pieces, k=random.randint(1, 2))) for _ in range(random.randint(1, 3))]
-        return ".".join(labels) + "".join(random.choices(["/" + piece for piece in pieces] + pieces, k=random.randint(0, 3)))
+        steps = random.choices([f"/{piece}" for piece in pieces] + pieces, k=random.randint(0, 3))
+        return ".".join(labels) + "".join(steps)
 
     rules = [(random.choice(["allow", "block"]), address(wild="**")) for _ in range(150)]
     urls = [f"http://{address()}" for _ in range(1500)]
@@ -74,11 +75,9 @@ def test_the_index_loses_no_rule(spark):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = frame(spark, [(token,) for token in ["com"] * 9 + ["example"] * 5 + ["shop"] * 2], "token string")
-    rules = rule_table(spark, [("block", rule) for rule in ("example.com/shop/", "example.com/shop", "*ample.com", "*/x")])
-    assert_same_rows(
-        rule_index(rules, tokens).select("rule", "token"),
-        [("example.com/shop/", "shop"), ("example.com/shop", "example"), ("*ample.com", "com"), ("*/x", "*")],
-    )
+    expected = {"example.com/shop/": "shop", "example.com/shop": "example", "*ample.com": "com", "*/x": "*"}
+    rules = rule_table(spark, [("block", rule) for rule in expected])
+    assert_same_rows(rule_index(rules, tokens).select("rule", "token"), expected.items())
 
 
 def test_empty_tables(spark):
