@@ -28,7 +28,7 @@ def attach(folder: EtlFolder) -> None:
 
 
 def run_query(folder: EtlFolder, query: str) -> DataFrame:
-    """Answer a SQL query over the folder's published tables, in a new session so that no name of the caller's changes."""
+    """Answer a SQL query over the folder's published tables, in a new session with names of its own."""
     reader = EtlFolder(folder.spark.newSession(), folder.root)
     attach(reader)
     return reader.spark.sql(query)

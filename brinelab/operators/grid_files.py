@@ -21,6 +21,7 @@ from brinelab.operators.distribution import spread, task_count
 from brinelab.sources.netcdf import UnreadableGrid, Variable, read_values, read_variables
 
 _CATALOG_FIELDS = "var_name string, status string, dims string, shape string, units string"
+_PROBLEM_FIELDS = "var_name string, status string, reason string"
 _SLAB_FIELDS = (
     "var_name string, first_element bigint, stored array<double>, "
     "lats array<double>, lat_stride bigint, lons array<double>, lon_stride bigint, "
@@ -50,7 +51,7 @@ def problems(files: DataFrame) -> DataFrame:
     A file is ``unreadable`` or has ``no_variables``. A variable is ``skipped``, or has an ``undecodable_time``, in
     which case its rows keep their ``time_idx`` but have no ``step_time``.
     """
-    return _for_each_file(spread(files), lambda file, _: _problems(file), "var_name string, status string, reason string")
+    return _for_each_file(spread(files), lambda file, _: _problems(file), _PROBLEM_FIELDS)
 
 
 def grid_rows(files: DataFrame, slab_values: int = _SLAB_VALUES) -> DataFrame:

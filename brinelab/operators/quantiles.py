@@ -57,5 +57,6 @@ def _narrowed(values: DataFrame, searches: Sequence[Search]) -> list[Search]:
         .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
         .withColumn("below", F.get(ranges, "range_no")["below"] + so_far - F.col("size"))
         .withColumn("rank", F.explode(F.get(ranges, "range_no")["ranks"]))
+        .where("rank >= below AND rank < below + size")
     )
-    return [Search(*row) for row in bins.where("rank >= below AND rank < below + size").select(*Search._fields).collect()]
+    return [Search(*row) for row in bins.select(*Search._fields).collect()]

@@ -109,8 +109,8 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 
     described = [{"column_name": name, "value_count": 0} for name in columns]
     for position, (count, mean, deviation, low, high) in summaries.items():
-        deviation = None if columns[position] in times else deviation
-        described[position].update(value_count=count, mean_value=mean, std_value=deviation, min_value=low, max_value=high)
+        described[position].update(value_count=count, mean_value=mean, min_value=low, max_value=high)
+        described[position]["std_value"] = None if columns[position] in times else deviation
         for name, fraction in _QUARTILES.items():
             place = (count - 1) * fraction
             lower, upper = ranked[position, math.floor(place)], ranked[position, math.ceil(place)]

@@ -92,7 +92,7 @@ def query_published_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_unified_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the samples and photos up to the cut-off, then the matrix, then the rest, and return the unified table."""
+    """Deliver the samples and photos up to the cut-off, then the matrix, then the rest; return the unified table."""
     data, table = Collection(spark, data_dir), RefreshedUnified(spark, scratch_path(spark, "refreshed"))
     register, images = data["samples_raw"], data["image_files"]
     received, modified = (F.col(name) < moment(CUTOFF) for name in ("received_at", "modified_at"))
@@ -103,7 +103,7 @@ def refresh_unified_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analyse_filtered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the unified rows, analyse those from 10 to 200 m in January 2023 to October 2024, and return the summary."""
+    """Store the unified rows, and analyse those from 10 to 200 m collected January 2023 to October 2024."""
     folder = _new_folder(spark)
     folder.save_unified(Collection(spark, data_dir).samples_with_counts())
     wanted = SampleFilter(depth=(10, 200), collected=(date(2023, 1, 1), date(2024, 10, 31)))

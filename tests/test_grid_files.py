@@ -119,7 +119,8 @@ def test_further_axes_become_coordinates_and_count_in_the_statistics(spark, tmp_
     levels = grid.level_stats(rows, "depth").select("level", "value_cells", "min_value", "max_value", "mean_value")
     assert_same_rows(levels, [(0.0, 30, 0.0, 44.0, 22.0), (50.0, 30, 15.0, 59.0, 37.0), (None, 60, 0.0, 59.0, 29.5)])
     files.write.parquet(str(tmp_path / "env_files.parquet"))
-    assert_same_rows(environment.env_file_stats(spark, str(tmp_path)), [("salinity", 60, 0, 0.0, 59.0, 29.5, values.std())])
+    overall = environment.env_file_stats(spark, str(tmp_path))
+    assert_same_rows(overall, [("salinity", 60, 0, 0.0, 59.0, 29.5, values.std())])
 
 
 def test_nothing_is_left_out_without_a_reason(spark):

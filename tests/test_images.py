@@ -78,7 +78,8 @@ def test_a_photo_of_over_half_a_gigabyte_of_pixels_is_done_in_little_memory(spar
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < side * side / 4
-    np.testing.assert_array_equal(png.decode(thumbnail["thumb_bytes"])[..., 0], np.pad(np.full((200, 200), 200), (200, 0)))
+    one_bright_quarter = np.pad(np.full((200, 200), 200), (200, 0))
+    np.testing.assert_array_equal(png.decode(thumbnail["thumb_bytes"])[..., 0], one_bright_quarter)
     measured = otoliths.measurements(image_files(spark, {"huge.png": data})).first()
     assert measured[1:5] == (side * side // 4, side // 2, side // 2, 2 * side)
 

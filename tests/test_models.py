@@ -68,8 +68,8 @@ def test_ordination_matches_a_singular_value_decomposition(spark, data_dir):
 
 
 def test_species_predictions_cover_exactly_the_held_out_and_unlabelled_samples(spark, data_dir):
-    rows = select(data_dir, f"SELECT sample_id, species, {EARLY} FROM first_samples SEMI JOIN abundances USING (sample_id)")
-    classes, expected = rows_to_predict(rows)
+    sequenced = "first_samples SEMI JOIN abundances USING (sample_id)"
+    classes, expected = rows_to_predict(select(data_dir, f"SELECT sample_id, species, {EARLY} FROM {sequenced}"))
 
     found = rows_of(learning.species_from_counts(spark, data_dir))
     assert_same_rows([row[:3] for row in found], expected)
@@ -78,7 +78,8 @@ def test_species_predictions_cover_exactly_the_held_out_and_unlabelled_samples(s
 
 def test_otolith_predictions_cover_exactly_the_held_out_and_unlabelled_samples(spark, data_dir):
     readable = {name for name, _, data in stored_rows(data_dir, "image_files") if brute_force.is_readable(data)}
-    rows = select(data_dir, f"SELECT sample_id, species, {EARLY}, image_name FROM first_samples WHERE image_ref NOTNULL")
+    pictured = "first_samples WHERE image_ref IS NOT NULL"
+    rows = select(data_dir, f"SELECT sample_id, species, {EARLY}, image_name FROM {pictured}")
     classes, expected = rows_to_predict([row[:3] for row in rows if row[3] in readable])
 
     found = rows_of(learning.species_from_otoliths(spark, data_dir))

@@ -65,8 +65,8 @@ def test_salting_changes_nothing_about_a_left_join(spark, fan_out):
 
 def test_an_id_that_is_hot_on_both_sides_is_joined_by_several_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows, partners = (spark.range(9000).selectExpr("greatest(id, 4999) AS key", f"id AS {n}") for n in ("row", "partner"))
-    joined = joins.salted_left_join(rows, partners, "key", "partner")
+    rows = spark.range(9000).selectExpr("greatest(id, 4999) AS key", "id AS row")
+    joined = joins.salted_left_join(rows, rows.toDF("key", "partner"), "key", "partner")
     tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(F.col("row") * F.col("partner"))))
     _, sizes, products = zip(*tasks)
     assert sum(sizes) == 5000 * 5000 + 4000 and max(sizes) < sum(sizes) / 2
@@ -116,7 +116,8 @@ def test_a_large_table_is_not_shuffled_to_meet_a_tiny_one(spark, configure, data
 
 
 def test_the_first_slice_asks_the_scan_for_early_steps_only(spark, data_root, capsys):
-    assert "LessThanOrEqual(step_time" in plan_of(environment.grid_first_slice(spark, str(data_root / "sf0.001")), capsys)
+    plan = plan_of(environment.grid_first_slice(spark, str(data_root / "sf0.001")), capsys)
+    assert "LessThanOrEqual(step_time" in plan
 
 
 def test_ranked_values_are_exact_however_they_are_spread(spark):

@@ -46,7 +46,8 @@ def test_only_a_cell_without_any_value_is_land(answer):
 
 
 def test_resequencing_drift(answer):
-    found = answer("resequencing_drift", asv_counts=reads("1", A="ab", B="a") + reads("2", A="ab") + reads("3", A="cccc"))
+    counts = reads("1", A="ab", B="a") + reads("2", A="ab") + reads("3", A="cccc")
+    found = answer("resequencing_drift", asv_counts=counts)
     assert_same_rows(found, [("A", "1", 3, 2, 2 / 3), ("A", "2", 3, 2, 2 / 3), ("A", "3", 3, 4, 1.0)])
 
 
@@ -127,7 +128,8 @@ def test_taxon_abundance(answer):
 
 
 def test_density_tiles_round_down(answer):
-    rows = [at(-0.1, species="b", depth_m="10"), at(-0.2, species="a", depth_m="20"), at(-1.5, species=None, depth_m=None)]
+    rows = [at(-0.1, species="b", depth_m="10"), at(-0.2, species="a", depth_m="20")]
+    rows.append(at(-1.5, species=None, depth_m=None))
     coarse = [(1, 0, -1, 3, 2, "a", 15.0), (2, 0, -1, 2, 2, "a", 15.0), (2, 0, -2, 1, 0, None, None)]
     fine = [(3, 0, -1, 1, 1, "b", 10.0), (3, 0, -2, 1, 1, "a", 20.0), (3, 0, -12, 1, 0, None, None)]
     assert_same_rows(answer("map_density_tiles", rows), coarse + fine)
@@ -135,11 +137,13 @@ def test_density_tiles_round_down(answer):
 
 def test_map_points_are_the_first_valid_rows(answer):
     points = answer("map_points", [at(999), *[at(5)] * 2005], asv_counts=[*reads(S2="aab"), ("S2", "c", 0, "r", NOON)])
-    assert_same_rows(points, [(k, 0.0, 5.0, f"S{k}", "Aus bus", 30.0, "2023-05-01", 2 * (k == 2)) for k in range(2, 2002)])
+    expected = [(k, 0.0, 5.0, f"S{k}", "Aus bus", 30.0, "2023-05-01", 2 * (k == 2)) for k in range(2, 2002)]
+    assert_same_rows(points, expected)
 
 
 def test_each_variable_has_its_own_first_slice(answer):
-    steps = [("a", FEB, 1.0), ("a", JAN, math.inf), ("a", None, 2.0), ("b", MAY, 3.0), ("b", JUNE, 4.0), ("c", None, 5.0)]
+    steps = [("a", FEB, 1.0), ("a", JAN, math.inf), ("a", None, 2.0)]
+    steps += [("b", MAY, 3.0), ("b", JUNE, 4.0), ("c", None, 5.0)]
     found = answer("grid_first_slice", env_grid=[(name, step, 1.0, 2.0, value) for name, step, value in steps])
     assert_same_rows(found, [("a", 1.0, 2.0, JAN, None), ("b", 1.0, 2.0, MAY, 3.0), ("c", 1.0, 2.0, None, 5.0)])
 
@@ -147,22 +151,28 @@ def test_each_variable_has_its_own_first_slice(answer):
 def test_anomalies_compare_the_same_month_of_all_years(answer):
     steps = [(JAN, 10.0), (JAN.replace(year=2024), 16.0), (JAN.replace(year=2022), None), (FEB, 50.0), (None, 1.0)]
     found = answer("grid_anomalies", env_grid=[("t", step, 0.0, 0.0, value) for step, value in steps])
-    assert_same_rows(found.select("cell_value", "usual_value", "anomaly"), [(10.0, 13.0, -3.0), (16.0, 13.0, 3.0), (50.0, 50.0, 0.0)])
+    expected = [(10.0, 13.0, -3.0), (16.0, 13.0, 3.0), (50.0, 50.0, 0.0)]
+    assert_same_rows(found.select("cell_value", "usual_value", "anomaly"), expected)
 
 
 def test_coarse_means_are_weighted_by_area(answer):
     points = [(JAN, 60.0, 0.0), (FEB, 60.5, 10.0), (FEB, 60.0, math.nan), (MAY, 60.0, None), (None, 60.0, 1.0)]
     found = answer("grid_coarsen", env_grid=[("t", step, lat, -0.5, value) for step, lat, value in points])
     first, second = date(2023, 1, 1), date(2023, 4, 1)
-    assert_same_rows(found, [("t", first, 60, -1, 2, 1, 4.96183, 0.0, 10.0), ("t", second, 60, -1, 0, 1, *[None] * 3)], 1e-5)
+    expected = [("t", first, 60, -1, 2, 1, 4.96183, 0.0, 10.0), ("t", second, 60, -1, 0, 1, None, None, None)]
+    assert_same_rows(found, expected, 1e-5)
 
 
 def test_matrix_taxonomy_audit(answer):
-    texts = ["sample_id\ta\tb\tc\ntaxonomy\tAlpha\tBeta\t7", "sample_id\ta\ta\nphylum\tAlpha\talpha", "id\tb\ntaxonomy\tX"]
-    files = [(str(k), NOON, text) for k, text in enumerate(texts)]
+    texts = ["sample_id\ta\tb\tc\ntaxonomy\tAlpha\tBeta\t7", "sample_id\ta\ta\nphylum\tAlpha\talpha"]
+    files = [(str(k), NOON, text) for k, text in enumerate([*texts, "id\tb\ntaxonomy\tX"])]
     assert_same_rows(
         answer("matrix_taxonomy_audit", matrix_files=files, asv_taxonomy=[("a", "Alpha")]),
-        [("a", "Alpha", 2, True, "Alpha", True), ("a", "alpha", 1, True, "Alpha", False), ("b", "Beta", 1, False, None, False)],
+        [
+            ("a", "Alpha", 2, True, "Alpha", True),
+            ("a", "alpha", 1, True, "Alpha", False),
+            ("b", "Beta", 1, False, None, False),
+        ],
     )
 
 
@@ -177,20 +187,26 @@ def test_image_reference_audit(answer):
     files = [("a", NOON, b"12"), ("b", NOON, b""), ("c", NOON, b"1")]
     assert_same_rows(
         answer("image_reference_audit", [*rows, at(999, image_ref="c")], image_files=files),
-        [("a", "linked", 2, 1, 2), ("b", "shared", 2, 2, 0), ("c", "unused", 0, 0, 1), ("x\\c", "not_found", 1, 1, None)],
+        [
+            ("a", "linked", 2, 1, 2),
+            ("b", "shared", 2, 2, 0),
+            ("c", "unused", 0, 0, 1),
+            ("x\\c", "not_found", 1, 1, None),
+        ],
     )
 
 
 def test_sample_id_overlap(answer):
     matrix = [(1, "S3", "Alpha"), (2, "S1", "0"), (3, "S1", "1"), (4, "s2", "1"), (5, None, "1")]
-    found = answer("sample_id_overlap", [{}, {}, {}, at(999)], asv_matrix=matrix, asv_counts=reads(S1="a", S2="a", S4="a"))
+    counts = reads(S1="a", S2="a", S4="a")
+    found = answer("sample_id_overlap", [{}, {}, {}, at(999)], asv_matrix=matrix, asv_counts=counts)
     assert_same_rows(found, [("asv_matrix", 1, 2, 1), ("asv_counts", 2, 1, 1)])
 
 
 def test_filter_facets(answer):
-    rows = [at(-3.5, species="b", depth_m="0.9"), {"depth_m": "99.9", "collection_date": "2023-07-04 23:00:00"}, at(999)]
+    rows = [at(-3.5, species="b", depth_m="0.9"), {"depth_m": "99.9", "collection_date": "2023-07-04 23:00:00"}]
     expected = ["Aus bus", "b"], 0.0, 99.0, date(2023, 5, 1), date(2023, 7, 4), -10.5, 0.0, -3.5, 70.25
-    assert_same_rows(answer("filter_facets", rows), [expected])
+    assert_same_rows(answer("filter_facets", [*rows, at(999)]), [expected])
 
 
 def test_a_blank_affects_only_its_own_run(answer):
