@@ -5,13 +5,14 @@ labels and the benchmark. All but the last return the columns that they were giv
 an empty input gives an empty result.
 """
 
-import logging
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brinelab.llm import corpus, decontamination, mixing, simhash, token_store, toxicity
 from brinelab.operators.distribution import spread
 from brinelab.scratch import scratch_path, stored
+from brinelab.session import build_session
 from brinelab.sources.tables import read_table
 
 
@@ -36,11 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.cyclic_weights(docs, corpus.SOURCE_WEIGHTS))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to a new token store; return its place and checksum as read back. The folder is logged."""
-    folder = scratch_path(spark, "tokens")
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Write every row to a token store in a new ``folder``, and return its place and checksum as read back."""
+    folder = folder or scratch_path(spark, "tokens")
     token_store.write_token_store(docs, folder, corpus.tokenizer_file())
-    logging.getLogger(__name__).info("Wrote the token store %s", folder)
     return token_store.checksums(spark, folder)
 
 
@@ -53,9 +53,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, keeping each result as Parquet below ``spark.checkpoint.dir``."""
+def run(spark: SparkSession, sf_dir: str, store_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``.
+
+    Each result is kept as Parquet below ``spark.checkpoint.dir``, and so is the token store unless it has a folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        options = {"folder": store_folder} if stage is write_tokens else {}
+        docs = stored(stage(spark, docs, sf_dir, **options), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token store")
+    args = parser.parse_args()
+    written = run(build_session("corpus-pipeline"), args.data, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
