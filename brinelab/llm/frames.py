@@ -1,10 +1,11 @@
 """Plumbing that the operators share: carrying the caller's columns along, and handing rows to Python."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -39,6 +40,17 @@ def per_document(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, spark_type)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: int | bool) -> Iterator[None]:
+    """Tune the session for the jobs that run inside the block. For settings that change no result."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def group_starts(*keys: np.ndarray) -> np.ndarray:
     """For sorted rows, whether each differs in any key from the row before it."""
     starts = np.ones(len(keys[0]), bool)

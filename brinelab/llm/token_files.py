@@ -12,7 +12,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, urlsplit
 
@@ -69,11 +69,9 @@ class TokenStore:
         with self._reader(f"shards/{shard:012d}.bin") as file:
             return _read(file, offset * dtype.itemsize, dtype, count)
 
-    def write_shard(self, shard: int, documents: Iterable[np.ndarray]) -> None:
-        """Write the ids of consecutive documents."""
-        with self._writer(f"shards/{shard:012d}.bin") as file:
-            for ids in documents:
-                file.write(ids.astype(self.id_type, copy=False).tobytes())
+    def shard_writer(self, shard: int) -> AbstractContextManager[pa.NativeFile]:
+        """A new shard, open for writing."""
+        return self._writer(f"shards/{shard:012d}.bin")
 
     def write_index(self, part: int, entries: pa.Table) -> None:
         """Write one part from its entries: a distinct ``key`` and its place."""

@@ -3,18 +3,17 @@
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brinelab.llm import tokenization
-from brinelab.llm.frames import group_starts
+from brinelab.llm.frames import group_starts, setting
 from brinelab.llm.token_files import PLACE, TokenStore
 from brinelab.operators.distribution import estimated_bytes, task_count
 from brinelab.operators.joins import broadcast_if_small
@@ -24,12 +23,13 @@ from brinelab.sources import filesystem
 
 # About how many keys one task builds a perfect hash function for.
 PART_KEYS = 250_000
-# A shard is closed once it has this many ids, which bounds what a task holds.
-SHARD_TOKENS = 2**25
+# A task starts a new shard after about this many ids.
+SHARD_TOKENS = 2**28
 
 _SHARDS_PER_TASK = 10_000
 _INPUT_BYTES_PER_TASK = 48 * 2**20
-_TEXT_BYTES_AT_ONCE = 8 * 2**20
+# Encoding needs about twenty times its batch of text in memory.
+_TEXT_BYTES_AT_ONCE = 6 * 2**20
 _TOKENS_PER_READ = 2**20
 
 
@@ -48,8 +48,9 @@ def write_token_store(
     folder, definition = filesystem.absolute(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
     shards = TokenStore(folder, tokenization.id_type(definition, end_id), index_parts=0)
     write = partial(_write_shards, shards, definition, end_id, shard_tokens)
-    places = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, shard bigint, offset bigint, n_tokens bigint"
-    places = stored(_in_id_order(documents).mapInArrow(write, places), "token-places")
+    fields = f"{_id_field(documents)}, shard bigint, offset bigint, n_tokens bigint"
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _TEXT_BYTES_AT_ONCE):
+        places = stored(_in_id_order(documents).mapInArrow(write, fields), "token-places")
 
     store = TokenStore(folder, shards.id_type, max(task_count(spark), math.ceil(places.count() / PART_KEYS)))
     entries = number_rows(_with_starts(places), ["start"], "copy", groups=["doc_id"])
@@ -65,20 +66,19 @@ def stored_keys(spark: SparkSession, store: TokenStore) -> DataFrame:
 
 
 def fetch(store: TokenStore, keys: DataFrame) -> DataFrame:
-    """Look up ``keys`` (``doc_id``, ``copy``) in the index and read their documents. Unknown keys give no row.
+    """Look up ``keys`` (``doc_id``, ``copy``) in the index and read their documents.
 
-    Adds ``start``, the number of ids before the document; ``n_tokens``; and ``ids``, as the bytes of little-endian
-    unsigned 32-bit integers.
+    Each known key gives one row, however often it is asked for, with ``start``, the number of ids before the
+    document; ``n_tokens``; and ``ids``, as the bytes of little-endian unsigned 32-bit integers.
     """
-    key = f"doc_id {keys.schema['doc_id'].dataType.simpleString()}, copy bigint"
-    # Requests are dealt out by their input partition as well, so that one key may be asked for very often.
+    key = f"{_id_field(keys)}, copy bigint"
     return (
-        _with_index_key(store, keys.select("doc_id", F.col("copy").cast("bigint"), F.spark_partition_id().alias("lane")))
-        .repartition("part", "lane")
+        _with_index_key(store, keys.select("doc_id", F.col("copy").cast("bigint")).distinct())
+        .repartition("part")
         .sortWithinPartitions("part")
-        .mapInArrow(partial(_probe, store), f"{key}, lane int, {', '.join(f'{name} bigint' for name in PLACE)}")
+        .mapInArrow(partial(_probe, store), ", ".join([key, *[f"{name} bigint" for name in PLACE]]))
         .withColumn("stretch", F.floor(F.col("offset") / _TOKENS_PER_READ))
-        .repartition(task_count(keys.sparkSession), "shard", "stretch", "lane")
+        .repartition(task_count(keys.sparkSession), "shard", "stretch")
         .sortWithinPartitions("shard", "offset")
         .mapInArrow(partial(_read, store), f"{key}, start bigint, n_tokens bigint, ids binary")
     )
@@ -91,6 +91,10 @@ def checksums(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy")
 
 
+def _id_field(rows: DataFrame) -> str:
+    return f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
+
+
 def _in_id_order(documents: DataFrame) -> DataFrame:
     """Large tasks make large shards and reuse more encoded words. The input partition divides identical rows."""
     spark = documents.sparkSession
@@ -133,43 +137,36 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     first_shard = TaskContext.get().partitionId() * _SHARDS_PER_TASK
     encoded = _encoded(tokenization.Encoder(definition, store.id_type), end_id, batches)
-    for shard, documents in enumerate(_shards(encoded, shard_tokens), first_shard):
-        if shard == first_shard + _SHARDS_PER_TASK:
+    for number, documents in groupby(encoded, lambda document: document[0] // shard_tokens):
+        if number >= _SHARDS_PER_TASK:
             raise ValueError("Too many shards in one task; raise shard_tokens or spark.sql.shuffle.partitions")
-        doc_ids, ids = zip(*documents)
-        store.write_shard(shard, ids)
-        sizes = np.array(list(map(len, ids)))
-        places = {"shard": np.full(len(sizes), shard), "offset": np.cumsum(sizes) - sizes, "n_tokens": sizes}
-        yield pa.record_batch({"doc_id": pa.array(doc_ids, doc_ids[0].type)} | places)
+        doc_ids, sizes = [], []
+        with store.shard_writer(first_shard + number) as file:
+            for _, doc_id, ids in documents:
+                file.write(ids.tobytes())
+                doc_ids.append(doc_id.as_py())
+                sizes.append(len(ids))
+        places = {"shard": [first_shard + number] * len(sizes), "offset": np.cumsum(sizes) - sizes, "n_tokens": sizes}
+        yield pa.record_batch({"doc_id": pa.array(doc_ids, doc_id.type)} | places)
 
 
 def _encoded(
     encoder: tokenization.Encoder, end_id: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[pa.Scalar, np.ndarray]]:
-    end = np.array([end_id], encoder.dtype)
+) -> Iterator[tuple[int, pa.Scalar, np.ndarray]]:
+    """For each document, the number of ids before it in this task, its ``doc_id`` and its ids."""
+    before, end = 0, np.array([end_id], encoder.dtype)
     for batch in batches:
-        for rows in _runs(batch, np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _TEXT_BYTES_AT_ONCE):
-            for doc_id, ids in zip(rows["doc_id"], encoder.encode(rows["text"].to_pylist())):
-                yield doc_id, np.concatenate([ids, end])
-
-
-def _shards(documents: Iterable[tuple[pa.Scalar, np.ndarray]], shard_tokens: int) -> Iterator[list]:
-    shard, size = [], 0
-    for doc_id, ids in documents:
-        shard.append((doc_id, ids))
-        size += len(ids)
-        if size >= shard_tokens:
-            yield shard
-            shard, size = [], 0
-    if shard:
-        yield shard
+        for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].to_pylist())):
+            yield before, doc_id, np.concatenate([ids, end])
+            before += len(ids) + 1
+        pa.default_memory_pool().release_unused()
 
 
 def _probe(store: TokenStore, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in _runs(batch, batch["part"].to_numpy()):
             known, slots = store.probe(rows["part"][0].as_py(), rows["key"].to_pylist())
-            request = {name: rows[name] for name in ("doc_id", "copy", "lane")}
+            request = {name: rows[name] for name in ("doc_id", "copy")}
             yield pa.record_batch(request | {name: slots[name] for name in PLACE}).filter(known)
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 # The most distinct pieces whose ids an encoder remembers.
-_REMEMBERED_PIECES = 2**20
+_REMEMBERED_PIECES = 2**19
 _PIECES_PER_CALL = 128
 _CALLS_PER_BATCH = 256
 
