@@ -1,7 +1,6 @@
 """Hand data to other tools. Exports go to a new folder and never replace an existing one."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.matrix_files import matrix_lines

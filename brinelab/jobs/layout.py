@@ -64,7 +64,7 @@ class EtlFolder:
             rows.write.parquet(path, mode="overwrite")
             return
         by_month = rows.withColumn(STORED_MONTH, month_label(COLLECTED)).hint("rebalance", STORED_MONTH)
-        by_month.write.partitionBy(STORED_MONTH).parquet(path, mode="overwrite")
+        by_month.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy=STORED_MONTH)
         # Without any row there is no partition to keep the columns.
         if not filesystem.any_match(self.spark, f"{path}/{STORED_MONTH}=*"):
             rows.limit(0).write.parquet(path, mode="append")

@@ -25,8 +25,8 @@ def habitat_map(samples: DataFrame, grid: DataFrame, species: int = 10, penalty:
     puts that on a scale from 0 to 1 on which 0.5 is the species' share overall. Cells without any value are
     land and score 0. ``samples`` counts the species' actual samples in the cell.
     """
-    climate = checkpoint(_cell_climate(grid))
-    sea = climate.where("is_sea").select(*CELL)
+    cells = checkpoint(_cell_climate(grid))
+    sea = cells.where("is_sea").select(*CELL)
     located = samples.dropna(subset="species").withColumns(cell_of("latitude", "longitude"))
     located = checkpoint(lookup(located.select("species", *CELL), sea, CELL, "left_semi"))
     common, sampled = commonest_species(located, species), located.count()
@@ -36,7 +36,6 @@ def habitat_map(samples: DataFrame, grid: DataFrame, species: int = 10, penalty:
     # All rarer species together form one more class, after the common ones.
     label = F.pmod(F.array_position(names, F.col("species")) - 1, F.lit(len(common) + 1)).cast("int")
     visits = located.groupBy(*CELL, label.alias("label")).agg(F.count("*").alias("samples"))
-    cells = climate
     if common and max(common.values()) < sampled:
         regression = LogisticRegression(family="multinomial", weightCol="samples", regParam=penalty, tol=1e-4)
         cells = regression.fit(visits.join(cells, CELL)).transform(cells)

@@ -29,9 +29,13 @@ def write_lines(lines: DataFrame, path: str, lines_per_part: int) -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`write_lines` wrote. The lines are numbered from one count per file split, and are not shuffled."""
     split = ["run", "file_name", "file_block_start"]
-    lines = spark.read.schema("line_text string, run string").text(path)
-    lines = lines.select("*", "_metadata.file_name", "_metadata.file_block_start")
-    lines = lines.withColumn("serial", F.monotonically_increasing_id())
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.regexp_extract("_metadata.file_path", "/run=([^/]*)/[^/]*$", 1).alias("run"),
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
     extents = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     shift = F.sum("size").over(Window.partitionBy("run").orderBy(*split[1:])) - F.col("last")
     shifts = broadcast_if_small(extents.select(*split, shift.alias("shift")))
