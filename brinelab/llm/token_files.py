@@ -9,6 +9,7 @@ recognised, and the place of its document.
 """
 
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -108,7 +109,9 @@ class TokenStore:
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(folder, ":/@")) if urlsplit(folder).scheme else (fs.LocalFileSystem(), folder)
+    if not urlsplit(folder).scheme:
+        return fs.LocalFileSystem(), folder
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), ":/@"))
 
 
 def _hashed(keys: Iterable[bytes]) -> np.ndarray:

@@ -8,14 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brinelab.llm import tokenization
 from brinelab.llm.frames import group_starts, setting
 from brinelab.llm.token_files import PLACE, TokenStore
-from brinelab.operators.distribution import estimated_bytes, task_count
+from brinelab.operators.distribution import task_count
 from brinelab.operators.joins import broadcast_if_small
 from brinelab.operators.ranking import number_rows
 from brinelab.scratch import stored
@@ -27,7 +27,6 @@ PART_KEYS = 250_000
 SHARD_TOKENS = 2**28
 
 _SHARDS_PER_TASK = 10_000
-_INPUT_BYTES_PER_TASK = 48 * 2**20
 # Encoding needs about twenty times its batch of text in memory.
 _TEXT_BYTES_AT_ONCE = 6 * 2**20
 _TOKENS_PER_READ = 2**20
@@ -47,7 +46,8 @@ def write_token_store(
         raise FileExistsError(folder)
     folder, definition = filesystem.absolute(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
     shards = TokenStore(folder, tokenization.id_type(definition, end_id), index_parts=0)
-    write = partial(_write_shards, shards, definition, end_id, shard_tokens)
+    tokenizer = spark.sparkContext.broadcast({"definition": definition})
+    write = partial(_write_shards, shards, tokenizer, end_id, shard_tokens)
     fields = f"{_id_field(documents)}, shard bigint, offset bigint, n_tokens bigint"
     with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _TEXT_BYTES_AT_ONCE):
         places = stored(_in_id_order(documents).mapInArrow(write, fields), "token-places")
@@ -96,13 +96,11 @@ def _id_field(rows: DataFrame) -> str:
 
 
 def _in_id_order(documents: DataFrame) -> DataFrame:
-    """Large tasks make large shards and reuse more encoded words. The input partition divides identical rows."""
-    spark = documents.sparkSession
+    """The input partition is a last sort key, so that even identical rows are divided among the tasks."""
     texts = documents.select("doc_id", F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary").alias("text"))
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(documents) // _INPUT_BYTES_PER_TASK + 1)
     return (
         texts.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
-        .repartitionByRange(min(wanted, task_count(spark)), "doc_id", "digest", "origin")
+        .repartitionByRange("doc_id", "digest", "origin")
         .sortWithinPartitions("doc_id", "digest")
         .select("doc_id", "text")
     )
@@ -133,10 +131,13 @@ def _write_index(store: TokenStore, entries: DataFrame) -> None:
 
 
 def _write_shards(
-    store: TokenStore, definition: str, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    store: TokenStore, tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A worker keeps a broadcast value from task to task, and with it the encoder and the words that it has met.
+    if "encoder" not in tokenizer.value:
+        tokenizer.value["encoder"] = tokenization.Encoder(tokenizer.value["definition"], store.id_type)
     first_shard = TaskContext.get().partitionId() * _SHARDS_PER_TASK
-    encoded = _encoded(tokenization.Encoder(definition, store.id_type), end_id, batches)
+    encoded = _encoded(tokenizer.value["encoder"], end_id, batches)
     for number, documents in groupby(encoded, lambda document: document[0] // shard_tokens):
         if number >= _SHARDS_PER_TASK:
             raise ValueError("Too many shards in one task; raise shard_tokens or spark.sql.shuffle.partitions")

@@ -1,5 +1,6 @@
 """Encoding many texts with the ``tokenizers`` library, asking it about each distinct word only once."""
 
+import os
 from collections.abc import Sequence
 from itertools import chain, pairwise
 
@@ -34,6 +35,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, dtype: str):
+        # A task has one core. The library's own threads would only compete for it, each with a heap of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
