@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinelab.llm import words
-from brinelab.llm.frames import SPANS, per_document, text_bytes
+from brinelab.llm.frames import SPANS, per_document, setting, text_bytes
 from brinelab.llm.suffixes import ANCHORS, DOCUMENT, MATCHES, SUFFIXES, SparseSuffixes
 from brinelab.operators.joins import lookup
 from brinelab.operators.projection import computed_once
@@ -38,7 +38,10 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, block_si
     texts = documents.select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), text_bytes().alias("text")
     )
-    anchors = _shared_anchors(stored(texts.mapInArrow(steps.anchors, ANCHORS), "anchors"), block_size)
+    anchors = stored(texts.mapInArrow(steps.anchors, ANCHORS), "anchors")
+    # The shuffle files of this step are let go before those of the texts are written.
+    with setting(documents.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        anchors = stored(_shared_anchors(anchors, block_size), "shared-anchors")
     matches = (
         lookup(texts, anchors, DOCUMENT, "inner")
         .mapInArrow(steps.suffixes, SUFFIXES)
