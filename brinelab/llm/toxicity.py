@@ -10,6 +10,7 @@ harmless word earns nothing by sharing some letters with an insult.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,8 @@ from brinelab.llm.labels import SampleLimit, labelled_sample, sigmoid
 THRESHOLD = 0.5
 
 _SYMBOL_BYTES = 16
-_WINDOW_BYTES = 32 * _SYMBOL_BYTES
+_WINDOW_WORDS = 32
+_WINDOW_BYTES = _WINDOW_WORDS * _SYMBOL_BYTES
 _DICTIONARY_BYTES = 2**16
 # Compressed lengths differ by this much from rounding to whole bytes alone.
 _ROUNDING_BYTES = 2
@@ -54,7 +56,7 @@ class ToxicityModel:
 
         def scores(texts: pa.Array) -> pa.Array:
             measure = _saving_function(self.ordinary, self.toxic)
-            measured = np.reshape([measure(_word_hashes(text.as_py())) for text in texts], (-1, 2))
+            measured = np.reshape([measure(_word_hashes(text.as_py())) for text in texts], (-1, 3))
             return pa.array(sigmoid(_evidence(*measured.T, self.stray_rate) @ self.calibration))
 
         return F.arrow_udf(scores, "double")(text_bytes(column))
@@ -71,12 +73,12 @@ def fit(documents: DataFrame, labels: DataFrame, limit: SampleLimit = SampleLimi
         return ToxicityModel(b"", b"", 1.0, (-np.inf, 0.0))
     examples = list(_without_near_copies([np.frombuffer(cell.as_buffer(), np.uint64) for cell in features], classes))
 
-    measured, toxic = np.zeros((len(examples), 2)), np.array([label for _, label in examples])
+    measured, toxic = np.zeros((len(examples), 3)), np.array([label for _, label in examples])
     for fold in range(min(_FOLDS, len(examples))):
         others = [example for place, example in enumerate(examples) if place % _FOLDS != fold]
         measure = _saving_function(*_train_dictionaries(others))
         measured[fold::_FOLDS] = [measure(text) for text, _ in examples[fold::_FOLDS]]
-    stray_saving, ordinary_words = measured[toxic == 0].sum(axis=0) + 1
+    stray_saving, _, ordinary_words = measured[toxic == 0].sum(axis=0) + 1
     stray_rate = stray_saving / ordinary_words
     calibration = _logistic_regression(_evidence(*measured.T, stray_rate), toxic)
     return ToxicityModel(*_train_dictionaries(examples), stray_rate, calibration)
@@ -101,23 +103,31 @@ def _windows(text: np.ndarray) -> Iterator[bytes]:
     return (symbols[start : start + _WINDOW_BYTES] for start in range(0, len(symbols), _WINDOW_BYTES))
 
 
-def _saving_function(ordinary: bytes, toxic: bytes) -> Callable[[np.ndarray], tuple[float, int]]:
-    """Maps a text to what the toxic dictionary saves over all its windows, in symbols, and its number of words."""
+def _saving_function(ordinary: bytes, toxic: bytes) -> Callable[[np.ndarray], tuple[float, float, int]]:
+    """Maps a text to the symbols saved over all its windows and over the worst two in a row, and its word count."""
     as_ordinary, as_toxic = _compressor(ordinary), _compressor(toxic + ordinary)
 
-    def measure(text: np.ndarray) -> tuple[float, int]:
+    def measure(text: np.ndarray) -> tuple[float, float, int]:
         padded = (window + _TAIL for window in _windows(text))
-        savings = (len(as_ordinary(window)) - len(as_toxic(window)) for window in padded)
-        return sum(saving for saving in savings if saving > _ROUNDING_BYTES) / _SYMBOL_BYTES, len(text)
+        differences = (len(as_ordinary(window)) - len(as_toxic(window)) for window in padded)
+        savings = [saved / _SYMBOL_BYTES if saved > _ROUNDING_BYTES else 0.0 for saved in differences]
+        return sum(savings), max(map(sum, pairwise(savings)), default=0.0), len(text)
 
     return measure
 
 
-def _evidence(saved: np.ndarray, n_words: np.ndarray, stray_rate: float) -> np.ndarray:
-    """A constant, and how surprising the saving is if stray hits are a Poisson process. More saved is never less."""
-    expected = stray_rate * (n_words + 1)
+def _evidence(saved: np.ndarray, peak: np.ndarray, n_words: np.ndarray, stray_rate: float) -> np.ndarray:
+    """A constant, and the surprise at the whole text or at its worst passage, which a long text must not dilute."""
+    passage = 2 * _WINDOW_WORDS
+    overall = _surprise(saved, stray_rate * (n_words + 1))
+    local = _surprise(peak, stray_rate * passage) - np.log1p(n_words / passage)
+    return np.column_stack([np.ones(len(saved)), np.log1p(np.maximum(overall, local))])
+
+
+def _surprise(saved: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
+    """The log-likelihood ratio against stray hits as a Poisson process. More saved is never less surprising."""
     found = np.maximum(saved, expected)
-    return np.column_stack([np.ones(len(saved)), np.log1p(found * np.log(found / expected) - found + expected)])
+    return found * np.log(found / expected) - found + expected
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
