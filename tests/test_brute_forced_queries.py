@@ -3,8 +3,10 @@
 import math
 from collections import Counter, defaultdict
 from itertools import product
+from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from brinelab.plans import deliveries, diversity, environment, etl, explorer, quality, statistics
@@ -209,3 +211,23 @@ def test_approximate_richness_is_close(spark, data_dir):
     for estimate, truth in zip(sorted(estimated), sorted(exact), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
+
+
+def test_differential_abundance_matches_rank_sums_over_a_dense_table(spark, data_dir):
+    rows = select(
+        data_dir,
+        "SELECT depth_m >= 200, sample_id, asv_id, share"
+        " FROM first_samples JOIN abundances USING (sample_id) WHERE depth_m IS NOT NULL",
+    )
+    expected = []
+    if len({row[0] for row in rows}) == 2:
+        shares = pd.DataFrame(rows).pivot(index=[0, 1], columns=2, values=3).fillna(0)
+        ranks = shares.rank()
+        deep, shallow = len(shares.loc[True]), len(shares.loc[False])
+        wins = ranks.loc[True].sum() - deep * (deep + 1) / 2
+        z = ((wins - deep * shallow / 2) / np.sqrt(ranks.var() * deep * shallow / (deep + shallow))).fillna(0)
+        p = z.map(lambda score: 2 * NormalDist().cdf(-abs(score))).sort_values(ascending=False)
+        q = (p * len(p) / np.arange(len(p), 0, -1)).cummin()
+        having = [(shares.loc[group] > 0).sum() for group in (True, False)]
+        expected = list(pd.concat([*having, wins / (deep * shallow), z, p, q], axis=1).itertuples(name=None))
+    assert_same_rows(diversity.differential_abundance(spark, data_dir), expected)
