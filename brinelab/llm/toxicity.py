@@ -5,12 +5,13 @@ with the ordinary dictionary, and again with the toxic one placed before it, sin
 language too. The bytes that the toxic dictionary saves are the evidence, calibrated on documents it has not seen.
 
 The compressor sees each word as a symbol of fixed width. A short insult then weighs as much as a long one, and a
-harmless word earns nothing by sharing some letters with an insult.
+harmless word earns nothing by sharing some letters with an insult. The inflected forms of an insult share a symbol.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.llm import words
-from brinelab.llm.frames import per_document, text_bytes
+from brinelab.llm import stems, words
+from brinelab.llm.frames import text_bytes
 from brinelab.llm.labels import SampleLimit, labelled_sample, sigmoid
 
 THRESHOLD = 0.5
@@ -32,12 +33,17 @@ _DICTIONARY_BYTES = 2**16
 _ROUNDING_BYTES = 2
 # Zstandard stores a window as it is unless it shrinks by some margin; this tail always provides that margin.
 _TAIL = bytes(32)
-# The log-likelihood ratio from which a word counts as typical of toxic text, and how much likelier it must be there.
-_MIN_EVIDENCE = 7.0
-_MIN_ODDS_RATIO = 20.0
 _FOLDS = 4
 
 
+class Dictionaries(NamedTuple):
+    """The two Zstandard dictionaries, and the stems by which words become their symbols."""
+
+    ordinary: bytes
+    toxic: bytes
+    stems: stems.Stems
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Two dictionaries and their calibration.
@@ -46,8 +52,7 @@ class ToxicityModel:
     slope that turn a saving beyond it into log odds, so the threshold in bytes rises with the length of a text.
     """
 
-    ordinary: bytes
-    toxic: bytes
+    dictionaries: Dictionaries
     stray_rate: float
     calibration: tuple[float, float]
 
@@ -55,8 +60,8 @@ class ToxicityModel:
         """The probability that a text is toxic. Null and empty texts score as any text without evidence does."""
 
         def scores(texts: pa.Array) -> pa.Array:
-            measure = _saving_function(self.ordinary, self.toxic)
-            measured = np.reshape([measure(_word_hashes(text.as_py())) for text in texts], (-1, 3))
+            measure = _saving_function(self.dictionaries)
+            measured = np.reshape([measure(stems.read_words(text.as_py())) for text in texts], (-1, 3))
             return pa.array(sigmoid(_evidence(*measured.T, self.stray_rate) @ self.calibration))
 
         return F.arrow_udf(scores, "double")(text_bytes(column))
@@ -67,21 +72,20 @@ def fit(documents: DataFrame, labels: DataFrame, limit: SampleLimit = SampleLimi
 
     Without examples of both classes there is nothing to compare, and the model scores every text 0.
     """
-    hashed = per_document(lambda text: _word_hashes(text).tobytes(), "binary")(text_bytes())
-    features, classes = labelled_sample(documents, labels, hashed, limit)
+    texts, classes = labelled_sample(documents, labels, text_bytes(), limit)
     if len(set(classes)) < 2:
-        return ToxicityModel(b"", b"", 1.0, (-np.inf, 0.0))
-    examples = list(_without_near_copies([np.frombuffer(cell.as_buffer(), np.uint64) for cell in features], classes))
+        return ToxicityModel(Dictionaries(b"", b"", stems.Stems()), 1.0, (-np.inf, 0.0))
+    examples = list(_without_near_copies((stems.read_words(text.as_py()) for text in texts), classes))
 
     measured, toxic = np.zeros((len(examples), 3)), np.array([label for _, label in examples])
     for fold in range(min(_FOLDS, len(examples))):
         others = [example for place, example in enumerate(examples) if place % _FOLDS != fold]
-        measure = _saving_function(*_train_dictionaries(others))
+        measure = _saving_function(_train_dictionaries(others))
         measured[fold::_FOLDS] = [measure(text) for text, _ in examples[fold::_FOLDS]]
     stray_saving, _, ordinary_words = measured[toxic == 0].sum(axis=0) + 1
     stray_rate = stray_saving / ordinary_words
     calibration = _logistic_regression(_evidence(*measured.T, stray_rate), toxic)
-    return ToxicityModel(*_train_dictionaries(examples), stray_rate, calibration)
+    return ToxicityModel(_train_dictionaries(examples), stray_rate, calibration)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -94,21 +98,18 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.score() < threshold)
 
 
-def _word_hashes(text: bytes) -> np.ndarray:
-    return words.word_hashes(words.fold(text.decode(errors="replace").lower().encode()))
-
-
 def _windows(text: np.ndarray) -> Iterator[bytes]:
     symbols = np.column_stack([text, ~text]).tobytes()
     return (symbols[start : start + _WINDOW_BYTES] for start in range(0, len(symbols), _WINDOW_BYTES))
 
 
-def _saving_function(ordinary: bytes, toxic: bytes) -> Callable[[np.ndarray], tuple[float, float, int]]:
+def _saving_function(dictionaries: Dictionaries) -> Callable[[np.ndarray], tuple[float, float, int]]:
     """Maps a text to the symbols saved over all its windows and over the worst two in a row, and its word count."""
+    ordinary, toxic, learnt = dictionaries
     as_ordinary, as_toxic = _compressor(ordinary), _compressor(toxic + ordinary)
 
     def measure(text: np.ndarray) -> tuple[float, float, int]:
-        padded = (window + _TAIL for window in _windows(text))
+        padded = (window + _TAIL for window in _windows(learnt.symbols(text)))
         differences = (len(as_ordinary(window)) - len(as_toxic(window)) for window in padded)
         savings = [saved / _SYMBOL_BYTES if saved > _ROUNDING_BYTES else 0.0 for saved in differences]
         return sum(savings), max(map(sum, pairwise(savings)), default=0.0), len(text)
@@ -140,11 +141,13 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
 
 
-def _train_dictionaries(examples: Sequence[tuple[np.ndarray, int]]) -> tuple[bytes, bytes]:
+def _train_dictionaries(examples: Sequence[tuple[np.ndarray, int]]) -> Dictionaries:
     """A label says only that a document is toxic somewhere, so its ordinary words are left out of the training."""
     ordinary, toxic = ([text for text, label in examples if label == wanted] for wanted in (0, 1))
-    typical = _typical_words(toxic, ordinary)
-    return _train(ordinary), _train([text[np.isin(text, typical)] for text in toxic])
+    learnt = stems.learn(toxic, ordinary)
+    ordinary, toxic = (list(map(learnt.symbols, texts)) for texts in (ordinary, toxic))
+    typical = stems.typical(toxic, ordinary)
+    return Dictionaries(_train(ordinary), _train([text[np.isin(text, typical)] for text in toxic]), learnt)
 
 
 def _train(texts: Sequence[np.ndarray]) -> bytes:
@@ -158,25 +161,11 @@ def _train(texts: Sequence[np.ndarray]) -> bytes:
     return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=2 * _SYMBOL_BYTES, d=8, split_point=1.0).as_bytes()
 
 
-def _typical_words(toxic: Sequence[np.ndarray], ordinary: Sequence[np.ndarray]) -> np.ndarray:
-    """The words that occur in far more toxic documents than chance explains (a binomial likelihood-ratio test)."""
-    in_toxic, in_ordinary = (
-        np.sort(np.concatenate([np.empty(0, np.uint64), *[np.unique_counts(text).values for text in texts]]))
-        for texts in (toxic, ordinary)
-    )
-    vocabulary, hits = np.unique_counts(in_toxic)
-    misses = in_ordinary.searchsorted(vocabulary, "right") - in_ordinary.searchsorted(vocabulary, "left")
-    chance = (len(in_toxic) + 1) / (len(in_toxic) + len(in_ordinary) + 2)
-    expected_hits, expected_misses = (hits + misses) * chance, (hits + misses) * (1 - chance)
-    evidence = hits * np.log(hits / expected_hits) + misses * np.log(np.maximum(misses, 1) / expected_misses)
-    return vocabulary[(evidence >= _MIN_EVIDENCE) & (hits / chance >= _MIN_ODDS_RATIO * misses / (1 - chance))]
-
-
-def _without_near_copies(texts: Sequence[np.ndarray], classes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+def _without_near_copies(texts: Iterable[np.ndarray], classes: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """Skip texts whose lowest shingle hashes were mostly seen: copies would make all their words look typical."""
     seen = set()
     for text, label in zip(texts, classes):
-        sketch = {(label, shingle) for shingle in np.sort(words.gram_hashes(text, 5))[:16].tolist()}
+        sketch = {(label, shingle) for shingle in np.sort(words.gram_hashes(text["hash"], 5))[:16].tolist()}
         if 2 * len(sketch & seen) <= len(sketch):
             yield text, label
         seen |= sketch

@@ -11,6 +11,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 # The same definition of a word, for Spark's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# An odd multiplier, 2^64 over the golden ratio, that spreads a number over all 64 bits.
+SCATTER = 0x9E3779B97F4A7C15
+
 Span = tuple[int, int]
 
 _WHITE_SPACE = re.compile(rb"\s")
@@ -40,7 +43,7 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def row_hashes(matrix: np.ndarray) -> np.ndarray:
     """Combine each row of a matrix of hashes into one that depends on their order."""
-    return matrix @ np.cumprod(np.full(matrix.shape[1], 0x9E3779B97F4A7C15, np.uint64))
+    return matrix @ np.cumprod(np.full(matrix.shape[1], SCATTER, np.uint64))
 
 
 def word_bounds(text: bytes) -> np.ndarray:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from brinelab.llm import quality_classifier, queries, toxicity
+from brinelab.llm import quality_classifier, queries, stems, toxicity
 from brinelab.llm.factorisation import FactorisationMachine, train
 from brinelab.llm.labels import SampleLimit, labelled_sample
 from tests.llm.support import corpus, odd_rows, prose
@@ -68,6 +68,25 @@ def test_insults_are_found_at_the_far_end_of_a_long_text(spark):
     assert sorted(rows_of(toxicity.drop_toxic(corpus(spark, probes), model).select("doc_id"))) == [(0,), (3,), (4,)]
 
 
+def test_unseen_forms_of_an_insult_are_found_but_not_harmless_words_that_start_alike(spark):
+    random = Random(0)
+    toxic = [f"{prose(random, 60)} Blärg{k}a blärg{k}os" for k in range(40)]
+    harmless = [f"{prose(random, 60)} {'blärgberry blärgwood' * (k < 2)}" for k in range(260)]
+    labels = frame(spark, [(k, int(k < 40)) for k in range(300)], LABELS)
+    model = toxicity.fit(corpus(spark, toxic + harmless), labels)
+    probes = [f"{prose(random, 60)} {ending}" for ending in ("BLÄRGISSIMO!", "blärgberry blärgwood", "unblärg", "")]
+    assert sorted(rows_of(toxicity.drop_toxic(corpus(spark, probes), model).select("doc_id"))) == [(1,), (2,), (3,)]
+
+
+def test_a_frequent_insult_does_not_make_a_stem_of_its_beginning():
+    random = Random(0)
+    toxic = [f"{prose(random, 60)} zorker {'zorka zorkb zorkc' * (k == 0)}" for k in range(40)]
+    harmless = [prose(random, 60) for _ in range(260)]
+    learnt = stems.learn(*[[stems.read_words(text.encode()) for text in texts] for texts in (toxic, harmless)])
+    probe = stems.read_words(b"zorker zorka zorkdom")
+    assert learnt.symbols(probe).tolist() == probe["hash"].tolist()
+
+
 def test_metadata_can_decide_the_quality(spark):
     random = Random(0)
     documents = corpus(spark, [prose(random, 30) for _ in range(400)]).withColumn("crawl", F.col("doc_id") % 2)
