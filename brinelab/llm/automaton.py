@@ -1,6 +1,7 @@
 """A generalised suffix automaton over words: it recognises every run of words of any of several texts."""
 
 import math
+from array import array
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 
 
@@ -53,6 +54,27 @@ class SuffixAutomaton:
                     spans.append((start, end))
         return end, spans, {name for state, size in found for name in self.windows[state][size]}
 
+    def erase(self, words: Iterable[bytes]) -> Iterator[tuple[int, int]]:
+        """Spans, possibly nested, without which the text holds no window, not even across the cuts.
+
+        A window is taken out as soon as it ends, and matching resumes from the state before its first word. That
+        takes one pass, however deeply windows are nested in each other.
+        """
+        places, states, lengths = array("q"), array("i", [0]), array("i", [0])
+        for place, word in enumerate(words):
+            state, length = states[-1], lengths[-1]
+            while state and word not in self.edges[state]:
+                state = self.link[state]
+                length = self.longest[state]
+            state = self.edges[state].get(word, 0)
+            places.append(place)
+            states.append(state)
+            lengths.append(length + 1 if state else 0)
+            if lengths[-1] >= self.shortest_window[state]:
+                size = max(size for _, size in self._windows_ending(state, lengths[-1]))
+                yield places[-size], place + 1
+                del places[-size:], states[-size:], lengths[-size:]
+
     def _windows_ending(self, state: int, length: int) -> Iterator[tuple[int, int]]:
         while self.shortest_window[state] <= length:
             state = self.nearest_holder[state]

@@ -17,8 +17,9 @@ from brinelab.llm.automaton import SuffixAutomaton
 from brinelab.llm.frames import SPANS, packed, per_document, text_bytes, unpacked
 from brinelab.operators.joins import lookup
 from brinelab.operators.projection import computed_once
-from brinelab.scratch import scratch_path
+from brinelab.scratch import scratch_path, stored
 
+_WORD_CHARACTER = r"[0-9A-Za-z]|[^\x00-\x7F]"
 _HITS = f"struct<spans: {SPANS}, item_ids: array<string>>"
 _FINDINGS = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: {SPANS}, rest: binary>"
 
@@ -52,27 +53,38 @@ def find_contamination(documents: DataFrame, items: DataFrame, limits: MatchLimi
     result, and a null text stays null. An item without words matches nothing, items of one id count as one, and
     an item with a null id is matched but not named.
     """
-    return unpacked(_findings(documents, items, limits), "n_words", "n_hit", "item_ids", "spans", "clean_text")
+    found, _ = _findings(documents, items, limits)
+    return unpacked(found, "n_words", "n_hit", "item_ids", "spans", "clean_text")
 
 
 def decontaminate(documents: DataFrame, items: DataFrame, limits: MatchLimits = MatchLimits()) -> DataFrame:
     """The same columns with the leaks cut out of ``text``, and ``n_chars``, if present, set to what is left.
 
-    A document that was nothing but leaks is dropped. Rows without a leak stay exactly as they are.
+    A document that was nothing but leaks is dropped. Rows without a leak stay exactly as they are. A leak that forms
+    where the two sides of a cut meet goes too: with several automata, the rows that were cut are examined again.
     """
     cut = F.col("row").withField("text", F.col("clean_text"))
     if "n_chars" in documents.columns:
         cut = cut.withField("n_chars", F.length("clean_text").cast(documents.schema["n_chars"].dataType))
-    kept = _findings(documents, items, limits).where("n_hit = 0 OR n_hit < n_words")
-    return unpacked(kept.select(F.when(F.col("n_hit") > 0, cut).otherwise(F.col("row")).alias("row")))
-
-
-def _findings(documents: DataFrame, items: DataFrame, limits: MatchLimits) -> DataFrame:
+    found, in_one_pass = _findings(documents, items, limits)
+    kept = found.where((F.col("n_hit") == 0) | F.col("clean_text").rlike(_WORD_CHARACTER))
+    kept = kept.select(F.when(F.col("n_hit") > 0, cut).otherwise(F.col("row")).alias("row"), "n_hit")
+    if in_one_pass:
+        return unpacked(kept)
+    kept = stored(kept, "decontaminated")
+    untouched, shortened = unpacked(kept.where("n_hit = 0")), stored(unpacked(kept.where("n_hit > 0")), "shortened")
+    return untouched if shortened.isEmpty() else untouched.union(decontaminate(shortened, items, limits))
+
+
+def _findings(documents: DataFrame, items: DataFrame, limits: MatchLimits) -> tuple[DataFrame, bool]:
+    """Each ``row`` with what was found in it, and whether one automaton held all items."""
     automata = _automata(items, limits)
     examine = per_document(partial(_examine, next(automata)), _FINDINGS)
     rows = _with_further_hits(packed(documents), automata)
-    rows = computed_once(rows, {"found": examine(text_bytes("row.text"), "further_hits")}).select("row", "found.*")
-    return rows.withColumn("clean_text", F.coalesce(F.col("rest").cast("string"), "row.text"))
+    in_one_pass = "further_hits" not in rows.columns
+    further_hits = F.lit(None).cast(f"array<{_HITS}>") if in_one_pass else F.col("further_hits")
+    rows = computed_once(rows, {"found": examine(text_bytes("row.text"), further_hits)}).select("row", "found.*")
+    return rows.withColumn("clean_text", F.coalesce(F.col("rest").cast("string"), "row.text")), in_one_pass
 
 
 def _automata(items: DataFrame, limits: MatchLimits) -> Iterator[SuffixAutomaton]:
@@ -92,7 +104,7 @@ def _automata(items: DataFrame, limits: MatchLimits) -> Iterator[SuffixAutomaton
 
 
 def _with_further_hits(rows: DataFrame, automata: Iterator[SuffixAutomaton]) -> DataFrame:
-    """Add ``further_hits``, one entry per automaton that finds anything. Only the hits are stored between passes."""
+    """If there are automata, add ``further_hits``: what each finds. Only the hits are stored between passes."""
     spark, text, paths = rows.sparkSession, text_bytes("row.text"), []
     keyed = rows.withColumn("digest", F.md5(text))
     for automaton in automata:
@@ -100,7 +112,7 @@ def _with_further_hits(rows: DataFrame, automata: Iterator[SuffixAutomaton]) ->
         paths.append(scratch_path(spark, "benchmark-hits"))
         hits.where("size(hits.spans) > 0").select("digest", "hits").write.parquet(paths[-1])
     if not paths:
-        return rows.withColumn("further_hits", F.lit(None).cast(f"array<{_HITS}>"))
+        return rows
     by_text = spark.read.parquet(*paths).groupBy("digest").agg(F.collect_set("hits").alias("further_hits"))
     return lookup(keyed, by_text, "digest")
 
@@ -121,7 +133,6 @@ def _examine(automaton: SuffixAutomaton, text: bytes, further_hits: list[dict] |
 
 def _cut(automaton: SuffixAutomaton, text: bytes, spans: list[words.Span]) -> bytes:
     """Cut spans out, and then any window of this automaton that forms where their two sides meet."""
-    while spans:
-        text = words.without(text, words.word_bounds(words.fold(text)), spans)
-        _, spans, _ = automaton.scan(words.words(words.fold(text)))
-    return text
+    text = words.without(text, words.word_bounds(words.fold(text)), spans)
+    seams = words.merged(automaton.erase(words.words(words.fold(text))))
+    return words.without(text, words.word_bounds(words.fold(text)), seams) if seams else text

@@ -62,6 +62,19 @@ def test_a_long_item_of_one_repeated_word_is_scanned_in_linear_time():
     assert SuffixAutomaton([(1, "a" * 100_000, 10)]).scan("a" * 100_000) == (100_000, [(0, 100_000)], {1})
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(st.tuples(SEQUENCES, st.integers(1, 6)), max_size=5), st.lists(st.sampled_from("abcd"), max_size=40))
+def test_erasing_removes_each_window_as_it_forms(items, text):
+    items = [(name, words, min(size, len(words))) for name, (words, size) in enumerate(items)]
+    windows, kept = windows_of(items), []
+    for place in range(len(text)):
+        kept.append(place)
+        starts = (start for start in range(len(kept)) if tuple(text[k] for k in kept[start:]) in windows)
+        del kept[next(starts, len(kept)) :]
+    erased = {place for span in SuffixAutomaton(items).erase(text) for place in range(*span)}
+    assert sorted(set(range(len(text))) - erased) == kept
+
+
 def test_the_query_matches_brute_force(spark, corpus_dir):
     findings = expected_findings(stored_rows(corpus_dir, "documents"), stored_rows(corpus_dir, "benchmark"))
     expected = [(*row, len(ids), sha256(",".join(ids).encode()).hexdigest(), row[2] > 0) for *row, ids in findings]
@@ -89,6 +102,19 @@ def test_only_the_leaks_are_cut(spark):
     )
 
 
+def test_deeply_nested_leaks_are_cut_in_linear_time(spark):
+    documents = corpus(spark, [f"x {'a ' * 200_000}{'b ' * 200_000}y"]).select("doc_id", "text")
+    assert_same_rows(decontaminate(documents, frame(spark, [(1, "a b")], ITEMS)), [(0, "x y")])
+
+
+@pytest.mark.parametrize("automaton_words", [4, 1000])
+def test_no_leak_forms_at_a_cut_whichever_automaton_holds_it(spark, automaton_words):
+    items = frame(spark, [(1, "p q r"), (2, "a b c d"), (3, "k l m")], ITEMS)
+    documents = corpus(spark, ["x k a b p q r c d l m y", "a b k l m c d", "p k l m q r z", "a b", None])
+    cleaned = decontaminate(documents, items, MatchLimits(length=4, automaton_words=automaton_words))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(0, "x y"), (2, "z"), (3, "a b"), (4, None)])
+
+
 def test_a_run_below_the_length_limit_leaks_if_it_covers_enough_of_an_item(spark):
     item = prose(Random(1), 10).split()
     documents = corpus(spark, [" ".join(item[2:9]), " ".join(item[2:8])])
