@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from brinelab.operators.joins import broadcast_if_small, lookup
-from brinelab.operators.matrix_files import matrix_lines
-from brinelab.scratch import checkpoint
+from brinelab.operators.matrix_files import LINES_PER_PART, matrix_lines
 from brinelab.sources import records, run_folders
 
 ROW_FORMATS = {"csv": records.write_csv, "json": records.write_json}
@@ -17,14 +16,16 @@ def export_rows(rows: DataFrame, path: str, file_format: str = "csv") -> None:
     ROW_FORMATS[file_format](rows, path)
 
 
-def export_matrices(counts: DataFrame, taxonomy: DataFrame, path: str, lines_per_part: int = 2000) -> DataFrame:
+def export_matrices(
+    counts: DataFrame, taxonomy: DataFrame, path: str, lines_per_part: int = LINES_PER_PART
+) -> DataFrame:
     """Write each sequencing run as a TSV matrix in the folder ``run=<name>``, and return the written lines.
 
     A matrix is one file. Only one of more than ``lines_per_part`` lines may be written by several tasks;
     its parts, joined in name order, are then the matrix, and the loaders read them as such.
     """
-    lines = checkpoint(matrix_lines(counts, taxonomy)).withColumn("run", run_folders.folder_name("asv_table_ref"))
-    run_folders.write_lines(lines, path, lines_per_part)
-    names = broadcast_if_small(lines.where("line_no = 1").select("run", "asv_table_ref"))
+    run_folders.write_lines(matrix_lines(counts, taxonomy, lines_per_part), path)
+    runs = counts.select("asv_table_ref").distinct()
+    names = broadcast_if_small(runs.withColumn("run", run_folders.folder_name("asv_table_ref")))
     written = lookup(run_folders.read_lines(counts.sparkSession, path), names, "run")
     return written.select("asv_table_ref", "line_no", "line_text")

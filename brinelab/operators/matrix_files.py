@@ -3,18 +3,32 @@
 Cells are handled as arrays, never as columns, so a matrix may be any number of features wide.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brinelab.functions.cells import as_count, as_number
 from brinelab.functions.text import occurrences
-from brinelab.operators.abundance import run_abundances, with_taxa
+from brinelab.operators.abundance import run_detections, with_taxa
 from brinelab.operators.distribution import spread_elements
-from brinelab.operators.joins import lookup
+from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.matrix import TAXONOMY_LABEL, holds_names
+from brinelab.operators.packing import in_pieces, merged, ranked
 from brinelab.operators.projection import computed_once
 from brinelab.operators.ranking import number_rows
-from brinelab.scratch import checkpoint
+from brinelab.scratch import stored
+from brinelab.sources.run_folders import folder_name
+
+LINES_PER_PART = 2000
+
+_RUN = "asv_table_ref"
+_TITLE_LINES = 2
+# Count rows that one task turns into lines, on average.
+_TASK_CELLS = 2_000_000
 
 
 def check(files: DataFrame) -> DataFrame:
@@ -61,32 +75,85 @@ def taxonomy_audit(files: DataFrame, taxonomy: DataFrame) -> DataFrame:
     return assignments.join(listed, "asv_id", "left").withColumn("agrees", F.expr("taxon <=> listed_taxon"))
 
 
-def matrix_lines(counts: DataFrame, taxonomy: DataFrame) -> DataFrame:
-    """Each sequencing run as the numbered lines of a TSV matrix: header, taxonomy row, then its samples."""
-    run = "asv_table_ref"
-    cells = run_abundances(counts)
-    headers = checkpoint(
-        with_taxa(cells.select(run, "asv_id").distinct(), taxonomy)
-        .groupBy(run)
-        .agg(F.sort_array(F.collect_list(F.struct("asv_id", "taxon"))).alias("columns"))
+def matrix_lines(counts: DataFrame, taxonomy: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """Each sequencing run as the numbered lines of a TSV matrix: header, taxonomy row, then its samples.
+
+    The lines come ready to be written: every partition is sorted by the folder name ``run`` and by line, and the
+    parts of a long matrix lie in ascending partitions. The counts are shuffled once and sorted while still sparse;
+    the zeros are only spelt out afterwards.
+    """
+    part_lines = max(lines_per_part, _TITLE_LINES + 1)
+    cells = run_detections(counts).withColumn("sample_id", F.col("sample_id").cast("string"))
+    samples = stored(cells.groupBy(_RUN, "sample_id").count(), "matrix-samples")
+    cell_count = samples.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    tasks = max(counts.sparkSession.sparkContext.defaultParallelism, math.ceil(cell_count / _TASK_CELLS))
+    task = F.expr(f"int((part * {tasks} + pmod(xxhash64({_RUN}), {tasks})) DIV parts)")
+    pieces = _part_pieces(cells, samples, taxonomy, part_lines).withColumn("task", task)
+
+    def lay_out(part: pa.Table) -> pa.Table:
+        return _sparse_lines(part, part_lines)
+
+    kinds = {field.name: field.dataType for field in pieces.schema}
+    schema = (
+        f"{_RUN} {kinds[_RUN].simpleString()}, line_no bigint, label string, width int, titles array<string>, "
+        f"filled array<struct<position: int, n: {kinds['n'].elementType.simpleString()}>>"
     )
-    titles = F.array(_line("sample_id", "columns.asv_id"), _line(TAXONOMY_LABEL, "columns.taxon"))
-    header_lines = headers.select(run, F.posexplode(titles).alias("index", "line_text"))
-    header_lines = header_lines.selectExpr(run, "bigint(index + 1) AS line_no", "line_text")
-
-    # Samples are sorted and numbered while still sparse; the zeros are only spelt out afterwards.
-    places = headers.selectExpr(run, "size(columns) AS width", "posexplode(columns.asv_id) AS (position, asv_id)")
-    sparse = (
-        lookup(cells, places.hint("merge"), [run, "asv_id"])
-        .groupBy(run, "width", "sample_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "n"))).alias("filled"))
+    after_label = F.when(F.isnull("titles"), _dense_counts()).otherwise(_titles())
+    return (
+        pieces.repartitionById(tasks, "task")
+        .groupBy("task", _RUN, "part")
+        .applyInArrow(lay_out, schema)
+        .withColumn("run", folder_name(_RUN))
+        .sortWithinPartitions("run", "line_no")
+        .select("run", _RUN, "line_no", F.concat(_on_one_line(F.col("label")), after_label).alias("line_text"))
     )
-    sample_lines = number_rows(sparse, ["sample_id"], "place", [run]).select(
-        run,
-        (F.col("place") + 2).alias("line_no"),
-        F.concat(_on_one_line(F.col("sample_id")), _dense_counts()).alias("line_text"),
-    )
-    return header_lines.unionByName(sample_lines)
+
+
+def _part_pieces(cells: DataFrame, samples: DataFrame, taxonomy: DataFrame, part_lines: int) -> DataFrame:
+    """What each ``part`` of a run's ``parts`` needs, packed: its samples' counts, and the run's features by taxon."""
+    sizes = samples.groupBy(_RUN).agg(F.ceil((F.count("*") + _TITLE_LINES) / part_lines).alias("parts"))
+    long_runs = broadcast_if_small(sizes.where("parts > 1"))
+    places = number_rows(lookup(samples, long_runs, _RUN, "inner"), ["sample_id"], "place", [_RUN])
+    places = places.selectExpr(_RUN, "sample_id", "parts", f"(place + {_TITLE_LINES} - 1) DIV {part_lines} AS part")
+    reads = lookup(in_pieces(cells, [_RUN, "sample_id"]), broadcast_if_small(places), [_RUN, "sample_id"])
+
+    # A long run's features go to each of its parts, so their repeats are dropped first.
+    features = cells.select(_RUN, "asv_id")
+    divided = lookup(features, long_runs, _RUN, "left_semi").distinct()
+    features = lookup(features, long_runs, _RUN, "left_anti").union(divided)
+    named = with_taxa(features, broadcast_if_small(taxonomy.select("asv_id", "taxon")))
+    titles = lookup(in_pieces(named, [_RUN, "taxon"], {}), long_runs, _RUN)
+    titles = titles.withColumn("part", F.explode_outer(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return reads.unionByName(titles, allowMissingColumns=True).fillna({"part": 0, "parts": 1})
+
+
+def _sparse_lines(pieces: pa.Table, part_lines: int) -> pa.Table:
+    """The lines of one part: a ``label`` and either ``titles`` or the summed counts that are ``filled`` in."""
+    named = pieces.filter(pieces["sample_id"].is_null())
+    features = named["asv_id"].combine_chunks()
+    names, ranks = ranked(features.flatten())
+    taxa = named["taxon"].take(features.value_parent_indices().take(np.unique(ranks, return_index=True)[1]))
+
+    reads = pieces.select(["sample_id", "asv_id", "n"]).filter(pieces["sample_id"].is_valid())
+    reads = merged(reads.combine_chunks().to_batches()[0], ["sample_id"]).sort_by("sample_id")
+    positions = pc.index_in(reads["asv_id"].flatten(), names)
+    filled = pa.StructArray.from_arrays([positions, reads["n"].flatten()], ["position", "n"])
+    filled = pa.ListArray.from_arrays(reads["n"].offsets, filled)
+    titles = pa.concat_arrays([names.cast(taxa.type), *taxa.chunks])
+    titles = pa.ListArray.from_arrays([0, len(names), len(titles)], titles)
+
+    # Only the first part keeps the title lines.
+    lines_before, size = pieces["part"][0].as_py() * part_lines, _TITLE_LINES + len(reads)
+    skipped = _TITLE_LINES if lines_before else 0
+    lines = {
+        _RUN: pa.repeat(pieces[_RUN][0], size),
+        "line_no": np.arange(1, size + 1) + lines_before - skipped,
+        "label": pa.concat_arrays([pa.array(["sample_id", TAXONOMY_LABEL], taxa.type), reads["sample_id"]]),
+        "width": np.full(size, len(names), np.int32),
+        "titles": pa.concat_arrays([titles, pa.nulls(len(reads), titles.type)]),
+        "filled": pa.concat_arrays([pa.nulls(_TITLE_LINES, filled.type), filled]),
+    }
+    return pa.table(lines).slice(skipped)
 
 
 def _inspected(files: DataFrame) -> DataFrame:
@@ -111,8 +178,9 @@ def _on_one_line(cell: Column) -> Column:
     return F.regexp_replace(cell, r"[\t\r\n]", " ")
 
 
-def _line(label: str, cells: str) -> Column:
-    return F.concat_ws("\t", F.lit(label), F.transform(cells, _on_one_line))
+def _titles() -> Column:
+    """The ``titles`` of a line, each after a tab."""
+    return F.concat_ws("\t", F.lit(""), F.transform("titles", _on_one_line))
 
 
 def _dense_counts() -> Column:

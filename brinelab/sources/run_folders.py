@@ -14,16 +14,12 @@ def folder_name(run: str) -> Column:
     return F.when(F.col(run).rlike(r"^[\w.-]{1,200}\z"), F.col(run)).otherwise(F.concat(F.lit("~"), F.sha1(run)))
 
 
-def write_lines(lines: DataFrame, path: str, lines_per_part: int) -> None:
-    """Write ``line_text`` by ``run`` in the order of ``line_no``. A long run is shared among several tasks."""
-    (
-        lines.select("run", "line_no", "line_text")
-        .repartitionByRange("run", F.ceil(F.col("line_no") / max(lines_per_part, 2)))
-        .sortWithinPartitions("run", "line_no")
-        .drop("line_no")
-        .write.partitionBy("run")
-        .text(path)
-    )
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write ``line_text`` by ``run``, with a file for each partition that holds some of a run's lines.
+
+    Every partition must be sorted by ``run`` and line, and a run's later lines must lie in later partitions.
+    """
+    lines.select("run", "line_text").write.partitionBy("run").text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
