@@ -6,11 +6,13 @@ from random import Random
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from brinelab.jobs import exports
-from brinelab.operators import packing
+from brinelab.operators import packing, unified
+from brinelab.operators.cleaning import clean
 from brinelab.plans import etl
-from tests.support.builders import NOON, frame
+from tests.support.builders import NOON, frame, register
 from tests.support.compare import assert_same_rows
 
 COUNT_ROWS = 200_000
@@ -90,3 +92,21 @@ def test_the_parts_of_a_long_matrix_join_up_in_name_order(spark, tmp_path, lines
     assert_same_rows(exports.export_matrices(table, taxonomy, str(tmp_path / "out"), lines_per_part), expected)
     parts = [part.read_text() for part in sorted((tmp_path / "out/run=long").glob("part-*"))]
     assert len(parts) > 1 and "".join(parts).splitlines() == [text for run, _, text in expected if run == "long"]
+
+
+def mostly_without_photos(spark, configure):
+    """8,000 samples of which every tenth names a photo, and the names of half of those photos."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    changes = [{"image_ref": None if k % 10 else f"images/{k}.png"} for k in range(8000)]
+    photos = frame(spark, [(f"{k}.png",) for k in range(0, 8000, 20)], "file_name string")
+    return clean(register(spark, *changes)), photos
+
+
+def assert_evenly_flagged(rows):
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if("image_available"))
+    _, sizes, available = zip(*tasks.collect())
+    assert (sum(sizes), sum(available)) == (8000, 400) and max(sizes) < 2000
+
+
+def test_samples_without_a_photo_are_integrated_by_all_tasks(spark, configure):
+    assert_evenly_flagged(unified.with_thumbnails(*mostly_without_photos(spark, configure)))
