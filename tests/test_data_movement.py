@@ -4,15 +4,17 @@ from collections import Counter
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from brinelab.jobs import exports
-from brinelab.operators import packing, unified
+from brinelab.jobs import exports, integrate
+from brinelab.jobs.layout import EtlFolder
+from brinelab.operators import packing, unified, validation
 from brinelab.operators.cleaning import clean
 from brinelab.plans import etl
-from tests.support.builders import NOON, frame, register
+from tests.support.builders import NOON, frame, image_files, png_file, register
 from tests.support.compare import assert_same_rows
 
 COUNT_ROWS = 200_000
@@ -110,3 +112,20 @@ def assert_evenly_flagged(rows):
 
 def test_samples_without_a_photo_are_integrated_by_all_tasks(spark, configure):
     assert_evenly_flagged(unified.with_thumbnails(*mostly_without_photos(spark, configure)))
+
+
+def test_samples_without_a_photo_are_validated_by_all_tasks(spark, configure):
+    assert_evenly_flagged(validation.validate(*mostly_without_photos(spark, configure), flag_duplicates=False))
+
+
+def test_the_integration_report_counts_rows_that_all_tasks_joined(spark, configure, tmp_path):
+    class WatchedFolder(EtlFolder):
+        def save_unified(self, rows):
+            assert_evenly_flagged(rows)
+            super().save_unified(rows)
+
+    rows, names = mostly_without_photos(spark, configure)
+    photos = image_files(spark, {name: png_file(np.zeros((2, 2))) for (name,) in names.collect()})
+    matrix = frame(spark, [(1, "S1", "5")], "row_no bigint, sample_id string, otu string")
+    report = integrate.run_integration(rows, matrix, photos, WatchedFolder(spark, str(tmp_path)))
+    assert report == {"rows": 8000, "images_available": 400}
