@@ -14,7 +14,7 @@ from brinelab.operators.abundance import abundances, run_abundances
 from brinelab.operators.distribution import comparison_tiles, in_blocks, task_count
 from brinelab.operators.joins import broadcast_if_small, lookup
 from brinelab.operators.projection import computed_once
-from brinelab.scratch import checkpoint
+from brinelab.scratch import checkpoint, stored
 
 # Samples per side of a comparison tile.
 BLOCK_SAMPLES = 256
@@ -32,11 +32,7 @@ def bray_curtis_within_runs(counts: DataFrame, block_samples: int = BLOCK_SAMPLE
             for run, left, right, diagonal in zip(*batch.columns):
                 yield _compare_tile(run, left.values, right.values, diagonal.as_py())
 
-    profiles = checkpoint(
-        run_abundances(counts)
-        .groupBy("asv_table_ref", "sample_id")
-        .agg(F.collect_list(F.struct("asv_id", "n")).alias("features"))
-    )
+    profiles = stored(run_abundances(counts, packed=True), "run-profiles")
     pairs = comparison_tiles(profiles, "asv_table_ref", block_samples).mapInArrow(
         compare, "asv_table_ref string, one string, other string, shared_features bigint, bray_curtis double"
     )
@@ -173,9 +169,8 @@ def _band_buckets(sets: pa.ListArray, bands: int, hashes: int) -> pa.ListArray:
 
 def _compare_tile(run: pa.Scalar, left: pa.StructArray, right: pa.StructArray, diagonal: bool) -> pa.RecordBatch:
     """Compare each left profile with each right one; within a single block, each pair once."""
-    profiles = pa.concat_arrays([left.field("features"), right.field("features")])
-    names, reads = profiles.flatten().flatten()
-    names, reads, bounds = names.dictionary_encode(), reads.to_numpy(), _bounds(profiles)
+    profiles, reads = [pa.concat_arrays([left.field(name), right.field(name)]) for name in ("asv_id", "n")]
+    names, reads, bounds = profiles.flatten().dictionary_encode(), reads.flatten().to_numpy(), _bounds(profiles)
     codes, depths = names.indices.to_numpy().astype(np.intp), np.add.reduceat(reads, bounds[:-1])
     right_from = bounds[len(left)]
     right_starts = bounds[len(left) : -1] - right_from

@@ -13,7 +13,7 @@ from brinelab.jobs import exports, integrate
 from brinelab.jobs.layout import EtlFolder
 from brinelab.operators import packing, unified, validation
 from brinelab.operators.cleaning import clean
-from brinelab.plans import etl
+from brinelab.plans import diversity, etl
 from tests.support.builders import NOON, frame, image_files, png_file, register
 from tests.support.compare import assert_same_rows
 
@@ -129,3 +129,7 @@ def test_the_integration_report_counts_rows_that_all_tasks_joined(spark, configu
     matrix = frame(spark, [(1, "S1", "5")], "row_no bigint, sample_id string, otu string")
     report = integrate.run_integration(rows, matrix, photos, WatchedFolder(spark, str(tmp_path)))
     assert report == {"rows": 8000, "images_available": 400}
+
+
+def test_runs_that_fit_one_tile_are_compared_after_two_shuffles(spark, survey):
+    assert shuffled_per_count(spark, diversity.bray_curtis_within_run, survey) < 25
