@@ -133,3 +133,7 @@ def test_the_integration_report_counts_rows_that_all_tasks_joined(spark, configu
 
 def test_runs_that_fit_one_tile_are_compared_after_two_shuffles(spark, survey):
     assert shuffled_per_count(spark, diversity.bray_curtis_within_run, survey) < 25
+
+
+def test_correlations_shuffle_the_samples_once(spark, survey):
+    assert shuffled_per_count(spark, diversity.feature_correlations, survey) < 22
