@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from brinelab.operators.joins import broadcast_if_small, lookup
+from brinelab.operators.joins import BROADCAST_ROWS, broadcast_if_small, lookup
 from brinelab.operators.ranking import first_per
 from brinelab.sources import filesystem
 
@@ -106,11 +106,20 @@ class KeyedTable(CommitTable):
         super().__init__(spark, path, combine)
         self.key = key
 
-    def changes_for(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """The changes whose key occurs in ``rows``. Files of other buckets are neither listed nor read."""
-        keys = broadcast_if_small(rows.select(self.key).distinct())
-        buckets = ",".join(str(bucket) for (bucket,) in keys.select(self._bucket()).distinct().collect())
-        return lookup(self._read(self._live_folders(before), f"{{{buckets}}}"), keys, self.key, "left_semi")
+    def changes_for(
+        self, rows: DataFrame, before: int | None = None, summarise: Combine = lambda changes: changes
+    ) -> DataFrame:
+        """The changes whose key occurs in ``rows``. Files of other buckets are neither listed nor read.
+
+        ``summarise`` may reduce each key's changes on their own. Where the keys are too many to broadcast, it comes
+        first, so that only the summaries are shuffled to meet them.
+        """
+        keys = broadcast_if_small(rows.select(self.key).distinct(), BROADCAST_ROWS)
+        sizes = dict(keys.groupBy(self._bucket()).count().collect())
+        changes = self._read(self._live_folders(before), f"{{{','.join(map(str, sizes))}}}")
+        if sum(sizes.values()) > BROADCAST_ROWS:
+            return lookup(summarise(changes), keys, self.key, "left_semi")
+        return summarise(lookup(changes, keys, self.key, "left_semi"))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), BUCKETS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from brinelab.operators.abundance import detections, diversity
 from brinelab.operators.grid import rolling_stats
+from brinelab.operators.packing import pack, unpack
 from brinelab.sources.commits import CommitTable, KeyedTable, newest_per
 from brinelab.streaming.job import StreamJob, keep_current
 
@@ -20,8 +21,7 @@ def track_diversity(counts: DataFrame, folder: str) -> StreamJob:
 
     def write_batch(batch: DataFrame, number: int) -> None:
         reads.commit(_summed(batch), number)
-        affected = _summed(reads.changes_for(batch))
-        current.commit(diversity(affected, F.max("loaded_at").alias("last_loaded_at")), number)
+        current.commit(reads.changes_for(batch, summarise=_diversity), number)
 
     return StreamJob(detections(counts).drop("asv_table_ref"), folder, [reads, current], write_batch, current.read)
 
@@ -32,4 +32,8 @@ def track_rolling_stats(grid: DataFrame, folder: str, months: int = 3) -> Stream
 
 
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("sample_id", "asv_id").agg(F.sum("n").alias("n"), F.max("loaded_at").alias("loaded_at"))
+    return unpack(pack(counts, ["sample_id"], {"n": "sum", "loaded_at": "max"}))
+
+
+def _diversity(counts: DataFrame) -> DataFrame:
+    return diversity(_summed(counts), F.max("loaded_at").alias("last_loaded_at"))

@@ -13,7 +13,8 @@ from brinelab.jobs import exports, integrate
 from brinelab.jobs.layout import EtlFolder
 from brinelab.operators import packing, unified, validation
 from brinelab.operators.cleaning import clean
-from brinelab.plans import diversity, etl
+from brinelab.plans import diversity, etl, streams
+from brinelab.sources import commits
 from tests.support.builders import NOON, frame, image_files, png_file, register
 from tests.support.compare import assert_same_rows
 
@@ -137,3 +138,16 @@ def test_runs_that_fit_one_tile_are_compared_after_two_shuffles(spark, survey):
 
 def test_correlations_shuffle_the_samples_once(spark, survey):
     assert shuffled_per_count(spark, diversity.feature_correlations, survey) < 22
+
+
+def test_streamed_diversity_sums_its_counts_packed(spark, survey):
+    assert shuffled_per_count(spark, streams.stream_sample_diversity, survey) < 35
+
+
+@pytest.mark.parametrize("broadcast_rows", [10, 1000])
+def test_only_the_wanted_keys_are_summarised_however_many(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(commits, "BROADCAST_ROWS", broadcast_rows)
+    table = commits.KeyedTable(spark, str(tmp_path), "key", commits.summed_per("key"))
+    table.commit(spark.range(900).selectExpr("id % 300 AS key", "2 AS n"))
+    found = table.changes_for(spark.range(100).toDF("key"), summarise=table.combine)
+    assert_same_rows(found, [(key, 6) for key in range(100)])
