@@ -18,6 +18,8 @@ from brinelab.scratch import checkpoint, stored
 
 # Samples per side of a comparison tile.
 BLOCK_SAMPLES = 256
+# Band buckets that a task searches for repeats at a time, on average.
+_SHARD_BUCKETS = 1_000_000
 
 
 def bray_curtis_within_runs(counts: DataFrame, block_samples: int = BLOCK_SAMPLES) -> DataFrame:
@@ -74,19 +76,21 @@ def similar_samples(
     Samples with identical sets are searched as one. MinHash bands propose candidates, each of which is
     measured exactly, so every pair is true; one right at the threshold is missed with chance ``miss_rate``.
     """
-    sets = checkpoint(
-        abundances(counts)
-        .groupBy("sample_id")
-        .agg(F.sort_array(F.collect_list("asv_id")).alias("features"))
+    sets = stored(
+        abundances(counts, packed=True)
+        .selectExpr("sample_id", "asv_id AS features")
         .where(F.size("features") >= min_features)
-        .withColumn("set_key", F.unhex(F.md5(F.to_json("features"))))
+        .withColumn("set_key", F.unhex(F.md5(F.to_json("features")))),
+        "feature-sets",
     )
-    distinct = checkpoint(
-        sets.groupBy("set_key").agg(F.first("features").alias("features"), F.count("*").alias("copies"))
-    )
-    candidates = _candidates(distinct, min_jaccard, miss_rate, block_samples)
+    distinct = sets.groupBy("set_key").agg(F.first("features").alias("features"), F.count("*").alias("copies"))
+    numbered = stored(distinct.withColumn("set_no", F.monotonically_increasing_id()), "distinct-sets")
+    distinct = numbered.drop("set_no")
+    candidates = stored(_candidates(numbered, min_jaccard, miss_rate, block_samples), "candidates")
+    proposed = broadcast_if_small(candidates.select(F.explode(F.array("set_a", "set_b")).alias("set_key")).distinct())
+    measured = lookup(distinct, proposed, "set_key", "left_semi")
     for side in "ab":
-        candidates = lookup(candidates, distinct.toDF(f"set_{side}", side, f"copies_{side}"), f"set_{side}")
+        candidates = lookup(candidates, measured.toDF(f"set_{side}", side, f"copies_{side}"), f"set_{side}")
     near = (
         computed_once(candidates, {"shared": F.size(F.array_intersect("a", "b"))})
         .selectExpr("set_a", "set_b", "copies_b", "shared", "shared / (size(a) + size(b) - shared) AS jaccard")
@@ -111,15 +115,9 @@ def band_layout(sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, i
 
 def _candidates(sets: DataFrame, min_jaccard: float, miss_rate: float, block_samples: int) -> DataFrame:
     """The distinct pairs (``set_a``, ``set_b``) that share a band and whose sizes allow the similarity."""
-    bands, hashes = band_layout(sets.count(), min_jaccard, miss_rate)
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, buckets = batch["features"].value_lengths(), _band_buckets(batch["features"], bands, hashes)
-            yield pa.record_batch({"set_key": batch["set_key"], "size": sizes, "buckets": buckets})
-
-    signed = checkpoint(sets.mapInArrow(sign, "set_key binary, size int, buckets array<bigint>"))
-    members = signed.select("set_key", "size", F.explode("buckets").alias("bucket"))
+    facts = sets.select("set_no", "set_key", F.size("features").alias("size"))
+    members = lookup(_shared_buckets(sets, min_jaccard, miss_rate), facts, "set_no")
+    members = stored(members.select("set_key", "size", "bucket"), "bucket-members")
     return (
         comparison_tiles(members, "bucket", block_samples)
         .select("diagonal", "right", F.explode("left").alias("a"))
@@ -131,6 +129,38 @@ def _candidates(sets: DataFrame, min_jaccard: float, miss_rate: float, block_sam
     )
 
 
+def _shared_buckets(sets: DataFrame, min_jaccard: float, miss_rate: float) -> DataFrame:
+    """Each ``bucket`` that holds several sets, with their ``set_no``.
+
+    Most buckets hold one set. So they travel as plain arrays, sharded by bucket, and only repeats become rows.
+    """
+    set_count = sets.count()
+    bands, hashes = band_layout(set_count, min_jaccard, miss_rate)
+    shards = math.ceil((set_count or 1) * bands / _SHARD_BUCKETS)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buckets = _band_buckets(batch["features"], bands, hashes).ravel()
+            order = np.argsort(buckets % shards, kind="stable")
+            used, starts = np.unique(buckets[order] % shards, return_index=True)
+            offsets = np.append(starts, len(order)).astype(np.int32)
+            members = {"bucket": buckets[order], "set_no": batch["set_no"].take(order // bands)}
+            arrays = {name: pa.ListArray.from_arrays(offsets, column) for name, column in members.items()}
+            yield pa.record_batch({"shard": used} | arrays)
+
+    def repeats(shard: pa.Table) -> pa.Table:
+        members = pa.table({name: pc.list_flatten(shard[name]) for name in ("bucket", "set_no")})
+        return members.filter(pd.Index(members["bucket"].to_numpy()).duplicated(keep=False))
+
+    return (
+        sets.select("set_no", "features")
+        .mapInArrow(sign, "shard bigint, bucket array<bigint>, set_no array<bigint>")
+        .repartition(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(repeats, "bucket bigint, set_no bigint")
+    )
+
+
 def _sample_pairs(matches: DataFrame, members: DataFrame, block_samples: int) -> DataFrame:
     """Turn matches between sets into pairs of their samples, tile by tile where a set has many copies."""
     blocks = in_blocks(members, "set_key", block_samples).select("set_key", "block_no", "members.sample_id")
@@ -152,7 +182,7 @@ def _sample_pairs(matches: DataFrame, members: DataFrame, block_samples: int) ->
     )
 
 
-def _band_buckets(sets: pa.ListArray, bands: int, hashes: int) -> pa.ListArray:
+def _band_buckets(sets: pa.ListArray, bands: int, hashes: int) -> np.ndarray:
     """For each set and band, one number that stands for that band's minimum hashes."""
     names = sets.flatten().dictionary_encode()
     codes, starts = names.indices.to_numpy().astype(np.intp), _bounds(sets)[:-1]
@@ -163,8 +193,7 @@ def _band_buckets(sets: pa.ListArray, bands: int, hashes: int) -> pa.ListArray:
             # Hashing the hashes again gives the next random order of the features.
             order = pd.util.hash_array(order, categorize=False)
             buckets[:, band] = pd.util.hash_array(buckets[:, band] ^ np.minimum.reduceat(order[codes], starts))
-    offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
-    return pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel())
+    return buckets.view(np.int64)
 
 
 def _compare_tile(run: pa.Scalar, left: pa.StructArray, right: pa.StructArray, diagonal: bool) -> pa.RecordBatch:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from brinelab.jobs import exports, integrate
 from brinelab.jobs.layout import EtlFolder
-from brinelab.operators import packing, unified, validation
+from brinelab.operators import packing, similarity, unified, validation
 from brinelab.operators.cleaning import clean
 from brinelab.plans import diversity, etl, streams
 from brinelab.sources import commits
-from tests.support.builders import NOON, frame, image_files, png_file, register
+from tests.support.builders import NOON, counts, frame, image_files, png_file, register
 from tests.support.compare import assert_same_rows
 
 COUNT_ROWS = 200_000
@@ -151,3 +151,15 @@ def test_only_the_wanted_keys_are_summarised_however_many(spark, tmp_path, monke
     table.commit(spark.range(900).selectExpr("id % 300 AS key", "2 AS n"))
     found = table.changes_for(spark.range(100).toDF("key"), summarise=table.combine)
     assert_same_rows(found, [(key, 6) for key in range(100)])
+
+
+def test_the_search_for_similar_samples_makes_no_row_of_a_lone_bucket(spark, survey):
+    assert shuffled_per_count(spark, diversity.similar_samples, survey) < 24
+
+
+def test_near_copies_meet_across_bucket_shards(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_SHARD_BUCKETS", 100)
+    sets = {f"S{k}{tail}": range(30 * k, 30 * k + size) for k in range(9) for tail, size in (("a", 20), ("b", 18))}
+    table = counts(spark, {name: dict.fromkeys(map(str, features), 1) for name, features in sets.items()})
+    expected = [(f"S{k}a", f"S{k}b", 18, 0.9) for k in range(9)]
+    assert_same_rows(similarity.similar_samples(table, miss_rate=1e-9), expected)
