@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from brinelab.models.vectors import sparse_vector
 from brinelab.operators.ecology import distances_to_centre, profiles
 from brinelab.operators.joins import broadcast_if_small, lookup
+from brinelab.operators.packing import pack, unpack
+from brinelab.operators.projection import computed_once
 from brinelab.operators.ranking import compact_numbers
-from brinelab.scratch import checkpoint
+from brinelab.scratch import checkpoint, stored
 
 _NUMBERING_BLOCKS = 16
 _PROFILES_PER_PARTITION = 100_000
@@ -22,27 +24,35 @@ def community_types(abundance: DataFrame, clusters: int = 6, seed: int = 0) -> D
 
     Samples with equal profiles are clustered as one weighted point. Every feature has a dimension of its own, so
     the centres, which go to every task, take 8 bytes per cluster and feature.
+    Samples are moved as packed counts, which compress far better than the weights that follow from them.
     """
-    profile = checkpoint(profiles(abundance))
-    packed, width = _packed(profile)
-    points = checkpoint(packed.groupBy("profile_key").agg(F.first("entries").alias("entries"), F.count("*").alias("n")))
+    packed, width = _packed(abundance)
+    points = packed.groupBy("profile_key").agg(
+        F.first("asv_id").alias("asv_id"), F.first("n").alias("n"), F.count("*").alias("copies")
+    )
+    # Left lazy, the points would keep the partitions of this grouping, which depend on the session's settings.
+    points = stored(points, "points")
     numbers = _with_every_cluster(checkpoint(_k_means(points, width, clusters, seed)), clusters)
-    members = lookup(packed, numbers, "profile_key").select("sample_id", "cluster_no")
-    distances = distances_to_centre(lookup(profile, broadcast_if_small(members), "sample_id"), "cluster_no")
+    members = stored(lookup(packed, numbers, "profile_key").drop("profile_key"), "cluster-members")
+    distances = distances_to_centre(unpack(profiles(members).drop("n")), "cluster_no")
     return distances.select("sample_id", "asv_count", "cluster_no", F.round("distance", 6).alias("distance"))
 
 
-def _packed(profile: DataFrame) -> tuple[DataFrame, int]:
-    """Each sample's sorted ``entries`` with a ``profile_key`` that equal ones share, and the number of dimensions."""
-    features = profile.select("asv_id").distinct()
+def _packed(abundance: DataFrame) -> tuple[DataFrame, int]:
+    """The packed samples, with dimensions for features and a ``profile_key`` that equal ones share, and the width."""
+    samples = stored(pack(abundance, ["sample_id"]), "abundances")
+    features = unpack(samples.select("asv_id")).distinct()
     features = broadcast_if_small(compact_numbers(features, "asv_id", _NUMBERING_BLOCKS, "feature_no"))
     width = features.agg(F.zeroifnull(F.max("feature_no"))).first()[0] + 1
-    packed = (
-        lookup(profile, features.selectExpr("asv_id", "int(feature_no) AS dimension"), "asv_id")
-        .groupBy("sample_id")
-        .agg(F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("entries"))
-    )
-    return checkpoint(packed).withColumn("profile_key", F.xxhash64("entries")), width
+    numbered = lookup(unpack(samples), features, "asv_id").selectExpr("sample_id", "int(feature_no) AS asv_id", "n")
+    keyed = _with_entries(pack(numbered, ["sample_id"])).withColumn("profile_key", F.xxhash64("entries"))
+    return stored(keyed.drop("entries"), "profiles"), width
+
+
+def _with_entries(packed: DataFrame) -> DataFrame:
+    """Add the profile as sorted ``entries`` of ``dimension`` and ``weight``."""
+    entries = F.arrays_zip("asv_id", "weight").cast("array<struct<dimension: int, weight: double>>")
+    return computed_once(profiles(packed), {"entries": entries}).drop("weight")
 
 
 def _k_means(points: DataFrame, width: int, clusters: int, seed: int) -> DataFrame:
@@ -53,9 +63,10 @@ def _k_means(points: DataFrame, width: int, clusters: int, seed: int) -> DataFra
     # The starting centres are sampled by position, so the rows are laid out by their content alone.
     partitions = max(_MIN_PARTITIONS, math.ceil(size / _PROFILES_PER_PARTITION))
     laid_out = points.repartition(partitions, "profile_key").sortWithinPartitions("profile_key")
-    vectors = checkpoint(laid_out.select("profile_key", "n", sparse_vector(width, "entries").alias("features")))
+    vector = sparse_vector(width, "entries").alias("features")
+    vectors = checkpoint(_with_entries(laid_out).select("profile_key", "copies", vector))
     # The default start favours far-out samples, and among sparse profiles those stay clusters of one.
-    model = KMeans(k=clusters, initMode="random", weightCol="n", seed=seed, maxIter=50, tol=0.002).fit(vectors)
+    model = KMeans(k=clusters, initMode="random", weightCol="copies", seed=seed, maxIter=50, tol=0.002).fit(vectors)
     return model.transform(vectors).selectExpr("profile_key", "prediction + 1 AS cluster_no")
 
 

@@ -8,7 +8,7 @@ from brinelab.plans.collection import CUTOFF, Collection
 
 def community_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six community types learnt from the feature composition of all sequenced samples."""
-    return communities.community_types(Collection(spark, data_dir).abundances())
+    return communities.community_types(Collection(spark, data_dir).abundances(packed=True))
 
 
 def community_ordination(spark: SparkSession, data_dir: str) -> DataFrame:

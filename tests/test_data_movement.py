@@ -13,7 +13,7 @@ from brinelab.jobs import exports, integrate
 from brinelab.jobs.layout import EtlFolder
 from brinelab.operators import packing, similarity, unified, validation
 from brinelab.operators.cleaning import clean
-from brinelab.plans import diversity, etl, streams
+from brinelab.plans import diversity, etl, learning, streams
 from brinelab.sources import commits
 from tests.support.builders import NOON, counts, frame, image_files, png_file, register
 from tests.support.compare import assert_same_rows
@@ -163,3 +163,7 @@ def test_near_copies_meet_across_bucket_shards(spark, monkeypatch):
     table = counts(spark, {name: dict.fromkeys(map(str, features), 1) for name, features in sets.items()})
     expected = [(f"S{k}a", f"S{k}b", 18, 0.9) for k in range(9)]
     assert_same_rows(similarity.similar_samples(table, miss_rate=1e-9), expected)
+
+
+def test_clustering_moves_counts_rather_than_weights(spark, survey):
+    assert shuffled_per_count(spark, learning.community_clusters, survey) < 45
