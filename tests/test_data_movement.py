@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brinelab.jobs import exports, integrate
 from brinelab.jobs.layout import EtlFolder
-from brinelab.operators import packing, similarity, unified, validation
+from brinelab.operators import cooccurrence, packing, similarity, unified, validation
 from brinelab.operators.cleaning import clean
 from brinelab.plans import diversity, etl, learning, streams
 from brinelab.sources import commits
@@ -167,3 +167,22 @@ def test_near_copies_meet_across_bucket_shards(spark, monkeypatch):
 
 def test_clustering_moves_counts_rather_than_weights(spark, survey):
     assert shuffled_per_count(spark, learning.community_clusters, survey) < 45
+
+
+def test_modules_shuffle_the_samples_once(spark, survey):
+    assert shuffled_per_count(spark, diversity.feature_modules, survey) < 18
+
+
+def test_a_task_multiplies_one_bounded_shard_at_a_time(spark, monkeypatch):
+    def bounded(shard, *triangle):
+        if len(shard["asv_id"].flatten()) > 30:
+            raise MemoryError("The shard is too large")
+        return cooccurrence._add_products(shard, *triangle)
+
+    # The tasks import the module afresh, so there the name still means the real function.
+    monkeypatch.setattr(cooccurrence, "_add_products", bounded)
+    entries = counts(spark, {f"S{k}": dict.fromkeys("abc", 1) for k in range(500)}).withColumn("value", F.lit(2.0))
+    features = entries.groupBy("asv_id").agg(F.count("*").alias("samples"))
+    pairs = cooccurrence.cross_products(entries, features, 5, shard_entries=30)
+    found = pairs.selectExpr("a.asv_id || b.asv_id AS pair", "shared_samples", "product")
+    assert_same_rows(found, [(pair, 500, 2000.0) for pair in ("ab", "ac", "bc")])
