@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from brinelab.jobs import exports, integrate
 from brinelab.jobs.layout import EtlFolder
-from brinelab.operators import cooccurrence, packing, similarity, unified, validation
+from brinelab.operators import cooccurrence, ecology, packing, similarity, unified, validation
 from brinelab.operators.cleaning import clean
 from brinelab.plans import diversity, etl, learning, streams
 from brinelab.sources import commits
@@ -186,3 +186,15 @@ def test_a_task_multiplies_one_bounded_shard_at_a_time(spark, monkeypatch):
     pairs = cooccurrence.cross_products(entries, features, 5, shard_entries=30)
     found = pairs.selectExpr("a.asv_id || b.asv_id AS pair", "shared_samples", "product")
     assert_same_rows(found, [(pair, 500, 2000.0) for pair in ("ab", "ac", "bc")])
+
+
+def test_a_control_in_every_run_reaches_the_discovery_curves_once(spark, configure, survey):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def curves(spark, data_dir):
+        first_letter = F.substring("sample_id", 1, 1)
+        control = spark.read.parquet(f"{data_dir}/asv_counts.parquet").withColumn("sample_id", first_letter)
+        return ecology.accumulation_curves(clean(register(spark, {"sample_id": "S"})), control)
+
+    assert shuffled_per_count(spark, curves, survey) < 1
+    assert_same_rows(curves(spark, survey), [("Aus bus", "2023-05", 1, 400, 400, 400)])
