@@ -10,16 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinelab.operators.abundance import abundances, run_abundances
+from brinelab.operators.abundance import abundances, packed_reads, run_abundances
 from brinelab.operators.distribution import comparison_tiles, in_blocks, task_count
 from brinelab.operators.joins import broadcast_if_small, lookup
+from brinelab.operators.packing import pack, unpack
 from brinelab.operators.projection import computed_once
-from brinelab.scratch import checkpoint, stored
+from brinelab.scratch import stored
 
 # Samples per side of a comparison tile.
 BLOCK_SAMPLES = 256
 # Band buckets that a task searches for repeats at a time, on average.
 _SHARD_BUCKETS = 1_000_000
+# Samples in this many runs are joined apart from the others; the results do not depend on it.
+_CONTROL_RUNS = 16
 
 
 def bray_curtis_within_runs(counts: DataFrame, block_samples: int = BLOCK_SAMPLES) -> DataFrame:
@@ -53,15 +56,13 @@ def resequencing_drift(counts: DataFrame) -> DataFrame:
     ``drift`` is the share of the reads that would have to move to another feature to make both agree: 0 for
     the same composition, 1 for nothing in common. A run in which a control sample drifts is suspect.
     """
-    cells = run_abundances(counts)
-    readings = checkpoint(cells.groupBy("sample_id", "asv_table_ref").agg(F.sum("n").alias("reads")))
+    readings = stored(run_abundances(counts, packed=True).withColumn("reads", packed_reads()), "readings")
     repeated = readings.groupBy("sample_id").agg(F.count("*").alias("runs"), F.sum("reads").alias("all_reads"))
-    readings = broadcast_if_small(lookup(readings, repeated.where("runs > 1"), "sample_id", "inner"))
-    cells = checkpoint(lookup(cells, readings, ["sample_id", "asv_table_ref"], "inner"))
-    pooled = cells.groupBy("sample_id", "asv_id").agg(F.sum("n").alias("all_n"))
-    drift = F.expr("greatest(1 - sum(least(n / reads, (all_n - n) / (all_reads - reads))), 0) AS drift")
-    compared = lookup(cells, pooled, ["sample_id", "asv_id"])
-    return compared.groupBy("sample_id", "asv_table_ref", "runs", "reads").agg(drift)
+    repeated = broadcast_if_small(repeated.where("runs > 1"))
+    readings = stored(lookup(readings, repeated, "sample_id", "inner"), "repeated-readings")
+    # Controls have many cells but few pooled ones, which can be broadcast once they are taken on their own.
+    is_control = F.col("runs") >= _CONTROL_RUNS
+    return _drift(readings.where(is_control)).union(_drift(readings.where(~is_control)))
 
 
 def similar_samples(
@@ -113,6 +114,15 @@ def band_layout(sets: int, min_jaccard: float, miss_rate: float) -> tuple[int, i
     return math.ceil(math.log(miss_rate) / math.log1p(-(min_jaccard**hashes))), hashes
 
 
+def _drift(readings: DataFrame) -> DataFrame:
+    """Compare each packed reading with the pooled reads of its sample, less its own."""
+    cells = unpack(readings)
+    pooled = broadcast_if_small(unpack(pack(cells, ["sample_id"])).withColumnRenamed("n", "all_n"))
+    drift = F.expr("greatest(1 - sum(least(n / reads, (all_n - n) / (all_reads - reads))), 0) AS drift")
+    compared = lookup(cells, pooled, ["sample_id", "asv_id"])
+    return compared.groupBy("sample_id", "asv_table_ref", "runs", "reads").agg(drift)
+
+
 def _candidates(sets: DataFrame, min_jaccard: float, miss_rate: float, block_samples: int) -> DataFrame:
     """The distinct pairs (``set_a``, ``set_b``) that share a band and whose sizes allow the similarity."""
     facts = sets.select("set_no", "set_key", F.size("features").alias("size"))

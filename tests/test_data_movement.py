@@ -198,3 +198,15 @@ def test_a_control_in_every_run_reaches_the_discovery_curves_once(spark, configu
 
     assert shuffled_per_count(spark, curves, survey) < 1
     assert_same_rows(curves(spark, survey), [("Aus bus", "2023-05", 1, 400, 400, 400)])
+
+
+def test_drift_shuffles_samples_of_a_single_run_once(spark, survey):
+    assert shuffled_per_count(spark, diversity.resequencing_drift, survey) < 14
+
+
+def test_controls_and_repeats_drift_by_the_same_measure(spark):
+    rows = [("control", "a", 4, f"run{k}", NOON) for k in range(20)] + [("control", "b", 4, "odd", NOON)]
+    rows += [("repeat", "a", 1, "run0", NOON), ("repeat", "b", 3, "run0", NOON), ("repeat", "a", 2, "run1", NOON)]
+    expected = [("control", f"run{k}", 21, 4, 0.05) for k in range(20)] + [("control", "odd", 21, 4, 1.0)]
+    expected += [("repeat", "run0", 2, 4, 0.75), ("repeat", "run1", 2, 2, 0.75)]
+    assert_same_rows(similarity.resequencing_drift(frame(spark, rows, "asv_counts")), expected)
