@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brinelab.jobs import exports, integrate
 from brinelab.jobs.layout import EtlFolder
+from brinelab.jobs.refresh import RefreshedUnified
 from brinelab.operators import cooccurrence, ecology, packing, similarity, unified, validation
 from brinelab.operators.cleaning import clean
 from brinelab.plans import diversity, etl, learning, streams
@@ -174,12 +175,13 @@ def test_modules_shuffle_the_samples_once(spark, survey):
 
 
 def test_a_task_multiplies_one_bounded_shard_at_a_time(spark, monkeypatch):
+    add_products = cooccurrence._add_products
+
     def bounded(shard, *triangle):
         if len(shard["asv_id"].flatten()) > 30:
             raise MemoryError("The shard is too large")
-        return cooccurrence._add_products(shard, *triangle)
+        return add_products(shard, *triangle)
 
-    # The tasks import the module afresh, so there the name still means the real function.
     monkeypatch.setattr(cooccurrence, "_add_products", bounded)
     entries = counts(spark, {f"S{k}": dict.fromkeys("abc", 1) for k in range(500)}).withColumn("value", F.lit(2.0))
     features = entries.groupBy("asv_id").agg(F.count("*").alias("samples"))
@@ -210,3 +212,12 @@ def test_controls_and_repeats_drift_by_the_same_measure(spark):
     expected = [("control", f"run{k}", 21, 4, 0.05) for k in range(20)] + [("control", "odd", 21, 4, 1.0)]
     expected += [("repeat", "run0", 2, 4, 0.75), ("repeat", "run1", 2, 2, 0.75)]
     assert_same_rows(similarity.resequencing_drift(frame(spark, rows, "asv_counts")), expected)
+
+
+def test_a_refresh_shares_samples_without_a_photo_among_all_tasks(spark, configure, tmp_path, monkeypatch):
+    rows, names = mostly_without_photos(spark, configure)
+    photos = image_files(spark, {name: png_file(np.zeros((2, 2))) for (name,) in names.collect()})
+    table, committed = RefreshedUnified(spark, str(tmp_path)), []
+    monkeypatch.setattr(table.rows, "commit", committed.append)
+    table.apply(register(spark, *[row.asDict() for row in rows.select("image_ref").collect()]), images=photos)
+    assert_evenly_flagged(*committed)
