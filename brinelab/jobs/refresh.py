@@ -2,23 +2,27 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinelab.functions.text import base_name, quoted
 from brinelab.jobs.thumbnails import ThumbnailStore
 from brinelab.operators import unified, validation
 from brinelab.operators.cleaning import REQUIRED_COLUMNS, clean, require_columns
-from brinelab.operators.joins import broadcast_if_small, lookup
+from brinelab.operators.joins import BROADCAST_ROWS, FAN_OUT, broadcast_if_small, flag_listed, lookup
 from brinelab.operators.matrix import wide_counts
-from brinelab.operators.ranking import first_per
+from brinelab.operators.ranking import first_per, first_per_if_repeated
 from brinelab.scratch import checkpoint
 from brinelab.sources.commits import COMMIT_NO, CommitTable, KeyedTable, newest_per
 
-_RECORD = ["sample_id", "row_no"]
+# The number leads because it sorts much faster than ids, which tend to begin alike.
+_RECORD = ["row_no", "sample_id"]
 _ROW = [*_RECORD, "matrix_row_no"]
 _DERIVED = ["has_asv", "thumbnail_path", "image_available"]
 
+# A digest with its key takes several times the room of an id.
+_BROADCAST_DIGESTS = BROADCAST_ROWS // 2
+
 
 class RefreshedUnified:
     """The unified rows of all deliveries so far, each with the delivery that it last ``changed_in``.
@@ -49,22 +53,25 @@ class RefreshedUnified:
         arrived = clean(self._nothing(*REQUIRED_COLUMNS)) if register is None else self._accepted(register)
         touched = [arrived]
         if matrix is not None:
-            require_columns(matrix, _RECORD)
+            require_columns(matrix, ["sample_id", "row_no"])
             self.counts.commit(wide_counts(matrix))
             touched.append(matrix)
         if images is not None:
             self.thumbnails.update(images)
             touched += [self._waiting_for(images)] if delivery > 1 else []
-        ids = checkpoint(reduce(DataFrame.union, [rows.select("sample_id") for rows in touched]).distinct())
+        ids = checkpoint(reduce(DataFrame.union, [rows.select("sample_id") for rows in touched]))
 
+        is_large = ids.count() > BROADCAST_ROWS
+        counts = self._counts_for(ids, is_large)
         if delivery == 1:
-            changes = self._unified(arrived, ids).withColumn("retired", F.lit(False))
+            changes = self._unified(arrived, counts).withColumn("retired", F.lit(False))
         else:
-            before = checkpoint(_current(self.rows, ids).where("NOT retired").drop("retired", "changed_in"))
-            known = before.drop("matrix_row_no", *unified.panel_columns(before), *_DERIVED)
-            versions = known.unionByName(arrived.withColumn("_new", F.lit(True)), allowMissingColumns=True)
-            samples = first_per(versions, _RECORD, [F.desc("_new")]).drop("_new")
-            changes = _differences(before, checkpoint(self._unified(samples, ids)))
+            versions = checkpoint(_flag_displaced(self._versions_for(ids, is_large), counts))
+            standing = self._live(versions.where("NOT _displaced").drop("_displaced", "changed_in"))
+            changed = _differing(self._unified(_newest_samples(versions, arrived), counts), standing)
+            gone = self._live(versions.where("_displaced").select(*_ROW, "retired", COMMIT_NO))
+            retired = gone.withColumn("retired", F.lit(True))
+            changes = changed.withColumn("retired", F.lit(False)).unionByName(retired, allowMissingColumns=True)
         self.rows.commit(changes.withColumn("changed_in", F.lit(delivery)))
 
     def _accepted(self, register: DataFrame) -> DataFrame:
@@ -77,27 +84,55 @@ class RefreshedUnified:
         waiting = self.rows.changes().where("NOT image_available").withColumn("file_name", base_name("image_ref"))
         return waiting.join(broadcast_if_small(images.select("file_name")), "file_name", "left_semi")
 
-    def _unified(self, samples: DataFrame, ids: DataFrame) -> DataFrame:
-        counts = checkpoint(_current(self.counts, ids)) if self.counts.next_number() else self._nothing("sample_id")
+    def _versions_for(self, ids: DataFrame, is_large: bool) -> DataFrame:
+        """All stored versions of these ids' rows. Of many ids, those stored may still be few enough to broadcast."""
+        if is_large:
+            ids = lookup(self.rows.changes().select("sample_id"), ids.distinct(), "sample_id", "left_semi")
+        return self.rows.changes_for(ids)
+
+    def _counts_for(self, ids: DataFrame, is_large: bool) -> DataFrame:
+        """The current counts of at least these ids. Too many to broadcast are left to the join with the samples."""
+        if not self.counts.next_number():
+            return self._nothing("sample_id")
+        if is_large:
+            return first_per_if_repeated(self.counts.changes(), _RECORD, [F.desc(COMMIT_NO)]).drop(COMMIT_NO)
+        return checkpoint(self.counts.combine(self.counts.changes_for(ids)).drop(COMMIT_NO))
+
+    def _unified(self, samples: DataFrame, counts: DataFrame) -> DataFrame:
+        """Photos are looked up first, while the rows are still narrow."""
         pictured = self.thumbnails.thumbnails() if self.thumbnails.last_run() else self._nothing("file_name")
-        return unified.with_thumbnails(unified.with_counts(samples, counts), pictured)
+        return unified.with_counts(unified.with_thumbnails(samples, pictured), counts)
+
+    def _live(self, versions: DataFrame) -> DataFrame:
+        return self.rows.combine(versions).where("NOT retired").drop("retired", COMMIT_NO)
 
     def _nothing(self, *texts: str) -> DataFrame:
         return self.spark.range(0).selectExpr("id AS row_no", *[f"string(NULL) AS {name}" for name in texts])
 
 
-def _current(table: KeyedTable, ids: DataFrame) -> DataFrame:
-    return table.combine(table.changes_for(ids)).drop(COMMIT_NO)
+def _flag_displaced(versions: DataFrame, counts: DataFrame) -> DataFrame:
+    """Set ``_displaced`` on the unmatched rows of ids that have counts now. No other row ever leaves the table."""
+    # A matrix row without a number takes over the unmatched row's key, unless its id is salted.
+    frees_key = F.every(F.isnotnull("row_no")) | (F.count("*") > FAN_OUT)
+    matched = counts.groupBy("sample_id").agg(frees_key.alias("_frees")).where("_frees").select("sample_id").dropna()
+    return flag_listed(versions, F.when(F.isnull("matrix_row_no"), F.col("sample_id")), matched, "_displaced", _ROW)
+
+
+def _newest_samples(versions: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each sample as it has just arrived, or else as the latest of its stored rows has it."""
+    others = ["matrix_row_no", *unified.panel_columns(versions), *_DERIVED, "retired", "changed_in", "_displaced"]
+    samples = versions.where("NOT retired").drop(*others).unionByName(arrived, allowMissingColumns=True)
+    return first_per(samples, _RECORD, [F.desc_nulls_first(COMMIT_NO)]).drop(COMMIT_NO)
 
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that are new or changed, and as ``retired`` the keys of those that are gone."""
+def _differing(after: DataFrame, before: DataFrame) -> DataFrame:
+    """The rows that are new or changed. Values are compared only where the key was there before."""
 
-    def with_digest(rows: DataFrame) -> DataFrame:
+    def digest(rows: DataFrame) -> Column:
         # JSON leaves nulls out, so a new column that a row has no value in is no change.
         values = F.struct(*map(quoted, sorted(rows.columns)))
-        return rows.withColumn("_digest", F.md5(F.to_json(values, {"ignoreNullFields": "true"})))
+        return F.md5(F.to_json(values, {"ignoreNullFields": "true"}))
 
-    changed = with_digest(after).join(with_digest(before), "_digest", "left_anti").drop("_digest")
-    gone = lookup(before.select(_ROW), after.select(_ROW), _ROW, "left_anti").withColumn("retired", F.lit(True))
-    return changed.withColumn("retired", F.lit(False)).unionByName(gone, allowMissingColumns=True)
+    digests = broadcast_if_small(before.select(*_ROW, digest(before).alias("_digest")), _BROADCAST_DIGESTS)
+    differs = F.isnull("_digest") | (F.col("_digest") != digest(after))
+    return lookup(after, digests, _ROW).where(differs).drop("_digest")

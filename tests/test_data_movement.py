@@ -1,6 +1,7 @@
 """How much data the count and integration jobs move, and that the compact forms they use lose nothing."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from brinelab.jobs import exports, integrate
+from brinelab.jobs import exports, integrate, refresh
 from brinelab.jobs.layout import EtlFolder
 from brinelab.jobs.refresh import RefreshedUnified
 from brinelab.operators import cooccurrence, ecology, packing, similarity, unified, validation
@@ -38,19 +39,20 @@ def survey(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
-def shuffled_per_count(spark, query, data_dir) -> float:
-    """The bytes of shuffle files that a query writes for each count row."""
+def shuffle_files(spark) -> dict[Path, int]:
+    """The session's present shuffle files with their sizes."""
     folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    try:
+        return {file: file.stat().st_size for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+    except FileNotFoundError:
+        return shuffle_files(spark)
 
-    def sizes() -> dict[Path, int]:
-        try:
-            return {file: file.stat().st_size for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
-        except FileNotFoundError:
-            return sizes()
 
-    before = sizes()
+def shuffled_per_count(spark, query, data_dir) -> float:
+    """The bytes of shuffle files that a query writes for each count row."""
+    before = shuffle_files(spark)
     query(spark, data_dir).write.format("noop").mode("append").save()
-    return sum(size for file, size in sizes().items() if file not in before) / COUNT_ROWS
+    return sum(size for file, size in shuffle_files(spark).items() if file not in before) / COUNT_ROWS
 
 
 def scattered_counts(seed: int) -> list[tuple]:
@@ -221,3 +223,28 @@ def test_a_refresh_shares_samples_without_a_photo_among_all_tasks(spark, configu
     monkeypatch.setattr(table.rows, "commit", committed.append)
     table.apply(register(spark, *[row.asDict() for row in rows.select("image_ref").collect()]), images=photos)
     assert_evenly_flagged(*committed)
+
+
+@pytest.mark.parametrize(("broadcast_rows", "most_bytes"), [(1_000_000, 50), (100, 45)])
+def test_a_refresh_seldom_shuffles_late_counts(spark, configure, tmp_path, monkeypatch, broadcast_rows, most_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for module in (commits, refresh):
+        monkeypatch.setattr(module, "BROADCAST_ROWS", broadcast_rows, raising=False)
+    # Counts made up for the test that do not compress, so each shuffle of them takes 8 bytes apiece.
+    cells = [f"string(xxhash64(id, {k}) & {2**63 - 1}) AS asv{k}" for k in range(20)]
+    numbers = spark.range(COUNT_ROWS // len(cells), numPartitions=2)
+    matrix = numbers.selectExpr("id AS row_no", "concat('S', id) AS sample_id", *cells)
+    details = F.broadcast(register(spark, {}).drop("row_no", "sample_id"))
+    table = RefreshedUnified(spark, str(tmp_path))
+    table.apply(matrix.select("row_no", "sample_id").crossJoin(details))
+
+    # Spark removes the shuffle files of finished steps, so they are noted while the delivery runs.
+    before, seen = shuffle_files(spark), {}
+    with ThreadPoolExecutor(1) as pool:
+        delivery = pool.submit(table.apply, matrix=matrix)
+        while not wait([delivery], timeout=0.05).done:
+            seen |= shuffle_files(spark)
+        delivery.result()
+    per_count = sum(size for file, size in seen.items() if file not in before) / COUNT_ROWS
+    assert 8 < per_count < most_bytes
+    assert_same_rows(table.read().select(matrix.columns), [(r[0], r[1], *map(int, r[2:])) for r in matrix.collect()])

@@ -29,6 +29,32 @@ def test_every_filter_decodes_and_encoding_loses_nothing(channels, filters):
         np.testing.assert_array_equal(png.decode(png.encode(pixels)), pixels)
 
 
+def mixed_photos() -> list[tuple[np.ndarray, bytes]]:
+    """Small photos of several shapes, with every kind of pixel and filter."""
+    shapes = [(*size, channels) for size in ((11, 9), (3, 9), (11, 1), (1, 1)) for channels in (1, 2, 3, 4)]
+    photos = [NOISE[:height, :width, :channels] for height, width, channels in shapes]
+    kinds = [(0,), (1,), (2,), (3,), (4,), (4, 1, 2, 3, 0)]
+    return [(pixels, png_file(pixels, filters)) for pixels in photos for filters in kinds]
+
+
+def test_small_photos_share_one_pass_over_their_diagonals(monkeypatch):
+    passes, undo = [], png._unfiltered_by_diagonals
+    monkeypatch.setattr(png, "_unfiltered_by_diagonals", lambda *arrays: passes.append(1) or undo(*arrays))
+    photos, files = zip(*mixed_photos())
+    decoded = png.decode_small([SOUND[:-1], png_file(np.zeros((1, png.SMALL_SIDE + 1))), *files])
+    assert len(passes) == 1
+    np.testing.assert_equal(decoded, dict(enumerate(photos, 2)))
+
+
+@pytest.mark.parametrize("side", [4, 400])
+def test_a_thumbnail_does_not_depend_on_the_photos_beside_it(spark, monkeypatch, side):
+    monkeypatch.setattr(images, "_GROUP_FILES", 5)
+    files = {f"{k}.png": data for k, (_, data) in enumerate(mixed_photos())}
+    expected = [(name, "ok", *images._thumbnail(data, side).values(), None) for name, data in files.items()]
+    expected.append(("cut.png", "failed", *[None] * 6, "truncated file"))
+    assert_same_rows(images.thumbnails(image_files(spark, {"cut.png": SOUND[:-1], **files}), side), expected)
+
+
 def test_any_cut_or_flipped_bit_is_noticed():
     for position in range(len(SOUND)):
         flipped = SOUND[:position] + bytes([SOUND[position] ^ 4]) + SOUND[position + 1 :]
